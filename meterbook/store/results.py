@@ -1,0 +1,29 @@
+"""Written results whose rows can also disappear, such as a total whose last cost row changed currency."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterbook.plans.groups import latest_per_key
+from meterbook.store.versioned import VersionedTable
+
+
+class ResultTable:
+    """A keyed table in which a row is removed by writing it again with `present` set to false."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], dated_by: str = "''"):
+        self.versions = VersionedTable(spark, path, f"{schema}, present boolean", dated_by, key)
+
+    def read(self) -> DataFrame:
+        return self.versions.read().where("present").drop("present")
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        return self.versions.read_groups(groups).where("present").drop("present")
+
+    def replace(self, outdated: DataFrame, fresh: DataFrame) -> None:
+        """Remove the stored rows `outdated` and store the rows `fresh`, in one step."""
+        changes = fresh.withColumn("present", F.lit(True)).unionByName(
+            outdated.withColumn("present", F.lit(False))
+        )
+        self.versions.append(latest_per_key(changes, self.versions.key, ["present"]))

@@ -1,0 +1,233 @@
+"""Month-partitioned Parquet tables that change all at once.
+
+Overwriting partitions in place would let a report see half an import, and would lose a month if the job
+died between removing and renaming. So each write goes to a new folder and counts only once a small
+version file lists it:
+
+    usage_cost/_versions/0000000002.json
+    usage_cost/write_id=0000000001-5f1c9e2a/utc_month=2026-04/part-....parquet
+    usage_cost/write_id=0000000002-b07d41c3/utc_month=2026-05/part-....parquet
+
+Written files never change, so a DataFrame keeps showing the version it was read from.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterbook.errors import ConcurrentWriteError
+from meterbook.plans.groups import latest_per_key, skew_join
+from meterbook.sources.filesystem import Location
+
+MONTH = "utc_month"
+# The one partition for all rows whose date does not start with a month, however varied the dirt.
+OTHER_MONTH = "other"
+
+_WRITE = "write_id"
+_MOST_WRITES_PER_MONTH = 16
+
+WritesByMonth = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class Version:
+    """A state of a table: the writes that make up each month, and the `batch` that last added to it."""
+
+    number: int = 0
+    months: WritesByMonth = field(default_factory=dict)
+    batch: str | None = None
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table with one writer at a time and any number of readers.
+
+    Attributes:
+        schema: the columns, as a Spark schema string.
+        dated_by: SQL for text that starts with a row's YYYY-MM; it must follow from the key alone.
+            Without it the table has one partition.
+        key: the columns that identify a row. Without a key the table is a log that keeps every row.
+        recency: the columns that decide which row of a key counts; on a tie the later write does.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    dated_by: str = "''"
+    key: Sequence[str] = ()
+    recency: Sequence[str] = ()
+
+    def version(self, number: int | None = None) -> Version:
+        """A published version, by default the latest. Number 0 is the table before its first write."""
+        if number is None:
+            names = Location(self.spark, f"{self.path}/_versions").names()
+            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether `batch` was the last one written, as it is when a stream replays it after a failure."""
+        return batch is not None and self.version().batch == batch
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version."""
+        return self.read_with_month(version).drop(MONTH)
+
+    def read_with_month(self, version: int | None = None) -> DataFrame:
+        """Like `read`, with the partition column; a filter on it skips whole months."""
+        return self._rows_of(self.version(version).months)
+
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `groups` in all its columns, which a key must determine.
+
+        Other rows are dropped before layered writes are resolved, and if `groups` has the date column,
+        other months are not read.
+        """
+        months = self.version().months
+        if months and self.dated_by in groups.columns:
+            months = _only(months, self._months_touched_by(groups))
+        return self._rows_of(months, groups).drop(MONTH)
+
+    def changes(self, old: Version, new: Version) -> DataFrame:
+        """Rows with a `sign` of 1 or -1 that, added to the rows of version `old`, give those of `new`.
+
+        Months that did not change are not read. Where rows were only appended, only their keys appear.
+        """
+        changed = {month for month, writes in new.months.items() if writes != old.months.get(month)}
+        grown = {month for month in changed & set(old.months) if old.months[month][0] in new.months[month]}
+        appended = {month: new.months[month][len(old.months[month]) :] for month in grown}
+        appended_keys = self._scan(appended).select(*self.key)
+        parts = [
+            self._rows_of(_only(version.months, months), keys).withColumn("sign", F.lit(sign))
+            for version, sign in ((new, 1), (old, -1))
+            for months, keys in ((changed - grown, None), (grown, appended_keys))
+        ]
+        return reduce(DataFrame.unionByName, parts).drop(MONTH)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert `rows` by rewriting the months they touch, which keeps reading those months cheap."""
+        base = self.version()
+        write = self._name_write(base)
+        incoming = self._with_month(rows).withColumn(_WRITE, F.lit(write))
+        if base.months:
+            incoming = incoming.unionByName(self._scan(_only(base.months, self._months_touched_by(rows))))
+        self._publish(base, self._write(self._current(incoming), write))
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the months they fall in. Other months stay as they are."""
+        base = self.version()
+        self._publish(base, self._write(self._with_month(rows), self._name_write(base)))
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add `rows`, at most one per key, at a cost that does not depend on the size of the table.
+
+        Rows that they replace are left for readers to skip until the month is compacted. Appending the
+        same `batch` twice in a row adds it once.
+        """
+        if not self.has_batch(batch):
+            with self.appending(rows, batch):
+                pass
+
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: str | None = None) -> Iterator[DataFrame]:
+        """Write `rows` and hand them to the block; they join the table only if the block succeeds."""
+        base = self.version()
+        written = self._write(self._with_month(rows), self._name_write(base))
+        yield self._scan(written).drop(_WRITE, MONTH)
+        grown = {month: [*base.months.get(month, ()), *writes] for month, writes in written.items()}
+        self._publish(base, grown, batch)
+        if any(len(writes) > _MOST_WRITES_PER_MONTH for writes in grown.values()):
+            self.compact(_MOST_WRITES_PER_MONTH)
+
+    def compact(self, most_writes: int = 1) -> None:
+        """Rewrite as one write each month that is made up of more than `most_writes`."""
+        base = self.version()
+        crowded = {month: writes for month, writes in base.months.items() if len(writes) > most_writes}
+        if crowded:
+            self._publish(base, self._write(self._rows_of(crowded), self._name_write(base)))
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that make up each month now."""
+        months = self.version().months
+        return {month: [self._folder(write, month) for write in months[month]] for month in months}
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that only earlier versions or failed writes use, for a retention job to expire."""
+        current = self.version()
+        names = Location(self.spark, self.path).names()
+        writes = [name.removeprefix(f"{_WRITE}=") for name in names if name.startswith(f"{_WRITE}=")]
+        return [
+            self._folder(write, month)
+            for write in writes
+            if int(write.partition("-")[0]) <= current.number
+            for month in self._months_in(write)
+            if write not in current.months.get(month, ())
+        ]
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        is_month = f"{self.dated_by} RLIKE '^[0-9]{{4}}-(?:0[1-9]|1[0-2])'"
+        month = F.expr(f"if({is_month}, substring({self.dated_by}, 1, 7), '{OTHER_MONTH}')")
+        return rows.withColumn(MONTH, month)
+
+    def _months_touched_by(self, rows: DataFrame) -> set[str]:
+        return {row[MONTH] for row in self._with_month(rows).select(MONTH).distinct().collect()}
+
+    def _rows_of(self, months: WritesByMonth, groups: DataFrame | None = None) -> DataFrame:
+        layered = {month for month, writes in months.items() if self.key and len(writes) > 1}
+        if groups is not None and months:
+            wanted = skew_join(self._scan(months), groups, groups.columns, "left_semi")
+            return (self._current(wanted) if layered else wanted).drop(_WRITE)
+        rows = self._scan(_only(months, set(months) - layered))
+        if layered:
+            rows = rows.unionByName(self._current(self._scan(_only(months, layered))))
+        return rows.drop(_WRITE)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        # Naming the month in the key lets filters on it pass through to the scan.
+        return latest_per_key(rows, [*self.key, MONTH], [*self.recency, _WRITE]) if self.key else rows
+
+    def _scan(self, months: WritesByMonth) -> DataFrame:
+        folders = [self._folder(write, month) for month, writes in months.items() for write in writes]
+        schema = f"{self.schema}, {_WRITE} string, {MONTH} string"
+        if not folders:
+            return self.spark.sql(f"SELECT r.* FROM (SELECT cast(NULL AS struct<{schema}>) AS r) WHERE false")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _write(self, rows: DataFrame, write: str) -> WritesByMonth:
+        # Date order within each file lets Parquet statistics answer ranges shorter than a month.
+        in_date_order = rows.drop(_WRITE).sortWithinPartitions(MONTH, F.expr(self.dated_by))
+        in_date_order.write.partitionBy(MONTH).parquet(f"{self.path}/{_WRITE}={write}")
+        return {month: [write] for month in self._months_in(write)}
+
+    def _publish(self, base: Version, changed: WritesByMonth, batch: str | None = None) -> None:
+        if base.number and not changed and not batch:
+            return
+        version = Version(base.number + 1, {**base.months, **changed}, batch or base.batch)
+        if not self._version_file(version.number).create_text(json.dumps(asdict(version), sort_keys=True)):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job during this write.")
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+
+    def _months_in(self, write: str) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{_WRITE}={write}").names()
+        return [name.removeprefix(f"{MONTH}=") for name in names if name.startswith(f"{MONTH}=")]
+
+    def _folder(self, write: str, month: str) -> str:
+        return f"{self.path}/{_WRITE}={write}/{MONTH}={month}"
+
+    @staticmethod
+    def _name_write(base: Version) -> str:
+        return f"{base.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _only(months: WritesByMonth, wanted: set[str]) -> WritesByMonth:
+    return {month: writes for month, writes in months.items() if month in wanted}
