@@ -83,12 +83,12 @@ def answer_listings(requests: DataFrame, rows: DataFrame, spec: TableSpec) -> Da
     queue = _Queue(requests, spec, [LISTINGS[spec]])
     leading, *inner_order = spec.listing_order
     place_in_store = ["scope", "utc_date", leading]
-    section = [*place_in_store, *queue.wanted_columns]
+    section = [*place_in_store, "choice"]
 
     overlaps = materialize(_page_overlaps(queue.matching_cells(rows), section, leading), "page-overlaps")
     needed = overlaps.select(*section).distinct()
     fetched = skew_join(queue.scoped(rows, needed, place_in_store), needed, place_in_store)
-    fetched = materialize(fetched.where(queue.meets_other_filters()), "page-rows")
+    fetched = materialize(fetched.where(queue.is_chosen()), "page-rows")
     numbered = Groups.of(fetched, section).with_running_sums(fetched, inner_order, {"place": F.lit(1)})
 
     # Joining on runs of places keeps the many requests for one large section from meeting all its rows.
@@ -105,43 +105,51 @@ def answer_listings(requests: DataFrame, rows: DataFrame, spec: TableSpec) -> Da
 
 
 class _Queue:
-    """The requests for some routes of one table, with their parameters interpreted."""
+    """The requests for some routes of one table, with their filters as the structs `scope` and `choice`."""
 
     def __init__(self, requests: DataFrame, spec: TableSpec, routes: Sequence[str]):
-        self._spec = spec
+        self._measure = spec.measure
         self._scope_filters = [column for column in spec.filters if column in _SCOPE_FILTERS]
-        self._other_filters = [column for column in spec.filters if column not in _SCOPE_FILTERS]
-        self.wanted_columns = [f"wanted_{column}" for column in self._other_filters]
+        self._choice_filters = [column for column in spec.filters if column not in _SCOPE_FILTERS]
         self._requests = self._interpret(requests.where(F.col("route").isin(*routes)))
-        most = int(requests.sparkSession.conf.get(BROADCAST_REQUESTS, str(_DEFAULT_BROADCAST_REQUESTS)))
-        self._most_broadcast = most
 
     def matching_cells(self, rows: DataFrame) -> DataFrame:
         """Each request beside the row count and sum of every cell that its filters select."""
-        exact, oversized = number_parts(self._spec.measure)
+        exact, oversized = number_parts(self._measure)
+        valued = rows.withColumns({"exact": exact, "oversized": oversized})
         cells = (
-            self.scoped(rows.withColumns({"exact": exact, "oversized": oversized}), self._requests, ["scope"])
-            .groupBy("scope", "utc_date", *self._other_filters)
-            .agg(F.count("*").alias("row_count"), F.sum("exact").alias("exact"), F.sum("oversized").alias("oversized"))
+            self.scoped(valued, self._requests, ["scope"])
+            .groupBy("scope", "utc_date", *self._choice_filters)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.sum("exact").alias("exact"),
+                F.sum("oversized").alias("oversized"),
+            )
         )
         in_range = F.expr("coalesce(utc_date >= date_from, true) AND coalesce(utc_date <= date_to, true)")
-        return skew_join(self._requests, cells, ["scope"]).where(in_range & self.meets_other_filters())
+        return skew_join(self._requests, cells, ["scope"]).where(in_range & self.is_chosen())
 
     def scoped(self, rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """Each row once per `scope` it belongs to, less most of those that will not join `wanted`."""
-        choices = product(*((column, "cast(NULL AS string)") for column in self._scope_filters))
-        scoped = rows.selectExpr("*", f"explode(array({', '.join(map(self._scope, choices))})) AS scope")
-        if wanted.count() > self._most_broadcast:
+        variants = product(*((column, "string(NULL)") for column in self._scope_filters))
+        scopes = ", ".join(_filter_struct(self._scope_filters, values) for values in variants)
+        scoped = rows.selectExpr("*", f"explode(array({scopes})) AS scope")
+        most = int(rows.sparkSession.conf.get(BROADCAST_REQUESTS, str(_DEFAULT_BROADCAST_REQUESTS)))
+        if wanted.count() > most:
             return scoped
         hashes = wanted.select(F.xxhash64(*on).alias("wanted_hash"))
         return scoped.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("wanted_hash"), "left_semi")
 
-    def meets_other_filters(self) -> Column:
-        return F.expr(" AND ".join(f"coalesce({column} = wanted_{column}, true)" for column in self._other_filters))
+    def is_chosen(self) -> Column:
+        """Whether a row meets the filters in `choice`."""
+        return F.expr(" AND ".join(f"coalesce({name} = choice.{name}, true)" for name in self._choice_filters))
 
     def _interpret(self, requests: DataFrame) -> DataFrame:
-        def given(parameter: str) -> str:
-            return f"if(route = '{COST_DAY}', NULL, nullif({parameter}, ''))"
+        """A single-day request becomes a range of that one day without filters."""
+
+        def given(names: Sequence[str]) -> Column:
+            values = [f"if(route = '{COST_DAY}', NULL, nullif({name}, ''))" for name in names]
+            return F.expr(_filter_struct(names, values))
 
         def bound(parameter: str) -> Column:
             return if_day_shaped(f"if(route = '{COST_DAY}', utc_date, {parameter})").alias(parameter)
@@ -150,17 +158,18 @@ class _Queue:
             "request_id",
             "route",
             "group_by",
-            F.expr(self._scope([given(column) for column in self._scope_filters])).alias("scope"),
-            *(F.expr(given(column)).alias(f"wanted_{column}") for column in self._other_filters),
+            given(self._scope_filters).alias("scope"),
+            given(self._choice_filters).alias("choice"),
             bound("date_from"),
             bound("date_to"),
             _paging_number("page_limit", DEFAULT_PAGE_ROWS, 1, MOST_PAGE_ROWS),
             _paging_number("page_offset", 0, 0, LAST_OFFSET),
         )
 
-    def _scope(self, values: Sequence[str]) -> str:
-        """A struct in which null leaves a filter open. Inside a struct, nulls equal each other."""
-        return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, self._scope_filters))})"
+
+def _filter_struct(names: Sequence[str], values: Sequence[str]) -> str:
+    """Null leaves a filter open. Inside a struct nulls equal each other, so open filters can be joined on."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(names, values))})"
 
 
 def _page_overlaps(matches: DataFrame, section: Sequence[str], leading: str) -> DataFrame:
