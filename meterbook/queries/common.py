@@ -22,8 +22,13 @@ def empty_store(spark: SparkSession) -> UsageStore:
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> UsageStore:
-    """A new store that starts from the plain tables in `data_dir`."""
-    return UsageStore.seeded_from(spark, new_folder(spark, "store"), data_dir)
+    """A new store that starts from the tables in `data_dir`."""
+    copy = UsageStore.seeded_from(spark, new_folder(spark, "store"), data_dir)
+    for spec in TABLES:
+        written = UsageStore(spark, data_dir).table(spec)
+        if written.exists():
+            copy.table(spec).append(written.read())
+    return copy
 
 
 def store_totals(store: UsageStore, per: Column) -> DataFrame:

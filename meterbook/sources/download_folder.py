@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_STAMPED_NAME = r"(?s)\A(-?[0-9]{1,19})~(-?[0-9]{1,19})~(.*)\z"
+_STAMP = "^-?[0-9]+~-?[0-9]+~"
 
 # Browsers write to a .crdownload, .tmp or .part name and rename the file when it is complete.
 _FINISHED_EXPORTS = "*.{[cC][sS][vV],[zZ][iI][pP]}"
@@ -54,12 +54,12 @@ def stamped_name() -> Column:
 
 
 def _as_downloads(files: DataFrame) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    time, export_id, original = (f"regexp_extract({name}, r'{_STAMPED_NAME}', {part})" for part in (1, 2, 3))
-    return files.selectExpr(
-        f"coalesce(try_cast(nullif({export_id}, '') AS bigint), xxhash64(path)) AS export_id",
+    named = files.withColumn("name", F.substring_index("path", "/", -1))
+    stamp = F.when(F.col("name").rlike(_STAMP), F.split("name", "~", 3))
+    return named.withColumn("stamp", stamp).selectExpr(
+        "coalesce(try_cast(stamp[1] AS bigint), xxhash64(path)) AS export_id",
         "regexp_extract(path, '([^/]*)/[^/]*$', 1) AS user_id",
-        f"coalesce(try_url_decode(nullif({original}, '')), {name}) AS file_name",
-        f"coalesce(timestamp_micros(try_cast(nullif({time}, '') AS bigint)), modificationTime) AS downloaded_at",
+        "coalesce(try_url_decode(stamp[2]), stamp[2], name) AS file_name",
+        "coalesce(timestamp_micros(try_cast(stamp[0] AS bigint)), modificationTime) AS downloaded_at",
         "content",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
 from meterbook.functions.numbers import joined_parts, signed_part_sums
+from meterbook.jobs.migration import migrate_table
 from meterbook.jobs.summaries import SpendSummary
 from meterbook.operators.records import RECORD_ORDER, normalize, with_origin
 from meterbook.plans.groups import Groups
@@ -40,6 +41,7 @@ class LiveCostSummary(StreamJob):
         return with_origin(normalize(records, COST))
 
     def update(self, rows: DataFrame, batch: str) -> None:
+        migrate_table(self.store, COST)
         self.store.upsert(COST, rows, rewrite=False)
         self.summary.refresh()
 

@@ -3,11 +3,13 @@
 import io
 import math
 import os
+import re
 import warnings
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,11 @@ def at(hours: float = 0) -> datetime:
     return datetime(2026, 6, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def leading_number(text: str | None) -> Decimal:
+    match = re.match(r" *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", text or "", re.ASCII)
+    return Decimal(match[1] if match else 0)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -112,11 +119,12 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path, expect_rows: bool = False) -> None:
     expected = run_sql(statement, data_dir)
+    assert expected.num_rows or not expect_rows, "the tables do not exercise this query"
     assert result.columns == expected.column_names
     assert_rows(result, as_tuples(expected))
 
