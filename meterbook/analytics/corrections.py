@@ -1,6 +1,6 @@
 """What last-row-wins does to the data: the changes an import makes, and the history and usage it erases.
 
-All of these take raw parsed records and, like an import, leave out every file with an incomplete record.
+Given raw parsed `records`, these leave out every file with an incomplete record, as an import does.
 """
 
 from collections.abc import Sequence
@@ -33,14 +33,14 @@ def import_change_preview(records: DataFrame, stored: DataFrame, spec: TableSpec
     )
 
 
-def import_progress(records: DataFrame, stored_with_origin: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row counting the files of `records` that a state of the table shows wholly, in part or not at all.
+def import_progress(accepted: DataFrame, stored_with_origin: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row counting the `accepted` files that a state of the table shows wholly, in part or not at all.
 
     A record shows if its key holds it or a newer one.
     """
     holders = stored_with_origin.selectExpr(*spec.key, "(downloaded_at, source_id AS record_id) AS holder")
     files = (
-        skew_join(accepted_records(records, spec), holders, spec.key, "left")
+        skew_join(accepted, holders, spec.key, "left")
         .withColumn("shows", F.coalesce(F.col("holder") >= F.struct(*RECORD_ORDER), F.lit(False)))
         .groupBy("file_id")
         .agg(F.bool_and("shows").alias("all_show"), F.bool_or("shows").alias("any_shows"))
@@ -57,15 +57,16 @@ def cost_version_history(records: DataFrame) -> DataFrame:
 
     A record that repeats the one before starts no version. The current version has no `valid_to`.
     """
-    keys = Groups.of(records, COST.key)
+
+    def versions(rows: DataFrame, keys: Groups) -> DataFrame:
+        is_change = ~F.struct(*COST.values).eqNullSafe(F.col("previous"))
+        starts = keys.with_previous(rows, RECORD_ORDER, COST.values).where(is_change).drop("previous")
+        numbered = keys.with_running_sums(starts, RECORD_ORDER, {"version_no": F.lit(1)})
+        return keys.with_next(numbered, RECORD_ORDER, ["downloaded_at"])
+
     accepted = accepted_records(records, COST).select(*COST.columns, *RECORD_ORDER)
-    starts = (
-        keys.with_previous(accepted, RECORD_ORDER, COST.values)
-        .where(~F.struct(*COST.values).eqNullSafe(F.col("previous")))
-        .drop("previous")
-    )
-    numbered = keys.with_running_sums(starts, RECORD_ORDER, {"version_no": F.lit(1)})
-    return keys.with_next(numbered, RECORD_ORDER, ["downloaded_at"]).selectExpr(
+    history = Groups.of(accepted, COST.key).chain(accepted, versions)
+    return history.selectExpr(
         *COST.key,
         "int(version_no) AS version_no",
         *COST.values,

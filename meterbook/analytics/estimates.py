@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.numbers import number, total
+from meterbook.functions.numbers import exact_sum, total
 from meterbook.operators.filters import filter_token_types, on_real_dates
 from meterbook.schema import BILLING_DAY
 
@@ -54,11 +54,11 @@ def heavy_accounts(amounts: DataFrame, least_share: float = 0.004) -> DataFrame:
     At most 1 / `least_share` accounts can, so each task passes on only that many per model. This makes
     exact sums as cheap as a frequent-items sketch would be.
     """
-    used = filter_token_types(amounts).withColumn("tokens", F.greatest(number("amount"), F.lit(0)))
-    per_account = used.groupBy("model", "user_id").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    used = filter_token_types(amounts).where("NOT startswith(ltrim(amount), '-')")
+    per_account = used.groupBy("model", "user_id").agg(total("amount").alias("tokens")).where("tokens > 0")
     # A model's total is the row without an account. Being its largest, it always stays among the leaders.
     with_totals = per_account.groupingSets([("model", "user_id"), ("model",)], "model", "user_id").agg(
-        F.sum("tokens").cast("double").alias("estimated_tokens")
+        exact_sum("tokens").alias("estimated_tokens")
     )
     largest_first = Window.partitionBy("model").orderBy(F.desc("estimated_tokens"))
     return (

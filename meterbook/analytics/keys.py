@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of, real_date
-from meterbook.functions.numbers import approximate, number
+from meterbook.functions.numbers import exact_sum, number, rejoined, summable_parts
 from meterbook.operators.filters import filter_cache_types, on_real_dates
 from meterbook.plans.components import link_by_shared_value
 from meterbook.plans.groups import Groups
@@ -23,17 +23,14 @@ _KEY = ("user_id", "api_key_name")
 
 def sum_of_metric(metric: str) -> Column:
     """Aggregate: the column `value` summed over the rows of one of the `METRIC_COLUMNS`; 0 without any."""
-    return F.expr(f"sum(if(type = '{METRIC_COLUMNS[metric]}', value, 0))").alias(metric)
+    return F.zeroifnull(F.sum(_value_if(metric))).alias(metric)
 
 
 def daily_key_usage_wide(amounts: DataFrame) -> DataFrame:
     """One row per key, model and day with a column per usual metric, null where it has no row."""
-    metrics = [
-        F.expr(f"sum(CASE WHEN type = '{type_}' THEN value END)").alias(column)
-        for column, type_ in METRIC_COLUMNS.items()
-    ]
+    metrics = [F.sum(_value_if(metric)).alias(metric) for metric in METRIC_COLUMNS]
     others = F.count_if(~F.col("type").isin(*METRIC_COLUMNS.values())).cast("int").alias("other_types")
-    valued = amounts.withColumn("value", approximate("amount"))
+    valued = amounts.withColumn("value", number("amount"))
     return valued.groupBy(*BILLING_DAY, "api_key_name").agg(*metrics, others)
 
 
@@ -41,18 +38,18 @@ def cache_hit_ratio(amounts: DataFrame) -> DataFrame:
     """Each key's monthly share of input tokens served from the cache, beside its whole account's."""
     inputs = filter_cache_types(amounts).withColumns({"period": period_of(), "value": number("amount")})
     per_key = inputs.groupBy(*_KEY, "period").agg(
-        sum_of_metric("hit_tokens"), sum_of_metric("miss_tokens"), F.sum("value").alias("tokens")
+        *(exact_sum(_value_if(metric)).alias(metric) for metric in ("hit_tokens", "miss_tokens"))
     )
-    with_account = Groups.of(inputs, ["user_id", "period"]).with_aggregates(
-        per_key, {"account_hits": F.sum("hit_tokens"), "account_tokens": F.sum("tokens")}
-    )
-    return with_account.selectExpr(
-        *_KEY,
-        "period",
-        "double(hit_tokens) AS hit_tokens",
-        "double(miss_tokens) AS miss_tokens",
-        "CASE WHEN tokens > 0 THEN double(hit_tokens) / double(tokens) END AS hit_ratio",
-        "CASE WHEN account_tokens > 0 THEN double(account_hits) / double(account_tokens) END AS account_hit_ratio",
+    hits, misses = F.col("hit_tokens"), F.col("miss_tokens")
+    parts = summable_parts("account_hits", hits) | summable_parts("account_misses", misses)
+    return (
+        Groups.of(inputs, ["user_id", "period"])
+        .with_aggregates(per_key, {name: F.sum(part) for name, part in parts.items()})
+        .select(
+            *per_key.columns,
+            _hit_ratio(hits, misses).alias("hit_ratio"),
+            _hit_ratio(rejoined("account_hits"), rejoined("account_misses")).alias("account_hit_ratio"),
+        )
     )
 
 
@@ -119,3 +116,11 @@ def linked_accounts(amounts: DataFrame) -> DataFrame:
         .join(linked, "node", "left")
         .selectExpr("node AS user_id", "coalesce(root, node) AS group_id", "coalesce(members, 1) AS group_size")
     )
+
+
+def _value_if(metric: str) -> Column:
+    return F.expr(f"if(type = '{METRIC_COLUMNS[metric]}', value, NULL)")
+
+
+def _hit_ratio(hits: Column, misses: Column) -> Column:
+    return F.when(hits + misses > 0, hits / (hits + misses))

@@ -1,53 +1,44 @@
 """What was billed set against what was used and at which prices.
 
-Both tables are summed to one row per account, day and model before they meet, so no join multiplies rows.
+Both tables are summed per account, day and model before they meet, so no join multiplies rows.
 """
 
-from decimal import Decimal
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
-from meterbook.functions.numbers import approximate, number, product
+from meterbook.functions.numbers import exact_sum, exactly, number, total, total_of_products
 from meterbook.operators.filters import filter_cache_types, filter_token_types, on_real_dates
 from meterbook.plans.groups import skew_join
 from meterbook.plans.workspace import materialize
 from meterbook.schema import BILLING_DAY, CACHE_HIT
 
-RECONCILIATION_TOLERANCE = Decimal("0.01")
-
 
 def billed_days(costs: DataFrame) -> DataFrame:
-    """Per account, day and model: the exact sum `billed` and its `currency`, null if there are several."""
+    """Per account, day and model: the sum `billed` and its `currency`, which is null if there are several."""
     return costs.groupBy(*BILLING_DAY).agg(
-        F.sum(number("cost")).alias("billed"),
-        F.expr("CASE WHEN min(currency) = max(currency) THEN min(currency) END AS currency"),
+        total("cost").alias("billed"),
+        F.expr("if(min(currency) = max(currency), min(currency), NULL) AS currency"),
     )
 
 
-def reconcile_cost_with_usage(
-    costs: DataFrame, amounts: DataFrame, tolerance: Decimal = RECONCILIATION_TOLERANCE
-) -> DataFrame:
+def reconcile_cost_with_usage(costs: DataFrame, amounts: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Per account, day and model: billed cost, price times quantity, and whether the two agree."""
-    rated = _with_charge(amounts).groupBy(*BILLING_DAY).agg(F.sum("charge").alias("rated"))
+    rated = amounts.groupBy(*BILLING_DAY).agg(total_of_products("price", "amount").alias("rated"))
     status = (
-        F.when(F.col("billed").isNull(), "usage_only")
-        .when(F.col("rated").isNull(), "cost_only")
-        .when(F.col("currency").isNull(), "mixed_currency")
-        .when(F.expr("abs(billed - rated)") <= tolerance, "matched")
+        F.when(F.isnull("billed"), "usage_only")
+        .when(F.isnull("rated"), "cost_only")
+        .when(F.isnull("currency"), "mixed_currency")
+        .when(F.abs(exactly(operator.sub, "billed", "rated")) <= tolerance, "matched")
         .otherwise("different")
     )
     return (
         billed_days(costs)
         .join(rated, list(BILLING_DAY), "full")
         .withColumn("status", status)
-        .selectExpr(
-            *BILLING_DAY,
-            "CASE WHEN currency IS NOT NULL THEN double(billed) END AS billed",
-            "double(rated) AS rated",
-            "status",
-        )
+        .selectExpr(*BILLING_DAY, "if(currency IS NULL, NULL, billed) AS billed", "rated", "status")
     )
 
 
@@ -56,26 +47,20 @@ def allocate_cost_to_keys(costs: DataFrame, amounts: DataFrame) -> DataFrame:
 
     Cost that no key has priced usage for is reported under a null name, so shares add up to the bill.
     """
-    weights = (
-        _with_charge(amounts)
-        .groupBy(*BILLING_DAY, "api_key_name")
-        .agg(F.sum("charge").alias("weight"))
-        .where("weight > 0")
-    )
-    weights = materialize(weights, "key-weights")
+    priced_usage = total_of_products("price", "amount").alias("weight")
+    weights = amounts.groupBy(*BILLING_DAY, "api_key_name").agg(priced_usage)
+    weights = materialize(weights.where("weight > 0"), "key-weights")
     bills = (
         costs.groupBy(*BILLING_DAY, "currency")
-        .agg(F.sum(number("cost")).alias("billed"))
-        .join(weights.groupBy(*BILLING_DAY).agg(F.sum("weight").alias("all_weight")), list(BILLING_DAY), "left")
-    )
-    shares = skew_join(weights, bills, BILLING_DAY).withColumn(
-        "share", F.expr("double(billed) * (double(weight) / double(all_weight))")
+        .agg(total("cost").alias("billed"))
+        .join(weights.groupBy(*BILLING_DAY).agg(exact_sum("weight").alias("whole")), list(BILLING_DAY), "left")
     )
-    unclaimed = bills.where("all_weight IS NULL").withColumn("share", F.expr("double(billed)"))
+    shares = skew_join(weights, bills, BILLING_DAY).withColumn("share", F.expr("billed * (weight / whole)"))
+    unclaimed = bills.where("whole IS NULL").withColumn("share", F.col("billed"))
     return (
         shares.unionByName(unclaimed, allowMissingColumns=True)
         .groupBy("user_id", period_of().alias("period"), "currency", "api_key_name")
-        .agg(F.sum("share").alias("allocated_cost"))
+        .agg(exact_sum("share").alias("allocated_cost"))
     )
 
 
@@ -85,22 +70,23 @@ def cache_savings(amounts: DataFrame) -> DataFrame:
     Hit rows without two positive prices to compare are counted as `unpriced_rows`.
     """
     is_hit = F.col("type") == CACHE_HIT
-    priced = filter_cache_types(amounts).withColumns({"price": number("price"), "amount": number("amount")})
-    # The table has one row per type, so each sum picks out a single value.
-    pairs = (
-        priced.groupBy(*BILLING_DAY, "api_key_name")
+    is_priced = F.expr("coalesce(hit_price > 0 AND miss_price > 0, false)")
+    saving = F.when(is_priced, F.col("hits") * exactly(operator.sub, "miss_price", "hit_price"))
+    return (
+        filter_cache_types(amounts)
+        .groupBy(*BILLING_DAY, "api_key_name")
         .agg(
-            F.sum(F.when(is_hit, F.col("amount"))).alias("hits"),
-            F.sum(F.when(is_hit, -F.col("price")).otherwise(F.col("price"))).alias("discount"),
-            (F.count_if(F.col("price") > 0) == 2).alias("is_priced"),
+            F.max(F.when(is_hit, number("amount"))).alias("hits"),
+            F.max(F.when(is_hit, number("price"))).alias("hit_price"),
+            F.max(F.when(~is_hit, number("price"))).alias("miss_price"),
         )
         .where("hits IS NOT NULL")
-    )
-    saving = F.when(F.col("is_priced"), product(F.col("discount"), F.col("hits"))).otherwise(0)
-    return pairs.groupBy("user_id", period_of().alias("period"), "model").agg(
-        F.sum("hits").cast("double").alias("hit_tokens"),
-        F.sum(saving).cast("double").alias("saved"),
-        F.count_if(~F.col("is_priced")).alias("unpriced_rows"),
+        .groupBy("user_id", period_of().alias("period"), "model")
+        .agg(
+            exact_sum("hits").alias("hit_tokens"),
+            exact_sum(saving).alias("saved"),
+            F.count_if(~is_priced).alias("unpriced_rows"),
+        )
     )
 
 
@@ -110,15 +96,13 @@ def price_history(amounts: DataFrame) -> DataFrame:
     A day's price is the highest among the account's keys. Days without a price do not end a span.
     """
     series = ("user_id", "model", "type")
-    days = (
+    in_order = Window.partitionBy(*series).orderBy("day")
+    return (
         on_real_dates(amounts.where("price IS NOT NULL"))
         .groupBy(*series, "day")
-        .agg(F.max(approximate("price")).alias("unit_price"))
+        .agg(F.max(number("price")).alias("unit_price"))
         .where("unit_price > 0")
-    )
-    in_order = Window.partitionBy(*series).orderBy("day")
-    return (
-        days.withColumn("is_change", ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(in_order)))
+        .withColumn("is_change", ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(in_order)))
         .withColumn("span_no", F.count_if("is_change").over(in_order).cast("int"))
         .groupBy(*series, "span_no", "unit_price")
         .agg(
@@ -131,22 +115,12 @@ def price_history(amounts: DataFrame) -> DataFrame:
 
 def cost_per_million_tokens(costs: DataFrame, amounts: DataFrame) -> DataFrame:
     """The effective token price per month, model and currency, from days that have both bill and tokens."""
-    tokens = (
-        filter_token_types(amounts)
-        .groupBy(*BILLING_DAY)
-        .agg(F.sum(number("amount")).alias("tokens"))
-        .where("tokens > 0")
-    )
+    tokens = filter_token_types(amounts).groupBy(*BILLING_DAY).agg(total("amount").alias("tokens"))
     return (
         billed_days(costs)
-        .where("currency IS NOT NULL")
         .join(tokens, list(BILLING_DAY))
+        .where("currency IS NOT NULL AND tokens > 0")
         .groupBy(period_of().alias("period"), "model", "currency")
-        .agg(F.expr("double(sum(billed)) AS total_cost"), F.expr("double(sum(tokens)) AS total_tokens"))
+        .agg(exact_sum("billed").alias("total_cost"), exact_sum("tokens").alias("total_tokens"))
         .withColumn("cost_per_million", F.expr("total_cost / total_tokens * 1000000"))
     )
-
-
-def _with_charge(amounts: DataFrame) -> DataFrame:
-    valued = amounts.withColumns({"price": number("price"), "amount": number("amount")})
-    return valued.withColumn("charge", product(F.col("price"), F.col("amount")))

@@ -1,99 +1,92 @@
 """Arithmetic on number text.
 
 The store keeps costs, prices and amounts as the provider wrote them, dirt included. A text counts as
-its leading ASCII number and otherwise as 0: '12 est.' is 12, '1,234' is 1, and 'NaN', '' and null
-are 0. Sums are taken in decimals, so they do not depend on how the rows were partitioned.
+its leading ASCII number and otherwise as 0: '12 est.' is 12, '1,234' is 1, and 'NaN', '' and null are 0.
 
-Each function takes the name of a column, or any SQL expression.
+Values travel between steps as doubles, but are added and subtracted as decimals. So 0.1 + 0.2 - 0.3 is 0,
+equal sums compare equal, and no result depends on how rows were partitioned. A value too large for a
+decimal takes part as a double instead of failing the job or counting as 0.
+
+A `text` argument is the name of a column, or any SQL expression.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# Fifteen places keep per-token prices exact and leave 23 digits for sums over a whole store.
-DECIMAL = "decimal(38,15)"
-LARGEST_EXACT = "1e20"
-_SMALLEST_EXACT = "1e-16"
+# Fifteen places keep per-token prices exact. Single values stay below 1e17, so their sums, which Spark
+# widens to SUM_TYPE, have room for the tokens of any store.
+_VALUE_TYPE = "decimal(32,15)"
+SUM_TYPE = "decimal(38,15)"
 
 
 def number(text: str) -> Column:
-    """The exact value of number text. A value of 1e20 or more fails the job rather than count as 0."""
-    return F.expr(_exact(text, beyond_range=_refusal(text)))
+    """The value of number text."""
+    return F.expr(f"coalesce({_as_double(text)}, 0d)")
 
 
-def approximate(text: str) -> Column:
-    """The value of number text of any magnitude as a double, for uses that do not add values up."""
-    return F.expr(f"coalesce({_approximate(text)}, 0d)")
+def is_number(text: str) -> Column:
+    """Whether the whole text is one number, with nothing before or after it."""
+    return F.expr(rf"{text} RLIKE r'\A{NUMBER_PATTERN}\z'")
 
 
 def total(text: str) -> Column:
-    """Aggregate: the sum of number text of any magnitude, as a double."""
-    return joined_parts(*(F.sum(part) for part in number_parts(text)))
+    """Aggregate: the sum of number text."""
+    return _sum(F.expr(_as_decimal(text)), number(text))
 
 
-def number_parts(text: str) -> tuple[Column, Column]:
-    """A value of any magnitude as a decimal and a double, one of which is 0.
+def total_of_products(price_text: str, amount_text: str) -> Column:
+    """Aggregate: the sum of price times amount."""
+    # Spark drops places from the product of two wide decimals, so the price is narrowed first.
+    product = F.expr(f"try_cast({_as_decimal(price_text)} AS decimal(20,15)) * {_as_decimal(amount_text)}")
+    return _sum(product.try_cast(_VALUE_TYPE), number(price_text) * number(amount_text))
 
-    Use it for sums taken in several steps: add the parts separately and call `joined_parts` last.
-    """
-    approximate = _approximate(text)
-    oversized = f"NOT {_short(text)} AND abs({approximate}) >= {LARGEST_EXACT}"
-    return F.expr(_exact(text, beyond_range="0")), F.expr(f"if({oversized}, {approximate}, 0d)")
 
+def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of a double column, and 0 if it has no values."""
+    value = F.col(value) if isinstance(value, str) else value
+    return _sum(value.try_cast(_VALUE_TYPE), value, window)
 
-def signed_part_sums(text: str, sign: str) -> list[Column]:
-    """Aggregates `exact` and `oversized`: the `number_parts` added where `sign` is 1 and else subtracted."""
-    # Multiplying by the sign would cost the decimal its last places.
-    return [
-        F.sum(F.when(F.col(sign) > 0, part).otherwise(-part)).alias(name)
-        for name, part in zip(("exact", "oversized"), number_parts(text))
-    ]
 
+def exactly(formula: Callable[..., Column], *columns: str) -> Column:
+    """A formula of sums, differences and small multiples of double columns, worked out in decimals."""
+    values = [F.col(column) for column in columns]
+    in_decimals = formula(*(value.try_cast(_VALUE_TYPE) for value in values))
+    return F.coalesce(in_decimals.cast("double"), formula(*values))
 
-def joined_parts(exact: Column, oversized: Column) -> Column:
-    """The double that two `number_parts`, or sums of them, stand for."""
-    return exact.cast("double") + oversized
 
+def summable_parts(name: str, value: Column) -> dict[str, Column]:
+    """A double as two named columns that any plain sum adds up exactly; `rejoined(name)` reads the result."""
+    exact = value.try_cast(_VALUE_TYPE)
+    oversized = F.when(exact.isNull(), value).otherwise(0.0)
+    return {f"{name}_exact": F.coalesce(exact, F.lit(0)), f"{name}_oversized": oversized}
 
-def product(small: Column, large: Column) -> Column:
-    """A price times a quantity, keeping all fifteen places.
 
-    Spark cuts a product of two full-width decimals to six places, so factors of everyday size are
-    narrowed first.
-    """
-    narrow = small.try_cast("decimal(21,15)") * large.try_cast("decimal(31,15)")
-    return F.coalesce(narrow, (small * large).cast(DECIMAL))
+def rejoined(name: str) -> Column:
+    return F.expr(f"double({name}_exact) + {name}_oversized")
 
 
-def is_number(text: str) -> Column:
-    """Whether the whole text is one number, with nothing before or after it."""
-    return F.expr(rf"{text} RLIKE r'\A{NUMBER_PATTERN}\z'")
+def _sum(exact: Column, fallback: Column, window: WindowSpec | None = None) -> Column:
+    sums = F.sum(exact), F.sum(F.when(F.isnull(exact), fallback))
+    exact_part, oversized_part = (F.zeroifnull(part.over(window) if window else part) for part in sums)
+    return exact_part.cast("double") + oversized_part
 
 
-def _exact(text: str, beyond_range: str) -> str:
+def _as_decimal(text: str) -> str:
+    """SQL for the exact value, which is null only if it is too large."""
     # Nearly all values are plain digits, and casting those directly is twice as fast as matching first.
-    plain = f"{_short(text)} AND {text} >= '+' AND {text} < ':' AND length({text}) = octet_length({text})"
-    magnitude = f"abs({_approximate(text)})"
-    return f"""coalesce(
-        CASE WHEN {plain} THEN try_cast({text} AS {DECIMAL}) END,
-        CASE WHEN {magnitude} >= {LARGEST_EXACT} THEN {beyond_range}
-             WHEN {magnitude} >= {_SMALLEST_EXACT} THEN try_cast({_leading(text)} AS {DECIMAL}) END,
-        0)"""
+    is_plain = f"""{text} >= '+' AND {text} < ':' AND length({text}) = octet_length({text})
+                   AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"""
+    return f"""coalesce(CASE WHEN {is_plain} THEN try_cast({text} AS {_VALUE_TYPE}) END,
+                        if(abs({_as_double(text)}) > 1e-16, try_cast({_leading(text)} AS {_VALUE_TYPE}), 0))"""
 
 
-def _short(text: str) -> str:
-    return f"(octet_length({text}) < 20 AND NOT contains({text}, 'e') AND NOT contains({text}, 'E'))"
+def _as_double(text: str) -> str:
+    return f"try_cast({_leading(text)} AS double)"
 
 
 def _leading(text: str) -> str:
     return f"regexp_extract({text}, r'^ *+({NUMBER_PATTERN})', 1)"
-
-
-def _approximate(text: str) -> str:
-    return f"try_cast({_leading(text)} AS double)"
-
-
-def _refusal(text: str) -> str:
-    return f"raise_error(concat('Number too large for exact arithmetic: ', {_leading(text)}))"

@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
-from meterbook.functions.numbers import DECIMAL, joined_parts, signed_part_sums
+from meterbook.functions.numbers import SUM_TYPE, number, rejoined, summable_parts
 from meterbook.plans.workspace import materialize
 from meterbook.schema import COST
 from meterbook.store.results import ResultTable
 from meterbook.store.usage_store import UsageStore
 
-_MEASURES = {"row_count": "bigint", "exact": DECIMAL, "oversized": "double"}
+# The total is stored in its summable parts, so that no number of refreshes can make it drift.
+_MEASURES = {"row_count": "bigint", "total_exact": SUM_TYPE, "total_oversized": "double"}
 _REPORTED_PLACES = 9
 
 
 class SpendSummary:
-    """Row counts and totals of a store's cost table per currency and `grain`, kept in the store.
+    """Row counts and totals of a store's written cost table per currency and `grain`, kept in the store.
 
     Each write records the version of the cost table it reflects. So `refresh` may run after any number of
     imports, or twice after one, and the summary always equals one built afresh.
@@ -39,8 +40,7 @@ class SpendSummary:
         return cls(store, "daily_spend", ["utc_date"], dated_by="utc_date")
 
     def read(self) -> DataFrame:
-        total = joined_parts(F.col("exact"), F.col("oversized"))
-        return self._table.read().select(*self._group, "row_count", total.alias("total_cost"))
+        return self._table.read().select(*self._group, "row_count", rejoined("total").alias("total_cost"))
 
     def refresh(self) -> DataFrame:
         """Catch up with the cost table, and return `old_total` and `new_total` of the groups that moved.
@@ -49,33 +49,34 @@ class SpendSummary:
         """
         reflected = self._costs.version(int(self._table.versions.version().batch or 0))
         latest = self._costs.version()
-        moves = materialize(self._apply(self._costs.changes(reflected, latest)), "summary-moves")
+        moves = self._apply(self._costs.changes(reflected, latest))
         updated = moves.selectExpr(*self._group, "new.*", "new.row_count > 0 AS present")
         self._table.versions.append(updated, batch=str(latest.number))
-
-        def shown(side: str) -> str:
-            return f"({side}.row_count > 0, round({side}.exact, {_REPORTED_PLACES}), {side}.oversized)"
-
-        totals = [
-            F.when(F.expr(f"{side}.row_count > 0"), joined_parts(F.col(f"{side}.exact"), F.col(f"{side}.oversized")))
-            .alias(f"{side}_total")
-            for side in ("old", "new")
-        ]
-        return moves.where(f"{shown('old')} <> {shown('new')}").select(*self._group, *totals)
+        noticeable = moves.where(_as_reported("old") != _as_reported("new"))
+        return noticeable.select(*self._group, _total_of("old"), _total_of("new"))
 
     def _apply(self, changes: DataFrame) -> DataFrame:
         """The `old` and `new` measures of each group that signed cost rows alter."""
-        deltas = (
+        signed = {"row_count": F.col("sign"), **summable_parts("total", F.col("sign") * number("cost"))}
+        terms = (
             changes.withColumn("period", period_of())
             .groupBy(*self._group)
-            .agg(F.sum("sign").alias("row_count"), *signed_part_sums("cost", "sign"))
+            .agg(*(F.sum(term).alias(measure) for measure, term in signed.items()))
+            .withColumn("is_stored", F.lit(False))
         )
-        terms = deltas.withColumn("is_stored", F.lit(False))
         if self._table.versions.exists():
             terms = materialize(terms, "summary-deltas")
             stored = self._table.read_groups(terms.select(*self._group))
             terms = terms.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        old = ", ".join(f"sum(if(is_stored, {measure}, 0)) AS {measure}" for measure in _MEASURES)
-        new = ", ".join(f"sum({measure}) AS {measure}" for measure in _MEASURES)
-        sums = terms.groupBy(*self._group).agg(F.expr(f"struct({old}) AS old"), F.expr(f"struct({new}) AS new"))
-        return sums.where("old <> new")
+        old = F.struct(*(F.expr(f"sum(if(is_stored, {measure}, 0))").alias(measure) for measure in _MEASURES))
+        new = F.struct(*(F.sum(measure).alias(measure) for measure in _MEASURES))
+        return terms.groupBy(*self._group).agg(old.alias("old"), new.alias("new")).where("old <> new")
+
+
+def _as_reported(side: str) -> Column:
+    rounded = F.round(f"{side}.total_exact", _REPORTED_PLACES)
+    return F.struct(F.col(f"{side}.row_count") > 0, rounded, f"{side}.total_oversized")
+
+
+def _total_of(side: str) -> Column:
+    return F.when(F.col(f"{side}.row_count") > 0, rejoined(f"{side}.total")).alias(f"{side}_total")

@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import month_number
+from meterbook.functions.numbers import exact_sum
 from meterbook.plans.workspace import materialize
 
-# With fewer examples than this, a fit of a dozen coefficients is noise.
-LEAST_EXAMPLES = 30
+# Keeps an absurd value finite: e**60 is far above any real month.
+HIGHEST_LEVEL = 60
+
+
+def log_level(value: str) -> str:
+    """SQL for ln(1 + value), where a missing or negative value counts as 0."""
+    return f"least(log1p(greatest({value}, 0)), {HIGHEST_LEVEL})"
+
 
 _FEATURES = {
-    "level": "log1p(greatest(total, 0))",
-    "last_week_level": "log1p(greatest(last_week, 0) * 30 / 7)",
-    "last_fortnight_level": "log1p(greatest(last_fortnight, 0) * 30 / 14)",
+    "level": log_level("total"),
+    "last_week_level": log_level("last_week * 30 / 7"),
+    "last_fortnight_level": log_level("last_fortnight * 30 / 14"),
     # Built on the geometric mean of the days, which a single spike hardly moves.
-    "steady_level": "log1p(exp(mean_log_day) * active_days)",
-    "earlier_level": "log1p(greatest(coalesce(before.total, 0), 0))",
+    "steady_level": log_level("exp(mean_log_day) * active_days"),
+    "earlier_level": log_level("before.total"),
     "was_active_before": "double(before IS NOT NULL)",
     "frequency": "ln(active_days)",
     "earlier_frequency": "log1p(coalesce(before.active_days, 0))",
@@ -37,17 +44,17 @@ def monthly_activity(daily: DataFrame, account: Sequence[str], cutoff: date) ->
     every example's outcome lies before the cutoff, so nothing later can influence a prediction.
 
     Args:
-        daily: one row per account and `day` with an exact `value`.
+        daily: one row per account and `day` with its `value`.
     """
     if cutoff.day != 1:
         raise ValueError(f"The cutoff must be the first day of a month, not {cutoff}.")
     days_left = "datediff(last_day(day), day)"
     months = daily.groupBy(*account, month_number("day").alias("month")).agg(
-        F.expr("double(sum(value)) AS total"),
+        exact_sum("value").alias("total"),
         F.expr("int(count(*)) AS active_days"),
-        F.expr(f"double(sum(if({days_left} < 7, value, 0))) AS last_week"),
-        F.expr(f"double(sum(if({days_left} < 14, value, 0))) AS last_fortnight"),
-        F.expr("avg(ln(greatest(double(value), 1e-6))) AS mean_log_day"),
+        F.expr(f"sum(if({days_left} < 7, value, 0)) AS last_week"),
+        F.expr(f"sum(if({days_left} < 14, value, 0)) AS last_fortnight"),
+        F.expr("avg(ln(greatest(value, 1e-6))) AS mean_log_day"),
         F.expr("min(dayofmonth(day)) - 1 AS days_before_first_use"),
         F.expr(f"min({days_left}) AS days_since_last_use"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.analytics.keys import METRIC_COLUMNS, sum_of_metric
-from meterbook.functions.numbers import approximate
+from meterbook.functions.numbers import number
 from meterbook.operators.filters import on_real_dates
 
 _KEY = ("user_id", "api_key_name")
@@ -35,7 +35,7 @@ def detect_key_misuse(
     """
     days = (
         on_real_dates(amounts)
-        .withColumn("value", F.greatest(approximate("amount"), F.lit(0.0)))
+        .withColumn("value", F.greatest(number("amount"), F.lit(0.0)))
         .groupBy(*_KEY, "day")
         .agg(*map(sum_of_metric, METRIC_COLUMNS))
         .withColumn("tokens", F.expr("hit_tokens + miss_tokens + output_tokens"))

@@ -2,21 +2,19 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.analytics.spend import daily_spend
-from meterbook.functions.numbers import number
-from meterbook.models.activity import LEAST_EXAMPLES, monthly_activity
+from meterbook.functions.numbers import total
+from meterbook.models.activity import HIGHEST_LEVEL, log_level, monthly_activity
 from meterbook.operators.filters import on_real_dates
 from meterbook.schema import TOKEN_TYPE_SUFFIX
 
 _RIDGE_PENALTY = 1e-3
-# Keeps a wild extrapolation finite: e**60 is far above any sum that the store can hold exactly.
-_HIGHEST_LOG_SPEND = 60
+# With fewer examples than this, a fit of a dozen coefficients is noise.
+_LEAST_EXAMPLES = 30
 
 
 def forecast_account_spend(costs: DataFrame, cutoff: date) -> DataFrame:
@@ -26,18 +24,19 @@ def forecast_account_spend(costs: DataFrame, cutoff: date) -> DataFrame:
     With too little history the forecast is last month's spend. `actual_cost` is for judging a past month.
     """
     account = ("user_id", "currency")
-    examples, current = monthly_activity(daily_spend(costs).withColumnRenamed("day_cost", "value"), account, cutoff)
-    examples = examples.selectExpr("features", "log1p(greatest(coalesce(next_total, 0), 0)) AS label")
+    daily = daily_spend(costs).withColumnRenamed("day_cost", "value")
+    examples, current = monthly_activity(daily, account, cutoff)
+    examples = examples.selectExpr("features", f"{log_level('next_total')} AS label")
     count, has_variety = examples.selectExpr("count(*)", "max(label) > min(label)").first()
-    if count >= LEAST_EXAMPLES and has_variety:
-        predicted = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(examples).transform(current)
+    if count >= _LEAST_EXAMPLES and has_variety:
+        predicted = _fit_and_predict("gaussian", examples, current)
     else:
         predicted = current.withColumn("prediction", F.col("level"))
     return predicted.selectExpr(
         *account,
         "total AS last_cost",
         "coalesce(next_total, 0) AS actual_cost",
-        f"expm1(least(greatest(prediction, 0), {_HIGHEST_LOG_SPEND})) AS forecast_cost",
+        f"expm1(least(greatest(prediction, 0), {HIGHEST_LEVEL})) AS forecast_cost",
     )
 
 
@@ -47,14 +46,24 @@ def predict_account_lapse(amounts: DataFrame, cutoff: date) -> DataFrame:
     A logistic regression learns this from earlier months. With too little history every account gets the
     rate seen so far. `lapsed` is for judging a past month.
     """
-    tokens = F.when(F.col("type").endswith(TOKEN_TYPE_SUFFIX), number("amount")).otherwise(0)
-    daily = on_real_dates(amounts).groupBy("user_id", "day").agg(F.sum(tokens).alias("value"))
+    daily = (
+        on_real_dates(amounts)
+        .withColumn("tokens", F.when(F.col("type").endswith(TOKEN_TYPE_SUFFIX), F.col("amount")))
+        .groupBy("user_id", "day")
+        .agg(total("tokens").alias("value"))
+    )
     examples, current = monthly_activity(daily, ["user_id"], cutoff)
     examples = examples.selectExpr("features", "double(next_total IS NULL) AS label")
     count, lapses = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if count >= LEAST_EXAMPLES and 0 < lapses < count:
-        model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(examples)
-        predicted = model.transform(current).withColumn("chance", vector_to_array("probability")[1])
+    if count >= _LEAST_EXAMPLES and 0 < lapses < count:
+        predicted = _fit_and_predict("binomial", examples, current)
     else:
-        predicted = current.withColumn("chance", F.lit((lapses + 1) / (count + 2)))
-    return predicted.selectExpr("user_id", "active_days", "next_total IS NULL AS lapsed", "chance AS lapse_probability")
+        predicted = current.withColumn("prediction", F.lit((lapses + 1) / (count + 2)))
+    return predicted.selectExpr(
+        "user_id", "active_days", "next_total IS NULL AS lapsed", "prediction AS lapse_probability"
+    )
+
+
+def _fit_and_predict(family: str, examples: DataFrame, current: DataFrame) -> DataFrame:
+    # With so few features, solving normal equations takes a handful of passes where descent takes a hundred.
+    return GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY).fit(examples).transform(current)

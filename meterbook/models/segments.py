@@ -1,18 +1,20 @@
 """Accounts clustered by how they use the service."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.analytics.keys import METRIC_COLUMNS, sum_of_metric
-from meterbook.functions.numbers import number
+from meterbook.functions.numbers import total
 from meterbook.plans.workspace import materialize
 
 _TRAITS = {
-    "hit_ratio": "double(hit_tokens) / double(hit_tokens + miss_tokens)",
-    "log_input": "log1p(double(hit_tokens + miss_tokens) / double(requests))",
-    "log_output": "log1p(double(output_tokens) / double(requests))",
+    "hit_ratio": "hit_tokens / (hit_tokens + miss_tokens)",
+    "log_input": "log1p((hit_tokens + miss_tokens) / requests)",
+    "log_output": "log1p(output_tokens / requests)",
 }
 
 
@@ -23,9 +25,14 @@ def segment_accounts(amounts: DataFrame, segments: int = 5, attempts: int = 3) -
     so the tightest of several `attempts` is kept. Accounts without requests or uncached input have no
     traits and are left out.
     """
-    totals = amounts.withColumn("value", number("amount")).groupBy("user_id").agg(*map(sum_of_metric, METRIC_COLUMNS))
-    accounts = totals.where("miss_tokens > 0 AND requests > 0 AND hit_tokens >= 0 AND output_tokens >= 0").selectExpr(
-        "user_id", *(f"{formula} AS {trait}" for trait, formula in _TRAITS.items())
+    accounts = (
+        amounts.groupBy("user_id", "type")
+        .agg(total("amount").alias("value"))
+        .groupBy("user_id")
+        .agg(*map(sum_of_metric, METRIC_COLUMNS))
+        .where("miss_tokens > 0 AND requests > 0 AND hit_tokens >= 0 AND output_tokens >= 0")
+        .selectExpr("user_id", *(f"{formula} AS {trait}" for trait, formula in _TRAITS.items()))
+        .where(F.greatest(*_TRAITS) < math.inf)
     )
     accounts = materialize(accounts, "account-traits")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.analytics.keys import sum_of_metric
 from meterbook.analytics.pricing import billed_days
-from meterbook.functions.numbers import approximate
+from meterbook.functions.numbers import number
 from meterbook.plans.groups import skew_join
 from meterbook.plans.workspace import materialize
 from meterbook.schema import BILLING_DAY
@@ -23,7 +23,7 @@ def fit_unit_prices(costs: DataFrame, amounts: DataFrame, least_observations: in
     number of days comes down to one 3 by 3 system. The error is measured in a second pass, because
     deriving it from those sums would cancel away its digits just when the fit is good.
     """
-    millions = amounts.withColumn("value", approximate("amount") / 1e6)
+    millions = amounts.withColumn("value", number("amount") / 1e6)
     used = millions.groupBy(*BILLING_DAY).agg(*map(sum_of_metric, _PRICE_OF))
     observations = materialize(
         billed_days(costs)

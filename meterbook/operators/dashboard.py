@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.numbers import joined_parts, number_parts
+from meterbook.functions.numbers import exact_sum, total
 from meterbook.schema import AMOUNT, CACHE_TYPES, COST, TableSpec
 
 _SECTIONS = ("date_range", "total_cost_by_currency", "amount_by_type", "cache_tokens", "row_counts")
@@ -56,14 +56,13 @@ def flatten_dashboard(nested: DataFrame) -> DataFrame:
 
 
 def _per_unit(rows: DataFrame, spec: TableSpec, per: Sequence[str]) -> DataFrame:
-    exact, oversized = number_parts(spec.measure)
     # The minimum of a text column forces a sort of its input, so days are grouped first by hashing.
     days = rows.groupBy(*per, F.col(spec.unit).alias("unit"), "utc_date").agg(
-        F.sum(exact).alias("exact"), F.sum(oversized).alias("oversized"), F.count("*").alias("row_count")
+        total(spec.measure).alias("total"), F.count("*").alias("row_count")
     )
     return days.groupBy(*per, "unit").agg(
         F.lit(spec.kind).alias("kind"),
-        joined_parts(F.sum("exact"), F.sum("oversized")).alias("total"),
+        exact_sum("total").alias("total"),
         F.sum("row_count").alias("row_count"),
         F.min("utc_date").alias("min_date"),
         F.max("utc_date").alias("max_date"),

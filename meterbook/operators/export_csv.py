@@ -8,6 +8,7 @@ from meterbook.functions.file_names import data_kind, is_csv
 from meterbook.operators.records import first_missing_field, with_defaults
 from meterbook.operators.routing import plan_downloads
 from meterbook.plans.groups import shuffle_partitions, skew_join
+from meterbook.plans.hints import on_all_cores
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.archives import DEFAULT_PIECE_BYTES, unpack_csv
 
@@ -62,7 +63,7 @@ def parse_downloads(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES
     Materialize the result before passing it to both `import_report` and `loadable_rows`.
     """
     nothing = "array(named_struct('entry_no', cast(NULL AS int), 'name', '', 'kind', ''))"
-    wanted = plan_downloads(downloads).selectExpr(
+    wanted = plan_downloads(on_all_cores(downloads, "export_id")).selectExpr(
         "export_id",
         "user_id AS owner",
         "file_name",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import if_day_shaped, period_of
-from meterbook.functions.numbers import joined_parts, number_parts
+from meterbook.functions.numbers import exact_sum, total
 from meterbook.operators.listings import DEFAULT_PAGE_ROWS, LAST_OFFSET, LEADING_INTEGER, MOST_PAGE_ROWS
 from meterbook.plans.groups import Groups, skew_join
 from meterbook.plans.workspace import materialize
@@ -38,7 +38,7 @@ def answer_cost_summaries(requests: DataFrame, costs: DataFrame) -> DataFrame:
     """Spend per period and currency for each cost summary request."""
     period = F.when(F.col("group_by") == "month", period_of()).otherwise(F.col("utc_date"))
     matches = _Queue(requests, COST, [COST_SUMMARY]).matching_cells(costs)
-    return matches.groupBy("request_id", period.alias("period"), "currency").agg(_total().alias("total_cost"))
+    return matches.groupBy("request_id", period.alias("period"), "currency").agg(exact_sum("subtotal").alias("total_cost"))
 
 
 def answer_amount_summaries(requests: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def answer_amount_summaries(requests: DataFrame, amounts: DataFrame) -> DataFram
         .matching_cells(amounts)
         .where(~is_cache | F.col("type").isin(*CACHE_TYPES))
         .groupBy("request_id", period.alias("period"), "type")
-        .agg(_total().alias("total_amount"))
+        .agg(exact_sum("subtotal").alias("total_amount"))
     )
 
 
@@ -115,16 +115,10 @@ class _Queue:
 
     def matching_cells(self, rows: DataFrame) -> DataFrame:
         """Each request beside the row count and sum of every cell that its filters select."""
-        exact, oversized = number_parts(self._measure)
-        valued = rows.withColumns({"exact": exact, "oversized": oversized})
         cells = (
-            self.scoped(valued, self._requests, ["scope"])
+            self.scoped(rows, self._requests, ["scope"])
             .groupBy("scope", "utc_date", *self._choice_filters)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.sum("exact").alias("exact"),
-                F.sum("oversized").alias("oversized"),
-            )
+            .agg(F.count("*").alias("row_count"), total(self._measure).alias("subtotal"))
         )
         in_range = F.expr("coalesce(utc_date >= date_from, true) AND coalesce(utc_date <= date_to, true)")
         return skew_join(self._requests, cells, ["scope"]).where(in_range & self.is_chosen())
@@ -194,7 +188,3 @@ def _page_overlaps(matches: DataFrame, section: Sequence[str], leading: str) ->
 def _paging_number(parameter: str, default: int, lowest: int, highest: int) -> Column:
     typed = f"try_cast(regexp_extract({parameter}, '{LEADING_INTEGER}', 1) AS double)"
     return F.expr(f"cast(least(greatest(coalesce({typed}, {default}), {lowest}), {highest}) AS bigint) AS {parameter}")
-
-
-def _total() -> Column:
-    return joined_parts(F.sum("exact"), F.sum("oversized"))

@@ -6,7 +6,7 @@ large and gives those a plan that spreads them; all others take the ordinary pla
 steers where rows are processed, so results are the same whatever it finds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -129,6 +129,16 @@ class Groups:
             .selectExpr(*rows.columns, *(f"{name} + coalesce(carried_{name}, 0) AS {name}" for name in terms))
         )
 
+    def chain(self, rows: DataFrame, steps: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+        """Apply `steps(rows, groups)` that use several of the methods above.
+
+        Hot groups are taken out once beforehand, so all other rows pass through the steps in one shuffle.
+        """
+        if self.hot is None:
+            return steps(rows, self)
+        hot_rows, other_rows = self._separate(rows)
+        return steps(other_rows, Groups(self.keys)).unionByName(steps(hot_rows, self))
+
     def _with_neighbor(
         self, rows: DataFrame, order: Sequence[str], values: Sequence[str], name: str, distance: int
     ) -> DataFrame:

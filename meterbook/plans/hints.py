@@ -1,0 +1,21 @@
+"""Small nudges that keep Spark from doing costly row work twice or on too few cores."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same value, for `withColumn`, but safe to filter on afterwards.
+
+    Spark moves a filter below a projection by pasting the projection's expressions into it, once per
+    mention. It does not do so through a generator.
+    """
+    return F.explode(F.array(costly))
+
+
+def on_all_cores(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out an input that has fewer splits than the cluster has cores. Larger ones are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, by)

@@ -12,7 +12,7 @@ from meterbook.functions.numbers import total
 from meterbook.jobs.imports import import_downloads, import_records
 from meterbook.jobs.migration import migrate_table
 from meterbook.jobs.summaries import SpendSummary
-from meterbook.operators.records import within_files
+from meterbook.operators.records import accepted_records, within_files
 from meterbook.operators.reports import cost_summary
 from meterbook.plans.parallel import in_parallel
 from meterbook.plans.workspace import materialize, new_folder
@@ -79,11 +79,12 @@ def reports_during_import(spark: SparkSession, data_dir: str) -> DataFrame:
     A table changes all at once, so `partial_files` is 0 whichever of report and import finishes first.
     """
     store = working_copy(spark, data_dir)
+    accepted = {spec: accepted_records(RECORDS[spec].read(spark, data_dir), spec) for spec in TABLES}
 
     def report(spec: TableSpec, moment: str) -> DataFrame:
         rows = store.read_with_origin(spec)
         totals = rows.agg(F.struct(F.count("*").alias("row_count"), total(spec.measure).alias("total")))
-        progress = import_progress(RECORDS[spec].read(spark, data_dir), rows, spec)
+        progress = import_progress(accepted[spec], rows, spec)
         return progress.withColumn("totals", totals.scalar()).selectExpr(
             f"'{spec.name}' AS table_name", f"'{moment}' AS moment", "totals.*", *progress.columns
         )

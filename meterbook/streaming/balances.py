@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.numbers import approximate
+from meterbook.functions.numbers import number
 from meterbook.operators.balances import RESPONSE_ORDER, interpret_responses
 from meterbook.plans.groups import Groups, skew_join
 from meterbook.plans.workspace import materialize
@@ -37,7 +37,7 @@ class LatestBalances(AggregateJob):
                 "user_id",
                 "response_count",
                 "reading_count",
-                F.when(F.col("newest").isNotNull(), approximate("newest.balance")).alias("balance"),
+                F.when(F.col("newest").isNotNull(), number("newest.balance")).alias("balance"),
                 "newest.currency",
                 "newest.fetched_at",
             )

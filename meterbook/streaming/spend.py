@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
-from meterbook.functions.numbers import joined_parts, signed_part_sums
+from meterbook.functions.numbers import exact_sum, number, rejoined, summable_parts
 from meterbook.jobs.migration import migrate_table
 from meterbook.jobs.summaries import SpendSummary
 from meterbook.operators.records import RECORD_ORDER, normalize, with_origin
@@ -96,14 +96,12 @@ def budget_alerts(records: DataFrame, budgets: Sequence[int]) -> DataFrame:
         "downloaded_at",
         "stack(2, 1, cost, currency, -1, previous.cost, previous.currency) AS (sign, cost, currency)",
     ).where("currency IS NOT NULL")
-    moments = materialize(
-        signed.groupBy(*_BUDGETED, "downloaded_at").agg(*signed_part_sums("cost", "sign")), "spend-changes"
-    )
-    running = Groups.of(moments, _BUDGETED).with_running_sums(
-        moments, ["downloaded_at"], {"exact_so_far": F.col("exact"), "oversized_so_far": F.col("oversized")}
-    )
+    change = exact_sum(F.col("sign") * number("cost")).alias("change")
+    moments = materialize(signed.groupBy(*_BUDGETED, "downloaded_at").agg(change), "spend-changes")
     return (
-        running.withColumn("spend", joined_parts(F.col("exact_so_far"), F.col("oversized_so_far")))
+        Groups.of(moments, _BUDGETED)
+        .with_running_sums(moments, ["downloaded_at"], summable_parts("so_far", F.col("change")))
+        .withColumn("spend", rejoined("so_far"))
         .withColumn("budget", F.explode(F.lit(sorted(set(budgets)))))
         .where("spend >= budget")
         .groupBy(*_BUDGETED, "budget")

@@ -1,3 +1,4 @@
+import operator
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -35,40 +36,55 @@ def evaluate(spark, expression, texts):
     return [value for (value,) in rows_of(frame(spark, "text string", [(t,) for t in texts]).select(expression))]
 
 
+def totals_of_single_texts(spark, texts):
+    rows = frame(spark, "place int, text string", enumerate(texts))
+    return [value for _, value in sorted(rows_of(rows.groupBy("place").agg(numbers.total("text"))))]
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_text_counts_as_its_leading_number(spark, ansi):
+    expected = [float(value) for value in VALUES.values()]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, numbers.number("text"), VALUES) == [Decimal(value) for value in VALUES.values()]
-        assert evaluate(spark, numbers.approximate("text"), VALUES) == [float(value) for value in VALUES.values()]
+        assert evaluate(spark, numbers.number("text"), VALUES) == expected
+        assert totals_of_single_texts(spark, VALUES) == expected
 
 
 def test_the_shortcut_for_plain_digits_never_changes_a_value(spark):
     rng = random.Random(3)
-    texts = ["".join(rng.choices("0011259..+-eE ,\t\uff15df", k=rng.randint(1, 6))) for _ in range(20_000)]
-    texts = [text for text in texts if abs(leading_number(text)) < 1e12]
-    assert evaluate(spark, numbers.number("text"), texts) == [
-        leading_number(text).quantize(Decimal("1e-15"), "ROUND_HALF_UP") for text in texts
-    ]
-
-
-def test_totals_are_exact(spark):
-    assert evaluate(spark, numbers.total("text"), ["0.1", "0.2", "-0.3"]) == [0.0]
-
-
-def test_totals_include_values_beyond_the_decimal_range(spark):
-    assert evaluate(spark, numbers.total("text"), ["1e30", "5", "2" + "0" * 30]) == [pytest.approx(3e30)]
-    assert evaluate(spark, numbers.total("text"), ["1e30", "5", "-1e30"]) == [5.0]
-
-
-def test_exact_arithmetic_refuses_a_value_that_it_cannot_hold(spark):
-    with pytest.raises(PySparkException, match="too large"):
-        frame(spark, "text string", [("1e30",)]).select(numbers.number("text")).collect()
-
-
-def test_products_keep_their_places_and_their_size(spark):
-    factors = frame(spark, "price string, amount string", [("0.000000123", "7.5"), ("2e7", "3"), ("0.5", "4e17")])
-    charge = numbers.product(numbers.number("price"), numbers.number("amount"))
-    assert rows_of(factors.select(charge)) == [(Decimal("0.0000009225"),), (Decimal("6e7"),), (Decimal("2e17"),)]
+    alphabet = "0011259..+-eE ,\tdf\N{FULLWIDTH DIGIT FIVE}"
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(20_000)]
+    values = [leading_number(text) for text in texts]
+    expected = [value.quantize(Decimal("1e-15"), "ROUND_HALF_UP") if abs(value) < 1 else value for value in values]
+    assert totals_of_single_texts(spark, texts) == [float(value) for value in expected]
+
+
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (["0.1", "0.2", "-0.3"], 0),
+        (["1e30", "5", "-1" + "0" * 30], 5),
+        (["9e16"] * 1000, 9e19),
+        (["1e999", "1"], float("inf")),
+        ([], 0),
+    ],
+)
+def test_sums_are_exact_at_any_magnitude(spark, texts, expected):
+    assert evaluate(spark, numbers.total("text"), texts) == [expected]
+    assert evaluate(spark, numbers.exact_sum(numbers.number("text")), texts) == [expected]
+
+
+def test_differences_are_exact(spark):
+    pairs = frame(spark, "a double, b double", [(1.01, 1.0), (1e30, 1.0), (None, 1.0)])
+    assert rows_of(pairs.select(numbers.exactly(operator.sub, "a", "b"))) == [(0.01,), (1e30,), (None,)]
+
+
+@pytest.mark.parametrize(
+    ("price", "amount", "expected"),
+    [("0.000000123", "7.5", 0.0000009225), ("1.1", "100", 110), ("2e7", "3", 6e7), ("9e4", "9e16", 8.1e21)],
+)
+def test_products_keep_their_places_and_their_size(spark, price, amount, expected):
+    factors = frame(spark, "price string, amount string", [(price, amount)])
+    assert rows_of(factors.select(numbers.total_of_products("price", "amount"))) == [(expected,)]
 
 
 def test_is_number_takes_the_whole_text(spark):
