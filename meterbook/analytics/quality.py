@@ -73,7 +73,7 @@ def export_header_layouts(downloads: DataFrame) -> DataFrame:
     name = F.col("file_name")
     members = F.filter("entries", lambda entry: kind_of_entry(entry["name"]).isNotNull())
     files = F.when(
-        F.col("is_archive"), F.transform(members, lambda entry: entry.dropFields("modified", "size"))
+        F.col("is_archive"), F.transform(members, lambda entry: entry.dropFields("modified"))
     ).otherwise(F.expr("array(struct(int(NULL) AS entry_no, file_name AS name))"))
     wanted = inspect_archives(
         downloads.where(is_archive(name) | data_kind(name).isNotNull()).select(name, "downloaded_at", "content")

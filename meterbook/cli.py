@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from meterbook.errors import MeterbookError
 from meterbook.jobs.imports import import_bulk_csv, import_folder, import_records
-from meterbook.jobs.migration import migrate_table
+from meterbook.jobs.migration import migrate_table, seed_from_sqlite
 from meterbook.jobs.publishing import publish_account_dashboards, publish_monthly_statements
 from meterbook.operators.dashboard import dashboard
-from meterbook.operators.filters import Filters
-from meterbook.operators.listings import MOST_PAGE_ROWS, Page
+from meterbook.operators.filters import NO_FILTERS, Filters
+from meterbook.operators.listings import FIRST_PAGE, MOST_PAGE_ROWS, Page
 from meterbook.queries import imports, ingestion, insights, reports, streams
 from meterbook.schema import AMOUNT, COST, TABLES
 from meterbook.session import build_session
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _import(store: UsageStore, args: argparse.Namespace) -> None:
     """Import a folder of ZIP and CSV downloads."""
-    report = import_folder(store.spark, args.download_dir, store.location, args.strict)
+    report = import_folder(store.spark, args.download_dir, store.location, args.strict, rewrite=not args.append)
     counts = (F.sum(column).alias(column) for column in ("cost_rows", "amount_rows"))
     _show(report.groupBy("status").agg(F.count("*").alias("downloads"), *counts).orderBy("status"))
     _show(report.where("status IN ('failed', 'rejected')").select("user_id", "file_name", "status", "reason"))
@@ -76,7 +76,9 @@ def _bulk_load(store: UsageStore, args: argparse.Namespace) -> None:
 
 
 def _migrate(store: UsageStore, args: argparse.Namespace) -> None:
-    """Rebuild old usage_cost.parquet and usage_amount.parquet tables with the current columns."""
+    """Take over the tables of an older installation, rebuilding those that have other columns."""
+    if args.from_sqlite:
+        seed_from_sqlite(store, args.from_sqlite)
     for spec in TABLES:
         judged = migrate_table(store, spec, args.strict)
         outcome = "nothing to migrate" if judged is None else dict(judged.groupBy("status").count().collect())
@@ -109,14 +111,14 @@ def _statements(store: UsageStore, args: argparse.Namespace) -> None:
 def _query(store: UsageStore, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     query = available_queries()[args.name]
-    offered = {
-        "filters": Filters(**{field.name: getattr(args, field.name) for field in fields(Filters)}),
-        "page": Page.parse(args.limit, args.offset),
-        "day": args.day,
-        "month": args.month and date.fromisoformat(f"{args.month}-01"),
-        "dates": args.as_of,
-    }
+    filters = Filters(**{field.name: getattr(args, field.name) for field in fields(Filters)})
+    page = Page.parse(args.limit, args.offset)
+    month = args.month and date.fromisoformat(f"{args.month}-01")
+    offered = {"filters": filters, "page": page, "day": args.day, "month": month, "dates": args.as_of}
     accepted = inspect.signature(query).parameters
+    for name, value in offered.items():
+        if name not in accepted and value not in (None, NO_FILTERS, FIRST_PAGE):
+            raise ValueError(f"{args.name} takes no {name}.")
     arguments = {name: value for name, value in offered.items() if name in accepted and value is not None}
     result = query(store.spark, store.location, **arguments)
     if args.output:
@@ -144,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", _import)
     importing.add_argument("download_dir")
     importing.add_argument("--strict", action="store_true", help="store nothing if any download is bad")
+    importing.add_argument("--append", action="store_true", help="leave rewriting months to a later 'compact'")
 
     watching = command("watch", _watch)
     watching.add_argument("download_dir")
@@ -157,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("folder")
 
     migrating = command("migrate", _migrate)
+    migrating.add_argument("--from-sqlite", metavar="FILE", help="instead of <store>/usage_*.parquet")
     migrating.add_argument("--strict", action="store_true", help="stop if any row cannot be carried over")
 
     command("compact", _compact)

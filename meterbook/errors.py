@@ -18,7 +18,7 @@ class ImportRefusedError(MeterbookError):
 
 
 class MigrationError(MeterbookError):
-    """A strict migration met rows it cannot carry over and left the old table in use."""
+    """A migration stopped before changing anything."""
 
 
 class CsvLayoutError(MeterbookError):

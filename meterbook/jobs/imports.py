@@ -24,9 +24,12 @@ from meterbook.store.usage_store import UsageStore
 from meterbook.store.versioned import VersionedTable
 
 
-def import_folder(spark: SparkSession, download_dir: str, store_dir: str, strict: bool = False) -> DataFrame:
+def import_folder(
+    spark: SparkSession, download_dir: str, store_dir: str, strict: bool = False, rewrite: bool = True
+) -> DataFrame:
     """Import every file under `download_dir` into the store at `store_dir`. See `import_downloads`."""
-    return import_downloads(UsageStore(spark, store_dir), read_download_folder(spark, download_dir), strict=strict)
+    downloads = read_download_folder(spark, download_dir)
+    return import_downloads(UsageStore(spark, store_dir), downloads, strict=strict, rewrite=rewrite)
 
 
 def import_downloads(
@@ -34,6 +37,7 @@ def import_downloads(
     downloads: DataFrame,
     tables: Sequence[TableSpec] = TABLES,
     strict: bool = False,
+    rewrite: bool = True,
     batch: str | None = None,
 ) -> DataFrame:
     """Upsert the rows of ZIP and CSV downloads and return the outcome of each, as added to `import_log`.
@@ -42,7 +46,8 @@ def import_downloads(
         downloads: rows of (export_id, user_id, file_name, downloaded_at, content).
         tables: the tables to update. Files of both kinds are always validated.
         strict: store nothing if any download fails or is rejected.
-        batch: the name of a stream's batch. Its rows are appended instead of rewriting their months.
+        rewrite: see `UsageStore.upsert`.
+        batch: the name under which a stream's batch is logged.
 
     Raises:
         ImportRefusedError: if `strict` and a download is bad.
@@ -55,7 +60,7 @@ def import_downloads(
 
             def load(spec: TableSpec) -> None:
                 migrate_table(store, spec)
-                store.upsert(spec, loadable_rows(parsed, report, spec), rewrite=batch is None)
+                store.upsert(spec, loadable_rows(parsed, report, spec), rewrite)
 
             in_parallel(store.spark, *(partial(load, spec) for spec in tables))
     return report

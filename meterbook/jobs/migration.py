@@ -5,11 +5,28 @@ from pyspark.sql import DataFrame
 from meterbook.errors import MigrationError
 from meterbook.operators.legacy import MIGRATED, classify_legacy_rows, has_current_columns
 from meterbook.plans.workspace import materialize
-from meterbook.schema import TableSpec
+from meterbook.schema import TABLES, TableSpec
+from meterbook.sources.sqlite_file import read_sqlite_table
 from meterbook.store.usage_store import UsageStore
 from meterbook.store.versioned import VersionedTable
 
 
+def seed_from_sqlite(store: UsageStore, sqlite_path: str) -> None:
+    """Copy the billing tables of a SQLite file, whatever their columns, as the seeds of a new store.
+
+    Raises:
+        MigrationError: if the store already has rows of its own.
+    """
+    if any(store.table(spec).exists() or store.pending_seed(spec) for spec in TABLES):
+        raise MigrationError(f"{store.location} is already in use; copy into a new location.")
+    for spec in TABLES:
+        rows = read_sqlite_table(store.spark, sqlite_path, spec.name)
+        if rows is None:
+            store.create(spec, store.table(spec).read())
+        else:
+            rows.write.parquet(store.seeds[spec])
+
+
 def migrate_table(store: UsageStore, spec: TableSpec, strict: bool = False) -> DataFrame | None:
     """Rebuild a table from its seed if the seed has other columns than the current ones.
 

@@ -22,8 +22,8 @@ def segment_accounts(amounts: DataFrame, segments: int = 5, attempts: int = 3) -
     """Assign each account a `segment` by its cache hit ratio, prompt size and answer size.
 
     The three traits are standardized and clustered by k-means. A start can end in a poor local optimum,
-    so the tightest of several `attempts` is kept. Accounts without requests or uncached input have no
-    traits and are left out.
+    so the tightest of several `attempts` is kept. Segments are numbered by rising hit ratio. Accounts
+    without requests or uncached input have no traits and are left out.
     """
     accounts = (
         amounts.groupBy("user_id", "type")
@@ -45,9 +45,8 @@ def segment_accounts(amounts: DataFrame, segments: int = 5, attempts: int = 3) -
     if not scaled:
         return accounts.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(accounts.withColumns(scaled))
-    models = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-        for seed in range(attempts)
-    ]
+    models = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(attempts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select(*accounts.columns, "segment")
+    centers = [tuple(center) for center in tightest.clusterCenters()]
+    in_center_order = F.lit([sorted(centers).index(center) for center in centers])
+    return tightest.transform(points).select(*accounts.columns, F.get(in_center_order, "prediction").alias("segment"))

@@ -8,7 +8,6 @@ from meterbook.functions.file_names import data_kind, is_csv
 from meterbook.operators.records import first_missing_field, with_defaults
 from meterbook.operators.routing import plan_downloads
 from meterbook.plans.groups import shuffle_partitions, skew_join
-from meterbook.plans.hints import on_all_cores
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.archives import DEFAULT_PIECE_BYTES, unpack_csv
 
@@ -20,41 +19,33 @@ IMPORT_REPORT_SCHEMA = (
 _FIELDS = tuple(dict.fromkeys(column for spec in TABLES for column in spec.columns))
 _DOWNLOAD = ("export_id", "owner", "file_name", "downloaded_at", "refusal")
 _BROKEN_QUOTE = "has an unclosed or stray quote"
+# A long file is dealt out to tasks in runs of this many records.
+_RECORDS_PER_RUN = 1000
 
 
 def read_export_csv(downloads: DataFrame) -> DataFrame:
     """Every field of the lone CSV downloads, as (export_id, row_no, field_name, field_value).
 
-    A blank field has the value '' and an absent one has no row. Files with broken quotes give no rows;
-    `unreadable_csv_files` lists them.
+    A blank field has the value '' and an absent one has no row. A file with broken quotes gives a single
+    row that has only its `problem`.
     """
-    readable = F.when(csv_text.all_well_formed("records"), F.col("records"))
-    records = _lone_csv_records(downloads).select(
-        "export_id",
-        csv_text.header_names("get(records, 0)").alias("header"),
-        F.posexplode(readable).alias("row_no", "record"),
-    )
+    text = csv_text.without_byte_order_mark(csv_text.decoded("content"))
+    data_records = F.expr("if(problem IS NULL, slice(records, 2, array_size(records)), NULL)")
     return (
-        records.where("row_no > 0")
-        .repartition(shuffle_partitions(downloads.sparkSession), "export_id", F.expr("row_no div 1000"))
-        .withColumn("fields", csv_text.split_fields("record"))
-        .withColumn("present", csv_text.present_names("header", "fields"))
-        .withColumn("field_name", F.explode(F.array_distinct("present")))
-        .select(
-            "export_id",
-            F.col("row_no").cast("bigint"),
-            "field_name",
-            csv_text.field_value("present", "fields", "field_name").alias("field_value"),
-        )
+        downloads.where(is_csv(F.col("file_name")))
+        .select("export_id", csv_text.split_records(text).alias("records"))
+        .withColumn("problem", F.when(~csv_text.all_well_formed("records"), _BROKEN_QUOTE))
+        .withColumn("header", csv_text.header_names("get(records, 0)"))
+        .select("export_id", "problem", "header", F.posexplode_outer(data_records).alias("pos", "record"))
+        .repartition(shuffle_partitions(downloads.sparkSession), "export_id", F.expr(f"pos div {_RECORDS_PER_RUN}"))
+        .transform(_with_fields)
+        .withColumn("field_name", F.explode_outer(F.array_distinct("present")))
+        .where("field_name IS NOT NULL OR problem IS NOT NULL")
+        .withColumn("field_value", csv_text.field_value("present", "fields", "field_name"))
+        .selectExpr("export_id", "bigint(pos + 1) AS row_no", "field_name", "field_value", "problem")
     )
 
 
-def unreadable_csv_files(downloads: DataFrame) -> DataFrame:
-    """The lone CSV downloads that `read_export_csv` cannot parse."""
-    broken = _lone_csv_records(downloads).where(~csv_text.all_well_formed("records"))
-    return broken.select("export_id", "file_name", F.lit(_BROKEN_QUOTE).alias("reason"))
-
-
 def parse_downloads(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES) -> DataFrame:
     """One row per record of each data file, with its fields bound by header name and any `problem`.
 
@@ -62,25 +53,24 @@ def parse_downloads(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES
     Files are cut into pieces and dealt out before parsing, so a huge export is shared by many tasks.
     Materialize the result before passing it to both `import_report` and `loadable_rows`.
     """
-    nothing = "array(named_struct('entry_no', cast(NULL AS int), 'name', '', 'kind', ''))"
-    wanted = plan_downloads(on_all_cores(downloads, "export_id")).selectExpr(
+    wanted = plan_downloads(downloads).selectExpr(
         "export_id",
         "user_id AS owner",
         "file_name",
         "downloaded_at",
         "refusal",
-        "if(refusal IS NULL, content, X'') AS content",
-        f"if(refusal IS NULL, filter(root_files, file -> file.kind IS NOT NULL), {nothing}) AS files",
-    )
-    pieces = unpack_csv(wanted, piece_bytes).repartition(
-        shuffle_partitions(downloads.sparkSession), "export_id", "name", "lines_before"
+        "content",
+        "filter(root_files, file -> file.kind IS NOT NULL) AS files",
     )
+    lines = csv_text.split_records(csv_text.decoded("bytes"))
     records = (
-        pieces.withColumns({"kind": data_kind(F.col("name")), "header": csv_text.decoded("header")})
-        .withColumn("header", csv_text.header_names(r"regexp_replace(header, r'\r?\n?\z', '')"))
-        .select("*", F.posexplode_outer(csv_text.split_records(csv_text.decoded("lines"))).alias("pos", "record"))
-        .withColumn("fields", csv_text.split_fields("record"))
-        .withColumn("present", csv_text.present_names("header", "fields"))
+        unpack_csv(wanted, piece_bytes)
+        .repartition(shuffle_partitions(downloads.sparkSession), "export_id", "name", "lines_before")
+        .withColumn("header", F.get(csv_text.split_records(csv_text.decoded("header")), 0))
+        .withColumn("header", csv_text.header_names("coalesce(header, '')"))
+        .withColumn("kind", data_kind(F.col("name")))
+        .select("*", F.posexplode_outer(lines).alias("pos", "record"))
+        .transform(_with_fields)
         .withColumns({field: csv_text.field_value("present", "fields", f"'{field}'") for field in _FIELDS})
     )
     return records.withColumn("problem", _problem()).selectExpr(
@@ -141,10 +131,9 @@ def loadable_rows(parsed: DataFrame, report: DataFrame, spec: TableSpec) -> Data
     return with_defaults(loaded, spec).withColumnRenamed("export_id", "source_id").drop("failed_file")
 
 
-def _lone_csv_records(downloads: DataFrame) -> DataFrame:
-    text = csv_text.without_byte_order_mark(csv_text.decoded("content"))
-    files = downloads.where(is_csv(F.col("file_name")))
-    return files.select("export_id", "file_name", csv_text.split_records(text).alias("records"))
+def _with_fields(records: DataFrame) -> DataFrame:
+    split = records.withColumn("fields", csv_text.split_fields("record"))
+    return split.withColumn("present", csv_text.present_names("header", "fields"))
 
 
 def _problem() -> Column:

@@ -61,12 +61,9 @@ def validate_files(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def accepted_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """All records of the files that have no incomplete record, normalized."""
-    return normalize(without_files(records, _refused_files(records, spec)), spec)
-
-
-def refused_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """All records of the files that have an incomplete record, unchanged."""
-    return within_files(records, _refused_files(records, spec))
+    # Once written, the list has a known size. If it is small, the records need not be shuffled at all.
+    refused = materialize(records.where(~is_complete(spec)).select("file_id").distinct(), "refused-files")
+    return normalize(without_files(records, refused), spec)
 
 
 def within_files(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -87,8 +84,3 @@ def latest_records(records: DataFrame, spec: TableSpec) -> DataFrame:
 def with_origin(records: DataFrame) -> DataFrame:
     """Add the origin columns by which the store orders these records."""
     return records.selectExpr("*", "record_id AS source_id", "'' AS source_file", "0L AS line_no")
-
-
-def _refused_files(records: DataFrame, spec: TableSpec) -> DataFrame:
-    # Once written, the list has a known size. If it is small, the records need not be shuffled at all.
-    return materialize(records.where(~is_complete(spec)).select("file_id").distinct(), "refused-files")

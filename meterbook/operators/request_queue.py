@@ -37,8 +37,12 @@ _DEFAULT_BROADCAST_REQUESTS = 2_000_000
 def answer_cost_summaries(requests: DataFrame, costs: DataFrame) -> DataFrame:
     """Spend per period and currency for each cost summary request."""
     period = F.when(F.col("group_by") == "month", period_of()).otherwise(F.col("utc_date"))
-    matches = _Queue(requests, COST, [COST_SUMMARY]).matching_cells(costs)
-    return matches.groupBy("request_id", period.alias("period"), "currency").agg(exact_sum("subtotal").alias("total_cost"))
+    return (
+        _Queue(requests, COST, [COST_SUMMARY])
+        .matching_cells(costs)
+        .groupBy("request_id", period.alias("period"), "currency")
+        .agg(exact_sum("subtotal").alias("total_cost"))
+    )
 
 
 def answer_amount_summaries(requests: DataFrame, amounts: DataFrame) -> DataFrame:

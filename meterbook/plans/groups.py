@@ -9,12 +9,14 @@ steers where rows are processed, so results are the same whatever it finds.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterbook.plans.workspace import materialize
 
-# Session setting: the size from which a group is spread over several tasks.
+# Session setting: the size from which a group is spread over several tasks. Where it is unset, a group
+# must have the default size and also be larger than an average shuffle partition.
 HOT_GROUP_ROWS = "spark.meterbook.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 
@@ -63,18 +65,23 @@ class Groups:
         spark = rows.sparkSession
         threshold = hot_group_rows(spark)
         sightings = min(threshold, _SIGHTINGS_OF_A_HOT_GROUP)
+        sampled = rows.selectExpr(*keys).sample(fraction=sightings / threshold, seed=0)
         largest = (
-            rows.selectExpr(*keys)
-            .sample(fraction=sightings / threshold, seed=0)
-            .groupBy(*keys)
-            .count()
-            .where(f"count >= {sightings}")
-            .orderBy(F.desc("count"))
-            .limit(_MOST_HOT_GROUPS)
-            .selectExpr(*keys, f"least(count div {sightings} + 1, {shuffle_partitions(spark)}) AS slices")
+            sampled.groupingSets([keys, []], *keys)
+            .agg(F.count("*").alias("seen"), F.grouping_id().alias("is_total"))
+            .where(f"seen >= {sightings}")
+            .orderBy(F.desc("is_total"), F.desc("seen"))
+            .limit(1 + _MOST_HOT_GROUPS)
             .toArrow()
         )
-        return cls(list(keys), F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None)
+        partitions = shuffle_partitions(spark)
+        hot = largest.slice(1)
+        if hot.num_rows and spark.conf.get(HOT_GROUP_ROWS, None) is None:
+            hot = hot.filter(pc.field("seen") > largest["seen"][0].as_py() / partitions)
+        if not hot.num_rows:
+            return cls(list(keys))
+        slices = f"least(seen div {sightings} + 1, {partitions}) AS slices"
+        return cls(list(keys), F.broadcast(spark.createDataFrame(hot).selectExpr(*keys, slices)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key: 'inner', 'left', 'left_semi' or 'left_anti'.

@@ -16,6 +16,7 @@ from meterbook.store.usage_store import UsageStore
 
 # Default parameters. They include a bound that is no real date, one that is malformed, and blank values.
 MAY_2026 = Filters(date_from="2026-05-01", date_to="2026-05-31")
+MID_MONTH_RANGE = Filters(date_from="2026-01-15", date_to="2026-05-15")
 CHAT_SPEND = Filters(date_from="2026-02-31", date_to="2026-05-31", user_id="", model="chat-base", currency="CNY")
 PRODUCTION_MISSES = Filters(
     date_from="2026-03-01", date_to="2026-4-30", model="", api_key_name="prod", type="input_cache_miss_tokens"
@@ -103,16 +104,14 @@ def amount_page(
 
 def scan_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row of both tables in one layout, for export to another system."""
-    return filter_date_range(spark, data_dir, date_from=None, date_to=None)
+    return filter_date_range(spark, data_dir, NO_FILTERS)
 
 
-def filter_date_range(
-    spark: SparkSession, data_dir: str, date_from: str | None = "2026-01-15", date_to: str | None = "2026-05-15"
-) -> DataFrame:
+def filter_date_range(spark: SparkSession, data_dir: str, filters: Filters = MID_MONTH_RANGE) -> DataFrame:
     """The rows of both tables between two days, in one layout; columns of the other table are null."""
-    store, days = UsageStore(spark, data_dir), Filters(date_from, date_to)
+    store = UsageStore(spark, data_dir)
     cost_rows, amount_rows = (
-        row_filters.filter_rows(store.read(spec), spec, days).select(F.lit(spec.name).alias("table_name"), "*")
+        row_filters.filter_rows(store.read(spec), spec, filters).select(F.lit(spec.name).alias("table_name"), "*")
         for spec in TABLES
     )
     return cost_rows.unionByName(amount_rows, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from meterbook.streaming.monitoring import CostUsagePairing, IngestVolume
 from meterbook.streaming.spend import BudgetAlerts, LiveCostSummary
 
 
-def stream_download_folder(spark: SparkSession, data_dir: str, download_dir: str | None = None) -> DataFrame:
+def stream_downloads(spark: SparkSession, data_dir: str, download_dir: str | None = None) -> DataFrame:
     """Stream the exports in a folder, by default `<data_dir>/downloads`, and total both tables per month."""
     store = working_copy(spark, data_dir)
     watch_download_folder(store, download_dir or f"{data_dir}/downloads").awaitTermination()

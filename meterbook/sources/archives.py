@@ -16,8 +16,6 @@ from meterbook.sources import unzip
 cloudpickle.register_pickle_by_value(unzip)
 
 DEFAULT_PIECE_BYTES = 1 << 20
-# Spark cannot hold a value of 2 GiB.
-_LARGEST_VALUE_BYTES = 2_000_000_000
 
 
 def inspect_archives(downloads: DataFrame) -> DataFrame:
@@ -36,27 +34,26 @@ def inspected_archives(downloads: DataFrame) -> DataFrame:
 
 
 def damaged_archives(downloads: DataFrame) -> DataFrame:
-    """The archives that cannot be unpacked, and why."""
-    return inspected_archives(downloads).where("damage IS NOT NULL").select("export_id", "file_name", "damage")
+    """The archives that cannot be unpacked, with their `problem`."""
+    return inspected_archives(downloads).where("damage IS NOT NULL").selectExpr("export_id", "damage AS problem")
 
 
 def expand_archives(downloads: DataFrame) -> DataFrame:
-    """One row per file in an undamaged archive, with its name as stored and its bytes as `content`.
+    """One row per file in an archive, with its name as stored and its bytes as `content`.
 
-    Each member becomes one Spark value, so one of 2 GB fails the job; `unpack_csv` has no such limit.
+    A damaged archive gives a single row that has only its `problem`. A member becomes one Spark value and
+    so must stay under 2 GB; `unpack_csv`, which imports use, has no such limit.
     """
-    too_large = F.exists("entries", lambda entry: entry["size"] > _LARGEST_VALUE_BYTES)
-    refusal = F.raise_error(F.concat(F.lit("A member is too large to hold whole, in export "), "export_id"))
-    wanted = inspected_archives(downloads).select(
-        "export_id", "content", F.when(too_large, refusal).otherwise(F.col("entries")).alias("files")
-    )
-    return wanted.mapInArrow(unzip.whole_members, _unpacked(wanted, unzip.MEMBER)).selectExpr(
+    wanted = inspected_archives(downloads).selectExpr("export_id", "damage", "content", "entries AS files")
+    members = wanted.mapInArrow(unzip.whole_members, _unpacked(wanted, unzip.MEMBER))
+    return members.where("entry_no IS NOT NULL OR damage IS NOT NULL").selectExpr(
         "export_id",
         "entry_no",
         "name AS entry_name",
-        "cast(length(member) AS bigint) AS size_bytes",
-        "sha2(member, 256) AS sha256",
-        "member AS content",
+        "bigint(length(bytes)) AS size_bytes",
+        "sha2(bytes, 256) AS sha256",
+        "bytes AS content",
+        "damage AS problem",
     )
 
 
@@ -70,7 +67,8 @@ def unpack_csv(wanted: DataFrame, piece_bytes: int | None = DEFAULT_PIECE_BYTES)
 
     Returns:
         At least one row per file: its `name`, its `header` record without a byte-order mark, whole
-        records as `lines`, and the number of `lines_before` them.
+        records as `bytes`, and the number of `lines_before` them. A download without wanted files gives
+        one row in which these are null.
     """
     cut = partial(unzip.csv_pieces, piece_bytes=piece_bytes)
     return wanted.mapInArrow(cut, _unpacked(wanted, unzip.CSV_PIECE))

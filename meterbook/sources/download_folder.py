@@ -13,6 +13,8 @@ empty files, which is what a browser leaves while a download is starting.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.session import SMALL_FILE_SETTINGS, session_with_defaults
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMP = "^-?[0-9]+~-?[0-9]+~"
 
@@ -44,7 +46,10 @@ def stream_download_folder(
     }
     if processed_dir:
         options |= {"cleanSource": "archive", "sourceArchiveDir": processed_dir}
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
+    # Spark looks up each file of a batch again, by default in a task of its own.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    session = session_with_defaults(spark, SMALL_FILE_SETTINGS | lookups)
+    reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
     return _as_downloads(reader.load(download_dir))
 
 

@@ -1,0 +1,48 @@
+"""The tables of a SQLite file, in which single-machine installations keep their billing data."""
+
+import sqlite3
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_ROWS_PER_BATCH = 10_000
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+    """A table with all its columns as text, or None if the file has no such table.
+
+    Each task reads its own range of row ids. So every executor must see the file under `path`, and
+    nothing may write to it meanwhile.
+    """
+    address = f"{Path(path).resolve(strict=True).as_uri()}?mode=ro"
+    with closing(sqlite3.connect(address, uri=True)) as database:
+        columns = [name for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", [table])]
+        if not columns:
+            return None
+        first, last = (
+            database.execute(f"SELECT coalesce({end}(rowid), 0) FROM {_quoted(table)}").fetchone()[0]
+            for end in ("min", "max")
+        )
+
+    ranges = spark.sparkContext.defaultParallelism
+    width = (last - first) // ranges + 1
+    schema = pa.schema(dict.fromkeys(columns, pa.string()))
+    as_text = ", ".join(f"CAST({_quoted(column)} AS TEXT)" for column in columns)
+    statement = f"SELECT {as_text} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
+
+    def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(address, uri=True)) as source:
+            for start in (first + number * width for batch in batches for number in batch["id"].to_pylist()):
+                cursor = source.execute(statement, [start, min(start + width - 1, last)])
+                while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    return spark.range(ranges, numPartitions=ranges).mapInArrow(read_ranges, from_arrow_schema(schema))
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

@@ -27,7 +27,7 @@ class UsageStore:
     def __init__(self, spark: SparkSession, location: str, seeds: Mapping[TableSpec, str] | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._seeds = {**_seed_paths(self.location), **(seeds or {})}
+        self.seeds = {**_seed_paths(self.location), **(seeds or {})}
 
     @classmethod
     def seeded_from(cls, spark: SparkSession, location: str, seed_dir: str) -> "UsageStore":
@@ -46,7 +46,7 @@ class UsageStore:
 
     def pending_seed(self, spec: TableSpec) -> str | None:
         """The path of the table's seed, if it has one and has not been written yet."""
-        path = self._seeds[spec]
+        path = self.seeds[spec]
         return path if Location(self.spark, path).exists() and not self.table(spec).exists() else None
 
     def read(self, spec: TableSpec) -> DataFrame:

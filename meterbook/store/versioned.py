@@ -13,6 +13,7 @@ Written files never change, so a DataFrame keeps showing the version it was read
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -65,13 +66,11 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest. Number 0 is the table before its first write."""
-        if number is None:
-            names = Location(self.spark, f"{self.path}/_versions").names()
-            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        number = self._latest_number() if number is None else number
         return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._version_file(1).exists()
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether `batch` was the last one written, as it is when a stream replays it after a failure."""
@@ -160,7 +159,10 @@ class VersionedTable:
         return {month: [self._folder(write, month) for write in months[month]] for month in months}
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions or failed writes use, for a retention job to expire."""
+        """Folders that only earlier versions or failed writes use.
+
+        Nothing here deletes them. A retention job can, once no report or summary reads those versions.
+        """
         current = self.version()
         names = Location(self.spark, self.path).names()
         writes = [name.removeprefix(f"{_WRITE}=") for name in names if name.startswith(f"{_WRITE}=")]
@@ -214,6 +216,14 @@ class VersionedTable:
         if not self._version_file(version.number).create_text(json.dumps(asdict(version), sort_keys=True)):
             raise ConcurrentWriteError(f"{self.path} was changed by another job during this write.")
 
+    def _latest_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the last however long a stream has been writing."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        candidates = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(candidates, True, key=lambda n: not self._version_file(n).exists())
+
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
 

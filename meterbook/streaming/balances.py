@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import number
 from meterbook.operators.balances import RESPONSE_ORDER, interpret_responses
-from meterbook.plans.groups import Groups, skew_join
+from meterbook.plans.groups import Groups
 from meterbook.plans.workspace import materialize
 from meterbook.store.results import ResultTable
 from meterbook.store.versioned import VersionedTable
@@ -75,18 +75,18 @@ class BalanceOutages(StreamJob):
         rows = materialize(rows.distinct(), "responses")
         self.history.append(rows, batch)
 
-        position = F.struct(F.col("fetched_at").alias("time"), F.col("response_id").alias("id"))
-        start = F.struct(F.col("started_at").alias("time"), F.col("first_response_id").alias("id"))
         history, stored = self.history.read(), self.outages.read()
         accounts = Groups.of(history, ["user_id"])
+        moment = F.expr("struct(fetched_at AS time, response_id AS id)")
+        start = F.expr("struct(started_at AS time, first_response_id AS id)")
 
-        earliest = rows.groupBy("user_id").agg(F.min(position).alias("since"))
-        reached = accounts.join(stored, earliest).where("coalesce(ended_at >= since.time, true)")
-        restarts = earliest.union(reached.select("user_id", start)).groupBy("user_id").agg(F.min("since").alias("since"))
-        restarts = materialize(restarts, "restarts")
+        earliest_new = rows.groupBy("user_id").agg(F.min(moment).alias("since"))
+        reopened = accounts.join(stored, earliest_new).where("ended_at IS NULL OR ended_at >= since.time")
+        candidates = earliest_new.unionByName(reopened.select("user_id", start.alias("since")))
+        restarts = materialize(candidates.groupBy("user_id").agg(F.min("since").alias("since")), "restarts")
 
         outdated = accounts.join(stored, restarts).where(start >= F.col("since")).drop("since")
-        recent = accounts.join(history, restarts).where(position >= F.col("since")).drop("since")
+        recent = accounts.join(history, restarts).where(moment >= F.col("since")).drop("since")
         self.outages.replace(outdated, balance_outages(recent.distinct(), accounts))
 
     def result(self) -> DataFrame:

@@ -31,7 +31,7 @@ class DownloadImport(StreamJob):
     def update(self, rows: DataFrame, batch: str) -> None:
         # The log is published last, so a batch that is in the log is in both tables.
         if not import_log(self.store).has_batch(batch):
-            import_downloads(self.store, rows, batch=batch)
+            import_downloads(self.store, rows, rewrite=False, batch=batch)
 
     def result(self) -> DataFrame:
         return import_log(self.store).read()

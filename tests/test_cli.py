@@ -33,6 +33,7 @@ def test_from_downloads_to_reports(spark, run, tmp_path):
 
     assert json.loads(run("dashboard", store))["row_counts"] == {"usage_cost": 2, "usage_amount": 1}
     assert "2026-05-06" not in run("query", store, "cost_page", "--limit", "1", "--offset", "1")
+    assert "takes no filters" in run("query", store, "top_spenders", "--user-id", "u1", status=1)
     run("query", store, "cost_summary_month", "--date-from", "2026-05-01", "--output", tmp_path / "may")
     assert_rows(spark.read.parquet(str(tmp_path / "may")), [("2026-05", "CNY", 2.0)])
 

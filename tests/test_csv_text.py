@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from meterbook.operators.export_csv import import_report, parse_downloads, read_export_csv, unreadable_csv_files
+from meterbook.operators.export_csv import import_report, parse_downloads, read_export_csv
 from tests import row_by_row
 from tests.support import AMOUNT_HEADER, archive, assert_rows, downloads, rows_of
 
@@ -21,6 +21,14 @@ CASES = {
 }
 
 
+def parsed_fields(files):
+    return read_export_csv(files).where("problem IS NULL").drop("problem")
+
+
+def unparsable_files(files):
+    return read_export_csv(files).where("problem IS NOT NULL").select("export_id")
+
+
 def fields_of(export_id: int, records: list[dict]) -> list[tuple]:
     return [(export_id, row_no, *field) for row_no, record in enumerate(records, 1) for field in record.items()]
 
@@ -28,14 +36,14 @@ def fields_of(export_id: int, records: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize("case", CASES)
 def test_dialect(spark, case):
     content, records = CASES[case]
-    assert_rows(read_export_csv(downloads(spark, ("x.csv", content))), fields_of(1, records))
+    assert_rows(parsed_fields(downloads(spark, ("x.csv", content))), fields_of(1, records))
 
 
 def test_a_broken_quote_anywhere_voids_the_file(spark):
     broken = ['a\n1\n"2', 'a\n1\n2"x"', 'a\n1\n"2"x', 'a\n"1" "2"', '"a\n1']
     files = downloads(spark, *(("x.csv", content) for content in broken))
-    assert read_export_csv(files).isEmpty()
-    assert unreadable_csv_files(files).count() == len(broken)
+    assert parsed_fields(files).isEmpty()
+    assert unparsable_files(files).count() == len(broken)
 
 
 def test_random_text_parses_as_it_does_character_by_character(spark):
@@ -49,13 +57,13 @@ def test_random_text_parses_as_it_does_character_by_character(spark):
         except row_by_row.BadFile:
             unreadable.append((export_id,))
     files = downloads(spark, *(("x.csv", content) for content in contents))
-    assert_rows(read_export_csv(files), expected)
-    assert_rows(unreadable_csv_files(files).select("export_id"), unreadable)
+    assert_rows(parsed_fields(files), expected)
+    assert_rows(unparsable_files(files), unreadable)
 
 
 def test_a_huge_field_does_not_exhaust_the_stack(spark):
     content = 'a\n"' + 'x""\n' * 300_000 + '"'
-    assert_rows(read_export_csv(downloads(spark, ("x.csv", content))), [(1, 1, "a", 'x"\n' * 300_000)])
+    assert_rows(parsed_fields(downloads(spark, ("x.csv", content))), [(1, 1, "a", 'x"\n' * 300_000)])
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 37, 500])

@@ -79,6 +79,14 @@ def test_no_task_gets_the_whole_of_a_hot_group(spark, operation):
     assert max(per_task.values()) < 20_000
 
 
+def test_by_default_a_group_is_hot_only_if_it_is_both_large_and_lopsided(spark):
+    rows = spark.range(9_000_000)
+    assert Groups.of(rows.selectExpr("id % 30 AS account"), ["account"]).hot is None
+    assert Groups.of(spark.range(1000).selectExpr("0 AS account"), ["account"]).hot is None
+    lopsided = Groups.of(rows.selectExpr("if(id % 3 = 0, -1, id % 30) AS account"), ["account"])
+    assert_rows(lopsided.hot, [(-1, 8)])
+
+
 def test_a_row_without_recency_loses(spark):
     rows = frame(spark, SCHEMA, [("a", None, 1), ("a", -5, 2), ("b", None, 3)])
     assert_rows(latest_per_key(rows, ["account"], ["step"]), [("a", -5, 2), ("b", None, 3)])

@@ -8,7 +8,8 @@ import pytest
 from meterbook.analytics.corrections import import_progress
 from meterbook.errors import ImportRefusedError, MissingStoreError
 from meterbook.jobs.imports import file_ledger, import_downloads, import_folder, import_log, import_records
-from meterbook.operators.records import accepted_records, refused_records, with_origin
+from meterbook.jobs.triage import sort_out_files, unpack_archives
+from meterbook.operators.records import accepted_records, with_origin
 from meterbook.queries import imports
 from meterbook.schema import AMOUNT, COST, TABLES
 from meterbook.sources.download_folder import read_download_folder, stamped_name
@@ -140,10 +141,22 @@ def test_queries_work_on_a_copy_of_a_written_store(spark, tmp_path):
     assert_rows(stored(store, COST, "cost"), [("7",)])
 
 
-def test_records_are_accepted_or_set_aside_file_by_file(spark):
-    records = frame(spark, "cost_records", [cost_record(1, 1, "1"), cost_record(2, 2, "2"), cost_record(3, 2, "3", None)])
+def test_records_are_accepted_or_set_aside_file_by_file(spark, tmp_path):
+    rows = [cost_record(1, 1, "1"), cost_record(2, 2, "2"), cost_record(3, 2, "3", None)]
+    records = frame(spark, "cost_records", rows)
     assert_rows(accepted_records(records, COST).select("record_id"), [(1,)])
-    assert_rows(refused_records(records, COST).select("record_id"), [(2,), (3,)])
+    _, (passed, set_aside) = sort_out_files(records, COST, str(tmp_path))
+    assert_rows(passed.select(*records.columns), [cost_record(1, 1, "1")])
+    assert_rows(set_aside.select("record_id", "problem"), [(2, "record 3 lacks model"), (3, "record 3 lacks model")])
+
+
+def test_unpacking_delivers_bytes_and_reports_damage_without_using_entry_names_as_paths(spark, tmp_path):
+    whole = archive(("../escape.csv", b"\x00\xff"), ("folder/", ""), ("../escape.csv", ""))
+    files = downloads(spark, ("a.zip", whole), ("b.zip", whole[:-1]), ("c.zip", archive()))
+    members, damaged = unpack_archives(files, str(tmp_path / "out"))
+    assert_rows(members.select("entry_no", "content"), [(1, b"\x00\xff"), (2, b"")])
+    assert_rows(damaged.select("export_id"), [(2,)])
+    assert not list(tmp_path.rglob("escape.csv"))
 
 
 def test_a_resumed_import_loads_only_what_is_missing(spark, store):
@@ -171,7 +184,7 @@ def test_files_are_not_marked_loaded_unless_their_rows_were_stored(spark, store,
 
 
 def test_import_progress_notices_a_half_stored_file(spark):
-    rows = [cost_record(1, 1, "1", "a"), cost_record(2, 2, "1", "b"), cost_record(3, 2, "1", "c"), cost_record(4, 3, "1")]
+    rows = [cost_record(n, file_id, "1", f"model {n}") for n, file_id in enumerate([1, 2, 2, 3], start=1)]
     records = frame(spark, "cost_records", rows)
     assert_rows(import_progress(records, with_origin(records.where("record_id <= 2")), COST), [(1, 1, 1)])
 

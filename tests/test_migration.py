@@ -1,12 +1,14 @@
 """Migrating older tables. The credentials are made up for these tests."""
 
 import json
+import sqlite3
+from contextlib import closing
 
 import pytest
 
 from meterbook.errors import MigrationError
 from meterbook.jobs.imports import import_records
-from meterbook.jobs.migration import migrate_table, unmigrated_rows
+from meterbook.jobs.migration import migrate_table, seed_from_sqlite, unmigrated_rows
 from meterbook.schema import AMOUNT, COST
 from meterbook.store.usage_store import UsageStore
 from tests.support import assert_rows, at, frame, rows_of
@@ -89,3 +91,20 @@ def test_an_import_migrates_first_and_only_once(spark, old_store):
         import_records(store, COST, records)
         assert_rows(store.read(COST).select("utc_date", "cost", "currency"), [("d1", "1", "CNY"), ("d2", "9", "")])
         assert unmigrated_rows(store, COST).read().count() == 3
+
+
+def test_a_sqlite_file_becomes_a_store(store, tmp_path):
+    rows = [(n * n - 500, "u1", f"d{n}", "m", None, "t", None, n, "made***1") for n in range(100)]
+    with closing(sqlite3.connect(tmp_path / "usage #1.db")) as database, database:
+        columns = "user_id, utc_date, model, api_key_name, type, price, amount, api_key_masked"
+        database.execute(f"CREATE TABLE usage_amount (id INTEGER PRIMARY KEY, {columns})")
+        database.executemany("INSERT INTO usage_amount VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?)", rows)
+
+    seed_from_sqlite(store, str(tmp_path / "usage #1.db"))
+    migrate_table(store, AMOUNT, strict=True)
+
+    expected = [("u1", f"d{n}", "m", "", "made***1", "t", None, str(n)) for n in range(100)]
+    assert_rows(store.read(AMOUNT).select(*AMOUNT.columns), expected)
+    assert store.read(COST).isEmpty()
+    with pytest.raises(MigrationError, match="already in use"):
+        seed_from_sqlite(store, str(tmp_path / "usage #1.db"))

@@ -72,7 +72,8 @@ def test_segments_are_tight_and_stable(spark, scale):
 
 def test_segment_traits_and_who_has_them(spark):
     rows = usage("a", "", 30, 10, 8, 4) + usage("twin", "x", 30, 10, 8, 4)
-    rows += usage("no requests", "x", 1, 1, 1) + usage("no misses", "x", 1, 0, 1, 1) + usage("negative", "x", -1, 5, 1, 1)
+    rows += usage("no requests", "x", 1, 1, 1) + usage("no misses", "x", 1, 0, 1, 1)
+    rows += usage("negative", "x", -1, 5, 1, 1)
     result = segments.segment_accounts(frame(spark, AMOUNT.name, rows))
     assert_rows(result, [(user, 0.75, np.log(11), np.log(3), 0) for user in ("a", "twin")])
 

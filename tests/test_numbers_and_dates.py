@@ -4,7 +4,6 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 
 from meterbook.functions import dates, numbers
 from tests.support import frame, leading_number, rows_of, settings

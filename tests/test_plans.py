@@ -11,8 +11,10 @@ from meterbook.cli import available_queries
 from meterbook.operators.filters import Filters
 from meterbook.operators.records import latest_records, normalize, with_origin
 from meterbook.queries import ingestion, insights, reports
+from meterbook.operators.routing import plan_downloads, screen_archives
 from meterbook.schema import COST
-from meterbook.sources.inputs import COST_RECORDS
+from meterbook.sources.archives import damaged_archives, expand_archives
+from meterbook.sources.inputs import COST_RECORDS, EXPORT_FILES
 from meterbook.store.usage_store import UsageStore
 from tests.support import sample_dir
 
@@ -22,7 +24,6 @@ READERS = {
     if query.__module__ in (reports.__name__, insights.__name__, ingestion.__name__)
 }
 UNPACKERS = {
-    "expand_archives",
     "screen_archives",
     "select_export_root",
     "route_export_files",
@@ -81,9 +82,9 @@ def test_losing_rows_are_dropped_before_the_shuffle(spark, data_dir):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(result))
 
 
-@pytest.mark.parametrize("name", sorted(UNPACKERS - {"export_header_layouts"}))
-def test_archives_are_judged_without_a_shuffle(spark, data_dir, name):
-    assert "Exchange" not in plan_of(READERS[name](spark, data_dir))
+@pytest.mark.parametrize("step", [expand_archives, damaged_archives, screen_archives, plan_downloads])
+def test_archives_are_judged_and_unpacked_without_a_shuffle(spark, data_dir, step):
+    assert "Exchange" not in plan_of(step(EXPORT_FILES.read(spark, data_dir)))
 
 
 @pytest.mark.parametrize("name", ["extract_balances", "balance_runway", "spend_with_closing_balance"])

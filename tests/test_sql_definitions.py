@@ -38,6 +38,6 @@ def test_on_awkward_tables(spark, awkward_dir, name, plans):
         assert_matches_sql(result, sql_definition(name), awkward_dir, expect_rows=True)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"stream_download_folder"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"stream_downloads"}))
 def test_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)

@@ -33,8 +33,8 @@ from tests.support import (
 )
 
 JOBS = {
-    "stream_upsert_amount": (lambda spark, at: RecordUpsert(UsageStore(spark, at), AMOUNT), [AMOUNT_RECORDS]),
-    "stream_cost_summary": (lambda spark, at: LiveCostSummary(UsageStore(spark, at)), [COST_RECORDS]),
+    "stream_upsert_amount": (lambda spark, path: RecordUpsert(UsageStore(spark, path), AMOUNT), [AMOUNT_RECORDS]),
+    "stream_cost_summary": (lambda spark, path: LiveCostSummary(UsageStore(spark, path)), [COST_RECORDS]),
     "stream_budget_alerts": (BudgetAlerts, [COST_RECORDS]),
     "stream_ingest_volume": (IngestVolume, [AMOUNT_RECORDS]),
     "stream_pair_cost_and_usage": (CostUsagePairing, [COST_RECORDS, AMOUNT_RECORDS]),
@@ -88,8 +88,8 @@ def test_shuffled_arrivals_with_restarts_and_crashes(spark, awkward_dir, tmp_pat
 
 
 def test_incomplete_records_are_set_aside_once(spark, store, tmp_path, crash):
-    fields = ("k", None, "t", "", "1")
-    write_table(tmp_path, "amount_records", [(1, 1, at(), "u1", "d", "m", *fields), (2, 1, at(), "u1", None, "m", *fields)])
+    rows = [(record_id, 1, at(), "u1", day, "m", "k", None, "t", "", "1") for record_id, day in ((1, "d"), (2, None))]
+    write_table(tmp_path, "amount_records", rows)
     job = RecordUpsert(store, AMOUNT)
     crash(2, lambda: job.drain(AMOUNT_RECORDS.stream(spark, str(tmp_path))))
     assert job.drain(AMOUNT_RECORDS.stream(spark, str(tmp_path))).count() == 1
@@ -175,4 +175,4 @@ def test_the_folder_query_totals_the_store(spark, tmp_path):
     write_table(tmp_path, COST.name, [("u1", "2026-05-01", "m", "paid", "1", "CNY")])
     (tmp_path / "downloads").mkdir()
     (tmp_path / "downloads" / "cost-1.csv").write_text(f"{COST_HEADER}\nu1,2026-05-02,m,paid,2 est.,CNY")
-    assert_rows(streams.stream_download_folder(spark, str(tmp_path)), [("usage_cost", "2026-05", "CNY", 2, 3.0)])
+    assert_rows(streams.stream_downloads(spark, str(tmp_path)), [("usage_cost", "2026-05", "CNY", 2, 3.0)])
