@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from meterbook.operators.export_csv import read_export_csv
 from meterbook.operators.records import validate_files
-from meterbook.plans.groups import skew_join
+from meterbook.plans.groups import Groups
+from meterbook.plans.workspace import write_and_read
 from meterbook.schema import TableSpec
 from meterbook.sources.archives import expand_archives
 
 
 class Triage(NamedTuple):
-    """The rows written to `outcome=passed`, and those written to `outcome=set_aside` with their `problem`."""
+    """The rows that a step passes on, and those that it set aside, each with its `problem`."""
 
     passed: DataFrame
     set_aside: DataFrame
@@ -30,20 +31,19 @@ def parse_csv_downloads(downloads: DataFrame, output_dir: str) -> Triage:
 
 
 def sort_out_files(records: DataFrame, spec: TableSpec, output_dir: str) -> tuple[DataFrame, Triage]:
-    """Write the verdict on each file, pass on the records of accepted files and set the others aside."""
-    judged = validate_files(records, spec)
-    judged.write.parquet(f"{output_dir}/verdicts")
-    verdicts = records.sparkSession.read.schema(judged.schema).parquet(f"{output_dir}/verdicts")
+    """Write the verdict on each file and the records of refused files. Accepted records need no copy."""
+    verdicts = write_and_read(validate_files(records, spec), f"{output_dir}/verdicts")
     refusals = verdicts.where("NOT accepted").selectExpr(
         "file_id", "concat('record ', first_bad_record, ' lacks ', missing_field) AS problem"
     )
-    return verdicts, _write_apart(skew_join(records, refusals, ["file_id"], "left"), f"{output_dir}/records")
+    files = Groups.of(records, ["file_id"])
+    set_aside = write_and_read(files.join(records, refusals), f"{output_dir}/set_aside")
+    return verdicts, Triage(files.join(records, refusals, "left_anti"), set_aside)
 
 
 def _write_apart(rows: DataFrame, output_dir: str) -> Triage:
-    marked = rows.withColumn("outcome", F.expr("if(problem IS NULL, 'passed', 'set_aside')"))
-    marked.write.partitionBy("outcome").parquet(output_dir)
-    written = rows.sparkSession.read.schema(marked.schema).parquet(output_dir)
+    outcome = F.expr("if(problem IS NULL, 'passed', 'set_aside')")
+    written = write_and_read(rows.withColumn("outcome", outcome), output_dir, partitioned_by="outcome")
     return Triage(
         passed=written.where("outcome = 'passed'").drop("outcome", "problem"),
         set_aside=written.where("outcome = 'set_aside'").drop("outcome"),

@@ -18,7 +18,7 @@ from meterbook.plans.workspace import materialize
 # Session setting: the size from which a group is spread over several tasks. Where it is unset, a group
 # must have the default size and also be larger than an average shuffle partition.
 HOT_GROUP_ROWS = "spark.meterbook.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 100_000
+_DEFAULT_HOT_GROUP_ROWS = 50_000
 
 # Bounds every broadcast below. A group that is not among this many largest has under 0.1% of the rows.
 _MOST_HOT_GROUPS = 1000

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from meterbook.errors import MeterbookError
 from meterbook.sources.filesystem import TemporaryFolder
 
 _folders_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_in_scope", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,12 +39,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and return them read back from Parquet.
 
     This cuts lineage like a checkpoint, and also lets later steps read only the columns they need and
-    lets the planner see the true size.
+    lets the planner see the true size. A result of this function is returned as it is.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if rows not in _materialized:
+        rows = write_and_read(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
+        _materialized.add(rows)
+    return rows
+
+
+def write_and_read(rows: DataFrame, path: str, partitioned_by: str | None = None) -> DataFrame:
+    """Write `rows` as Parquet to a path that must be new, and return them as written."""
+    rows.write.parquet(path, partitionBy=partitioned_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ modification time says when it was downloaded, unless its name carries a stamp:
 
 Stamps are worth adding where files are copied around or kept in an object store, which resets their
 times. They also make every name unique, and a stream reads each path only once. Spark does not list
-empty files, which is what a browser leaves while a download is starting.
+empty files, nor names that start with '.' or '_'.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -101,8 +101,8 @@ class VersionedTable:
         Months that did not change are not read. Where rows were only appended, only their keys appear.
         """
         changed = {month for month, writes in new.months.items() if writes != old.months.get(month)}
-        grown = {month for month in changed & set(old.months) if old.months[month][0] in new.months[month]}
-        appended = {month: new.months[month][len(old.months[month]) :] for month in grown}
+        grown = {month for month in changed & set(old.months) if old.months[month][0] == new.months[month][0]}
+        appended = {month: sorted(set(new.months[month]) - set(old.months[month])) for month in grown}
         appended_keys = self._scan(appended).select(*self.key)
         parts = [
             self._rows_of(_only(version.months, months), keys).withColumn("sign", F.lit(sign))
@@ -143,15 +143,14 @@ class VersionedTable:
         yield self._scan(written).drop(_WRITE, MONTH)
         grown = {month: [*base.months.get(month, ()), *writes] for month, writes in written.items()}
         self._publish(base, grown, batch)
-        if any(len(writes) > _MOST_WRITES_PER_MONTH for writes in grown.values()):
-            self.compact(_MOST_WRITES_PER_MONTH)
+        self._fold_appends()
 
-    def compact(self, most_writes: int = 1) -> None:
-        """Rewrite as one write each month that is made up of more than `most_writes`."""
+    def compact(self) -> None:
+        """Rewrite each month that has appended rows as one write, which readers can scan without a shuffle."""
         base = self.version()
-        crowded = {month: writes for month, writes in base.months.items() if len(writes) > most_writes}
-        if crowded:
-            self._publish(base, self._write(self._rows_of(crowded), self._name_write(base)))
+        layered = {month: writes for month, writes in base.months.items() if len(writes) > 1}
+        if layered:
+            self._publish(base, self._write(self._rows_of(layered), self._name_write(base)))
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that make up each month now."""
@@ -174,6 +173,14 @@ class VersionedTable:
             if write not in current.months.get(month, ())
         ]
 
+    def _fold_appends(self) -> None:
+        """Keep a stream from piling up small files, without rewriting the large first write of a month."""
+        base = self.version()
+        appended = {month: writes[1:] for month, writes in base.months.items() if len(writes) > _MOST_WRITES_PER_MONTH}
+        if appended:
+            folded = self._write(self._rows_of(appended), self._name_write(base))
+            self._publish(base, {month: [base.months[month][0], *writes] for month, writes in folded.items()})
+
     def _with_month(self, rows: DataFrame) -> DataFrame:
         is_month = f"{self.dated_by} RLIKE '^[0-9]{{4}}-(?:0[1-9]|1[0-2])'"
         month = F.expr(f"if({is_month}, substring({self.dated_by}, 1, 7), '{OTHER_MONTH}')")

@@ -7,7 +7,7 @@ import re
 import warnings
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -112,6 +112,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return as_tuples(result.toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

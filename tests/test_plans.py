@@ -1,13 +1,9 @@
 """The properties of physical plans that decide whether a query scales."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
-from meterbook.cli import available_queries
 from meterbook.operators.filters import Filters
 from meterbook.operators.records import latest_records, normalize, with_origin
 from meterbook.queries import ingestion, insights, reports
@@ -16,26 +12,7 @@ from meterbook.schema import COST
 from meterbook.sources.archives import damaged_archives, expand_archives
 from meterbook.sources.inputs import COST_RECORDS, EXPORT_FILES
 from meterbook.store.usage_store import UsageStore
-from tests.support import sample_dir
-
-READERS = {
-    name: query
-    for name, query in available_queries().items()
-    if query.__module__ in (reports.__name__, insights.__name__, ingestion.__name__)
-}
-UNPACKERS = {
-    "screen_archives",
-    "select_export_root",
-    "route_export_files",
-    "unreadable_downloads",
-    "export_header_layouts",
-}
-
-
-def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+from tests.support import plan_of, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -43,13 +20,6 @@ def data_dir() -> str:
     return sample_dir("sf0.001")
 
 
-@pytest.mark.parametrize("name", READERS)
-def test_no_cross_joins_and_python_only_for_unpacking(spark, data_dir, name):
-    plan = plan_of(READERS[name](spark, data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert ("MapInArrow" in plan) == (name in UNPACKERS)
-
-
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(reports.amount_by_type(spark, data_dir, Filters(date_from="2026-05-01", model="m")))
     assert "GreaterThanOrEqual(utc_date,2026-05-01)" in plan and "EqualTo(model,m)" in plan
@@ -87,6 +57,8 @@ def test_archives_are_judged_and_unpacked_without_a_shuffle(spark, data_dir, ste
     assert "Exchange" not in plan_of(step(EXPORT_FILES.read(spark, data_dir)))
 
 
-@pytest.mark.parametrize("name", ["extract_balances", "balance_runway", "spend_with_closing_balance"])
-def test_each_response_is_parsed_once(spark, data_dir, name):
-    assert plan_of(READERS[name](spark, data_dir)).count("from_json(") == 1
+@pytest.mark.parametrize(
+    "query", [ingestion.extract_balances, insights.balance_runway, insights.spend_with_closing_balance]
+)
+def test_each_response_is_parsed_once(spark, data_dir, query):
+    assert plan_of(query(spark, data_dir)).count("from_json(") == 1

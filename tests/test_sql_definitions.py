@@ -1,4 +1,6 @@
-"""Each ready-made query returns what its SQL definition says."""
+"""Each ready-made query returns what its SQL definition says, without cross joins or per-row Python."""
+
+import re
 
 import pytest
 
@@ -6,13 +8,15 @@ from meterbook.cli import available_queries
 from meterbook.operators.request_queue import BROADCAST_REQUESTS
 from meterbook.plans.groups import HOT_GROUP_ROWS
 from meterbook.queries.definitions import defined_queries, sql_definition
-from tests.support import assert_matches_sql, sample_dir, settings
+from tests.support import assert_matches_sql, plan_of, sample_dir, settings
 
 QUERIES = available_queries()
 
 # Makes small tables take the plans that huge and lopsided ones would.
 AS_IF_HUGE = {HOT_GROUP_ROWS: 3, BROADCAST_REQUESTS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+SLOW_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
+
 ROWS_FROM_EMPTY_TABLES = {
     "usage_dashboard": 4,
     "store_row_counts": 1,
@@ -27,7 +31,9 @@ ROWS_FROM_EMPTY_TABLES = {
 @pytest.mark.parametrize("name", defined_queries())
 def test_on_sample_tables(spark, name):
     data_dir = sample_dir("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search(SLOW_STEPS, plan_of(result))
+    assert_matches_sql(result, sql_definition(name), data_dir)
 
 
 @pytest.mark.parametrize("plans", [{}, AS_IF_HUGE], ids=["ordinary", "as if huge"])
@@ -40,4 +46,6 @@ def test_on_awkward_tables(spark, awkward_dir, name, plans):
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"stream_downloads"}))
 def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)
+    result = QUERIES[name](spark, empty_dir)
+    assert not re.search(SLOW_STEPS, plan_of(result))
+    assert len(result.collect()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)

@@ -78,11 +78,14 @@ def test_a_repeated_batch_is_logged_once(log, rows):
     assert_rows(log.read(), [(MAY, "a", 1)] * 2)
 
 
-def test_many_appends_are_compacted(table, rows):
-    for revision in range(18):
+def test_many_appends_are_folded_and_the_first_write_is_left_alone(table, rows):
+    for revision in range(17):
         table.append(rows((MAY, "a", revision), (MAY, str(revision), 0)))
-    assert len(table.folders()["2026-05"]) == 2
-    assert_rows(table.read(), [(MAY, "a", 17)] + [(MAY, str(revision), 0) for revision in range(18)])
+    first, _ = table.version().months["2026-05"]
+    assert table.version(1).months["2026-05"] == [first]
+    assert_rows(table.read(), [(MAY, "a", 16)] + [(MAY, str(revision), 0) for revision in range(17)])
+    net_change = table.changes(table.version(3), table.version()).selectExpr("sum(sign)", "sum(sign * revision)")
+    assert_rows(net_change, [(14, 14)])
 
 
 def test_changes_after_an_append_hold_only_its_keys(table, rows):
