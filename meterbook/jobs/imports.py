@@ -20,8 +20,8 @@ from meterbook.plans.workspace import materialize, scratch_scope
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.bulk_csv import read_bulk_csv
 from meterbook.sources.download_folder import read_download_folder
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
-from meterbook.store.versioned import VersionedTable
 
 
 def import_folder(

@@ -7,8 +7,8 @@ from meterbook.operators.legacy import MIGRATED, classify_legacy_rows, has_curre
 from meterbook.plans.workspace import materialize
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.sqlite_file import read_sqlite_table
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
-from meterbook.store.versioned import VersionedTable
 
 
 def seed_from_sqlite(store: UsageStore, sqlite_path: str) -> None:

@@ -8,8 +8,8 @@ from meterbook.functions.numbers import total
 from meterbook.operators.dashboard import dashboard
 from meterbook.operators.filters import filter_date_range, on_real_dates
 from meterbook.schema import AMOUNT, COST, TableSpec
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
-from meterbook.store.versioned import VersionedTable
 
 _STATEMENT_SCHEMA = (
     "user_id string, period string, model string, kind string, unit string, total double, active_days int"

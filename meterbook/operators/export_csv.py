@@ -125,7 +125,7 @@ def loadable_rows(parsed: DataFrame, report: DataFrame, spec: TableSpec) -> Data
     records = parsed.where(f"kind = '{spec.kind}' AND line_no IS NOT NULL").selectExpr(
         "export_id", "downloaded_at", "source_file", "line_no", *spec.columns
     )
-    loaded = skew_join(records, failures, ["export_id"], "left").where(
+    loaded = skew_join(records, failures, ["export_id"], "left", spread_by=["source_file", "line_no"]).where(
         "failed_file IS NULL OR source_file < failed_file"
     )
     return with_defaults(loaded, spec).withColumnRenamed("export_id", "source_id").drop("failed_file")

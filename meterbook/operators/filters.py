@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.dates import is_day_shaped, real_date
 from meterbook.schema import CACHE_TYPES, TOKEN_TYPE_SUFFIX, TableSpec
-from meterbook.store.versioned import MONTH, OTHER_MONTH
+from meterbook.store.table import MONTH, OTHER_MONTH
 
 logger = logging.getLogger(__name__)
 

@@ -68,12 +68,12 @@ def accepted_records(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def within_files(records: DataFrame, files: DataFrame) -> DataFrame:
     """The records whose `file_id` is listed in `files`."""
-    return skew_join(records, files.select("file_id"), ["file_id"], "left_semi")
+    return skew_join(records, files.select("file_id"), ["file_id"], "left_semi", spread_by=["record_id"])
 
 
 def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
     """The records whose `file_id` is not listed in `files`."""
-    return skew_join(records, files.select("file_id"), ["file_id"], "left_anti")
+    return skew_join(records, files.select("file_id"), ["file_id"], "left_anti", spread_by=["record_id"])
 
 
 def latest_records(records: DataFrame, spec: TableSpec) -> DataFrame:

@@ -44,9 +44,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shorthand for `Groups.of(rows, on).join(rows, lookup, how)`."""
-    return Groups.of(rows, on).join(rows, lookup, how)
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Find the hot groups of `rows` and use `Groups.join`."""
+    return Groups.of(rows, on).join(rows, lookup, how, spread_by)
 
 
 @dataclass(frozen=True)
@@ -83,15 +85,16 @@ class Groups:
         slices = f"least(seen div {sightings} + 1, {partitions}) AS slices"
         return cls(list(keys), F.broadcast(spark.createDataFrame(hot).selectExpr(*keys, slices)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key: 'inner', 'left', 'left_semi' or 'left_anti'.
 
         The rows of a hot group are salted over several tasks, and its lookup rows are copied to each.
+        The salt is a hash of the columns `spread_by`, by default of all, so a retried task repeats it.
         """
         if self.hot is None:
             return rows.join(lookup, self.keys, how)
         slices = F.expr("coalesce(slices, 1)")
-        one_salt = F.pmod(F.xxhash64(*rows.columns), slices)
+        one_salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), slices)
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
         dealt = rows.join(self.hot, self.keys, "left").withColumn("salt", one_salt).drop("slices")
         copied = lookup.join(self.hot, self.keys, "left").withColumn("salt", every_salt).drop("slices")

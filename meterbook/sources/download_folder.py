@@ -7,7 +7,7 @@ modification time says when it was downloaded, unless its name carries a stamp:
 
 Stamps are worth adding where files are copied around or kept in an object store, which resets their
 times. They also make every name unique, and a stream reads each path only once. Spark does not list
-empty files, nor names that start with '.' or '_'.
+empty files, nor names that start with '.' or '_'. A file too large for one value has a null `content`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +20,13 @@ _STAMP = "^-?[0-9]+~-?[0-9]+~"
 
 # Browsers write to a .crdownload, .tmp or .part name and rename the file when it is complete.
 _FINISHED_EXPORTS = "*.{[cC][sS][vV],[zZ][iI][pP]}"
+# That rename can also fall between listing a file and reading it.
+_LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 
 
 def read_download_folder(spark: SparkSession, download_dir: str) -> DataFrame:
     """Every file under the folder as (export_id, user_id, file_name, downloaded_at, content)."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    reader = spark.read.format("binaryFile").options(**_LISTING)
     return _as_downloads(reader.load(download_dir))
 
 
@@ -38,7 +40,7 @@ def stream_download_folder(
             download folder small. It must lie outside `download_dir`. By default files stay in place.
     """
     options = {
-        "recursiveFileLookup": True,
+        **_LISTING,
         "pathGlobFilter": _FINISHED_EXPORTS,
         "maxFilesPerTrigger": files_per_batch,
         # By default a file a week older than the newest one is ignored.
@@ -59,7 +61,10 @@ def stamped_name() -> Column:
 
 
 def _as_downloads(files: DataFrame) -> DataFrame:
-    named = files.withColumn("name", F.substring_index("path", "/", -1))
+    fits = F.col("length") <= int(files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    too_large = files.where(~fits).drop("content")
+    listed = files.where(fits).unionByName(too_large, allowMissingColumns=True)
+    named = listed.withColumn("name", F.substring_index("path", "/", -1))
     stamp = F.when(F.col("name").rlike(_STAMP), F.split("name", "~", 3))
     return named.withColumn("stamp", stamp).selectExpr(
         "coalesce(try_cast(stamp[1] AS bigint), xxhash64(path)) AS export_id",

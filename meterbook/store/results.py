@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.plans.groups import latest_per_key
-from meterbook.store.versioned import VersionedTable
+from meterbook.store.table import VersionedTable
 
 
 class ResultTable:

@@ -8,23 +8,22 @@ version file lists it:
     usage_cost/write_id=0000000001-5f1c9e2a/utc_month=2026-04/part-....parquet
     usage_cost/write_id=0000000002-b07d41c3/utc_month=2026-05/part-....parquet
 
-Written files never change, so a DataFrame keeps showing the version it was read from.
+Written files never change, so a DataFrame keeps showing the version it was read from. A month is
+"layered" while it consists of several writes, whose keys may overlap.
 """
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.errors import ConcurrentWriteError
 from meterbook.plans.groups import latest_per_key, skew_join
 from meterbook.sources.filesystem import Location
+from meterbook.store.versions import Version, VersionFiles, WritesByMonth
 
 MONTH = "utc_month"
 # The one partition for all rows whose date does not start with a month, however varied the dirt.
@@ -33,17 +32,6 @@ OTHER_MONTH = "other"
 _WRITE = "write_id"
 _MOST_WRITES_PER_MONTH = 16
 
-WritesByMonth = Mapping[str, Sequence[str]]
-
-
-@dataclass(frozen=True)
-class Version:
-    """A state of a table: the writes that make up each month, and the `batch` that last added to it."""
-
-    number: int = 0
-    months: WritesByMonth = field(default_factory=dict)
-    batch: str | None = None
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -65,12 +53,11 @@ class VersionedTable:
     recency: Sequence[str] = ()
 
     def version(self, number: int | None = None) -> Version:
-        """A published version, by default the latest. Number 0 is the table before its first write."""
-        number = self._latest_number() if number is None else number
-        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        """A published version, by default the latest."""
+        return self._version_files.read(self._version_files.latest_number() if number is None else number)
 
     def exists(self) -> bool:
-        return self._version_file(1).exists()
+        return self._version_files.latest_number() > 0
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether `batch` was the last one written, as it is when a stream replays it after a failure."""
@@ -217,22 +204,12 @@ class VersionedTable:
         return {month: [write] for month in self._months_in(write)}
 
     def _publish(self, base: Version, changed: WritesByMonth, batch: str | None = None) -> None:
-        if base.number and not changed and not batch:
-            return
-        version = Version(base.number + 1, {**base.months, **changed}, batch or base.batch)
-        if not self._version_file(version.number).create_text(json.dumps(asdict(version), sort_keys=True)):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job during this write.")
-
-    def _latest_number(self) -> int:
-        """Numbers have no gaps, so a few probes find the last however long a stream has been writing."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        candidates = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(candidates, True, key=lambda n: not self._version_file(n).exists())
-
-    def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+        if changed or batch or not base.number:
+            self._version_files.add(Version(base.number + 1, {**base.months, **changed}, batch or base.batch))
+
+    @property
+    def _version_files(self) -> VersionFiles:
+        return VersionFiles(self.spark, f"{self.path}/_versions")
 
     def _months_in(self, write: str) -> list[str]:
         names = Location(self.spark, f"{self.path}/{_WRITE}={write}").names()

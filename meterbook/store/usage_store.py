@@ -8,7 +8,7 @@ from meterbook.errors import MissingStoreError
 from meterbook.plans.groups import latest_per_key
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.filesystem import Location
-from meterbook.store.versioned import VersionedTable
+from meterbook.store.table import VersionedTable
 
 # Where a stored row came from. Of two rows with one key the higher origin wins, whichever arrives first,
 # so imports can be repeated, resumed and reordered freely. Rows of a seed have none and always lose.

@@ -8,7 +8,7 @@ from meterbook.operators.balances import RESPONSE_ORDER, interpret_responses
 from meterbook.plans.groups import Groups
 from meterbook.plans.workspace import materialize
 from meterbook.store.results import ResultTable
-from meterbook.store.versioned import VersionedTable
+from meterbook.store.table import VersionedTable
 from meterbook.streaming.job import AggregateJob, StreamJob
 
 

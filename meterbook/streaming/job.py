@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.plans.workspace import scratch_scope
-from meterbook.store.versioned import VersionedTable
+from meterbook.store.table import VersionedTable
 
 # Without watermarks, state grows with the keys, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {

@@ -14,8 +14,8 @@ from meterbook.plans.groups import Groups
 from meterbook.plans.workspace import materialize
 from meterbook.schema import COST
 from meterbook.store.results import ResultTable
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
-from meterbook.store.versioned import VersionedTable
 from meterbook.streaming.job import StreamJob
 
 DEFAULT_BUDGETS = (10, 100, 1000)

@@ -14,8 +14,8 @@ from meterbook.queries.definitions import sql_definition
 from meterbook.schema import AMOUNT, COST, TABLES
 from meterbook.sources.download_folder import stamped_name
 from meterbook.sources.inputs import AMOUNT_RECORDS, BALANCE_RESPONSES, COST_RECORDS
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
-from meterbook.store.versioned import VersionedTable
 from meterbook.streaming.balances import BalanceOutages, LatestBalances
 from meterbook.streaming.ingest import RecordUpsert, watch_download_folder
 from meterbook.streaming.monitoring import CostUsagePairing, IngestVolume
@@ -29,6 +29,7 @@ from tests.support import (
     frame,
     read_table,
     rows_of,
+    settings,
     write_table,
 )
 
@@ -171,6 +172,17 @@ def test_a_download_is_imported_once_it_is_finished_and_can_then_be_moved_away(s
     assert len(list(processed.rglob("cost-1.csv"))) == 1
 
 
+def test_a_download_too_large_to_read_is_logged_and_does_not_stop_the_stream(spark, store, tmp_path):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    (folder / "cost-small.csv").write_text(f"{COST_HEADER}\nu1,d1,m,paid,1,CNY")
+    (folder / "cost-large.csv").write_text(COST_HEADER + "\nu1,d2,m,paid,2,CNY" * 100)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        watch_download_folder(store, str(folder)).awaitTermination()
+    logged = import_log(store).read().select("file_name", "status", "cost_rows")
+    assert_rows(logged, [("cost-small.csv", "imported", 1), ("cost-large.csv", "rejected", 0)])
+
+
 def test_the_folder_query_totals_the_store(spark, tmp_path):
     write_table(tmp_path, COST.name, [("u1", "2026-05-01", "m", "paid", "1", "CNY")])
     (tmp_path / "downloads").mkdir()

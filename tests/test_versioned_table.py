@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meterbook.errors import ConcurrentWriteError
 from meterbook.store.results import ResultTable
-from meterbook.store.versioned import VersionedTable
+from meterbook.store.table import VersionedTable
 from tests.support import assert_rows, frame
 
 SCHEMA = "day string, name string, revision int"
