@@ -21,6 +21,7 @@ def test_from_downloads_to_reports(spark, run, tmp_path):
     (folder / "cost-1.csv").write_text(f"{COST_HEADER}\nu1,2026-04-30,m,paid,1,CNY\nu1,2026-05-06,m,paid,2,CNY")
     (folder / "notes.csv").write_text("topic")
 
+    assert "does not exist" in run("import", store, tmp_path / "nowhere", status=1)
     assert "must be named" in run("import", store, folder, "--strict", status=1)
     assert "import an export first" in run("dashboard", store, status=1)
     assert "notes.csv" in run("import", store, folder)
