@@ -3,17 +3,17 @@
 Spark's CSV reader cannot serve here: it binds fields by position, reads blank and absent fields alike
 as null, and lets a broken quote swallow the following lines without complaint.
 
-Functions take a column name or any SQL expression. All quantifiers are possessive, so matching takes
+Functions take a column name or any SQL expression. Repeated groups are possessive, so matching takes
 linear time and constant stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RECORD = r'(?=\S)(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
-_FIELD = r'[ \t]*+(?:"(?:[^"]++|"")*+"[ \t]*+|[^",]*+)'
+_RECORD = r'(?=\S)(?:[^"\r\n]+|"[^"]*"?|\r(?!\n|\z))++'
+_FIELD = r'[ \t]*+(?>"(?:[^"]+|"")*+"[ \t]*|[^",]*)'
 _WELL_FORMED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
+_FIELD_AND_COMMA = r'((?:[^",]+|"[^"]*")*+),'
 _SURROUNDING_SPACE = r"(?U)\A[\s\uFEFF]++|(?<![\s\uFEFF])[\s\uFEFF]++\z"
 
 
@@ -58,7 +58,10 @@ def split_fields(record: str, trim: bool = True) -> Column:
 
 def header_names(record: str) -> Column:
     """The names in a header record, trimmed even inside quotes; null if its quoting is broken."""
-    return F.transform(split_fields(record), lambda name: stripped(name))
+    # Most exports have only a few dozen lines, so the plain header is worth a shortcut.
+    is_plain = F.expr(record).rlike(r"\A[\w,]*\z")
+    trimmed_names = F.transform(split_fields(record), lambda name: stripped(name))
+    return F.when(is_plain, F.split(F.expr(record), ",")).otherwise(trimmed_names)
 
 
 def stripped(text: Column) -> Column:

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.analytics.keys import METRIC_COLUMNS, sum_of_metric
-from meterbook.functions.numbers import number
+from meterbook.functions.numbers import is_number, number
 from meterbook.operators.filters import on_real_dates
 
 _KEY = ("user_id", "api_key_name")
 
 # All on a log scale, so that a doubling weighs the same for a small key as for a large one.
 _VOLUME_SIGNALS = {"token_volume": "log1p(tokens)", "request_volume": "log1p(requests)"}
+# A malformed amount such as '1,234' reads as too little and would pass for a change of mix.
 _MIX_SIGNALS = {
-    "cache_use": "CASE WHEN miss_tokens > 0 THEN ln((hit_tokens + miss_tokens) / miss_tokens) END",
-    "answer_share": "CASE WHEN least(output_tokens, miss_tokens) > 0 THEN ln(output_tokens / tokens) END",
-    "request_size": "CASE WHEN least(tokens, requests) > 0 THEN ln(tokens / requests) END",
+    "cache_use": "if(is_clean AND miss_tokens > 0, ln((hit_tokens + miss_tokens) / miss_tokens), NULL)",
+    "answer_share": "if(is_clean AND least(output_tokens, miss_tokens) > 0, ln(output_tokens / tokens), NULL)",
+    "request_size": "if(is_clean AND least(tokens, requests) > 0, ln(tokens / requests), NULL)",
 }
 _SIGNALS = _VOLUME_SIGNALS | _MIX_SIGNALS
 
@@ -37,7 +38,7 @@ def detect_key_misuse(
         on_real_dates(amounts)
         .withColumn("value", F.greatest(number("amount"), F.lit(0.0)))
         .groupBy(*_KEY, "day")
-        .agg(*map(sum_of_metric, METRIC_COLUMNS))
+        .agg(*map(sum_of_metric, METRIC_COLUMNS), F.bool_and(is_number("coalesce(amount, '')")).alias("is_clean"))
         .withColumn("tokens", F.expr("hit_tokens + miss_tokens + output_tokens"))
         .withColumns({name: F.expr(formula) for name, formula in _SIGNALS.items()})
     )

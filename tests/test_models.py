@@ -17,7 +17,7 @@ MAY = date(2026, 5, 1)
 METRICS = (CACHE_HIT, CACHE_MISS, OUTPUT_TOKENS, REQUEST_COUNT)
 
 
-def usage(user: str, day: str, *quantities: float, model: str = "m") -> list[tuple]:
+def usage(user: str, day: str, *quantities: float | str, model: str = "m") -> list[tuple]:
     return [(user, day, model, "k", None, type_, None, str(amount)) for type_, amount in zip(METRICS, quantities)]
 
 
@@ -123,9 +123,10 @@ def test_planted_misuse_is_found_and_ordinary_days_are_not(spark):
             usual = [level * share * rng.lognormvariate(0, 0.1) for share in (6, 3, 1, 0.5)]
             factors = incidents.get((user, number), (1, 1, 1, 1))
             rows += usage(user, str(MAY + timedelta(number)), *np.multiply(usual, factors))
+    rows += usage("calm 0", str(MAY + timedelta(40)), "6,000", "3,000", "900", "500")
 
     scored = key_misuse.detect_key_misuse(frame(spark, AMOUNT.name, rows))
-    assert scored.count() == 23 * (40 - 7)
+    assert scored.count() == 23 * (40 - 7) + 1
     flagged = scored.where("suspicious").select("user_id", "utc_date")
     assert_rows(flagged, [(user, str(MAY + timedelta(number))) for user, number in incidents])
 
