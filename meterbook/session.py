@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     **SMALL_FILE_SETTINGS,
     # Recording the Python call site of every Column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An import generates hundreds of classes. These two let each compile quickly and only once per stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

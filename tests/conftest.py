@@ -19,6 +19,9 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Plan descriptions and checksum files take much of the time when tables are this small.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # A zone that is off UTC by a fraction of an hour exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -128,16 +128,22 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path, expect_rows: bool = False) -> None:
-    expected = run_sql(statement, data_dir)
-    assert expected.num_rows or not expect_rows, "the tables do not exercise this query"
-    assert result.columns == expected.column_names
-    assert_rows(result, as_tuples(expected))
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+    assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    _assert_same_rows(as_tuples(actual), as_tuples(expected))
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+    _assert_same_rows(rows_of(result), map(tuple, expected))
+
+
+def _assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, allowing floats to differ in their last digits."""
-    actual, expected = sorted(rows_of(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"unmatched: {actual[len(expected) :][:3] or expected[len(actual) :][:3]}"

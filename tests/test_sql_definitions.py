@@ -1,21 +1,23 @@
 """Each ready-made query returns what its SQL definition says, without cross joins or per-row Python."""
 
 import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from meterbook.cli import available_queries
 from meterbook.operators.request_queue import BROADCAST_REQUESTS
 from meterbook.plans.groups import HOT_GROUP_ROWS
 from meterbook.queries.definitions import defined_queries, sql_definition
-from tests.support import assert_matches_sql, plan_of, sample_dir, settings
+from meterbook.session import session_with_defaults
+from tests.support import assert_same_table, plan_of, run_sql, sample_dir
 
 QUERIES = available_queries()
 
 # Makes small tables take the plans that huge and lopsided ones would.
-AS_IF_HUGE = {HOT_GROUP_ROWS: 3, BROADCAST_REQUESTS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-
-SLOW_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
+AS_IF_HUGE = {HOT_GROUP_ROWS: "3", BROADCAST_REQUESTS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ROWS_FROM_EMPTY_TABLES = {
     "usage_dashboard": 4,
@@ -28,24 +30,41 @@ ROWS_FROM_EMPTY_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.001")
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search(SLOW_STEPS, plan_of(result))
-    assert_matches_sql(result, sql_definition(name), data_dir)
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "as if huge": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders) -> Iterator[Callable[[str, str], pa.Table]]:
+    """Queries this small mostly wait on Spark's scheduler, so the selected ones are run ahead side by side."""
+    huge = session_with_defaults(spark, AS_IF_HUGE)
+
+    def run(name: str, tables: str) -> tuple:
+        result = QUERIES[name](huge if tables == "as if huge" else spark, folders[tables])
+        return result, result.toArrow()
+
+    def checked(name: str, tables: str) -> pa.Table:
+        result, rows = running[name, tables].result()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        return rows
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        running = {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        yield checked
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("plans", [{}, AS_IF_HUGE], ids=["ordinary", "as if huge"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "as if huge"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_on_awkward_tables(spark, awkward_dir, name, plans):
-    with settings(spark, plans):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_matches_sql(result, sql_definition(name), awkward_dir, expect_rows=True)
+def test_matches_its_definition(result_of, folders, name, tables):
+    expected = run_sql(sql_definition(name), folders[tables])
+    assert expected.num_rows or tables == "sample", "the awkward tables do not exercise this query"
+    assert_same_table(result_of(name, tables), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"stream_downloads"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search(SLOW_STEPS, plan_of(result))
-    assert len(result.collect()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)
+def test_copes_without_rows(result_of, name, tables):
+    assert result_of(name, tables).num_rows == ROWS_FROM_EMPTY_TABLES.get(name, 0)
