@@ -7,7 +7,7 @@ from meterbook.functions import csv_text
 from meterbook.functions.file_names import data_kind, is_csv
 from meterbook.operators.records import first_missing_field, with_defaults
 from meterbook.operators.routing import plan_downloads
-from meterbook.plans.groups import shuffle_partitions, skew_join
+from meterbook.plans.groups import skew_join
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.archives import DEFAULT_PIECE_BYTES, unpack_csv
 
@@ -37,7 +37,7 @@ def read_export_csv(downloads: DataFrame) -> DataFrame:
         .withColumn("problem", F.when(~csv_text.all_well_formed("records"), _BROKEN_QUOTE))
         .withColumn("header", csv_text.header_names("get(records, 0)"))
         .select("export_id", "problem", "header", F.posexplode_outer(data_records).alias("pos", "record"))
-        .repartition(shuffle_partitions(downloads.sparkSession), "export_id", F.expr(f"pos div {_RECORDS_PER_RUN}"))
+        .repartition("export_id", F.expr(f"pos div {_RECORDS_PER_RUN}"))
         .transform(_with_fields)
         .withColumn("field_name", F.explode_outer(F.array_distinct("present")))
         .where("field_name IS NOT NULL OR problem IS NOT NULL")
@@ -65,7 +65,7 @@ def parse_downloads(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES
     lines = csv_text.split_records(csv_text.decoded("bytes"))
     records = (
         unpack_csv(wanted, piece_bytes)
-        .repartition(shuffle_partitions(downloads.sparkSession), "export_id", "name", "lines_before")
+        .repartition("export_id", "name", "lines_before")
         .withColumn("header", F.get(csv_text.split_records(csv_text.decoded("header")), 0))
         .withColumn("header", csv_text.header_names("coalesce(header, '')"))
         .withColumn("kind", data_kind(F.col("name")))
@@ -85,11 +85,10 @@ def import_report(parsed: DataFrame) -> DataFrame:
     files still load and later ones do not. Reasons name files and fields but never quote a value, so a
     credential cannot end up in a report.
     """
-    files = parsed.groupBy(*_DOWNLOAD, "source_file", "kind").agg(
-        F.count("line_no").alias("records"),
-        F.expr("min(struct(line_no, problem)) FILTER (WHERE problem IS NOT NULL)").alias("first"),
+    files = parsed.groupBy(*_DOWNLOAD, "source_file", "kind", "problem").agg(
+        F.count("line_no").alias("records"), F.min("line_no").alias("line_no")
     )
-    fault = F.expr("CASE WHEN first IS NOT NULL THEN struct(source_file, first.line_no, first.problem) END")
+    fault = F.when(F.isnotnull("problem"), F.struct("source_file", "line_no", "problem"))
     loads = "(fault IS NULL OR source_file < fault.source_file)"
     outcomes = (
         files.withColumn("fault", F.min(fault).over(Window.partitionBy("export_id")))

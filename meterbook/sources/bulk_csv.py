@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterbook.errors import CsvLayoutError
 from meterbook.functions.csv_text import decoded, header_names, split_fields
 from meterbook.plans.workspace import materialize
+from meterbook.session import session_with_defaults
 
 _SPLIT = ["source_file", "split_start"]
 
@@ -28,14 +29,17 @@ def read_bulk_csv(spark: SparkSession, folder: str, name_pattern: str, columns:
         CsvLayoutError: if a file has another header or ends inside a quoted value.
     """
     lines = _read_lines(spark, folder, name_pattern)
-    splits = materialize(_summarize_splits(lines), "csv-splits")
+    splits = materialize(_summarize_splits(lines, columns), "csv-splits")
     _check_files(splits, columns)
     return _split_columns(_join_continued_lines(lines, splits), columns)
 
 
 def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """Each line with its split, its `position` there, and `toggles`: 1 if it has an odd number of quotes."""
-    return spark.read.text(folder, lineSep="\n", pathGlobFilter=name_pattern).select(
+    # Spark sizes splits by the cores it has at the moment, but both passes must cut the files alike.
+    fixed_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    reader = session_with_defaults(spark, fixed_splits).read
+    return reader.text(folder, lineSep="\n", pathGlobFilter=name_pattern).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -44,9 +48,12 @@ def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     )
 
 
-def _summarize_splits(lines: DataFrame) -> DataFrame:
+def _summarize_splits(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = header_names(r"trim(TRAILING '\r' FROM line)")
+    is_header = F.col("line").contains(columns[0]) & (names == F.lit(list(columns)))
     splits = lines.groupBy(*_SPLIT).agg(
-        F.sum("toggles").alias("split_toggles"), F.min_by("line", "position").alias("first_line")
+        F.sum("toggles").alias("split_toggles"),
+        F.min("position").eqNullSafe(F.min(F.when(is_header, F.col("position")))).alias("starts_with_header"),
     )
     through = F.sum("split_toggles").over(Window.partitionBy("source_file").orderBy("split_start"))
     return splits.withColumn("earlier_toggles", through - F.col("split_toggles"))
@@ -54,12 +61,11 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
 
 def _check_files(splits: DataFrame, columns: Sequence[str]) -> None:
     files = splits.groupBy("source_file").agg(
-        F.min_by("first_line", "split_start").alias("header"), F.sum("split_toggles").alias("toggles")
-    )
-    has_layout = header_names(r"trim(TRAILING '\r' FROM header)").eqNullSafe(F.lit(list(columns)))
-    fault = F.when(~has_layout, f"does not start with the header {','.join(columns)}").when(
-        F.expr("toggles & 1 = 1"), "has an unclosed quote"
+        F.expr("bool_or(split_start = 0 AND starts_with_header) AS has_header"),
+        F.expr("sum(split_toggles) & 1 = 1 AS ends_in_quotes"),
     )
+    wrong_header = f"does not start with the header {','.join(columns)}"
+    fault = F.when(~F.col("has_header"), wrong_header).when(F.col("ends_in_quotes"), "has an unclosed quote")
     faulty = files.select("source_file", fault.alias("fault")).where("fault IS NOT NULL").first()
     if faulty:
         raise CsvLayoutError(f"{faulty.source_file} {faulty.fault}.")
@@ -74,7 +80,7 @@ def _join_continued_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
         .selectExpr(
             "source_file",
             "line",
-            # A split has no more lines than bytes, so this cannot run into the numbers of the next one.
+            # A split has under two lines per byte, so this cannot run into the numbers of the next one.
             "2 * split_start + nth AS line_no",
             "earlier_toggles + toggles_in_split AS toggles_so_far",
             "toggles = 0 AND toggles_so_far & 1 = 0 AS is_whole",

@@ -31,6 +31,15 @@ def test_values_and_order_survive_any_split(spark, tmp_path, split_bytes, ending
         assert rows_of(records.orderBy("source_file", "line_no").select(*"xyz")) == written
 
 
+def test_no_row_is_lost_if_the_cluster_changes_size_between_the_two_passes(spark, tmp_path):
+    (tmp_path / "f-1.csv").write_text("x,y\n" + '1,"a\nb"\n' * 150_000)
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 7}):
+        records = read_bulk_csv(spark, str(tmp_path), "f-*.csv", ["x", "y"])
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": 3}):
+        in_another_plan = spark.createDataFrame([], records.schema).union(records)
+        assert_rows(in_another_plan.groupBy("x", "y").count(), [("1", "a\nb", 150_000)])
+
+
 def test_the_last_line_of_the_last_file_wins(spark, store, tmp_path):
     def lines(*amounts: str) -> str:
         return "\n".join([AMOUNT_HEADER, *(f"u1,2026-05-06,m,,,t,,{amount}" for amount in amounts)])
