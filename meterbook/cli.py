@@ -87,10 +87,10 @@ def _migrate(store: UsageStore, args: argparse.Namespace) -> None:
 
 
 def _compact(store: UsageStore, args: argparse.Namespace) -> None:
-    """Fold streamed rows into their months, and print the folders that are no longer needed."""
+    """Fold appended rows into their months, cluster those by account, and print the folders to expire."""
     for spec in TABLES:
         table = store.table(spec)
-        table.compact()
+        table.compact(args.all_months)
         for folder in table.superseded_folders():
             print(folder)
 
@@ -164,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     migrating.add_argument("--from-sqlite", metavar="FILE", help="instead of <store>/usage_*.parquet")
     migrating.add_argument("--strict", action="store_true", help="stop if any row cannot be carried over")
 
-    command("compact", _compact)
+    compacting = command("compact", _compact)
+    compacting.add_argument("--all-months", action="store_true", help="also cluster months without appended rows")
+
     command("dashboard", _dashboard).add_argument("--per-account", metavar="NEW_FOLDER")
 
     publishing = command("statements", _statements)

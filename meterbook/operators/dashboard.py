@@ -56,17 +56,14 @@ def flatten_dashboard(nested: DataFrame) -> DataFrame:
 
 
 def _per_unit(rows: DataFrame, spec: TableSpec, per: Sequence[str]) -> DataFrame:
-    # The minimum of a text column forces a sort of its input, so days are grouped first by hashing.
-    days = rows.groupBy(*per, F.col(spec.unit).alias("unit"), "utc_date").agg(
-        total(spec.measure).alias("total"), F.count("*").alias("row_count")
-    )
-    return days.groupBy(*per, "unit").agg(
-        F.lit(spec.kind).alias("kind"),
-        exact_sum("total").alias("total"),
-        F.sum("row_count").alias("row_count"),
-        F.min("utc_date").alias("min_date"),
-        F.max("utc_date").alias("max_date"),
-    )
+    rows = rows.withColumns({"kind": F.lit(spec.kind), "unit": F.col(spec.unit)})
+    sums = total(spec.measure).alias("total"), F.count("*").alias("row_count")
+    if not per:
+        # The minimum of a text column forces a sort of its input, so a whole store is first hashed into days.
+        rows = rows.groupBy("kind", "unit", "utc_date").agg(*sums)
+        sums = exact_sum("total").alias("total"), F.sum("row_count").alias("row_count")
+    date_range = F.min("utc_date").alias("min_date"), F.max("utc_date").alias("max_date")
+    return rows.groupBy(*per, "kind", "unit").agg(*sums, *date_range)
 
 
 def _item(section: str, item: str, text: str = "NULL", number: str = "NULL") -> str:

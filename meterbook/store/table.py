@@ -132,12 +132,18 @@ class VersionedTable:
         self._publish(base, grown, batch)
         self._fold_appends()
 
-    def compact(self) -> None:
-        """Rewrite each month that has appended rows as one write, which readers can scan without a shuffle."""
+    def compact(self, all_months: bool = False) -> None:
+        """Rewrite the layered months, or all, so that they are cheapest to read.
+
+        Each becomes one write, which needs no shuffle to scan, and each of its files gets its own range of
+        keys, so a report on one account skips nearly all of them.
+        """
         base = self.version()
-        layered = {month: writes for month, writes in base.months.items() if len(writes) > 1}
-        if layered:
-            self._publish(base, self._write(self._rows_of(layered), self._name_write(base)))
+        months = {month: writes for month, writes in base.months.items() if all_months or len(writes) > 1}
+        if months:
+            rows = self._rows_of(months)
+            clustered = rows.repartitionByRange(MONTH, *self.key) if self.key else rows
+            self._publish(base, self._write(clustered, self._name_write(base)))
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that make up each month now."""
@@ -198,9 +204,9 @@ class VersionedTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, write: str) -> WritesByMonth:
-        # Date order within each file lets Parquet statistics answer ranges shorter than a month.
-        in_date_order = rows.drop(_WRITE).sortWithinPartitions(MONTH, F.expr(self.dated_by))
-        in_date_order.write.partitionBy(MONTH).parquet(f"{self.path}/{_WRITE}={write}")
+        # Key order within each file lets Parquet's page statistics skip most of it for one account.
+        in_key_order = rows.drop(_WRITE).sortWithinPartitions(MONTH, *self.key)
+        in_key_order.write.partitionBy(MONTH).parquet(f"{self.path}/{_WRITE}={write}")
         return {month: [write] for month in self._months_in(write)}
 
     def _publish(self, base: Version, changed: WritesByMonth, batch: str | None = None) -> None:

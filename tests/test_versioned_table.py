@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.errors import ConcurrentWriteError
 from meterbook.store.results import ResultTable
 from meterbook.store.table import VersionedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 SCHEMA = "day string, name string, revision int"
 APRIL, MAY = "2026-04-30", "2026-05-06"
@@ -88,6 +89,16 @@ def test_many_appends_are_folded_and_the_first_write_is_left_alone(table, rows):
     assert_rows(net_change, [(14, 14)])
 
 
+def test_compaction_gives_each_file_its_own_range_of_keys(spark, table, rows):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        table.merge(rows(*((MAY, f"{number:03}", 1) for number in range(400))))
+        table.compact(all_months=True)
+    files = Path(*table.folders()["2026-05"]).glob("*.parquet")
+    names_per_file = sorted(pq.read_table(file)["name"].to_pylist() for file in files)
+    assert len(names_per_file) > 1
+    assert sum(names_per_file, []) == [f"{number:03}" for number in range(400)]
+
+
 def test_changes_after_an_append_hold_only_its_keys(table, rows):
     table.merge(rows((APRIL, "a", 1), (MAY, "a", 1), (MAY, "b", 1)))
     old = table.version()
