@@ -4,6 +4,7 @@ Testing every request against every row would take their product. Instead reques
 equi-join on their scope: the account and key name they ask for, either of which may be left open. A row
 belongs to at most four scopes, and is first folded into cells of one day, model and unit. So a request
 meets no more cells than the calendar and the product catalogue allow, however large its account is.
+Requests that ask the same question share one answer.
 """
 
 from collections.abc import Sequence
@@ -28,32 +29,35 @@ LISTINGS = {COST: "/cost", AMOUNT: "/amount"}
 # The filters whose number of values grows with the data.
 _SCOPE_FILTERS = ("user_id", "api_key_name")
 
-# Session setting: up to this many requests, the 8-byte hashes of their scopes are broadcast so that
-# rows nobody asked for are dropped before any shuffle. A longer queue is answered without that step.
-BROADCAST_REQUESTS = "spark.meterbook.broadcastRequests"
-_DEFAULT_BROADCAST_REQUESTS = 2_000_000
+# Session setting: requests that measure up to this many bytes are broadcast, so that rows nobody wants
+# are dropped before any shuffle. A longer queue is shuffled and salted instead.
+BROADCAST_REQUEST_BYTES = "spark.meterbook.broadcastRequestBytes"
+_DEFAULT_BROADCAST_REQUEST_BYTES = 64 << 20
+
+# A request for a large scope meets hundreds of rows, so far fewer of them than usual make a group hot.
+_WORK_PER_REQUEST = 200
 
 
 def answer_cost_summaries(requests: DataFrame, costs: DataFrame) -> DataFrame:
     """Spend per period and currency for each cost summary request."""
-    period = F.when(F.col("group_by") == "month", period_of()).otherwise(F.col("utc_date"))
-    return (
-        _Queue(requests, COST, [COST_SUMMARY])
-        .matching_cells(costs)
-        .groupBy("request_id", period.alias("period"), "currency")
+    queue = _Queue(requests, COST, [COST_SUMMARY], by_month=F.col("group_by").eqNullSafe("month"))
+    period = F.when(F.col("by_month"), period_of()).otherwise(F.col("utc_date"))
+    return queue.deliver(
+        queue.matching_cells(costs)
+        .groupBy("question", period.alias("period"), "currency")
         .agg(exact_sum("subtotal").alias("total_cost"))
     )
 
 
 def answer_amount_summaries(requests: DataFrame, amounts: DataFrame) -> DataFrame:
     """Usage per type for each by-type and cache-token request. The period is a day, or 'all'."""
-    is_cache = F.col("route") == CACHE_TOKENS
-    period = F.when(is_cache & (F.col("group_by") == "day"), F.col("utc_date")).otherwise("all")
-    return (
-        _Queue(requests, AMOUNT, [AMOUNT_BY_TYPE, CACHE_TOKENS])
-        .matching_cells(amounts)
-        .where(~is_cache | F.col("type").isin(*CACHE_TYPES))
-        .groupBy("request_id", period.alias("period"), "type")
+    cache_only = F.col("route") == CACHE_TOKENS
+    by_day = cache_only & F.col("group_by").eqNullSafe("day")
+    queue = _Queue(requests, AMOUNT, [AMOUNT_BY_TYPE, CACHE_TOKENS], cache_only=cache_only, by_day=by_day)
+    return queue.deliver(
+        queue.matching_cells(amounts)
+        .where(~F.col("cache_only") | F.col("type").isin(*CACHE_TYPES))
+        .groupBy("question", F.expr("if(by_day, utc_date, 'all') AS period"), "type")
         .agg(exact_sum("subtotal").alias("total_amount"))
     )
 
@@ -64,17 +68,14 @@ def count_listing_matches(requests: DataFrame, costs: DataFrame, amounts: DataFr
     A single-day request whose day is not written YYYY-MM-DD has status 'invalid_date' and no total.
     """
     is_invalid = (F.col("route") == COST_DAY) & if_day_shaped("utc_date").isNull()
-    valid = requests.where(~is_invalid)
-    counts = requests.where(F.col("route").isin(COST_DAY, *LISTINGS.values())).select(
-        "request_id", F.when(~is_invalid, 0).cast("bigint").alias("row_count")
-    )
-    for queue, rows in (
-        (_Queue(valid, COST, [LISTINGS[COST], COST_DAY]), costs),
-        (_Queue(valid, AMOUNT, [LISTINGS[AMOUNT]]), amounts),
-    ):
-        counts = counts.unionByName(queue.matching_cells(rows).select("request_id", "row_count"))
-    totals = counts.groupBy("request_id").agg(F.sum("row_count").alias("total"))
-    return totals.selectExpr("request_id", "if(total IS NULL, 'invalid_date', 'ok') AS status", "total")
+    listed = requests.where(F.col("route").isin(COST_DAY, *LISTINGS.values()))
+    totals = listed.select("request_id", F.when(~is_invalid, 0).alias("total"))
+    for spec, rows, routes in ((COST, costs, [LISTINGS[COST], COST_DAY]), (AMOUNT, amounts, [LISTINGS[AMOUNT]])):
+        queue = _Queue(requests.where(~is_invalid), spec, routes)
+        counts = queue.matching_cells(rows).groupBy("question").agg(F.sum("row_count").alias("total"))
+        totals = totals.unionByName(queue.deliver(counts))
+    answers = totals.groupBy("request_id").agg(F.max("total").alias("total"))
+    return answers.selectExpr("request_id", "if(total IS NULL, 'invalid_date', 'ok') AS status", "total")
 
 
 def answer_listings(requests: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -84,85 +85,103 @@ def answer_listings(requests: DataFrame, rows: DataFrame, spec: TableSpec) -> Da
     sections a page overlaps. Only those are fetched and numbered, once for all requests with the same
     filters.
     """
-    queue = _Queue(requests, spec, [LISTINGS[spec]])
+    queue = _Queue(
+        requests,
+        spec,
+        [LISTINGS[spec]],
+        page_limit=_paging_number("page_limit", DEFAULT_PAGE_ROWS, 1, MOST_PAGE_ROWS),
+        page_offset=_paging_number("page_offset", 0, 0, LAST_OFFSET),
+    )
     leading, *inner_order = spec.listing_order
     place_in_store = ["scope", "utc_date", leading]
     section = [*place_in_store, "choice"]
 
     overlaps = materialize(_page_overlaps(queue.matching_cells(rows), section, leading), "page-overlaps")
+    are_few = _fits_broadcast(overlaps)
+    candidates = queue.scoped(rows)
     needed = overlaps.select(*section).distinct()
-    fetched = skew_join(queue.scoped(rows, needed, place_in_store), needed, place_in_store)
+    if are_few:
+        fetched = candidates.join(F.broadcast(needed), place_in_store)
+    else:
+        fetched = skew_join(candidates, needed, place_in_store)
     fetched = materialize(fetched.where(queue.is_chosen()), "page-rows")
     numbered = Groups.of(fetched, section).with_running_sums(fetched, inner_order, {"place": F.lit(1)})
 
-    # Joining on runs of places keeps the many requests for one large section from meeting all its rows.
-    runs = f"explode(sequence(first_place div {MOST_PAGE_ROWS}, last_place div {MOST_PAGE_ROWS})) AS run"
-    return (
-        skew_join(
-            overlaps.selectExpr("*", runs),
-            numbered.selectExpr("*", f"place div {MOST_PAGE_ROWS} AS run"),
-            [*section, "run"],
-        )
+    # Joining on runs of places keeps the many questions about one large section from meeting all its rows.
+    runs = F.expr(f"sequence(first_place div {MOST_PAGE_ROWS}, last_place div {MOST_PAGE_ROWS})")
+    wanted_runs = overlaps.withColumn("run", F.explode(runs))
+    rows_in_runs = numbered.withColumn("run", F.expr(f"place div {MOST_PAGE_ROWS}"))
+    return queue.deliver(
+        _meet(wanted_runs, rows_in_runs, [*section, "run"], are_few)
         .where("place BETWEEN first_place AND last_place")
-        .selectExpr("request_id", "rows_before + place AS row_no", *spec.columns)
+        .selectExpr("question", "rows_before + place AS row_no", *spec.columns)
     )
 
 
 class _Queue:
-    """The requests for some routes of one table, with their filters as the structs `scope` and `choice`."""
+    """The requests for some routes of one table, reduced to their distinct questions.
 
-    def __init__(self, requests: DataFrame, spec: TableSpec, routes: Sequence[str]):
+    A question has the filter structs `scope` and `choice`, the date bounds, any further `parameters`, and
+    a digest of them all in the column `question`.
+    """
+
+    def __init__(self, requests: DataFrame, spec: TableSpec, routes: Sequence[str], **parameters: Column):
         self._measure = spec.measure
         self._scope_filters = [column for column in spec.filters if column in _SCOPE_FILTERS]
         self._choice_filters = [column for column in spec.filters if column not in _SCOPE_FILTERS]
-        self._requests = self._interpret(requests.where(F.col("route").isin(*routes)))
+        parameters |= self._filters()
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*parameters)), 256))
+        asked = requests.where(F.col("route").isin(*routes)).withColumns(parameters).withColumn("question", digest)
+        self._askers = asked.select("request_id", "question")
+        self._questions = asked.select("question", *parameters).distinct()
+        self._is_short = _fits_broadcast(asked.select("request_id", "question", *parameters))
+
+    def deliver(self, answers: DataFrame) -> DataFrame:
+        """The rows that answer each `question`, once for every `request_id` that asked it."""
+        return _meet(self._askers, answers, ["question"], self._is_short).drop("question")
 
     def matching_cells(self, rows: DataFrame) -> DataFrame:
-        """Each request beside the row count and sum of every cell that its filters select."""
-        cells = (
-            self.scoped(rows, self._requests, ["scope"])
-            .groupBy("scope", "utc_date", *self._choice_filters)
-            .agg(F.count("*").alias("row_count"), total(self._measure).alias("subtotal"))
+        """Each question beside the row count and sum of every cell that its filters select."""
+        scoped = self.scoped(rows)
+        if self._is_short:
+            scoped = scoped.join(F.broadcast(self._questions), "scope", "left_semi")
+        cells = scoped.groupBy("scope", "utc_date", *self._choice_filters).agg(
+            F.count("*").alias("row_count"), total(self._measure).alias("subtotal")
         )
         in_range = F.expr("coalesce(utc_date >= date_from, true) AND coalesce(utc_date <= date_to, true)")
-        return skew_join(self._requests, cells, ["scope"]).where(in_range & self.is_chosen())
+        return _meet(self._questions, cells, ["scope"], self._is_short).where(in_range & self.is_chosen())
 
-    def scoped(self, rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Each row once per `scope` it belongs to, less most of those that will not join `wanted`."""
+    def scoped(self, rows: DataFrame) -> DataFrame:
+        """Each row once per `scope` that it belongs to."""
         variants = product(*((column, "string(NULL)") for column in self._scope_filters))
         scopes = ", ".join(_filter_struct(self._scope_filters, values) for values in variants)
-        scoped = rows.selectExpr("*", f"explode(array({scopes})) AS scope")
-        most = int(rows.sparkSession.conf.get(BROADCAST_REQUESTS, str(_DEFAULT_BROADCAST_REQUESTS)))
-        if wanted.count() > most:
-            return scoped
-        hashes = wanted.select(F.xxhash64(*on).alias("wanted_hash"))
-        return scoped.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("wanted_hash"), "left_semi")
+        return rows.selectExpr("*", f"explode(array({scopes})) AS scope")
 
     def is_chosen(self) -> Column:
         """Whether a row meets the filters in `choice`."""
         return F.expr(" AND ".join(f"coalesce({name} = choice.{name}, true)" for name in self._choice_filters))
 
-    def _interpret(self, requests: DataFrame) -> DataFrame:
-        """A single-day request becomes a range of that one day without filters."""
+    def _filters(self) -> dict[str, Column]:
+        """A single-day request becomes a range of that one day without other filters."""
 
         def given(names: Sequence[str]) -> Column:
             values = [f"if(route = '{COST_DAY}', NULL, nullif({name}, ''))" for name in names]
             return F.expr(_filter_struct(names, values))
 
-        def bound(parameter: str) -> Column:
-            return if_day_shaped(f"if(route = '{COST_DAY}', utc_date, {parameter})").alias(parameter)
-
-        return requests.select(
-            "request_id",
-            "route",
-            "group_by",
-            given(self._scope_filters).alias("scope"),
-            given(self._choice_filters).alias("choice"),
-            bound("date_from"),
-            bound("date_to"),
-            _paging_number("page_limit", DEFAULT_PAGE_ROWS, 1, MOST_PAGE_ROWS),
-            _paging_number("page_offset", 0, 0, LAST_OFFSET),
-        )
+        bounds = {end: if_day_shaped(f"if(route = '{COST_DAY}', utc_date, {end})") for end in ("date_from", "date_to")}
+        return {"scope": given(self._scope_filters), "choice": given(self._choice_filters), **bounds}
+
+
+def _fits_broadcast(asked: DataFrame) -> bool:
+    most = int(asked.sparkSession.conf.get(BROADCAST_REQUEST_BYTES, str(_DEFAULT_BROADCAST_REQUEST_BYTES)))
+    return asked.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= most
+
+
+def _meet(asked: DataFrame, rows: DataFrame, on: list[str], fits_broadcast: bool) -> DataFrame:
+    """Join what was asked to the rows that answer it, without giving a popular key to a single task."""
+    if fits_broadcast:
+        return F.broadcast(asked).join(rows, on)
+    return Groups.of(asked, on, _WORK_PER_REQUEST).join(asked, rows)
 
 
 def _filter_struct(names: Sequence[str], values: Sequence[str]) -> str:
@@ -171,15 +190,15 @@ def _filter_struct(names: Sequence[str], values: Sequence[str]) -> str:
 
 
 def _page_overlaps(matches: DataFrame, section: Sequence[str], leading: str) -> DataFrame:
-    """Per request and section on its page: the matches before the section and the places wanted in it."""
-    sections = matches.groupBy("request_id", "page_offset", "page_limit", *section).agg(
+    """Per question and section on its page: the matches before the section and the places wanted in it."""
+    sections = matches.groupBy("question", "page_offset", "page_limit", *section).agg(
         F.sum("row_count").alias("row_count")
     )
-    listing = Window.partitionBy("request_id").orderBy(F.desc("utc_date"), leading)
+    listing = Window.partitionBy("question").orderBy(F.desc("utc_date"), leading)
     return (
         sections.withColumn("rows_before", F.sum("row_count").over(listing) - F.col("row_count"))
         .selectExpr(
-            "request_id",
+            "question",
             *section,
             "rows_before",
             "greatest(page_offset + 1 - rows_before, 1) AS first_place",
@@ -191,4 +210,4 @@ def _page_overlaps(matches: DataFrame, section: Sequence[str], leading: str) ->
 
 def _paging_number(parameter: str, default: int, lowest: int, highest: int) -> Column:
     typed = f"try_cast(regexp_extract({parameter}, '{LEADING_INTEGER}', 1) AS double)"
-    return F.expr(f"cast(least(greatest(coalesce({typed}, {default}), {lowest}), {highest}) AS bigint) AS {parameter}")
+    return F.expr(f"cast(least(greatest(coalesce({typed}, {default}), {lowest}), {highest}) AS bigint)")

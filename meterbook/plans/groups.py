@@ -59,13 +59,14 @@ class Groups:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], work_per_row: int = 1) -> "Groups":
         """Find the large groups of `rows`, by a job that reads only the key columns.
 
-        The answer also serves any DataFrame derived from `rows` whose groups are no larger.
+        The answer also serves any DataFrame derived from `rows` whose groups are no larger. Set
+        `work_per_row` if a join turns each row into many.
         """
         spark = rows.sparkSession
-        threshold = hot_group_rows(spark)
+        threshold = max(hot_group_rows(spark) // work_per_row, 1)
         sightings = min(threshold, _SIGHTINGS_OF_A_HOT_GROUP)
         sampled = rows.selectExpr(*keys).sample(fraction=sightings / threshold, seed=0)
         largest = (

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from meterbook.cli import available_queries
-from meterbook.operators.request_queue import BROADCAST_REQUESTS
+from meterbook.operators.request_queue import BROADCAST_REQUEST_BYTES
 from meterbook.plans.groups import HOT_GROUP_ROWS
 from meterbook.queries.definitions import defined_queries, sql_definition
 from meterbook.session import session_with_defaults
@@ -17,7 +17,7 @@ from tests.support import assert_same_table, plan_of, run_sql, sample_dir
 QUERIES = available_queries()
 
 # Makes small tables take the plans that huge and lopsided ones would.
-AS_IF_HUGE = {HOT_GROUP_ROWS: "3", BROADCAST_REQUESTS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {HOT_GROUP_ROWS: "3", BROADCAST_REQUEST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ROWS_FROM_EMPTY_TABLES = {
     "usage_dashboard": 4,
