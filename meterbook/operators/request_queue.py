@@ -132,24 +132,25 @@ class _Queue:
         parameters |= self._filters()
         digest = F.unhex(F.sha2(F.to_json(F.struct(*parameters)), 256))
         asked = requests.where(F.col("route").isin(*routes)).withColumns(parameters).withColumn("question", digest)
-        self._askers = asked.select("request_id", "question")
-        self._questions = asked.select("question", *parameters).distinct()
-        self._is_short = _fits_broadcast(asked.select("request_id", "question", *parameters))
+        self._asked = asked.select("request_id", "question", *parameters)
+        self._is_short = _fits_broadcast(self._asked)
 
     def deliver(self, answers: DataFrame) -> DataFrame:
         """The rows that answer each `question`, once for every `request_id` that asked it."""
-        return _meet(self._askers, answers, ["question"], self._is_short).drop("question")
+        askers = self._asked.select("request_id", "question")
+        return _meet(askers, answers, ["question"], self._is_short).drop("question")
 
     def matching_cells(self, rows: DataFrame) -> DataFrame:
         """Each question beside the row count and sum of every cell that its filters select."""
         scoped = self.scoped(rows)
         if self._is_short:
-            scoped = scoped.join(F.broadcast(self._questions), "scope", "left_semi")
+            scoped = scoped.join(F.broadcast(self._asked.select("scope")), "scope", "left_semi")
         cells = scoped.groupBy("scope", "utc_date", *self._choice_filters).agg(
             F.count("*").alias("row_count"), total(self._measure).alias("subtotal")
         )
         in_range = F.expr("coalesce(utc_date >= date_from, true) AND coalesce(utc_date <= date_to, true)")
-        return _meet(self._questions, cells, ["scope"], self._is_short).where(in_range & self.is_chosen())
+        questions = self._asked.drop("request_id").distinct()
+        return _meet(questions, cells, ["scope"], self._is_short).where(in_range & self.is_chosen())
 
     def scoped(self, rows: DataFrame) -> DataFrame:
         """Each row once per `scope` that it belongs to."""

@@ -8,7 +8,7 @@ import random
 from pathlib import Path
 
 from meterbook.schema import AMOUNT, CACHE_HIT, CACHE_MISS, COST, OUTPUT_TOKENS, REQUEST_COUNT, TableSpec
-from tests.support import archive, at, write_table
+from tests.support import SCHEMAS, archive, at, read_table, write_table
 
 # The last two accounts sort one way by code point and the other way in UTF-16.
 USERS = ["u1", "u1", "u1", "U1", "", "\uff5e", "\U0001f600"]
@@ -50,6 +50,24 @@ def write_awkward_tables(folder: Path) -> None:
     write_table(folder, "export_files", export_files(rng, 400))
 
 
+def write_extreme_copy(source: str, folder: Path) -> None:
+    """The tables of `source`, with a few numbers and days at the ends of what can be written."""
+    rng = random.Random(12)
+    numbers = ["1e30", "-1e30", "9" * 17, "9" * 40, "1e-40"] * 9 + ["1e200", "1e999", "-1e999"]
+    days = {"2025-12-31": "0001-01-01", "2026-01-01": "1582-10-10", "2026-06-01": "9999-12-31"}
+
+    def exaggerated(column: str, value: object) -> object:
+        if column in ("cost", "price", "amount") and rng.random() < 0.02:
+            return rng.choice(numbers)
+        return days.get(value, value) if column == "utc_date" else value
+
+    for name, schema in SCHEMAS.items():
+        columns = [field.split()[0] for field in schema.split(", ")]
+        write_table(folder, name, [list(map(exaggerated, columns, row)) for row in read_table(source, name)])
+    # Nearly every account is spoiled by now, so add some ordinary ones for them to be compared with.
+    write_table(folder, AMOUNT.name, [(f"plain {user}", *rest) for user, *rest in read_table(source, AMOUNT.name)])
+
+
 def stored_rows(rng: random.Random, spec: TableSpec, size: int) -> list[tuple]:
     rows = (dict(zip(spec.columns, _fields(rng, spec))) for _ in range(size))
     return list({tuple(row[column] for column in spec.key): tuple(row.values()) for row in rows}.values())

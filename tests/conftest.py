@@ -13,7 +13,8 @@ from tests.support import SCHEMAS, settings, write_table
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a task that fails.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

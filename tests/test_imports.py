@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from meterbook.analytics.corrections import import_progress
 from meterbook.errors import ImportRefusedError, MissingStoreError
@@ -11,14 +12,17 @@ from meterbook.jobs.imports import file_ledger, import_downloads, import_folder,
 from meterbook.jobs.triage import sort_out_files, unpack_archives
 from meterbook.operators.records import accepted_records, with_origin
 from meterbook.queries import imports
+from meterbook.queries.definitions import sql_definition
 from meterbook.schema import AMOUNT, COST, TABLES
 from meterbook.sources.download_folder import read_download_folder, stamped_name
+from meterbook.sources.inputs import COST_RECORDS
 from meterbook.store.usage_store import UsageStore
 from tests import awkward_data, row_by_row
 from tests.support import (
     AMOUNT_HEADER,
     COST_HEADER,
     archive,
+    assert_matches_sql,
     assert_rows,
     at,
     downloads,
@@ -183,6 +187,20 @@ def test_files_are_not_marked_loaded_unless_their_rows_were_stored(spark, store,
     assert file_ledger(store, COST).read().count() == 1
 
 
+def test_tasks_that_die_halfway_and_are_retried_change_nothing(spark, tmp_path, awkward_dir, any_group_size):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor went away")
+
+    records = COST_RECORDS.read(spark, awkward_dir)
+    store = UsageStore.seeded_from(spark, str(tmp_path), awkward_dir)
+    import_records(store, COST, records.mapInArrow(die_once, records.schema))
+    assert_matches_sql(stored(store), sql_definition("upsert_cost"), awkward_dir)
+    assert_rows(file_ledger(store, COST).read().selectExpr("sum(row_count)"), [(records.count(),)])
+
+
 def test_import_progress_notices_a_half_stored_file(spark):
     rows = [cost_record(n, file_id, "1", f"model {n}") for n, file_id in enumerate([1, 2, 2, 3], start=1)]
     records = frame(spark, "cost_records", rows)

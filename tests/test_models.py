@@ -11,7 +11,7 @@ from meterbook.models import key_misuse, next_month, segments, unit_prices
 from meterbook.queries import insights
 from meterbook.queries.common import amounts, costs
 from meterbook.schema import AMOUNT, CACHE_HIT, CACHE_MISS, COST, OUTPUT_TOKENS, REQUEST_COUNT
-from tests.support import assert_rows, frame, leading_number, read_table, rows_of, sample_dir
+from tests.support import assert_rows, frame, leading_number, read_table, real_day, rows_of, sample_dir
 
 MAY = date(2026, 5, 1)
 METRICS = (CACHE_HIT, CACHE_MISS, OUTPUT_TOKENS, REQUEST_COUNT)
@@ -49,6 +49,23 @@ def test_rows_of_the_predicted_month_have_no_influence(spark, predict, table, ou
     assert [row[-1] for row in with_future] == pytest.approx([row[-1] for row in without], rel=1e-9)
 
 
+def test_the_facts_beside_the_predictions_are_exact(spark, awkward_dir):
+    spent, days = defaultdict(lambda: defaultdict(int)), defaultdict(lambda: defaultdict(set))
+    for user, day, _, _, cost, currency in read_table(awkward_dir, COST.name):
+        spent[real_day(day) and day[:7]][user, currency] += leading_number(cost)
+    for user, day, *_ in read_table(awkward_dir, AMOUNT.name):
+        days[real_day(day) and day[:7]][user].add(day)
+
+    assert_rows(
+        insights.forecast_account_spend(spark, awkward_dir).drop("forecast_cost"),
+        [(*account, float(cost), float(spent["2026-05"][account])) for account, cost in spent["2026-04"].items()],
+    )
+    assert_rows(
+        insights.predict_account_lapse(spark, awkward_dir).drop("lapse_probability"),
+        [(user, len(active), user not in days["2026-05"]) for user, active in days["2026-04"].items()],
+    )
+
+
 def test_with_little_history_the_models_fall_back(spark):
     days = [("a", "2026-04-01", "3"), ("a", "2026-04-30", "1 est."), ("a", "2026-05-31", "9")]
     days += [("b", "2026-04-02", "-2"), ("b", "2026-06-01", "5"), ("c", "2026-04-31", "1"), ("d", "2026-03-01", "1")]

@@ -10,8 +10,10 @@ import pytest
 from meterbook.cli import available_queries
 from meterbook.operators.request_queue import BROADCAST_REQUEST_BYTES
 from meterbook.plans.groups import HOT_GROUP_ROWS
+from meterbook.queries import insights
 from meterbook.queries.definitions import defined_queries, sql_definition
 from meterbook.session import session_with_defaults
+from tests.awkward_data import write_extreme_copy
 from tests.support import assert_same_table, plan_of, run_sql, sample_dir
 
 QUERIES = available_queries()
@@ -31,8 +33,16 @@ ROWS_FROM_EMPTY_TABLES = {
 
 
 @pytest.fixture(scope="module")
-def folders(awkward_dir, empty_dir) -> dict[str, str]:
-    return {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "as if huge": awkward_dir, "empty": empty_dir}
+def folders(awkward_dir, empty_dir, tmp_path_factory) -> dict[str, str]:
+    extreme_dir = tmp_path_factory.mktemp("extreme")
+    write_extreme_copy(awkward_dir, extreme_dir)
+    return {
+        "sample": sample_dir("sf0.001"),
+        "awkward": awkward_dir,
+        "as if huge": awkward_dir,
+        "empty": empty_dir,
+        "extreme": str(extreme_dir),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +78,11 @@ def test_matches_its_definition(result_of, folders, name, tables):
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"stream_downloads"}))
 def test_copes_without_rows(result_of, name, tables):
     assert result_of(name, tables).num_rows == ROWS_FROM_EMPTY_TABLES.get(name, 0)
+
+
+@pytest.mark.parametrize("tables", ["extreme"])
+@pytest.mark.parametrize(
+    "name", [*(name for name in QUERIES if hasattr(insights, name)), "stream_budget_alerts", "refresh_monthly_summary"]
+)
+def test_absurd_numbers_and_dates_do_not_stop_a_calculation(result_of, name, tables):
+    assert result_of(name, tables).num_rows > 0
