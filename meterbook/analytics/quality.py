@@ -66,26 +66,12 @@ def export_header_layouts(downloads: DataFrame) -> DataFrame:
 
     Files at any depth of undamaged archives count, imported or not, so drift shows before it does harm.
     """
-
-    def kind_of_entry(name: Column) -> Column:
-        return data_kind(base_name(entry_path(name)))
-
-    name = F.col("file_name")
-    members = F.filter("entries", lambda entry: kind_of_entry(entry["name"]).isNotNull())
-    files = F.when(
-        F.col("is_archive"), F.transform(members, lambda entry: entry.dropFields("modified"))
-    ).otherwise(F.expr("array(struct(int(NULL) AS entry_no, file_name AS name))"))
-    wanted = inspect_archives(
-        downloads.where(is_archive(name) | data_kind(name).isNotNull()).select(name, "downloaded_at", "content")
-    ).select("is_archive", "downloaded_at", "content", files.alias("files"))
-
-    kind = F.when(F.col("is_archive"), kind_of_entry(F.col("name"))).otherwise(data_kind(F.col("name")))
-    names = F.split(F.substring_index(csv_text.decoded("header"), "\n", 1), ",")
-    bare_names = F.transform(names, lambda name: F.regexp_replace(csv_text.stripped(name), r'(?s)\A"(.*)"\z', "$1"))
+    first_line = F.substring_index(csv_text.decoded("header"), "\n", 1)
+    layout = F.array_join(F.transform(F.split(first_line, ","), _bare_name), ",")
     return (
-        unpack_csv(wanted, piece_bytes=None)
+        unpack_csv(_with_all_data_files(downloads), piece_bytes=None)
         .where("length(header) > 0")
-        .groupBy(kind.alias("kind"), F.array_join(bare_names, ",").alias("layout"))
+        .groupBy(data_kind(F.col("name")).alias("kind"), layout.alias("layout"))
         .agg(
             F.count("*").alias("file_count"),
             F.min("downloaded_at").alias("first_seen"),
@@ -94,5 +80,20 @@ def export_header_layouts(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _with_all_data_files(downloads: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    candidates = downloads.where(is_archive(name) | data_kind(name).isNotNull())
+    members = F.transform("entries", lambda entry: entry.withField("name", base_name(entry_path(entry["name"]))))
+    data_members = F.filter(members, lambda member: data_kind(member["name"]).isNotNull())
+    itself = F.expr("array(struct(int(NULL) AS entry_no, file_name AS name, bigint(NULL) AS modified))")
+    files = F.when(F.col("is_archive"), data_members).otherwise(itself)
+    inspected = inspect_archives(candidates.select("file_name", "downloaded_at", "content"))
+    return inspected.select("downloaded_at", "content", files.alias("files"))
+
+
+def _bare_name(name: Column) -> Column:
+    return F.regexp_replace(csv_text.stripped(name), r'(?s)\A"(.*)"\z', "$1")
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))

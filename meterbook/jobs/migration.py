@@ -59,6 +59,13 @@ def migrate_table(store: UsageStore, spec: TableSpec, strict: bool = False) -> D
     return judged
 
 
+def adopt_seed(store: UsageStore, spec: TableSpec) -> None:
+    """Turn a table that still reads from its seed into a written one, migrating it if need be."""
+    migrate_table(store, spec)
+    if store.pending_seed(spec):
+        store.create(spec, store.read(spec))
+
+
 def unmigrated_rows(store: UsageStore, spec: TableSpec) -> VersionedTable:
     """The old rows that a migration set aside, with their status and their dropped columns as JSON."""
     return store.log(f"{spec.name}_unmigrated", f"{spec.ddl}, status string, former_columns string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
 from meterbook.functions.numbers import SUM_TYPE, number, rejoined, summable_parts
+from meterbook.jobs.migration import adopt_seed
 from meterbook.plans.workspace import materialize
 from meterbook.schema import COST
 from meterbook.store.results import ResultTable
@@ -18,13 +19,14 @@ _REPORTED_PLACES = 9
 
 
 class SpendSummary:
-    """Row counts and totals of a store's written cost table per currency and `grain`, kept in the store.
+    """Row counts and totals of a store's cost table per currency and `grain`, kept in the store.
 
     Each write records the version of the cost table it reflects. So `refresh` may run after any number of
     imports, or twice after one, and the summary always equals one built afresh.
     """
 
     def __init__(self, store: UsageStore, name: str, grain: Sequence[str], dated_by: str):
+        self._store = store
         self._costs = store.table(COST)
         self._group = [*grain, "currency"]
         types = dict.fromkeys(self._group, "string") | _MEASURES
@@ -47,6 +49,7 @@ class SpendSummary:
 
         One of the two is null for a group that appeared or vanished.
         """
+        adopt_seed(self._store, COST)
         reflected = self._costs.version(int(self._table.versions.version().batch or 0))
         latest = self._costs.version()
         moves = self._apply(self._costs.changes(reflected, latest))

@@ -29,7 +29,7 @@ def fit_unit_prices(costs: DataFrame, amounts: DataFrame, least_observations: in
         billed_days(costs)
         .where("currency IS NOT NULL")
         .join(used, list(BILLING_DAY))
-        .selectExpr(*_PRICE_LIST, "double(billed) AS billed", *_PRICE_OF),
+        .select(*_PRICE_LIST, "billed", *_PRICE_OF),
         "price-observations",
     )
 

@@ -81,20 +81,15 @@ def reports_during_import(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_copy(spark, data_dir)
     accepted = {spec: accepted_records(RECORDS[spec].read(spark, data_dir), spec) for spec in TABLES}
 
-    def report(spec: TableSpec, moment: str) -> DataFrame:
-        rows = store.read_with_origin(spec)
-        totals = rows.agg(F.struct(F.count("*").alias("row_count"), total(spec.measure).alias("total")))
-        progress = import_progress(accepted[spec], rows, spec)
-        return progress.withColumn("totals", totals.scalar()).selectExpr(
-            f"'{spec.name}' AS table_name", f"'{moment}' AS moment", "totals.*", *progress.columns
-        )
+    def reports(moment: str) -> DataFrame:
+        opened = {spec: store.read_with_origin(spec) for spec in TABLES}
+        cost_report, amount_report = (_audited_totals(opened[spec], accepted[spec], spec) for spec in TABLES)
+        return cost_report.unionByName(amount_report).select(F.lit(moment).alias("moment"), "*")
 
     _, during = in_parallel(
-        spark,
-        lambda: _import_all_records(store, data_dir),
-        lambda: materialize(report(COST, "during").unionByName(report(AMOUNT, "during")), "report"),
+        spark, lambda: _import_all_records(store, data_dir), lambda: materialize(reports("during"), "report")
     )
-    return during.unionByName(report(COST, "after")).unionByName(report(AMOUNT, "after"))
+    return during.unionByName(reports("after"))
 
 
 def migrate_legacy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +113,6 @@ def upgrade_and_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize spend per account and month, import the cost records, and return the totals that moved."""
     store = working_copy(spark, data_dir)
-    store.create(COST, store.read(COST))
     summary = SpendSummary.per_account_and_month(store)
     summary.refresh()
     import_records(store, COST, COST_RECORDS.read(spark, data_dir))
@@ -142,6 +136,13 @@ def _import_all_records(store: UsageStore, data_dir: str) -> None:
     in_parallel(spark, *(partial(import_records, store, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES))
 
 
+def _audited_totals(rows: DataFrame, accepted: DataFrame, spec: TableSpec) -> DataFrame:
+    totals = rows.agg(F.struct(F.count("*").alias("row_count"), total(spec.measure).alias("total")))
+    progress = import_progress(accepted, rows, spec)
+    both = progress.withColumn("totals", totals.scalar())
+    return both.selectExpr(f"'{spec.name}' AS table_name", "totals.*", *progress.columns)
+
+
 def _legacy_store(spark: SparkSession, data_dir: str) -> UsageStore:
     seeds = {spec: f"{data_dir}/legacy_{spec.kind}.parquet" for spec in TABLES}
     return UsageStore(spark, new_folder(spark, "store"), seeds)

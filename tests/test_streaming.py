@@ -4,6 +4,7 @@ import os
 import random
 import time
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,11 +14,11 @@ from meterbook.queries import streams
 from meterbook.queries.definitions import sql_definition
 from meterbook.schema import AMOUNT, COST, TABLES
 from meterbook.sources.download_folder import stamped_name
-from meterbook.sources.inputs import AMOUNT_RECORDS, BALANCE_RESPONSES, COST_RECORDS
+from meterbook.sources.inputs import AMOUNT_RECORDS, BALANCE_RESPONSES, COST_RECORDS, EXPORT_FILES
 from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 from meterbook.streaming.balances import BalanceOutages, LatestBalances
-from meterbook.streaming.ingest import RecordUpsert, watch_download_folder
+from meterbook.streaming.ingest import DownloadImport, RecordUpsert, watch_download_folder
 from meterbook.streaming.monitoring import CostUsagePairing, IngestVolume
 from meterbook.streaming.spend import BudgetAlerts, LiveCostSummary
 from tests import row_by_row
@@ -97,6 +98,17 @@ def test_incomplete_records_are_set_aside_once(spark, store, tmp_path, crash):
     assert_rows(job.set_aside.read().select("record_id", "missing_field"), [(2, "utc_date")])
 
 
+def test_a_job_with_new_progress_is_not_mistaken_for_a_replay(spark, store):
+    for day in ("d1", "d2"):
+        data_dir = Path(store.location, day)
+        content = f"{COST_HEADER}\nu1,{day},m,paid,1,CNY".encode()
+        write_table(data_dir, "export_files", [(1, "u1", "cost-1.csv", at(), content)])
+        job = DownloadImport(store)
+        job.name = f"import_of_{day}"
+        job.drain(EXPORT_FILES.stream(spark, str(data_dir)))
+    assert_rows(store.read(COST).select("utc_date"), [("d1",), ("d2",)])
+
+
 def test_a_late_refund_undoes_an_alert_but_a_later_correction_does_not(spark, tmp_path):
     def alerts_after(record_id: int, hours: int, wallet: str, cost: str) -> list[tuple]:
         write_table(tmp_path, "cost_records", [(record_id, 1, at(hours), "u1", "2026-05-06", "m", wallet, cost, "CNY")])
