@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Starting a query changes its session's settings for a moment, so queries start one at a time.
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -55,7 +58,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _starting, _defaults(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def drain(self, *streams: DataFrame) -> DataFrame:
