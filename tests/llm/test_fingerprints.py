@@ -19,7 +19,8 @@ def texts() -> list[str | None]:
     chance = random.Random(5)
     originals = [["the", *prose(chance, 120, vocabulary=3000)] for _ in range(200)]
     base = originals[0]
-    variants = [base[::-1] * 2, [word.upper() + "," for word in base[1:]], [*base, "tpyo"], base[:90] + originals[1][:30]]
+    shouted = [word.upper() + "," for word in base[1:]]
+    variants = [base[::-1] * 2, shouted, [*base, "tpyo"], base[:90] + originals[1][:30]]
     return [" ".join(words) for words in originals + variants] + ODD_TEXTS
 
 

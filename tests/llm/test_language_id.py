@@ -65,7 +65,8 @@ def test_training_depends_on_texts_and_labels_alone(spark):
 
 
 @pytest.mark.parametrize(
-    "rows, expected", [([], "und"), ([("some text", None), (None, "en"), ("42", "en")], "und"), ([("text", "xx")], "xx")]
+    "rows, expected",
+    [([], "und"), ([("some text", None), (None, "en"), ("42", "en")], "und"), ([("text", "xx")], "xx")],
 )
 def test_training_with_hardly_any_labels(spark, rows, expected):
     model = train_language_model(frame(spark, "text string, lang string", rows), training=BRIEF)

@@ -58,7 +58,8 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark):
     docs = frame(spark, SCHEMA, [(number, "ab"[number % 2], "one two") for number in range(200)])
 
     def taken(rows, seed):
-        return sorted(row["doc_id"] for row in records(plan_mix(rows, repeating_weights([3, 1]), seed=seed).apply(rows)))
+        mix = plan_mix(rows, repeating_weights([3, 1]), seed=seed).apply(rows)
+        return sorted(row["doc_id"] for row in records(mix))
 
     first = taken(docs, seed=1)
     assert Counter(number % 2 for number in first) == {0: 150, 1: 50}

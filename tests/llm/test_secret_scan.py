@@ -86,7 +86,8 @@ def test_the_sample_corpus(spark):
     def digest(text):
         spans = base_spans(text)
         spelled = ",".join(":".join(map(str, span)) for span in spans)
-        return *(sum(span[0] == kind[0] for span in spans) for kind in BASE), hashlib.sha256(spelled.encode()).hexdigest()
+        counts = (sum(span[0] == kind[0] for span in spans) for kind in BASE)
+        return *counts, hashlib.sha256(spelled.encode()).hexdigest()
 
     result = document_secrets(spark, sample_dir("sf0.01"))
     expected = [(row[0], *digest(row[1])) for row in read_table(sample_dir("sf0.01"), "documents")]

@@ -46,7 +46,8 @@ def test_false_positives_never_block_a_page(spark, max_filter_bytes):
 
 
 def test_the_longest_rule_wins_and_overrides_the_list(spark):
-    rules = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(ALLOW, "a.net"), Rule(BLOCK, "net", "/x")]
+    rules = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/")]
+    rules += [Rule(ALLOW, "a.net"), Rule(BLOCK, "net", "/x")]
     long_path = "/" + "p/" * 3000
     expected = [
         ("http://M.Example.org/es/1?x#y", "m.example.org", "/es/1", "example.org/es/", BLOCK, False),
