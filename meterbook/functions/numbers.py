@@ -1,26 +1,31 @@
 """Arithmetic on number text.
 
 The store keeps costs, prices and amounts as the provider wrote them, dirt included. A text counts as
-its leading ASCII number and otherwise as 0: '12 est.' is 12, '1,234' is 1, and 'NaN', '' and null are 0.
+its leading ASCII number, after any ASCII white space, and otherwise as 0: '12 est.' is 12, '1,234' is 1,
+and 'NaN', '' and null are 0.
 
 Values travel between steps as doubles, but are added and subtracted as decimals. So 0.1 + 0.2 - 0.3 is 0,
-equal sums compare equal, and no result depends on how rows were partitioned. A value too large for a
-decimal takes part as a double instead of failing the job or counting as 0.
+equal sums compare equal, and no result depends on how rows were partitioned. A value too large or too
+fine for a decimal takes part as a double instead of failing the job, being rounded or counting as 0.
 
 A `text` argument is the name of a column, or any SQL expression.
 """
 
+import sys
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# Fifteen places keep per-token prices exact. Single values stay below 1e17, so their sums, which Spark
-# widens to SUM_TYPE, have room for the tokens of any store.
-_VALUE_TYPE = "decimal(32,15)"
+# Fifteen places keep per-token prices exact. Only values below 1e10 are added as decimals, so SUM_TYPE has
+# room for 1e13 of them and no sum overflows. Larger ones are token counts, which doubles add exactly.
+_VALUE_TYPE = "decimal(25,15)"
 SUM_TYPE = "decimal(38,15)"
+# From this size on, rounding to fifteen places keeps twelve digits.
+_SMALL = "0.001"
 
 
 def number(text: str) -> Column:
@@ -33,6 +38,11 @@ def is_number(text: str) -> Column:
     return F.expr(rf"{text} RLIKE r'\A{NUMBER_PATTERN}\z'")
 
 
+def finite(value: str) -> str:
+    """SQL for a value that is not negative, with the largest double in place of infinity and NaN."""
+    return f"least({value}, {sys.float_info.max}d)"
+
+
 def total(text: str) -> Column:
     """Aggregate: the sum of number text."""
     return _sum(F.expr(_as_decimal(text)), number(text))
@@ -42,25 +52,27 @@ def total_of_products(price_text: str, amount_text: str) -> Column:
     """Aggregate: the sum of price times amount."""
     # Spark drops places from the product of two wide decimals, so the price is narrowed first.
     product = F.expr(f"try_cast({_as_decimal(price_text)} AS decimal(20,15)) * {_as_decimal(amount_text)}")
-    return _sum(product.try_cast(_VALUE_TYPE), number(price_text) * number(amount_text))
+    exact = F.when(F.abs(product) >= F.lit(Decimal(_SMALL)), product.try_cast(_VALUE_TYPE))
+    in_doubles = number(price_text) * number(amount_text)
+    return _sum(F.coalesce(exact, _decimal_of(in_doubles)), in_doubles)
 
 
 def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
     """Aggregate, or window function: the sum of a double column, and 0 if it has no values."""
     value = F.col(value) if isinstance(value, str) else value
-    return _sum(value.try_cast(_VALUE_TYPE), value, window)
+    return _sum(_decimal_of(value), value, window)
 
 
 def exactly(formula: Callable[..., Column], *columns: str) -> Column:
     """A formula of sums, differences and small multiples of double columns, worked out in decimals."""
     values = [F.col(column) for column in columns]
-    in_decimals = formula(*(value.try_cast(_VALUE_TYPE) for value in values))
+    in_decimals = formula(*map(_decimal_of, values))
     return F.coalesce(in_decimals.cast("double"), formula(*values))
 
 
 def summable_parts(name: str, value: Column) -> dict[str, Column]:
     """A double as two named columns that any plain sum adds up exactly; `rejoined(name)` reads the result."""
-    exact = value.try_cast(_VALUE_TYPE)
+    exact = _decimal_of(value).cast(SUM_TYPE)
     oversized = F.when(exact.isNull(), value).otherwise(0.0)
     return {f"{name}_exact": F.coalesce(exact, F.lit(0)), f"{name}_oversized": oversized}
 
@@ -70,18 +82,27 @@ def rejoined(name: str) -> Column:
 
 
 def _sum(exact: Column, fallback: Column, window: WindowSpec | None = None) -> Column:
-    sums = F.sum(exact), F.sum(F.when(F.isnull(exact), fallback))
+    sums = F.sum(exact.cast(SUM_TYPE)), F.sum(F.when(F.isnull(exact), fallback))
     exact_part, oversized_part = (F.zeroifnull(part.over(window) if window else part) for part in sums)
     return exact_part.cast("double") + oversized_part
 
 
+def _decimal_of(value: Column) -> Column:
+    """A double as a decimal; null if it is too large, or so small that rounding would change it noticeably."""
+    rounded = value.try_cast(_VALUE_TYPE)
+    is_close = F.abs(rounded.cast("double") - value) <= 1e-12 * F.abs(value)
+    return F.when((F.abs(value) >= float(_SMALL)) | is_close, rounded)
+
+
 def _as_decimal(text: str) -> str:
-    """SQL for the exact value, which is null only if it is too large."""
+    """SQL for the exact value, which is null only if it is too large or has too many places."""
     # Nearly all values are plain digits, and casting those directly is twice as fast as matching first.
     is_plain = f"""{text} >= '+' AND {text} < ':' AND length({text}) = octet_length({text})
-                   AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"""
+                   AND NOT contains({text}, 'e') AND NOT contains({text}, 'E') AND length({text}) <= 16"""
+    value = f"coalesce({_as_double(text)}, 0d)"
+    rounded = f"try_cast({value} AS {_VALUE_TYPE})"
     return f"""coalesce(CASE WHEN {is_plain} THEN try_cast({text} AS {_VALUE_TYPE}) END,
-                        if(abs({_as_double(text)}) > 1e-16, try_cast({_leading(text)} AS {_VALUE_TYPE}), 0))"""
+                        CASE WHEN double({rounded}) = {value} THEN {rounded} END)"""
 
 
 def _as_double(text: str) -> str:
@@ -89,4 +110,4 @@ def _as_double(text: str) -> str:
 
 
 def _leading(text: str) -> str:
-    return f"regexp_extract({text}, r'^ *+({NUMBER_PATTERN})', 1)"
+    return rf"regexp_extract({text}, r'^\s*+({NUMBER_PATTERN})', 1)"

@@ -15,7 +15,7 @@ from meterbook.schema import COST, TableSpec
 
 DEFAULT_PAGE_ROWS = 50
 MOST_PAGE_ROWS = 500
-LEADING_INTEGER = "^ *([+-]?[0-9]+)"
+LEADING_INTEGER = r"^[ \t-\r]*([+-]?[0-9]+)"
 # Past the end of any table, yet small enough to add a limit to without overflow.
 LAST_OFFSET = 2**53
 

@@ -210,5 +210,5 @@ def _page_overlaps(matches: DataFrame, section: Sequence[str], leading: str) ->
 
 
 def _paging_number(parameter: str, default: int, lowest: int, highest: int) -> Column:
-    typed = f"try_cast(regexp_extract({parameter}, '{LEADING_INTEGER}', 1) AS double)"
+    typed = f"try_cast(regexp_extract({parameter}, r'{LEADING_INTEGER}', 1) AS double)"
     return F.expr(f"cast(least(greatest(coalesce({typed}, {default}), {lowest}), {highest}) AS bigint)")

@@ -2,7 +2,8 @@
 SELECT * REPLACE (coalesce(api_key_name, '') AS api_key_name, coalesce(type, '') AS type,
                   nullif(price, '') AS price, nullif(amount, '') AS amount),
        left(utc_date, 7) AS period,
-       coalesce(try_cast(regexp_extract(amount, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1)
-                         AS DECIMAL(38, 6)), 0) AS value
+       coalesce(try_cast(regexp_extract(amount, '^[ \t-\r]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1)
+                         AS DECIMAL(38, 6)), 0) AS value,
+       if(regexp_full_match(utc_date, '\d{4}-\d{2}-\d{2}'), try_cast(utc_date AS DATE), NULL) AS day
 FROM amount_records
 WHERE user_id IS NOT NULL AND utc_date IS NOT NULL AND model IS NOT NULL

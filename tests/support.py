@@ -44,7 +44,7 @@ def at(hours: float = 0) -> datetime:
 
 
 def leading_number(text: str | None) -> Decimal:
-    match = re.match(r" *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", text or "", re.ASCII)
+    match = re.match(r"\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", text or "", re.ASCII)
     return Decimal(match[1] if match else 0)
 
 

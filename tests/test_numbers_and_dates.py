@@ -1,7 +1,6 @@
 import operator
 import random
 from datetime import UTC, date, datetime
-from decimal import Decimal
 
 import pytest
 
@@ -17,6 +16,10 @@ VALUES = {
     "1e3": "1000",
     "1.2E-03": "0.0012",
     "  7": "7",
+    "\t\n\x0b\x0c\r 7": "7",
+    "\xa07": "0",
+    "4e-16": "4e-16",
+    "0.1234567890123456": "0.1234567890123456",
     "7e": "7",
     "12abc": "12",
     "1,234.00": "1",
@@ -53,8 +56,7 @@ def test_the_shortcut_for_plain_digits_never_changes_a_value(spark):
     alphabet = "0011259..+-eE ,\tdf\N{FULLWIDTH DIGIT FIVE}"
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(20_000)]
     values = [leading_number(text) for text in texts]
-    expected = [value.quantize(Decimal("1e-15"), "ROUND_HALF_UP") if abs(value) < 1 else value for value in values]
-    assert totals_of_single_texts(spark, texts) == [float(value) for value in expected]
+    assert totals_of_single_texts(spark, texts) == [float(value) for value in values]
 
 
 @pytest.mark.parametrize(
@@ -64,6 +66,7 @@ def test_the_shortcut_for_plain_digits_never_changes_a_value(spark):
         (["1e30", "5", "-1" + "0" * 30], 5),
         (["9e16"] * 1000, 9e19),
         (["1e999", "1"], float("inf")),
+        (["4e-16", "4e-16"], 8e-16),
         ([], 0),
     ],
 )
@@ -72,6 +75,14 @@ def test_sums_are_exact_at_any_magnitude(spark, texts, expected):
     assert evaluate(spark, numbers.exact_sum(numbers.number("text")), texts) == [expected]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_sum_beyond_the_widest_decimal_is_still_a_number(spark, ansi):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        rows = spark.range(2_000_000).selectExpr("'90000000000000000' AS text")
+        (sums,) = rows_of(rows.select(numbers.total("text"), numbers.exact_sum(numbers.number("text"))))
+    assert sums == pytest.approx((1.8e23, 1.8e23))
+
+
 def test_differences_are_exact(spark):
     pairs = frame(spark, "a double, b double", [(1.01, 1.0), (1e30, 1.0), (None, 1.0)])
     assert rows_of(pairs.select(numbers.exactly(operator.sub, "a", "b"))) == [(0.01,), (1e30,), (None,)]
@@ -79,7 +90,14 @@ def test_differences_are_exact(spark):
 
 @pytest.mark.parametrize(
     ("price", "amount", "expected"),
-    [("0.000000123", "7.5", 0.0000009225), ("1.1", "100", 110), ("2e7", "3", 6e7), ("9e4", "9e16", 8.1e21)],
+    [
+        ("0.000000123", "7.5", 0.0000009225),
+        ("1.1", "100", 110),
+        ("2e7", "3", 6e7),
+        ("9e4", "9e16", 8.1e21),
+        ("4e-16", "1e12", 4e-4),
+        ("1e-10", "2e-10", 1e-10 * 2e-10),
+    ],
 )
 def test_products_keep_their_places_and_their_size(spark, price, amount, expected):
     factors = frame(spark, "price string, amount string", [(price, amount)])
