@@ -1,14 +1,17 @@
 """Reports that are computed for every account ahead of time and written out."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterbook.functions.dates import is_day_shaped, period_of
 from meterbook.functions.numbers import total
 from meterbook.operators.dashboard import dashboard
 from meterbook.operators.filters import filter_date_range, on_real_dates
 from meterbook.schema import AMOUNT, COST, TableSpec
-from meterbook.store.table import VersionedTable
+from meterbook.sources.filesystem import Location, TemporaryFolder
 from meterbook.store.usage_store import UsageStore
 
 _STATEMENT_SCHEMA = (
@@ -27,7 +30,8 @@ def publish_account_dashboards(store: UsageStore, output_dir: str) -> DataFrame:
 def publish_monthly_statements(store: UsageStore, output_dir: str, month: str | None = None) -> DataFrame:
     """Write the statements of one `month` (YYYY-MM) or of all, and return everything now published.
 
-    Each month is one folder of `statements`. Publishing a month again replaces it and no other.
+    Each month is one plain Parquet folder, `period=YYYY-MM`. Publishing a month again replaces it and no other.
+    Statements that were sent out are never deleted: they move under `_replaced`, which Parquet readers skip.
     """
     days = (f"{month}-01", f"{month}-31") if month else (None, None)
     if month and not is_day_shaped(days[0]):
@@ -35,14 +39,30 @@ def publish_monthly_statements(store: UsageStore, output_dir: str, month: str |
     cost_lines, usage_lines = (
         _statement_lines(filter_date_range(store.read(spec), *days), spec) for spec in (COST, AMOUNT)
     )
-    table = statements(store.spark, output_dir)
-    table.replace_months(cost_lines.unionByName(usage_lines))
-    return table.read()
+    draft = TemporaryFolder(store.spark, output_dir, "_draft")
+    try:
+        lines = cost_lines.unionByName(usage_lines).sortWithinPartitions("period", "user_id")
+        lines.write.parquet(f"{draft.uri}/months", partitionBy="period")
+        _put_in_place(store.spark, f"{draft.uri}/months", output_dir)
+    finally:
+        draft.discard()
+    return statements(store.spark, output_dir)
 
 
-def statements(spark: SparkSession, output_dir: str) -> VersionedTable:
+def statements(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per account, month and model: a line per currency billed and per metric used."""
-    return VersionedTable(spark, output_dir, _STATEMENT_SCHEMA, dated_by="period")
+    schema = StructType.fromDDL(_STATEMENT_SCHEMA)
+    return spark.read.schema(schema).parquet(output_dir).select(*schema.names)
+
+
+def _put_in_place(spark: SparkSession, draft_dir: str, output_dir: str) -> None:
+    replaced_dir = f"{output_dir}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    for name in Location(spark, draft_dir).names():
+        if name.startswith("period="):
+            current = Location(spark, f"{output_dir}/{name}")
+            if current.exists():
+                current.move_to(f"{replaced_dir}/{name.removeprefix('period=')}")
+            Location(spark, f"{draft_dir}/{name}").move_to(f"{output_dir}/{name}")
 
 
 def _statement_lines(rows: DataFrame, spec: TableSpec) -> DataFrame:

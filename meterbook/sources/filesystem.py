@@ -16,6 +16,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def full_uri(self) -> str:
+        """The address with its scheme and from the root, as any machine of the cluster can use it."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():
@@ -30,7 +34,10 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> bool:
-        """Make this file appear with its whole content at once. Returns false if it already exists."""
+        """Make this file appear with its whole content at once. Returns false if it is found to exist.
+
+        This is no lock: where renaming overwrites, two calls in the same instant can both succeed.
+        """
         draft = self._path_of(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
@@ -42,6 +49,13 @@ class Location:
             self._system.delete(draft, False)
         return created
 
+    def move_to(self, uri: str) -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        target = self._path_of(uri)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"{self._path.toString()} cannot be moved to {uri}.")
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder under `parent` that lasts until it is discarded or Spark exits."""

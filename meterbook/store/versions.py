@@ -40,7 +40,7 @@ class VersionFiles:
         return beyond // 2 + bisect_left(candidates, True, key=lambda number: not self._file(number).exists())
 
     def add(self, version: Version) -> None:
-        """Publish a version, unless another writer has taken its number."""
+        """Publish a version. A table takes one writer at a time; a second is refused if it is noticed."""
         if not self._file(version.number).create_text(json.dumps(asdict(version), sort_keys=True)):
             raise ConcurrentWriteError(f"Another job added version {version.number} to {self.folder} first.")
 

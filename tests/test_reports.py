@@ -6,7 +6,7 @@ import pytest
 
 from meterbook.errors import MissingStoreError
 from meterbook.jobs.imports import import_downloads
-from meterbook.jobs.publishing import publish_account_dashboards, publish_monthly_statements, statements
+from meterbook.jobs.publishing import publish_account_dashboards, publish_monthly_statements
 from meterbook.operators import dashboard, listings
 from meterbook.operators.filters import NO_FILTERS, Filters, filter_date_range
 from meterbook.operators.listings import Page
@@ -165,12 +165,15 @@ def test_account_dashboards_are_one_json_line_each(billed, tmp_path):
 
 
 def test_publishing_a_month_again_replaces_just_that_month(spark, billed, tmp_path):
-    first = rows_of(publish_monthly_statements(billed, str(tmp_path)))
-    before = statements(spark, str(tmp_path)).folders()
-    assert_rows(publish_monthly_statements(billed, str(tmp_path), month="2026-05"), first)
-    after = statements(spark, str(tmp_path)).folders()
-    assert after["2026-04"] == before["2026-04"] and after["2026-05"] != before["2026-05"]
-    assert_rows(spark.read.parquet(*after["2026-05"]).select("period").distinct(), [("2026-05",)])
+    def files() -> dict[str, set[str]]:
+        return {month.name: {file.name for file in month.iterdir()} for month in tmp_path.rglob("period=*")}
+
+    first, before = publish_monthly_statements(billed, str(tmp_path)), files()
+    columns, lines = first.columns, rows_of(first)
+    assert_rows(publish_monthly_statements(billed, str(tmp_path), month="2026-05"), lines)
+    assert_rows(spark.read.parquet(str(tmp_path)).select(*columns), lines)
+    assert sorted(month.name for month in tmp_path.rglob("period=*")) == ["period=2026-04", "period=2026-05"]
+    assert [files()[month] == before[month] for month in sorted(before)] == [True, False]
 
 
 def test_a_missing_store_is_an_error(spark, tmp_path):
