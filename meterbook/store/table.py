@@ -13,7 +13,7 @@ Written files never change, so a DataFrame keeps showing the version it was read
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -31,6 +31,7 @@ OTHER_MONTH = "other"
 
 _WRITE = "write_id"
 _MOST_WRITES_PER_MONTH = 16
+_BROADCAST_KEY_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -98,19 +99,27 @@ class VersionedTable:
         ]
         return reduce(DataFrame.unionByName, parts).drop(MONTH)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert `rows` by rewriting the months they touch, which keeps reading those months cheap."""
+    def merge(self, rows: DataFrame, before_publish: Callable[[], object] = lambda: None) -> None:
+        """Upsert `rows` by rewriting the months they touch, which keeps reading those months cheap.
+
+        If their keys measure small enough to broadcast, stored rows with other keys are copied without a shuffle.
+        """
         base = self.version()
         write = self._name_write(base)
         incoming = self._with_month(rows).withColumn(_WRITE, F.lit(write))
-        if base.months:
-            incoming = incoming.unionByName(self._scan(_only(base.months, self._months_touched_by(rows))))
-        self._publish(base, self._write(self._current(incoming), write))
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the months they fall in. Other months stay as they are."""
-        base = self.version()
-        self._publish(base, self._write(self._with_month(rows), self._name_write(base)))
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + 16 * len(self.key))
+        touched = dict(incoming.groupBy(MONTH).agg(key_bytes).collect()) if base.months else {}
+        stored = self._scan(_only(base.months, set(touched)))
+        is_layered = any(len(base.months.get(month, ())) > 1 for month in touched)
+        if touched and not is_layered and sum(touched.values()) <= _BROADCAST_KEY_BYTES:
+            keys = F.broadcast(rows.select(*self.key))
+            contested, untouched = (stored.join(keys, list(self.key), how) for how in ("left_semi", "left_anti"))
+            merged = self._current(incoming.unionByName(contested)).unionByName(untouched)
+        else:
+            merged = self._current(incoming.unionByName(stored))
+        written = self._write(merged, write)
+        before_publish()
+        self._publish(base, written)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows`, at most one per key, at a cost that does not depend on the size of the table.
@@ -161,18 +170,19 @@ class VersionedTable:
         return [
             self._folder(write, month)
             for write in writes
-            if int(write.partition("-")[0]) <= current.number
+            if _number_of(write) <= current.number
             for month in self._months_in(write)
             if write not in current.months.get(month, ())
         ]
 
     def _fold_appends(self) -> None:
-        """Keep a stream from piling up small files, without rewriting the large first write of a month."""
+        """Keep a stream from piling up small files, by rewriting the newest writes of a crowded month as one."""
         base = self.version()
-        appended = {month: writes[1:] for month, writes in base.months.items() if len(writes) > _MOST_WRITES_PER_MONTH}
-        if appended:
-            folded = self._write(self._rows_of(appended), self._name_write(base))
-            self._publish(base, {month: [base.months[month][0], *writes] for month, writes in folded.items()})
+        crowded = {month: writes for month, writes in base.months.items() if len(writes) > _MOST_WRITES_PER_MONTH}
+        newest = {month: _worth_folding(writes) for month, writes in crowded.items()}
+        if newest:
+            folded = self._write(self._rows_of(newest), self._name_write(base))
+            self._publish(base, {month: [*crowded[month][: -len(newest[month])], *folded[month]] for month in folded})
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         is_month = f"{self.dated_by} RLIKE '^[0-9]{{4}}-(?:0[1-9]|1[0-2])'"
@@ -229,5 +239,20 @@ class VersionedTable:
         return f"{base.number + 1:010d}-{uuid.uuid4().hex[:8]}"
 
 
+def _number_of(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
+def _worth_folding(writes: Sequence[str]) -> Sequence[str]:
+    """The newest writes, back to one that stands for more versions than all after it, and never the first.
+
+    A row is thus rewritten only when its write at least doubles, so folding costs n log n over a stream's life.
+    """
+    numbers, first = [_number_of(write) for write in writes], len(writes) - 2
+    while first > 1 and numbers[first - 1] - numbers[first - 2] <= numbers[-1] - numbers[first - 1]:
+        first -= 1
+    return writes[first:]
+
+
 def _only(months: WritesByMonth, wanted: set[str]) -> WritesByMonth:
     return {month: writes for month, writes in months.items() if month in wanted}

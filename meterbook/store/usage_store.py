@@ -1,6 +1,6 @@
 """A store: the cost table, the amount table and the records of what was imported into them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,21 +72,29 @@ class UsageStore:
         """Write the table's first version from `rows`, one per key, in place of any seed."""
         self.table(spec).append(_without_origin(rows, spec))
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, rewrite: bool = True) -> None:
+    def upsert(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        rewrite: bool = True,
+        before_publish: Callable[[], object] = lambda: None,
+    ) -> None:
         """Store normalized `rows` that carry the `ORIGIN` columns, creating the table if it is missing.
 
         Args:
             rewrite: fold the rows into their months now. Frequent small writers pass false, which costs
                 only as much as the rows themselves and leaves the folding to a later compaction.
+            before_publish: called when the rows are on disk but no reader sees them yet. If it raises, none will.
         """
         table = self.table(spec)
         rows = rows.selectExpr(*spec.columns, *ORIGIN)
         if self.pending_seed(spec):
-            table.merge(rows.unionByName(self.read_with_origin(spec)))
+            table.merge(rows.unionByName(self.read_with_origin(spec)), before_publish)
         elif rewrite:
-            table.merge(rows)
+            table.merge(rows, before_publish)
         else:
-            table.append(latest_per_key(rows, spec.key, ORIGIN))
+            with table.appending(latest_per_key(rows, spec.key, ORIGIN)):
+                before_publish()
 
 
 def _without_origin(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.errors import ConcurrentWriteError
 from meterbook.store.results import ResultTable
-from meterbook.store.table import VersionedTable
+from meterbook.store.table import VersionedTable, _worth_folding
 from tests.support import assert_rows, frame, settings
 
 SCHEMA = "day string, name string, revision int"
@@ -89,6 +89,28 @@ def test_many_appends_are_folded_and_the_first_write_is_left_alone(table, rows):
     assert_rows(net_change, [(14, 14)])
 
 
+def test_folding_rewrites_each_append_only_a_few_times():
+    batches_in, number, rewritten = {}, 0, 0
+    for _ in range(20_000):
+        number += 1
+        batches_in[f"{number}-x"] = 1
+        if len(batches_in) > 16:
+            number += 1
+            batches_in[f"{number}-x"] = sum(batches_in.pop(write) for write in _worth_folding(list(batches_in)))
+            rewritten += batches_in[f"{number}-x"]
+    assert rewritten < 10 * 20_000
+
+
+def test_a_merge_of_many_keys_equals_one_of_few(table, rows, monkeypatch):
+    table.merge(rows((MAY, "a", 1), (MAY, "b", 1), (MAY, "c", 1)))
+    table.append(rows((MAY, "c", 2)))
+    table.merge(rows((MAY, "a", 2)))
+    monkeypatch.setattr("meterbook.store.table._BROADCAST_KEY_BYTES", 0)
+    table.merge(rows((MAY, "b", 2)))
+    assert_rows(table.read(), [(MAY, name, 2) for name in "abc"])
+    assert_rows(table.read(version=3), [(MAY, "a", 2), (MAY, "b", 1), (MAY, "c", 2)])
+
+
 def test_compaction_gives_each_file_its_own_range_of_keys(spark, table, rows):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         table.merge(rows(*((MAY, f"{number:03}", 1) for number in range(400))))
