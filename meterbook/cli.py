@@ -56,7 +56,12 @@ def _import(store: UsageStore, args: argparse.Namespace) -> None:
     report = import_folder(store.spark, args.download_dir, store.location, args.strict, rewrite=not args.append)
     counts = (F.sum(column).alias(column) for column in ("cost_rows", "amount_rows"))
     _show(report.groupBy("status").agg(F.count("*").alias("downloads"), *counts).orderBy("status"))
-    _show(report.where("status IN ('failed', 'rejected')").select("user_id", "file_name", "status", "reason"))
+    if args.report:
+        report.write.json(args.report)
+    else:
+        refused = report.where("status IN ('failed', 'rejected')").select("user_id", "file_name", "status", "reason")
+        for download in refused.toLocalIterator():
+            print(*download, sep="\t")
 
 
 def _watch(store: UsageStore, args: argparse.Namespace) -> None:
@@ -145,12 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", _import)
     importing.add_argument("download_dir")
     importing.add_argument("--strict", action="store_true", help="store nothing if any download is bad")
+    importing.add_argument("--report", metavar="NEW_FOLDER", help="write every outcome as JSON instead of printing")
     importing.add_argument("--append", action="store_true", help="leave rewriting months to a later 'compact'")
 
     watching = command("watch", _watch)
     watching.add_argument("download_dir")
     watching.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
-    watching.add_argument("--processed-dir", help="move processed downloads to this folder")
+    watching.add_argument("--processed-dir", help="move imported archives to this folder")
 
     command("import-records", _import_records).add_argument("data_dir")
 

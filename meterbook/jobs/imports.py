@@ -4,7 +4,7 @@ Every import can be run again, after a failure or by mistake, without changing t
 replaces one with a lower origin, and an import is logged only after its rows are stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -19,7 +19,7 @@ from meterbook.plans.parallel import in_parallel
 from meterbook.plans.workspace import materialize, scratch_scope
 from meterbook.schema import TABLES, TableSpec
 from meterbook.sources.bulk_csv import read_bulk_csv
-from meterbook.sources.download_folder import read_download_folder
+from meterbook.sources.download_folder import DownloadFolder, as_downloads
 from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 
@@ -27,8 +27,9 @@ from meterbook.store.usage_store import UsageStore
 def import_folder(
     spark: SparkSession, download_dir: str, store_dir: str, strict: bool = False, rewrite: bool = True
 ) -> DataFrame:
-    """Import every file under `download_dir` into the store at `store_dir`. See `import_downloads`."""
-    downloads = read_download_folder(spark, download_dir)
+    """Import every file under `download_dir`, once it is finished, into a store. See `import_downloads`."""
+    folder = DownloadFolder(spark, download_dir)
+    downloads = as_downloads(folder.finished(folder.files()))
     return import_downloads(UsageStore(spark, store_dir), downloads, strict=strict, rewrite=rewrite)
 
 
@@ -43,7 +44,7 @@ def import_downloads(
     """Upsert the rows of ZIP and CSV downloads and return the outcome of each, as added to `import_log`.
 
     Args:
-        downloads: rows of (export_id, user_id, file_name, downloaded_at, content).
+        downloads: rows of (export_id, user_id, file_name, downloaded_at) with their `content` or `file`.
         tables: the tables to update. Files of both kinds are always validated.
         strict: store nothing if any download fails or is rejected.
         rewrite: see `UsageStore.upsert`.
@@ -66,27 +67,33 @@ def import_downloads(
     return report
 
 
-def import_records(store: UsageStore, spec: TableSpec, records: DataFrame, rewrite: bool = True) -> DataFrame:
-    """Upsert parsed records file by file, skipping the files that `file_ledger` already lists.
+def import_records(
+    store: UsageStore,
+    spec: TableSpec,
+    records: DataFrame,
+    rewrite: bool = True,
+    before_publish: Callable[[], object] = lambda: None,
+) -> DataFrame:
+    """Upsert parsed records file by file, skipping the files that `file_ledger` lists with the same content.
 
-    A file with an incomplete record is refused whole. Returns the verdicts on the files that were new.
-    See `UsageStore.upsert` for `rewrite`.
+    A file with an incomplete record is refused whole. Returns the verdicts on the files that were new, grown or
+    corrected. See `UsageStore.upsert` for the last two arguments.
     """
     ledger = file_ledger(store, spec)
-    offered = record_steps.validate_files(records, spec)
+    offered = record_steps.validate_files(records, spec, fingerprint=record_steps.content_fingerprint(spec))
     with scratch_scope():
         migrate_table(store, spec)
         is_resumed = ledger.exists() and not offered.join(ledger.read(), "file_id", "left_semi").isEmpty()
         if is_resumed:
-            # A file that comes back with more rows was cut short the first time, and counts as new.
-            offered = offered.join(ledger.read(), ["file_id", "row_count"], "left_anti")
+            offered = offered.join(ledger.read(), ["file_id", "row_count", "fingerprint"], "left_anti")
         with ledger.appending(offered) as verdicts:
             # Join with whichever list is the short one, so that the records need no extra shuffle.
             if is_resumed:
                 accepted = record_steps.within_files(records, verdicts.where("accepted"))
             else:
                 accepted = record_steps.without_files(records, verdicts.where("NOT accepted"))
-            store.upsert(spec, record_steps.with_origin(record_steps.normalize(accepted, spec)), rewrite)
+            rows = record_steps.with_origin(record_steps.normalize(accepted, spec))
+            store.upsert(spec, rows, rewrite, before_publish)
     return verdicts
 
 
@@ -113,8 +120,9 @@ def import_log(store: UsageStore) -> VersionedTable:
 
 
 def file_ledger(store: UsageStore, spec: TableSpec) -> VersionedTable:
-    """The verdict on every file of parsed records that a table has loaded or refused."""
-    return store.log(f"{spec.name}_files", record_steps.FILE_VERDICT_SCHEMA)
+    """The latest verdict on every file of parsed records that a table has loaded or refused."""
+    schema = f"{record_steps.FILE_VERDICT_SCHEMA}, fingerprint bigint"
+    return VersionedTable(store.spark, f"{store.location}/{spec.name}_files", schema, key=["file_id"])
 
 
 def _refuse_bad_downloads(report: DataFrame) -> None:

@@ -7,74 +7,83 @@ from meterbook.functions import csv_text
 from meterbook.functions.file_names import data_kind, is_csv
 from meterbook.operators.records import first_missing_field, with_defaults
 from meterbook.operators.routing import plan_downloads
-from meterbook.plans.groups import skew_join
+from meterbook.plans.workspace import materialize
 from meterbook.schema import TABLES, TableSpec
-from meterbook.sources.archives import DEFAULT_PIECE_BYTES, unpack_csv
+from meterbook.sources.archives import DEFAULT_PIECE_BYTES, FILE_TYPE, readable, unpack_csv
+from meterbook.sources.unzip import CHANGED
 
 IMPORT_REPORT_SCHEMA = (
     "export_id bigint, user_id string, file_name string, downloaded_at timestamp, status string, "
-    "cost_rows bigint, amount_rows bigint, failed_file string, reason string"
+    f"cost_rows bigint, amount_rows bigint, failed_file string, reason string, file {FILE_TYPE}"
 )
 
 _FIELDS = tuple(dict.fromkeys(column for spec in TABLES for column in spec.columns))
-_DOWNLOAD = ("export_id", "owner", "file_name", "downloaded_at", "refusal")
 _BROKEN_QUOTE = "has an unclosed or stray quote"
-# A long file is dealt out to tasks in runs of this many records.
-_RECORDS_PER_RUN = 1000
 
 
-def read_export_csv(downloads: DataFrame) -> DataFrame:
+def read_export_csv(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES) -> DataFrame:
     """Every field of the lone CSV downloads, as (export_id, row_no, field_name, field_value).
 
     A blank field has the value '' and an absent one has no row. A file with broken quotes gives a single
-    row that has only its `problem`.
+    row that has only its `problem`. Pieces of a file are split into records by different tasks, and numbered
+    from one count per piece.
     """
-    text = csv_text.without_byte_order_mark(csv_text.decoded("content"))
-    data_records = F.expr("if(problem IS NULL, slice(records, 2, array_size(records)), NULL)")
-    return (
-        downloads.where(is_csv(F.col("file_name")))
-        .select("export_id", csv_text.split_records(text).alias("records"))
-        .withColumn("problem", F.when(~csv_text.all_well_formed("records"), _BROKEN_QUOTE))
-        .withColumn("header", csv_text.header_names("get(records, 0)"))
-        .select("export_id", "problem", "header", F.posexplode_outer(data_records).alias("pos", "record"))
-        .repartition("export_id", F.expr(f"pos div {_RECORDS_PER_RUN}"))
+    pieces = materialize(_lone_csv_pieces(downloads, piece_bytes), "csv-pieces")
+    in_file = Window.partitionBy("export_id")
+    placed = pieces.select(
+        "export_id",
+        "lines_before",
+        (F.sum("record_count").over(in_file.orderBy("lines_before")) - F.col("record_count")).alias("rows_before"),
+        F.bool_and("is_well_formed").over(in_file).alias("is_readable"),
+    )
+    fields = (
+        pieces.join(placed.where("is_readable"), ["export_id", "lines_before"])
+        .select("export_id", "rows_before", "header", F.posexplode("records").alias("pos", "record"))
         .transform(_with_fields)
-        .withColumn("field_name", F.explode_outer(F.array_distinct("present")))
-        .where("field_name IS NOT NULL OR problem IS NOT NULL")
+        .withColumn("field_name", F.explode(F.array_distinct("present")))
         .withColumn("field_value", csv_text.field_value("present", "fields", "field_name"))
-        .selectExpr("export_id", "bigint(pos + 1) AS row_no", "field_name", "field_value", "problem")
+        .selectExpr("export_id", "rows_before + pos + 1 AS row_no", "field_name", "field_value")
     )
+    return fields.unionByName(_broken_files(pieces), allowMissingColumns=True)
+
+
+def unparsable_csv(downloads: DataFrame) -> DataFrame:
+    """The lone CSV downloads with broken quotes, as (export_id, problem)."""
+    return _broken_files(_lone_csv_pieces(downloads, DEFAULT_PIECE_BYTES))
 
 
 def parse_downloads(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES) -> DataFrame:
     """One row per record of each data file, with its fields bound by header name and any `problem`.
 
-    A file without records, and a download without data files, each give one row with a null `line_no`.
+    A file without records, and a download without data files, each give one row with a null `line_no`. The
+    first row of each piece describes the `download`, and the highest such description holds.
     Files are cut into pieces and dealt out before parsing, so a huge export is shared by many tasks.
     Materialize the result before passing it to both `import_report` and `loadable_rows`.
     """
-    wanted = plan_downloads(downloads).selectExpr(
+    described = ("user_id", "file_name", "downloaded_at")
+    wanted = plan_downloads(readable(downloads, "export_id", *described), verify=False).selectExpr(
         "export_id",
-        "user_id AS owner",
-        "file_name",
-        "downloaded_at",
-        "refusal",
+        f"struct({', '.join(described)}, refusal, file) AS described",
         "content",
-        "filter(root_files, file -> file.kind IS NOT NULL) AS files",
+        "file",
+        "filter(root_files, member -> member.kind IS NOT NULL) AS files",
     )
-    lines = csv_text.split_records(csv_text.decoded("bytes"))
     records = (
-        unpack_csv(wanted, piece_bytes)
-        .repartition("export_id", "name", "lines_before")
-        .withColumn("header", F.get(csv_text.split_records(csv_text.decoded("header")), 0))
-        .withColumn("header", csv_text.header_names("coalesce(header, '')"))
+        _pieces(wanted, piece_bytes)
         .withColumn("kind", data_kind(F.col("name")))
-        .select("*", F.posexplode_outer(lines).alias("pos", "record"))
+        .select("*", F.posexplode_outer(_records()).alias("pos", "record"))
         .transform(_with_fields)
         .withColumns({field: csv_text.field_value("present", "fields", f"'{field}'") for field in _FIELDS})
     )
     return records.withColumn("problem", _problem()).selectExpr(
-        *_DOWNLOAD, "name AS source_file", "kind", "lines_before + pos + 1 AS line_no", "problem", *_FIELDS
+        "export_id",
+        "if(pos > 0, NULL, struct(damage, described)) AS download",
+        "described.downloaded_at",
+        "name AS source_file",
+        "kind",
+        "lines_before + pos + 1 AS line_no",
+        "problem",
+        *_FIELDS,
     )
 
 
@@ -82,52 +91,84 @@ def import_report(parsed: DataFrame) -> DataFrame:
     """Per download: 'imported', 'failed', 'rejected' or 'skipped', the rows it loads, and the reason.
 
     Files load in name order, each wholly or not at all. The first bad one fails the download: earlier
-    files still load and later ones do not. Reasons name files and fields but never quote a value, so a
-    credential cannot end up in a report.
+    files still load and later ones do not. A file that was saved again while it was read is 'skipped'; its new
+    state is a download of its own. Reasons name files and fields but never quote a value, so a credential
+    cannot end up in a report.
     """
-    files = parsed.groupBy(*_DOWNLOAD, "source_file", "kind", "problem").agg(
+    files = parsed.groupBy("export_id", "download", "source_file", "kind", "problem").agg(
         F.count("line_no").alias("records"), F.min("line_no").alias("line_no")
     )
+    whole = Window.partitionBy("export_id")
     fault = F.when(F.isnotnull("problem"), F.struct("source_file", "line_no", "problem"))
-    loads = "(fault IS NULL OR source_file < fault.source_file)"
+    loads = "download.damage IS NULL AND (fault IS NULL OR source_file < fault.source_file)"
     outcomes = (
-        files.withColumn("fault", F.min(fault).over(Window.partitionBy("export_id")))
-        .groupBy(*_DOWNLOAD, "fault")
+        files.withColumns({"fault": F.min(fault).over(whole), "download": F.max("download").over(whole)})
+        .groupBy("export_id", "download", "fault")
         .agg(
             *(
                 F.expr(f"sum(if(kind = '{spec.kind}' AND {loads}, records, 0))").alias(f"{spec.kind}_rows")
                 for spec in TABLES
             )
         )
+        .select("*", "download.damage", "download.described.*")
         .withColumn("is_hollow", ~is_csv(F.col("file_name")) & F.expr("cost_rows + amount_rows = 0"))
     )
     return outcomes.selectExpr(
         "export_id",
-        "owner AS user_id",
+        "user_id",
         "file_name",
         "downloaded_at",
-        """coalesce(refusal.status, CASE WHEN fault IS NOT NULL THEN 'failed'
-                                         WHEN is_hollow THEN 'rejected' ELSE 'imported' END) AS status""",
+        f"""CASE WHEN damage = '{CHANGED}' THEN 'skipped' WHEN damage IS NOT NULL THEN 'rejected'
+                 WHEN refusal IS NOT NULL THEN refusal.status WHEN fault IS NOT NULL THEN 'failed'
+                 WHEN is_hollow THEN 'rejected' ELSE 'imported' END AS status""",
         "cost_rows",
         "amount_rows",
-        "fault.source_file AS failed_file",
-        """coalesce(refusal.reason,
+        "if(damage IS NULL, fault.source_file, NULL) AS failed_file",
+        """coalesce(damage, refusal.reason,
                     concat(fault.source_file, ': the ', coalesce('record near line ' || fault.line_no, 'header'),
                            ' ', fault.problem),
                     CASE WHEN is_hollow THEN 'the archive holds no data rows' END) AS reason""",
+        "file",
     )
 
 
 def loadable_rows(parsed: DataFrame, report: DataFrame, spec: TableSpec) -> DataFrame:
-    """The normalized rows that `report` counts for one table, with their origin."""
-    failures = report.where("failed_file IS NOT NULL").select("export_id", "failed_file")
+    """The normalized rows that a written `report` counts for one table, with their origin.
+
+    Spark broadcasts the bad downloads if they measure small, and otherwise splits a huge export's side of the join.
+    """
+    stopped = report.where("status <> 'imported'").selectExpr("export_id", "coalesce(failed_file, '') AS stopped_at")
     records = parsed.where(f"kind = '{spec.kind}' AND line_no IS NOT NULL").selectExpr(
         "export_id", "downloaded_at", "source_file", "line_no", *spec.columns
     )
-    loaded = skew_join(records, failures, ["export_id"], "left", spread_by=["source_file", "line_no"]).where(
-        "failed_file IS NULL OR source_file < failed_file"
+    loaded = records.join(stopped, "export_id", "left").where("stopped_at IS NULL OR source_file < stopped_at")
+    return with_defaults(loaded, spec).withColumnRenamed("export_id", "source_id").drop("stopped_at")
+
+
+def _pieces(wanted: DataFrame, piece_bytes: int) -> DataFrame:
+    """The rows of `unpack_csv` dealt out over tasks, with the `header` as names; null if its quoting is broken."""
+    return (
+        unpack_csv(wanted, piece_bytes)
+        .repartition("export_id", "name", "lines_before")
+        .withColumn("header", F.get(csv_text.split_records(csv_text.decoded("header")), 0))
+        .withColumn("header", csv_text.header_names("coalesce(header, '')"))
     )
-    return with_defaults(loaded, spec).withColumnRenamed("export_id", "source_id").drop("failed_file")
+
+
+def _records() -> Column:
+    return csv_text.split_records(csv_text.decoded("bytes"))
+
+
+def _lone_csv_pieces(downloads: DataFrame, piece_bytes: int) -> DataFrame:
+    lone = readable(downloads.where(is_csv(F.col("file_name"))), "export_id", "file_name")
+    wanted = lone.withColumn("files", F.expr("array(struct(int(NULL) AS entry_no, file_name AS name))"))
+    pieces = _pieces(wanted, piece_bytes).select("export_id", "lines_before", "header", _records().alias("records"))
+    is_well_formed = F.isnotnull("header") & csv_text.all_well_formed("records")
+    return pieces.withColumns({"record_count": F.array_size("records"), "is_well_formed": is_well_formed})
+
+
+def _broken_files(pieces: DataFrame) -> DataFrame:
+    return pieces.where("NOT is_well_formed").select("export_id", F.lit(_BROKEN_QUOTE).alias("problem")).distinct()
 
 
 def _with_fields(records: DataFrame) -> DataFrame:

@@ -38,13 +38,23 @@ def normalize(records: DataFrame, spec: TableSpec) -> DataFrame:
     return with_defaults(records.where(is_complete(spec)), spec)
 
 
-def validate_files(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Accept or refuse each file as a whole, naming the first incomplete record and what it lacks."""
+def content_fingerprint(spec: TableSpec) -> Column:
+    """Aggregate: a hash of a file's records that does not depend on their order."""
+    # The hash passes over nulls, so which fields are absent is hashed as well.
+    return F.bit_xor(F.xxhash64(*RECORD_ORDER, *spec.columns, *map(F.isnull, spec.columns)))
+
+
+def validate_files(records: DataFrame, spec: TableSpec, **measures: Column) -> DataFrame:
+    """Accept or refuse each file as a whole, naming the first incomplete record and what it lacks.
+
+    `measures` are further aggregates to compute for each file in the same pass.
+    """
     firsts = {field: f"first_without_{field}" for field in spec.required}
     files = records.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(~is_complete(spec)).alias("bad_rows"),
         *(F.expr(f"min(if({field} IS NULL, record_id, NULL))").alias(first) for field, first in firsts.items()),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
     first_bad = f"least({', '.join(firsts.values())})"
     which_field = " ".join(f"WHEN {first} THEN '{field}'" for field, first in firsts.items())
@@ -56,6 +66,7 @@ def validate_files(records: DataFrame, spec: TableSpec) -> DataFrame:
         f"{first_bad} AS first_bad_record",
         f"CASE {first_bad} {which_field} END AS missing_field",
         "bad_rows = 0 AS accepted",
+        *measures,
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import total
 from meterbook.plans.workspace import new_folder
-from meterbook.schema import AMOUNT, COST, TABLES
+from meterbook.schema import AMOUNT, COST, TABLES, TableSpec
 from meterbook.store.usage_store import UsageStore
 
 
@@ -21,10 +21,10 @@ def empty_store(spark: SparkSession) -> UsageStore:
     return UsageStore(spark, new_folder(spark, "store"))
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> UsageStore:
-    """A new store that starts from the tables in `data_dir`."""
+def working_copy(spark: SparkSession, data_dir: str, *needed: TableSpec) -> UsageStore:
+    """A new store that starts from the `needed` tables in `data_dir`, by default both."""
     copy = UsageStore.seeded_from(spark, new_folder(spark, "store"), data_dir)
-    for spec in TABLES:
+    for spec in needed or TABLES:
         written = UsageStore(spark, data_dir).table(spec)
         if written.exists():
             copy.table(spec).append(written.read())

@@ -1,4 +1,7 @@
-"""Looking into downloaded ZIP archives, one archive per row and without a shuffle."""
+"""Looking into downloaded ZIP archives, one archive per row and without a shuffle.
+
+A download has its bytes as `content`, or is a `file` in a download folder that tasks stream them from.
+"""
 
 from functools import partial
 
@@ -10,27 +13,36 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterbook.functions.file_names import is_archive
-from meterbook.sources import unzip
+from meterbook.sources import task_files, unzip
 
-# The helper travels with each task, so executors do not need this package installed.
+# The helpers travel with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(unzip)
+cloudpickle.register_pickle_by_value(task_files)
 
 DEFAULT_PIECE_BYTES = 1 << 20
+FILE_TYPE = from_arrow_schema(task_files.FILE).simpleString()
+
+
+def readable(downloads: DataFrame, *carried: str) -> DataFrame:
+    """The `carried` columns with both `content` and `file`, of which one is null."""
+    sources = {"content": "binary", "file": FILE_TYPE}
+    either = {name: F.col(name) if name in downloads.columns else F.lit(None) for name in sources}
+    return downloads.select(*carried, *(either[name].cast(type_).alias(name) for name, type_ in sources.items()))
 
 
-def inspect_archives(downloads: DataFrame) -> DataFrame:
-    """Add `is_archive` and, for archives, either `damage` (what is wrong) or `entries` (their files).
+def inspect_archives(downloads: DataFrame, verify: bool = True) -> DataFrame:
+    """Add `is_archive` to `readable` downloads and, for archives, either `damage` (what is wrong) or `entries`.
 
-    An archive is damaged unless it is a complete ZIP whose every entry unpacks with its checksum.
+    An archive is damaged unless it is a complete ZIP whose every entry unpacks with its checksum. Without
+    `verify` nothing is inflated, and checksums are left to `unpack_csv`.
     """
     marked = downloads.withColumn("is_archive", is_archive(F.col("file_name")))
-    return marked.mapInArrow(unzip.add_listing, _widened(marked, unzip.LISTING))
+    return marked.mapInArrow(partial(unzip.add_listing, verify=verify), _widened(marked, unzip.LISTING))
 
 
 def inspected_archives(downloads: DataFrame) -> DataFrame:
     """`inspect_archives` for the archives alone."""
-    archives = downloads.where(is_archive(F.col("file_name")))
-    return inspect_archives(archives.select("export_id", "file_name", "content"))
+    return inspect_archives(readable(downloads.where(is_archive(F.col("file_name"))), "export_id", "file_name"))
 
 
 def damaged_archives(downloads: DataFrame) -> DataFrame:
@@ -38,37 +50,40 @@ def damaged_archives(downloads: DataFrame) -> DataFrame:
     return inspected_archives(downloads).where("damage IS NOT NULL").selectExpr("export_id", "damage AS problem")
 
 
-def expand_archives(downloads: DataFrame) -> DataFrame:
-    """One row per file in an archive, with its name as stored and its bytes as `content`.
+def expand_archives(downloads: DataFrame, part_bytes: int = 16 << 20) -> DataFrame:
+    """The files in each archive, with their names as stored and their bytes as `content`.
 
-    A damaged archive gives a single row that has only its `problem`. A member becomes one Spark value and
-    so must stay under 2 GB; `unpack_csv`, which imports use, has no such limit.
+    A file of any size comes in parts numbered from 1, of which the last has its `size_bytes` and `sha256`. A
+    damaged archive gives a single row that has only its `problem`.
     """
-    wanted = inspected_archives(downloads).selectExpr("export_id", "damage", "content", "entries AS files")
-    members = wanted.mapInArrow(unzip.whole_members, _unpacked(wanted, unzip.MEMBER))
-    return members.where("entry_no IS NOT NULL OR damage IS NOT NULL").selectExpr(
+    wanted = inspected_archives(downloads).selectExpr(
+        "export_id", "damage AS problem", "content", "file", "entries AS files"
+    )
+    parts = wanted.mapInArrow(partial(unzip.member_parts, part_bytes=part_bytes), _unpacked(wanted, unzip.MEMBER_PART))
+    return parts.selectExpr(
         "export_id",
         "entry_no",
         "name AS entry_name",
-        "bigint(length(bytes)) AS size_bytes",
-        "sha2(bytes, 256) AS sha256",
+        "size_bytes",
+        "sha256",
+        "part_no",
         "bytes AS content",
-        "damage AS problem",
-    )
+        "coalesce(problem, damage) AS problem",
+    ).where("entry_no IS NOT NULL OR problem IS NOT NULL")
 
 
 def unpack_csv(wanted: DataFrame, piece_bytes: int | None = DEFAULT_PIECE_BYTES) -> DataFrame:
     """Stream CSV files out of downloads as pieces that can be parsed on different executors.
 
     Args:
-        wanted: downloads with their `content` and `files`, an array of (entry_no, name). A null
-            entry_no stands for the content itself. Other columns are carried along.
+        wanted: `readable` downloads with `files`, an array of (entry_no, name). A null entry_no stands
+            for the download itself. Other columns are carried along.
         piece_bytes: the approximate size of a piece, or None to get headers only.
 
     Returns:
         At least one row per file: its `name`, its `header` record without a byte-order mark, whole
         records as `bytes`, and the number of `lines_before` them. A download without wanted files gives
-        one row in which these are null.
+        one row in which these are null. So does one that proves unusable on the way, with its `damage`.
     """
     cut = partial(unzip.csv_pieces, piece_bytes=piece_bytes)
     return wanted.mapInArrow(cut, _unpacked(wanted, unzip.CSV_PIECE))

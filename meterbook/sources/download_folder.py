@@ -1,75 +1,99 @@
-"""A folder of downloaded files as a table of downloads, in batch or as a stream.
+"""A folder of downloaded files as a table of downloads: every file, whatever its name, size or age.
 
 Files may lie at any depth; the folder that holds a file is reported as its `user_id`. A file's
 modification time says when it was downloaded, unless its name carries a stamp:
 
-    <microseconds since 1970>~<export id>~<URL-encoded original name>
+    <microseconds since 1970>~<export id>~<original name>
 
-Stamps are worth adding where files are copied around or kept in an object store, which resets their
-times. They also make every name unique, and a stream reads each path only once. Spark does not list
-empty files, nor names that start with '.' or '_'. A file too large for one value has a null `content`.
+Stamps are worth adding where files are copied around or kept in an object store, which resets their times.
+Executors do all listing and reading, so the folder must be on a file system that pyarrow can reach from them.
 """
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterbook.session import SMALL_FILE_SETTINGS, session_with_defaults
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_STAMP = "^-?[0-9]+~-?[0-9]+~"
+from meterbook.sources import task_files
+from meterbook.sources.filesystem import Location
 
-# Browsers write to a .crdownload, .tmp or .part name and rename the file when it is complete.
-_FINISHED_EXPORTS = "*.{[cC][sS][vV],[zZ][iI][pP]}"
-# That rename can also fall between listing a file and reading it.
-_LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+cloudpickle.register_pickle_by_value(task_files)
 
+# A file is finished once its size and time have held this long. A single run waits for that up to the second limit.
+QUIET_SECONDS = 1.2
+PATIENCE_SECONDS = 180
 
-def read_download_folder(spark: SparkSession, download_dir: str) -> DataFrame:
-    """Every file under the folder as (export_id, user_id, file_name, downloaded_at, content)."""
-    reader = spark.read.format("binaryFile").options(**_LISTING)
-    return _as_downloads(reader.load(download_dir))
+_FILE = from_arrow_schema(task_files.FILE)
+_STAMPED = r"(?s)([^/]*)/(-?[0-9]+)~(-?[0-9]+)~((?:[^/]++|/~)*+)\z"
 
 
-def stream_download_folder(
-    spark: SparkSession, download_dir: str, files_per_batch: int, processed_dir: str | None = None
-) -> DataFrame:
-    """The finished .csv and .zip files under the folder, as they arrive and however old they are.
+class DownloadFolder:
+    """Its methods pass on DataFrames of files: (uri, length, modified_ns).
 
-    Args:
-        processed_dir: where Spark moves a batch's files once the following batch has begun, keeping the
-            download folder small. It must lie outside `download_dir`. By default files stay in place.
+    Raises:
+        FileNotFoundError: if the folder does not exist.
     """
-    options = {
-        **_LISTING,
-        "pathGlobFilter": _FINISHED_EXPORTS,
-        "maxFilesPerTrigger": files_per_batch,
-        # By default a file a week older than the newest one is ignored.
-        "maxFileAge": "36500d",
-    }
-    if processed_dir:
-        options |= {"cleanSource": "archive", "sourceArchiveDir": processed_dir}
-    # Spark looks up each file of a batch again, by default in a task of its own.
-    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    session = session_with_defaults(spark, SMALL_FILE_SETTINGS | lookups)
-    reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
-    return _as_downloads(reader.load(download_dir))
+
+    def __init__(self, spark: SparkSession, path: str):
+        location = Location(spark, path)
+        if not location.exists():
+            raise FileNotFoundError(f"{path} does not exist.")
+        self.spark = spark
+        self.uri = location.full_uri()
+
+    def files(self, ticks: DataFrame | None = None) -> DataFrame:
+        """All files, with the subfolders dealt out over tasks. Given a stream of `ticks`, they are listed at each."""
+        ticks = self.spark.range(1, numPartitions=1) if ticks is None else ticks
+        no_size = [F.lit(None).cast("bigint").alias(name) for name in ("length", "modified_ns")]
+        return (
+            ticks.select(F.lit(self.uri).alias("uri"), *no_size)
+            .mapInArrow(partial(task_files.expand_folders, recursive=False), _FILE)
+            .repartition(self.spark.sparkContext.defaultParallelism, "uri")
+            .mapInArrow(partial(task_files.expand_folders, recursive=True), _FILE)
+        )
+
+    def finished(self, files: DataFrame, patience: float = PATIENCE_SECONDS) -> DataFrame:
+        """The final state of each file. One that is still growing after `patience` seconds is left for a later run."""
+        wait = partial(task_files.wait_until_settled, quiet=QUIET_SECONDS, patience=patience)
+        return files.repartition(self.spark.sparkContext.defaultParallelism, "uri").mapInArrow(wait, _FILE)
+
+    def move_away(self, files: DataFrame, target_dir: str) -> None:
+        """Move the files to another folder of the same file system, except those that were saved again since."""
+        move = partial(task_files.move_unchanged, source=self.uri, target=self.outside(target_dir))
+        files.mapInArrow(move, _FILE).count()
+
+    def outside(self, path: str) -> str:
+        """The full address of `path`, which must not lie within this folder."""
+        uri = Location(self.spark, path).full_uri()
+        if f"{uri}/".startswith(f"{self.uri}/"):
+            raise ValueError(f"{path} lies within the download folder.")
+        return uri
+
+
+def as_downloads(files: DataFrame) -> DataFrame:
+    """Files as (export_id, user_id, file_name, downloaded_at, file). Their bytes are read only when unpacked."""
+    is_stamped = F.col("uri").rlike(_STAMPED)
+    folder, micros, export_id, name = (F.when(is_stamped, F.regexp_extract("uri", _STAMPED, n)) for n in (1, 2, 3, 4))
+    original_name = F.try_url_decode(F.replace(name, F.lit("/~")))
+    micros = F.coalesce(micros.try_cast("bigint"), F.expr("modified_ns div 1000"))
+    return files.select(
+        F.coalesce(export_id.try_cast("bigint"), F.xxhash64(*_FILE.names)).alias("export_id"),
+        F.coalesce(folder, F.regexp_extract("uri", r"([^/]*)/[^/]*\z", 1)).alias("user_id"),
+        F.coalesce(original_name, name, F.substring_index("uri", "/", -1)).alias("file_name"),
+        F.timestamp_micros(micros).alias("downloaded_at"),
+        F.struct(*_FILE.names).alias("file"),
+    )
 
 
 def stamped_name() -> Column:
-    """The name under which to save a row of a downloads table so that it reads back with its id and time."""
-    return F.expr("concat_ws('~', unix_micros(downloaded_at), export_id, url_encode(file_name))")
-
-
-def _as_downloads(files: DataFrame) -> DataFrame:
-    fits = F.col("length") <= int(files.sparkSession.conf.get("spark.sql.sources.binaryFile.maxLength"))
-    too_large = files.where(~fits).drop("content")
-    listed = files.where(fits).unionByName(too_large, allowMissingColumns=True)
-    named = listed.withColumn("name", F.substring_index("path", "/", -1))
-    stamp = F.when(F.col("name").rlike(_STAMP), F.split("name", "~", 3))
-    return named.withColumn("stamp", stamp).selectExpr(
-        "coalesce(try_cast(stamp[1] AS bigint), xxhash64(path)) AS export_id",
-        "regexp_extract(path, '([^/]*)/[^/]*$', 1) AS user_id",
-        "coalesce(try_url_decode(stamp[2]), stamp[2], name) AS file_name",
-        "coalesce(timestamp_micros(try_cast(stamp[0] AS bigint)), modificationTime) AS downloaded_at",
-        "content",
-    )
+    """The relative path under which to save a row of a downloads table, so that it reads back with its id and time.
+
+    Only what a file name cannot hold is escaped. A name too long for one file name runs on through `/~`.
+    """
+    escaped = F.col("file_name")
+    for character in "%+/\0":
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    in_parts = F.regexp_replace(escaped, "(?s)(.{50})(?=.)", "$1/~")
+    return F.concat_ws("~", F.unix_micros("downloaded_at"), "export_id", in_parts)

@@ -18,8 +18,9 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that delivers each of its files once, including those added later."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        """The table as a stream that delivers each of its files once, including those added later, however old."""
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.schema(self.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
         # A stream refuses a plain path to a single file, but follows a pattern to a file or a folder.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
@@ -42,5 +43,9 @@ REPORT_REQUESTS = InputTable(
     "model string, currency string, api_key_name string, type string, group_by string, "
     "page_limit string, page_offset string",
 )
+MISUSE_TICKETS = InputTable(
+    "misuse_tickets",
+    "ticket_id bigint, user_id string, api_key_name string, utc_date string, opened_at timestamp, outcome string",
+)
 
 RECORDS: dict[TableSpec, InputTable] = {COST: COST_RECORDS, AMOUNT: AMOUNT_RECORDS}

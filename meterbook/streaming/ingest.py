@@ -1,13 +1,16 @@
 """Keeping a store current from downloads or parsed records as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterbook.functions.file_names import is_archive
 from meterbook.jobs.imports import import_downloads, import_log
 from meterbook.jobs.migration import migrate_table
 from meterbook.operators.records import first_missing_field, is_complete, normalize, with_origin
+from meterbook.plans.workspace import materialize
 from meterbook.schema import TableSpec
-from meterbook.sources.download_folder import stream_download_folder
+from meterbook.sources.download_folder import PATIENCE_SECONDS, DownloadFolder, as_downloads
 from meterbook.sources.inputs import RECORDS
 from meterbook.store.usage_store import UsageStore
 from meterbook.streaming.job import StreamJob
@@ -37,19 +40,49 @@ class DownloadImport(StreamJob):
         return import_log(self.store).read()
 
 
+class FolderWatch(DownloadImport):
+    """Imports each finished state of each file in a download folder once.
+
+    Every batch is a fresh listing. The import log names the file states it has seen, so it is also the saved
+    progress: a file that was saved again is new, however old its time, and none is reported twice.
+    """
+
+    name = "folder_watch"
+
+    def __init__(self, store: UsageStore, download_dir: str, processed_dir: str | None, patience: float):
+        super().__init__(store)
+        self.folder = DownloadFolder(store.spark, download_dir)
+        self.processed_dir = processed_dir and self.folder.outside(processed_dir)
+        self.patience = patience
+
+    def prepare(self, ticks: DataFrame) -> DataFrame:
+        return self.folder.files(ticks)
+
+    def update(self, rows: DataFrame, batch: str) -> None:
+        log = import_log(self.store)
+        listed = materialize(rows, "listing")
+        unseen = listed.join(log.read().select("file.*"), listed.columns, "left_anti")
+        if not log.exists() or not unseen.isEmpty():
+            import_downloads(self.store, as_downloads(self.folder.finished(unseen, self.patience)), rewrite=False)
+        if self.processed_dir:
+            imported = log.read().where((F.col("status") == "imported") & is_archive(F.col("file_name")))
+            self.folder.move_away(imported.select("file.*").join(listed, "uri", "left_semi"), self.processed_dir)
+
+
 def watch_download_folder(
-    store: UsageStore,
-    download_dir: str,
-    every: str | None = None,
-    files_per_batch: int = 100_000,
-    processed_dir: str | None = None,
+    store: UsageStore, download_dir: str, every: str | None = None, processed_dir: str | None = None
 ) -> StreamingQuery:
-    """Import each finished export that appears under `download_dir`.
+    """Import and report each file that is newly saved under `download_dir`, once it has stopped growing.
 
-    See `StreamJob.start` for `every` and `stream_download_folder` for `processed_dir`.
+    Args:
+        every: keep looking at this interval, such as '1 minute', leaving growing files to the next look. Without
+            it the folder is swept once, and that run waits for them.
+        processed_dir: where to move the archives that were imported, as soon as their rows are stored. All
+            other files stay. By default archives stay too.
     """
-    downloads = stream_download_folder(store.spark, download_dir, files_per_batch, processed_dir)
-    return DownloadImport(store).start(downloads, every=every)
+    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    watch = FolderWatch(store, download_dir, processed_dir, patience=0 if every else PATIENCE_SECONDS)
+    return watch.start(ticks, every=every)
 
 
 class RecordUpsert(StreamJob):

@@ -48,6 +48,7 @@ def write_awkward_tables(folder: Path) -> None:
     write_table(folder, "balance_responses", responses(rng, 300))
     write_table(folder, "report_requests", [_request(rng, FIRST_ID + n) for n in range(400)])
     write_table(folder, "export_files", export_files(rng, 400))
+    write_table(folder, "misuse_tickets", [_ticket(rng, n) for n in range(200)])
 
 
 def write_extreme_copy(source: str, folder: Path) -> None:
@@ -160,3 +161,8 @@ def _csv_field(rng: random.Random, value: str) -> str:
     if rng.random() < 0.2 or any(mark in value for mark in ',"\n'):
         value = '"' + value.replace('"', '""') + '"'
     return rng.choice([value] * 8 + [f" \t{value} "])
+
+
+def _ticket(rng: random.Random, ticket_id: int) -> tuple:
+    user, day, _, key_name, *_ = _fields(rng, AMOUNT)
+    return ticket_id, user, rng.choice([key_name, None]), day, at(), rng.choice(["confirmed", "dismissed", None])

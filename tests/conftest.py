@@ -1,10 +1,13 @@
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from meterbook.plans.groups import HOT_GROUP_ROWS
 from meterbook.session import build_session
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 from tests.awkward_data import write_awkward_tables
 from tests.support import SCHEMAS, settings, write_table
@@ -36,6 +39,26 @@ def store(spark, tmp_path) -> UsageStore:
     return UsageStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def crash(monkeypatch) -> Callable:
+    """Runs a stream until it dies just after its nth table write, before Spark has saved its progress."""
+
+    def after_writes(count: int, run: Callable) -> None:
+        publish, writes = VersionedTable._publish, []
+
+        def publish_and_die(*arguments):
+            publish(*arguments)
+            writes.append(arguments)
+            if len(writes) == count:
+                raise ConnectionError("the cluster went away")
+
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
+            patched.setattr(VersionedTable, "_publish", publish_and_die)
+            run()
+
+    return after_writes
+
+
 @pytest.fixture(params=["small groups", "hot groups"])
 def any_group_size(request, spark):
     """Runs a test with the ordinary plans, and again with nearly every group treated as too large."""

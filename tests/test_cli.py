@@ -25,6 +25,8 @@ def test_from_downloads_to_reports(spark, run, tmp_path):
     assert "must be named" in run("import", store, folder, "--strict", status=1)
     assert "import an export first" in run("dashboard", store, status=1)
     assert "notes.csv" in run("import", store, folder)
+    run("import", store, folder, "--report", tmp_path / "report")
+    assert spark.read.json(str(tmp_path / "report")).count() == 2
 
     (folder / "amount-1.csv").write_text(f"{AMOUNT_HEADER}\nu1,2026-05-06,m,k,,output_tokens,,5")
     run("watch", store, folder)
@@ -42,7 +44,7 @@ def test_from_downloads_to_reports(spark, run, tmp_path):
 def test_from_records_to_statements(run, tmp_path):
     assert "new_files" in run("import-records", tmp_path / "store", sample_dir("sf0.001"))
     run("statements", tmp_path / "store", tmp_path / "statements", "--month", "2026-06")
-    assert [folder.name for folder in tmp_path.glob("statements/*/utc_month=*")] == ["utc_month=2026-06"]
+    assert [folder.name for folder in tmp_path.glob("statements/*")] == ["period=2026-06"]
 
 
 def test_queries_are_listed_with_their_purpose(run):

@@ -76,3 +76,5 @@ def test_cutting_files_into_pieces_keeps_their_records_and_order(spark, piece_by
     in_order = parsed.where("line_no IS NOT NULL").orderBy("export_id", "line_no")
     assert rows_of(in_order.select("api_key_name")) == [(name,) for name in names * 2]
     assert_rows(import_report(parsed).select("status", "amount_rows"), [("imported", 60)] * 2)
+    numbered = read_export_csv(files, piece_bytes).where("field_name = 'api_key_name'")
+    assert_rows(numbered.select("row_no", "field_value"), enumerate(names, start=1))
