@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import month_number
-from meterbook.functions.numbers import exact_sum
+from meterbook.functions.numbers import exact_sum, finite
 from meterbook.plans.workspace import materialize
 
-# Keeps an absurd value finite: e**60 is far above any real month.
-HIGHEST_LEVEL = 60
-
 
 def log_level(value: str) -> str:
     """SQL for ln(1 + value), where a missing or negative value counts as 0."""
-    return f"least(log1p(greatest({value}, 0)), {HIGHEST_LEVEL})"
+    return f"log1p({finite(f'greatest({value}, 0)')})"
 
 
 _FEATURES = {

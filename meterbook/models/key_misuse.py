@@ -3,72 +3,119 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.analytics.keys import METRIC_COLUMNS, sum_of_metric
-from meterbook.functions.numbers import is_number, number
+from meterbook.analytics.keys import METRIC_COLUMNS
+from meterbook.functions.numbers import exact_sum, finite, is_number, number
 from meterbook.operators.filters import on_real_dates
+from meterbook.plans.workspace import materialize
 
-_KEY = ("user_id", "api_key_name")
+KEY = ("user_id", "api_key_name")
+KEY_DAY = (*KEY, "utc_date")
+
+# A score above this many standard deviations raises an alarm.
+DEFAULT_THRESHOLD = 3.0
 
 # All on a log scale, so that a doubling weighs the same for a small key as for a large one.
 _VOLUME_SIGNALS = {"token_volume": "log1p(tokens)", "request_volume": "log1p(requests)"}
 # A malformed amount such as '1,234' reads as too little and would pass for a change of mix.
 _MIX_SIGNALS = {
-    "cache_use": "if(is_clean AND miss_tokens > 0, ln((hit_tokens + miss_tokens) / miss_tokens), NULL)",
-    "answer_share": "if(is_clean AND least(output_tokens, miss_tokens) > 0, ln(output_tokens / tokens), NULL)",
-    "request_size": "if(is_clean AND least(tokens, requests) > 0, ln(tokens / requests), NULL)",
+    "cache_use": f"if(is_clean, ln({finite('hit_tokens + miss_tokens')}) - ln(miss_tokens), NULL)",
+    "answer_share": "if(is_clean AND miss_tokens > 0, ln(output_tokens) - ln(tokens), NULL)",
+    "request_size": "if(is_clean, ln(tokens) - ln(requests), NULL)",
 }
 _SIGNALS = _VOLUME_SIGNALS | _MIX_SIGNALS
 
+KEY_DAY_SCHEMA = ", ".join(
+    [*(f"{name} string" for name in KEY_DAY), *(f"{name} double" for name in ("tokens", "requests", *_SIGNALS))]
+)
+BASELINE_SCHEMA = ", ".join(f"{name} struct<mean: double, variance: double>" for name in _SIGNALS)
+
 # No key counts as steadier than this, or a few quiet weeks would make every wobble an alarm.
 _LEAST_DEVIATION = 0.4
+# Until its own days outweigh this many, a key is taken to vary from day to day as keys usually do.
+_USUAL_DEVIATION, _USUAL_DEVIATION_DAYS = 0.5, 7
+# Without any earlier usage to compare with, no first day can stand out.
+_UNKNOWN_VARIANCE = 1e4
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
-def detect_key_misuse(
-    amounts: DataFrame, history_days: int = 28, least_history: int = 7, threshold: float = 4.0
-) -> DataFrame:
-    """Score each day of each key against the key's own last `history_days` active days.
+def detect_key_misuse(amounts: DataFrame, history_days: int = 28, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Score every real day of every key by `score_key_days`, against the baseline of all of them."""
+    days = materialize(key_days(amounts), "key-days")
+    scored = score_key_days(days, baseline(days), history_days)
+    return scored.withColumn("suspicious", F.col("score") > threshold)
 
-    A key's normal is the median and quartile range of five signals: token and request volume, cache use,
-    the share of output tokens, and tokens per request. Being medians, they are not spoiled by an earlier
-    incident. The `score` is the largest deviation in standard units, and `signal` names it; volumes count
-    only upwards. Days with under `least_history` earlier ones are not scored.
-    """
+
+def key_days(amounts: DataFrame) -> DataFrame:
+    """A row of `KEY_DAY_SCHEMA` for each key and real day: its totals, and the signals derived from them."""
+    sums = (exact_sum(F.expr(f"if(type = '{type_}', value, 0)")).alias(name) for name, type_ in METRIC_COLUMNS.items())
     days = (
         on_real_dates(amounts)
-        .withColumn("value", F.greatest(number("amount"), F.lit(0.0)))
-        .groupBy(*_KEY, "day")
-        .agg(*map(sum_of_metric, METRIC_COLUMNS), F.bool_and(is_number("coalesce(amount, '')")).alias("is_clean"))
-        .withColumn("tokens", F.expr("hit_tokens + miss_tokens + output_tokens"))
+        .withColumn("value", number("amount"))
+        .groupBy(*KEY_DAY)
+        .agg(*sums, F.bool_and(is_number("coalesce(amount, '')")).alias("is_clean"))
+    )
+    return (
+        days.withColumn("reported_requests", F.col("requests"))
+        .withColumns({name: F.expr(finite(f"greatest({name}, 0)")) for name in METRIC_COLUMNS})
+        .withColumn("tokens", F.expr(finite("hit_tokens + miss_tokens + output_tokens")))
         .withColumns({name: F.expr(formula) for name, formula in _SIGNALS.items()})
+        .selectExpr(*KEY_DAY, "tokens", "reported_requests AS requests", *_SIGNALS)
     )
-    earlier = Window.partitionBy(*_KEY).orderBy("day").rowsBetween(-history_days, -1)
+
+
+def baseline(days: DataFrame) -> DataFrame:
+    """One row of `BASELINE_SCHEMA`: what to expect of a key that has no history. Rounding makes it repeatable."""
+    variance = f"if(count({{0}}) > 1, greatest(round(variance({{0}}), 4), {_USUAL_DEVIATION**2}), {_UNKNOWN_VARIANCE})"
+    moments = f"struct(coalesce(round(avg({{0}}), 4), 0) AS mean, {variance} AS variance) AS {{0}}"
+    return days.selectExpr(*map(moments.format, _SIGNALS))
+
+
+def score_key_days(days: DataFrame, all_keys: DataFrame, history_days: int = 28) -> DataFrame:
+    """Score each of the `key_days` against the key's own last `history_days` active days.
+
+    A key's normal is the median and quartile range of five signals: token and request volume, cache use, the
+    share of output tokens, and tokens per request. Being medians, they are not spoiled by an earlier incident.
+    A short history is shrunk toward the `baseline` of `all_keys`, by which alone a first day is judged. The
+    `score` is the largest deviation in standard units, and `signal` names it; volumes count only upwards.
+    """
+    expected = all_keys.first()
+    earlier = Window.partitionBy(*KEY).orderBy("utc_date").rowsBetween(-history_days, -1)
     pasts = {f"past_{name}": F.sort_array(F.collect_list(name).over(earlier)) for name in _SIGNALS}
     deviations = ", ".join(
-        f"struct(coalesce({_deviation(name, least_history)}, 0) AS score, '{name}' AS signal)" for name in _SIGNALS
+        f"struct(coalesce({_deviation(name, *expected[name])}, 0) AS score, '{name}' AS signal)" for name in _SIGNALS
     )
     return (
         days.withColumns({"history_days": F.count("*").over(earlier).cast("int"), **pasts})
-        .where(F.col("history_days") >= least_history)
         .withColumn("worst", F.expr(f"greatest({deviations})"))
         .selectExpr(
-            *_KEY,
-            "string(day) AS utc_date",
-            "tokens",
+            *(name for name in days.columns if name not in _SIGNALS),
             f"expm1({_quantile('token_volume', 0.5)}) AS usual_tokens",
             "history_days",
             "worst.score",
             "worst.signal",
-            f"worst.score >= {threshold} AS suspicious",
         )
     )
 
 
-def _deviation(signal: str, least_history: int) -> str:
+def with_confirmations(scored: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add `confirmed`: whether a confirmed support ticket names exactly that key and day. It is for judging scores."""
+    confirmed = tickets.where("outcome = 'confirmed'").select(*KEY_DAY, F.lit(True).alias("confirmed")).distinct()
+    return scored.join(confirmed, list(KEY_DAY), "left").fillna({"confirmed": False})
+
+
+def _deviation(signal: str, mean: float, variance: float) -> str:
+    """SQL for how far a day lies from what the baseline and the key's own days together predict."""
+    days, usual_variance = f"array_size(past_{signal})", _USUAL_DEVIATION**2
+    trust_in_baseline = f"({usual_variance}d / ({usual_variance}d + {days} * {variance}d))"
+    center = f"{trust_in_baseline} * {mean}d + (1 - {trust_in_baseline}) * coalesce({_quantile(signal, 0.5)}, 0)"
+
     spread = f"({_quantile(signal, 0.75)} - {_quantile(signal, 0.25)}) / {_QUARTILE_RANGE_IN_DEVIATIONS}"
-    signed = f"({signal} - {_quantile(signal, 0.5)}) / greatest({spread}, {_LEAST_DEVIATION})"
-    size = f"greatest({signed}, 0)" if signal in _VOLUME_SIGNALS else f"abs({signed})"
-    return f"CASE WHEN array_size(past_{signal}) >= {least_history} THEN {size} END"
+    own_days = f"greatest({days} - 1, 0)"
+    squares = f"{own_days} * pow(greatest({spread}, {_LEAST_DEVIATION}), 2) + {_USUAL_DEVIATION_DAYS * usual_variance}"
+    uncertainty = f"({squares}) / ({own_days} + {_USUAL_DEVIATION_DAYS}) + {trust_in_baseline} * {variance}d"
+
+    signed = f"({signal} - ({center})) / sqrt({uncertainty})"
+    return f"greatest({signed}, 0)" if signal in _VOLUME_SIGNALS else f"abs({signed})"
 
 
 def _quantile(signal: str, share: float) -> str:

@@ -1,5 +1,6 @@
 """What accounts will do next month: how much they spend, and whether they leave."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -7,44 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.analytics.spend import daily_spend
-from meterbook.functions.numbers import total
-from meterbook.models.activity import HIGHEST_LEVEL, log_level, monthly_activity
+from meterbook.functions.numbers import finite, total
+from meterbook.models.activity import log_level, monthly_activity
 from meterbook.operators.filters import on_real_dates
 from meterbook.schema import TOKEN_TYPE_SUFFIX
 
 _RIDGE_PENALTY = 1e-3
-# With fewer examples than this, a fit of a dozen coefficients is noise.
-_LEAST_EXAMPLES = 30
+
+_log = logging.getLogger(__name__)
 
 
 def forecast_account_spend(costs: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the month that starts at `cutoff` for each account and currency billed in the month before.
 
     One ridge regression over all accounts learns, in log spend, how a month follows from the last two.
-    With too little history the forecast is last month's spend. `actual_cost` is for judging a past month.
+    Only if no two past outcomes differ, so that nothing can be fitted, is the forecast last month's spend, and
+    a warning is logged. `actual_cost` is for judging a past month.
     """
     account = ("user_id", "currency")
     daily = daily_spend(costs).withColumnRenamed("day_cost", "value")
     examples, current = monthly_activity(daily, account, cutoff)
     examples = examples.selectExpr("features", f"{log_level('next_total')} AS label")
-    count, has_variety = examples.selectExpr("count(*)", "max(label) > min(label)").first()
-    if count >= _LEAST_EXAMPLES and has_variety:
+    if examples.selectExpr("max(label) > min(label)").first()[0]:
         predicted = _fit_and_predict("gaussian", examples, current)
     else:
+        _log.warning("No two months before %s ended differently; forecasting last month's spend.", cutoff)
         predicted = current.withColumn("prediction", F.col("level"))
     return predicted.selectExpr(
         *account,
         "total AS last_cost",
         "coalesce(next_total, 0) AS actual_cost",
-        f"expm1(least(greatest(prediction, 0), {HIGHEST_LEVEL})) AS forecast_cost",
+        f"{finite('expm1(greatest(prediction, 0))')} AS forecast_cost",
     )
 
 
 def predict_account_lapse(amounts: DataFrame, cutoff: date) -> DataFrame:
     """For each account active in the month before `cutoff`, the chance that it has no usage in the next.
 
-    A logistic regression learns this from earlier months. With too little history every account gets the
-    rate seen so far. `lapsed` is for judging a past month.
+    A logistic regression learns this from earlier months. Only if they hold no lapse, or nothing else, does
+    every account get the rate seen so far, and a warning is logged. `lapsed` is for judging a past month.
     """
     daily = (
         on_real_dates(amounts)
@@ -55,9 +57,10 @@ def predict_account_lapse(amounts: DataFrame, cutoff: date) -> DataFrame:
     examples, current = monthly_activity(daily, ["user_id"], cutoff)
     examples = examples.selectExpr("features", "double(next_total IS NULL) AS label")
     count, lapses = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if count >= _LEAST_EXAMPLES and 0 < lapses < count:
+    if 0 < lapses < count:
         predicted = _fit_and_predict("binomial", examples, current)
     else:
+        _log.warning("%d of %d account months before %s lapsed; predicting one rate for all.", lapses, count, cutoff)
         predicted = current.withColumn("prediction", F.lit((lapses + 1) / (count + 2)))
     return predicted.selectExpr(
         "user_id", "active_days", "next_total IS NULL AS lapsed", "prediction AS lapse_probability"

@@ -51,17 +51,22 @@ def fit_unit_prices(costs: DataFrame, amounts: DataFrame, least_observations: in
 
 
 def _solved(moments: Column) -> Column:
-    """The solution of normal equations given as the rows of [X'X | X'y]; an unused input gets 0."""
+    """The solution of normal equations given as the rows of [X'X | X'y]; an unused input gets 0.
+
+    Infinite quantities or bills have no least-squares fit, and give null.
+    """
     size = len(_PRICE_OF)
 
     @F.pandas_udf("array<double>")
     def solve(batch: pd.Series) -> pd.Series:
-        systems = np.nan_to_num(np.stack(batch), posinf=0, neginf=0).reshape(-1, size, size + 1)
-        gram, target = systems[:, :, :size], systems[:, :, size:]
+        systems = np.stack(batch).reshape(-1, size, size + 1)
+        solvable = np.flatnonzero(np.isfinite(systems).all(axis=(1, 2)))
+        gram, target = systems[solvable, :, :size], systems[solvable, :, size:]
         # Scaling to a unit diagonal keeps a small input from being mistaken for a redundant one.
         norms = np.sqrt(np.diagonal(gram, axis1=1, axis2=2))[:, :, None]
         scale = np.divide(1, norms, out=np.zeros_like(norms), where=norms > 0)
         inverse = np.linalg.pinv(gram * scale * scale.transpose(0, 2, 1), rcond=1e-13, hermitian=True)
-        return pd.Series(list((scale * (inverse @ (scale * target)))[:, :, 0]))
+        solutions = dict(zip(solvable, (scale * (inverse @ (scale * target)))[:, :, 0]))
+        return pd.Series([solutions.get(row) for row in range(len(batch))])
 
     return solve(moments)

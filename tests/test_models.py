@@ -66,13 +66,24 @@ def test_the_facts_beside_the_predictions_are_exact(spark, awkward_dir):
     )
 
 
-def test_with_little_history_the_models_fall_back(spark):
+def test_with_nothing_to_fit_the_models_fall_back_and_say_so(spark, caplog):
     days = [("a", "2026-04-01", "3"), ("a", "2026-04-30", "1 est."), ("a", "2026-05-31", "9")]
     days += [("b", "2026-04-02", "-2"), ("b", "2026-06-01", "5"), ("c", "2026-04-31", "1"), ("d", "2026-03-01", "1")]
     bills = frame(spark, COST.name, [(user, day, "m", "paid", cost, "") for user, day, cost in days])
     assert_rows(next_month.forecast_account_spend(bills, MAY), [("a", "", 4.0, 9.0, 4.0), ("b", "", -2.0, 0.0, 0.0)])
     used = frame(spark, AMOUNT.name, [row for user, day, amount in days for row in usage(user, day, amount)])
     assert_rows(next_month.predict_account_lapse(used, MAY), [("a", 2, False, 2 / 3), ("b", 1, True, 2 / 3)])
+    assert len([record for record in caplog.records if record.name == next_month.__name__]) == 2
+
+
+def test_even_a_few_examples_are_fitted(spark):
+    days = [("stays", f"2026-0{month}-28") for month in (2, 3, 4)] + [("left", "2026-03-01"), ("new", "2026-04-01")]
+    used = frame(spark, AMOUNT.name, [row for user, day in days for row in usage(user, day, 5)])
+    chances = dict(rows_of(next_month.predict_account_lapse(used, MAY).select("user_id", "lapse_probability")))
+    assert chances["stays"] < 0.5 < chances["new"]
+    bills = frame(spark, COST.name, [(user, day, "m", "paid", "9", "") for user, day in days])
+    forecasts = dict(rows_of(next_month.forecast_account_spend(bills, MAY).select("user_id", "forecast_cost")))
+    assert forecasts["new"] < 1 < 8 < forecasts["stays"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -128,6 +139,7 @@ def test_planted_misuse_is_found_and_ordinary_days_are_not(spark):
     rng = random.Random(6)
     incidents = {
         ("runaway", 30): (1, 1, 1, 60),
+        ("leaked", 1): (40, 40, 40, 40),
         ("leaked", 25): (40, 40, 40, 40),
         ("leaked", 26): (40, 40, 40, 40),
         ("repurposed", 35): (0.02, 0.1, 12, 1),
@@ -143,7 +155,7 @@ def test_planted_misuse_is_found_and_ordinary_days_are_not(spark):
     rows += usage("calm 0", str(MAY + timedelta(40)), "6,000", "3,000", "900", "500")
 
     scored = key_misuse.detect_key_misuse(frame(spark, AMOUNT.name, rows))
-    assert scored.count() == 23 * (40 - 7) + 1
+    assert scored.count() == 23 * 40 + 1
     flagged = scored.where("suspicious").select("user_id", "utc_date")
     assert_rows(flagged, [(user, str(MAY + timedelta(number))) for user, number in incidents])
 
