@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.functions.dates import period_of
+from meterbook.models.key_misuse import with_confirmations
 from meterbook.plans.workspace import new_folder
 from meterbook.queries.common import empty_store, store_totals, working_copy
 from meterbook.schema import AMOUNT
-from meterbook.sources.inputs import AMOUNT_RECORDS, BALANCE_RESPONSES, COST_RECORDS
+from meterbook.sources.inputs import AMOUNT_RECORDS, BALANCE_RESPONSES, COST_RECORDS, MISUSE_TICKETS
 from meterbook.streaming.balances import BalanceOutages, LatestBalances
 from meterbook.streaming.ingest import RecordUpsert, watch_download_folder
+from meterbook.streaming.misuse import KeyMisuseAlarms
 from meterbook.streaming.monitoring import CostUsagePairing, IngestVolume
 from meterbook.streaming.spend import BudgetAlerts, LiveCostSummary
 
@@ -22,7 +24,13 @@ def stream_downloads(spark: SparkSession, data_dir: str, download_dir: str | Non
 
 def stream_upsert_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount table after streaming all usage records into it."""
-    return RecordUpsert(working_copy(spark, data_dir), AMOUNT).drain(AMOUNT_RECORDS.stream(spark, data_dir))
+    return RecordUpsert(working_copy(spark, data_dir, AMOUNT), AMOUNT).drain(AMOUNT_RECORDS.stream(spark, data_dir))
+
+
+def stream_key_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A misuse score and alarm for each key and day in the usage records, and whether a ticket confirms it."""
+    alarms = KeyMisuseAlarms(working_copy(spark, data_dir, AMOUNT)).drain(AMOUNT_RECORDS.stream(spark, data_dir))
+    return with_confirmations(alarms, MISUSE_TICKETS.read(spark, data_dir))
 
 
 def stream_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Following accounts' balances from a stream of saved balance responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.dates import utc_day
 from meterbook.functions.numbers import number
 from meterbook.operators.balances import RESPONSE_ORDER, interpret_responses
-from meterbook.plans.groups import Groups
+from meterbook.operators.filters import filter_date_range
+from meterbook.plans.groups import Groups, skew_join
 from meterbook.plans.workspace import materialize
 from meterbook.store.results import ResultTable
 from meterbook.store.table import VersionedTable
 from meterbook.streaming.job import AggregateJob, StreamJob
 
+_MOMENT_TYPE = "struct<fetched_at: timestamp, response_id: bigint>"
+
 
 class LatestBalances(AggregateJob):
     """Keeps each account's newest balance reading; a failed or older response never replaces it."""
@@ -47,8 +51,9 @@ class LatestBalances(AggregateJob):
 class BalanceOutages(StreamJob):
     """Keeps a table of the spells in which an account could not make calls for lack of balance.
 
-    A late response can split or extend a spell. So responses are kept, and a batch works out each touched
-    account's spells anew, from the start of the first one that its responses could fall into.
+    Responses that come in order only extend each account's `frontier`: its newest response and open spell. A late
+    one can split or move an earlier spell, so for its account alone the kept history is read again, from the
+    start of the first spell that it could fall into.
     """
 
     name = "balance_outages"
@@ -58,14 +63,21 @@ class BalanceOutages(StreamJob):
         self.history = VersionedTable(
             spark,
             f"{location}/{self.name}_history",
-            "response_id bigint, user_id string, fetched_at timestamp, is_available boolean",
+            "response_id bigint, user_id string, fetched_at timestamp, is_available boolean, utc_date string",
+            dated_by="utc_date",
         )
         self.outages = ResultTable(
             spark,
             f"{location}/{self.name}",
             "first_response_id bigint, user_id string, started_at timestamp, ended_at timestamp, "
             "response_count bigint",
-            key=["first_response_id"],
+            key=["user_id", "first_response_id"],
+        )
+        self.frontier = VersionedTable(
+            spark,
+            f"{location}/{self.name}_frontier",
+            f"user_id string, newest {_MOMENT_TYPE}, open_since {_MOMENT_TYPE}, open_responses bigint",
+            key=["user_id"],
         )
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -73,29 +85,51 @@ class BalanceOutages(StreamJob):
 
     def update(self, rows: DataFrame, batch: str) -> None:
         rows = materialize(rows.distinct(), "responses")
-        self.history.append(rows, batch)
-
-        history, stored = self.history.read(), self.outages.read()
-        accounts = Groups.of(history, ["user_id"])
-        moment = F.expr("struct(fetched_at AS time, response_id AS id)")
-        start = F.expr("struct(started_at AS time, first_response_id AS id)")
-
-        earliest_new = rows.groupBy("user_id").agg(F.min(moment).alias("since"))
-        reopened = accounts.join(stored, earliest_new).where("ended_at IS NULL OR ended_at >= since.time")
-        candidates = earliest_new.unionByName(reopened.select("user_id", start.alias("since")))
-        restarts = materialize(candidates.groupBy("user_id").agg(F.min("since").alias("since")), "restarts")
+        self.history.append(rows.withColumn("utc_date", utc_day("fetched_at").cast("string")), batch)
+        arrived = rows.groupBy("user_id").agg(F.min(_moment()).alias("since"), F.max(_moment()).alias("until"))
+        accounts = arrived.join(self.frontier.read_groups(arrived.select("user_id")), "user_id", "left")
+        accounts = materialize(accounts.selectExpr("*", "coalesce(since <= newest, false) AS is_late"), "accounts")
+
+        late, in_order = accounts.where("is_late"), accounts.where("NOT is_late")
+        responses, outdated = rows.withColumn("responses", F.lit(1)), None
+        if not late.isEmpty():
+            replayed, outdated = self._replay(late.select("user_id", "since"))
+            responses = skew_join(responses, late, ["user_id"], "left_anti").unionByName(replayed)
+        # An open spell carries on as one response that stands for all it has had.
+        carried = in_order.where("open_since IS NOT NULL").selectExpr(
+            "user_id", "open_since.*", "false AS is_available", "open_responses AS responses"
+        )
+        fresh = materialize(balance_outages(responses.unionByName(carried)), "outages")
+        self.outages.replace(fresh.limit(0) if outdated is None else outdated, fresh)
 
-        outdated = accounts.join(stored, restarts).where(start >= F.col("since")).drop("since")
-        recent = accounts.join(history, restarts).where(moment >= F.col("since")).drop("since")
-        self.outages.replace(outdated, balance_outages(recent.distinct(), accounts))
+        # The frontier moves last. Until then a repeated batch does the same again, and afterwards it counts as late.
+        still_open = fresh.where("ended_at IS NULL").select(
+            "user_id", _start().alias("open_since"), F.col("response_count").alias("open_responses")
+        )
+        newest = accounts.selectExpr("user_id", "greatest(newest, until) AS newest")
+        self.frontier.append(newest.join(still_open, "user_id", "left"))
 
     def result(self) -> DataFrame:
         return self.outages.read()
 
+    def _replay(self, earliest_new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The responses from which these accounts' spells must be worked out anew, and the spells that replaces."""
+        stored = self.outages.read_groups(earliest_new.select("user_id"))
+        stored = skew_join(stored, earliest_new, ["user_id"]).where("ended_at IS NULL OR ended_at >= since.fetched_at")
+        outdated = materialize(stored.drop("since"), "reopened-outages")
+        starts = earliest_new.unionByName(outdated.select("user_id", _start().alias("since")))
+        restarts = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")), "restarts")
 
-def balance_outages(responses: DataFrame, accounts: Groups) -> DataFrame:
-    """The longest runs of unavailable responses, among distinct ones that say `is_available`."""
+        first_day = restarts.select(utc_day("min(since.fetched_at)").cast("string")).first()[0]
+        history = filter_date_range(self.history.read_with_month(), first_day, None)
+        recent = skew_join(history, restarts, ["user_id"]).where(_moment() >= F.col("since"))
+        return recent.selectExpr("user_id", *RESPONSE_ORDER, "is_available", "1 AS responses").distinct(), outdated
+
+
+def balance_outages(responses: DataFrame) -> DataFrame:
+    """The longest runs of unavailable rows, among distinct ones that say `is_available` and count for `responses`."""
     available = F.col("is_available").cast("int")
+    accounts = Groups.of(responses, ["user_id"])
     counted = accounts.with_running_sums(responses, RESPONSE_ORDER, {"available_so_far": available})
     # A run and the available response that ends it have equally many available responses before them.
     return (
@@ -103,7 +137,7 @@ def balance_outages(responses: DataFrame, accounts: Groups) -> DataFrame:
         .agg(
             F.expr("min(struct(fetched_at, response_id)) FILTER (WHERE NOT is_available) AS first"),
             F.expr("max(fetched_at) FILTER (WHERE is_available) AS ended_at"),
-            F.expr("count_if(NOT is_available) AS response_count"),
+            F.expr("sum(responses) FILTER (WHERE NOT is_available) AS response_count"),
         )
         .where("response_count > 0")
         .selectExpr(
@@ -114,3 +148,11 @@ def balance_outages(responses: DataFrame, accounts: Groups) -> DataFrame:
             "response_count",
         )
     )
+
+
+def _moment() -> Column:
+    return F.struct(*RESPONSE_ORDER)
+
+
+def _start() -> Column:
+    return F.expr("struct(started_at AS fetched_at, first_response_id AS response_id)")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
-from meterbook.functions.numbers import exact_sum, number, rejoined, summable_parts
+from meterbook.functions.numbers import SUM_TYPE, number, rejoined, summable_parts
 from meterbook.jobs.migration import migrate_table
 from meterbook.jobs.summaries import SpendSummary
-from meterbook.operators.records import RECORD_ORDER, normalize, with_origin
-from meterbook.plans.groups import Groups
+from meterbook.operators.records import RECORD_ORDER, latest_records, normalize, with_origin
+from meterbook.plans.groups import Groups, skew_join
 from meterbook.plans.workspace import materialize
 from meterbook.schema import COST
 from meterbook.store.results import ResultTable
@@ -20,8 +20,9 @@ from meterbook.streaming.job import StreamJob
 
 DEFAULT_BUDGETS = (10, 100, 1000)
 
-_ACCOUNT_MONTH = ("user_id", "period")
+_ACCOUNT_MONTH = ["user_id", "period"]
 _BUDGETED = (*_ACCOUNT_MONTH, "currency")
+_SPEND_PARTS = ("spend_exact", "spend_oversized")
 
 
 class LiveCostSummary(StreamJob):
@@ -52,8 +53,8 @@ class LiveCostSummary(StreamJob):
 class BudgetAlerts(StreamJob):
     """Keeps a table of the times at which each account's monthly spend first reached each budget.
 
-    A record that arrives late can move such a time or undo it, so all records are kept, and a batch
-    replays the history of just the account months it touches.
+    Records that come in order carry on from the `latest` record of each key and the `running` spend. A late one
+    can move such a time or undo it, so for its account month alone the kept history is replayed.
     """
 
     name = "budget_alerts"
@@ -61,49 +62,71 @@ class BudgetAlerts(StreamJob):
     def __init__(self, spark: SparkSession, location: str, budgets: Sequence[int] = DEFAULT_BUDGETS):
         super().__init__(spark, location)
         self.budgets = budgets
-        self.history = VersionedTable(
-            spark,
-            f"{location}/{self.name}_history",
-            f"record_id bigint, downloaded_at timestamp, {COST.ddl}, period string",
-            dated_by="period",
-        )
-        self.alerts = ResultTable(
-            spark,
-            f"{location}/{self.name}",
-            "user_id string, period string, currency string, budget int, reached_at timestamp, spend double",
-            key=[*_BUDGETED, "budget"],
-            dated_by="period",
-        )
+        path, budgeted = f"{location}/{self.name}", "user_id string, period string, currency string"
+        record = f"record_id bigint, downloaded_at timestamp, {COST.ddl}, period string"
+        spend = f"{budgeted}, downloaded_at timestamp, spend_exact {SUM_TYPE}, spend_oversized double"
+        alert = f"{budgeted}, budget int, reached_at timestamp, spend double"
+        self.history = VersionedTable(spark, f"{path}_history", record, "period")
+        self.latest = VersionedTable(spark, f"{path}_latest", record, "utc_date", COST.key, RECORD_ORDER)
+        self.running = VersionedTable(spark, f"{path}_running", spend, "period", _BUDGETED)
+        self.alerts = ResultTable(spark, path, alert, [*_BUDGETED, "budget"], "period")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return normalize(records, COST).select(*RECORD_ORDER, *COST.columns, period_of().alias("period"))
 
     def update(self, rows: DataFrame, batch: str) -> None:
         self.history.append(rows, batch)
-        touched = materialize(rows.select(*_ACCOUNT_MONTH).distinct(), "touched-months")
-        fresh = budget_alerts(self.history.read_groups(touched), self.budgets)
-        self.alerts.replace(self.alerts.read_groups(touched), fresh)
+        arrived = rows.groupBy(*_ACCOUNT_MONTH).agg(F.min("downloaded_at").alias("since"))
+        arrived = materialize(arrived, "touched-months")
+        touched = arrived.drop("since")
+        opening, stored = self.running.read_groups(touched), self.alerts.read_groups(touched)
+        late = opening.join(arrived, _ACCOUNT_MONTH).where("since <= downloaded_at").select(*_ACCOUNT_MONTH).distinct()
+
+        records, known, standing = rows, self.latest.read_groups(rows.select(*COST.key).distinct()), stored
+        if not late.isEmpty():
+            late = materialize(late, "late-months")
+            records, known, standing, opening = (
+                skew_join(part, late, _ACCOUNT_MONTH, "left_anti") for part in (records, known, standing, opening)
+            )
+            records = records.unionByName(self.history.read_groups(late))
+        changes = materialize(spend_changes(records, known).unionByName(opening), "spend-changes")
+        self.alerts.replace(stored, _earliest(budgets_reached(changes, self.budgets).unionByName(standing)))
+
+        # Until the running spend moves, a repeated batch does the same again. Afterwards it counts as late.
+        totals = (F.sum(part).alias(part) for part in _SPEND_PARTS)
+        self.running.append(changes.groupBy(*_BUDGETED).agg(F.max("downloaded_at").alias("downloaded_at"), *totals))
+        self.latest.append(latest_records(rows, COST))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-def budget_alerts(records: DataFrame, budgets: Sequence[int]) -> DataFrame:
-    """Replay normalized cost records in download order and find when each budget was first reached."""
-    corrected = Groups.of(records, COST.key).with_previous(records, RECORD_ORDER, COST.values)
+def spend_changes(records: DataFrame, known: DataFrame) -> DataFrame:
+    """By how much normalized cost records move spend at each download time, after the `known` earlier records."""
+    versions = records.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    corrected = Groups.of(records, COST.key).with_previous(versions, RECORD_ORDER, COST.values).where("is_new")
     signed = corrected.selectExpr(
         *_ACCOUNT_MONTH,
         "downloaded_at",
         "stack(2, 1, cost, currency, -1, previous.cost, previous.currency) AS (sign, cost, currency)",
     ).where("currency IS NOT NULL")
-    change = exact_sum(F.col("sign") * number("cost")).alias("change")
-    moments = materialize(signed.groupBy(*_BUDGETED, "downloaded_at").agg(change), "spend-changes")
+    parts = summable_parts("spend", F.col("sign") * number("cost"))
+    return signed.groupBy(*_BUDGETED, "downloaded_at").agg(*(F.sum(part).alias(name) for name, part in parts.items()))
+
+
+def budgets_reached(changes: DataFrame, budgets: Sequence[int]) -> DataFrame:
+    """Each moment of the `spend_changes` with every budget that spend has reached by then."""
+    so_far = {part.replace("spend", "so_far"): F.col(part) for part in _SPEND_PARTS}
     return (
-        Groups.of(moments, _BUDGETED)
-        .with_running_sums(moments, ["downloaded_at"], summable_parts("so_far", F.col("change")))
-        .withColumn("spend", rejoined("so_far"))
+        Groups.of(changes, _BUDGETED)
+        .with_running_sums(changes, ["downloaded_at"], so_far)
+        .select(*_BUDGETED, F.col("downloaded_at").alias("reached_at"), rejoined("so_far").alias("spend"))
         .withColumn("budget", F.explode(F.lit(sorted(set(budgets)))))
         .where("spend >= budget")
-        .groupBy(*_BUDGETED, "budget")
-        .agg(F.min("downloaded_at").alias("reached_at"), F.min_by("spend", "downloaded_at").alias("spend"))
+    )
+
+
+def _earliest(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_BUDGETED, "budget").agg(
+        F.min("reached_at").alias("reached_at"), F.min_by("spend", "reached_at").alias("spend")
     )

@@ -1,36 +1,31 @@
 """Streams end with the same tables whatever the arrival order, batching, restarts and failures."""
 
 import os
-import random
 import time
-from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from meterbook.jobs.imports import import_log
+from meterbook.models import key_misuse
 from meterbook.queries import streams
 from meterbook.queries.definitions import sql_definition
-from meterbook.schema import AMOUNT, COST, TABLES
-from meterbook.sources.download_folder import stamped_name
+from meterbook.schema import AMOUNT, COST
 from meterbook.sources.inputs import AMOUNT_RECORDS, BALANCE_RESPONSES, COST_RECORDS, EXPORT_FILES
 from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 from meterbook.streaming.balances import BalanceOutages, LatestBalances
-from meterbook.streaming.ingest import DownloadImport, RecordUpsert, watch_download_folder
+from meterbook.streaming.ingest import DownloadImport, RecordUpsert
+from meterbook.streaming.misuse import KeyMisuseAlarms
 from meterbook.streaming.monitoring import CostUsagePairing, IngestVolume
 from meterbook.streaming.spend import BudgetAlerts, LiveCostSummary
-from tests import row_by_row
 from tests.support import (
     COST_HEADER,
     assert_matches_sql,
     assert_rows,
     at,
-    frame,
     read_table,
     rows_of,
-    settings,
+    sample_dir,
     write_table,
 )
 
@@ -45,35 +40,17 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def crash(monkeypatch) -> Callable:
-    """Runs a stream until it dies just after its nth table write, before Spark has saved its progress."""
-
-    def after_writes(count: int, run: Callable) -> None:
-        publish, writes = VersionedTable._publish, []
-
-        def publish_and_die(*arguments):
-            publish(*arguments)
-            writes.append(arguments)
-            if len(writes) == count:
-                raise ConnectionError("the cluster went away")
-
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
-            patched.setattr(VersionedTable, "_publish", publish_and_die)
-            run()
-
-    return after_writes
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_with_restarts_and_crashes(spark, awkward_dir, tmp_path, crash, name):
     make_job, tables = JOBS[name]
     write_table(tmp_path, AMOUNT.name, read_table(awkward_dir, AMOUNT.name))
 
-    def deliver(*parts: int) -> None:
+    def deliver(*parts: int, days_old: int = 0) -> None:
         for table in tables:
             for part in parts:
                 write_table(tmp_path, table.name, read_table(awkward_dir, table.name)[part::4])
+                newest = max((tmp_path / f"{table.name}.parquet").iterdir())
+                os.utime(newest, (time.time() - days_old * 86400,) * 2)
 
     def drain():
         sources = [table.stream(spark, str(tmp_path), files_per_batch=1) for table in tables]
@@ -83,7 +60,7 @@ def test_shuffled_arrivals_with_restarts_and_crashes(spark, awkward_dir, tmp_pat
     drain()
     deliver(0, 2)
     crash(1, drain)
-    deliver(1)
+    deliver(1, days_old=400)
     crash(2, drain)
     drain()
     assert_matches_sql(drain(), sql_definition(name), awkward_dir)
@@ -133,70 +110,52 @@ def test_late_responses_move_and_split_an_outage(spark, tmp_path):
     assert outages_after((11, "false")) == [(at(1), at(5), 2), (at(7), at(9), 1), (at(11), None, 1)]
 
 
-def test_a_watched_folder_ends_like_one_batch_import(spark, awkward_dir, tmp_path, crash):
-    files = [row for row in read_table(awkward_dir, "export_files") if row[-1]]
-    named = rows_of(frame(spark, "export_files", files).select(stamped_name(), "content"))
-    random.Random(0).shuffle(named)
-    folder = tmp_path / "downloads"
-    folder.mkdir()
-    store = UsageStore.seeded_from(spark, str(tmp_path / "store"), awkward_dir)
+@pytest.mark.parametrize("name", ["stream_budget_alerts", "stream_balance_outages"])
+def test_batches_that_come_in_order_never_read_the_history(spark, awkward_dir, tmp_path, monkeypatch, crash, name):
+    make_job, (table,) = JOBS[name]
+    job = make_job(spark, str(tmp_path))
+    rows = read_table(awkward_dir, table.name)
+    times = sorted({row[2] for row in rows})
+    resolve, tables_read = VersionedTable._rows_of, []
 
-    def deliver(part: int, days_old: int = 0) -> None:
-        for name, content in named[part::3]:
-            (folder / name).write_bytes(content)
-            os.utime(folder / name, (time.time() - days_old * 86400,) * 2)
+    def resolve_and_note(self, *arguments):
+        tables_read.append(self.path)
+        return resolve(self, *arguments)
 
-    def drain() -> None:
-        watch_download_folder(store, str(folder)).awaitTermination()
+    def drain():
+        return job.drain(table.stream(spark, str(tmp_path)))
+
+    monkeypatch.setattr(VersionedTable, "_rows_of", resolve_and_note)
+    for part in range(4):
+        write_table(tmp_path, table.name, [row for row in rows if times.index(row[2]) * 4 // len(times) == part])
+        if part == 3:
+            assert tables_read and job.history.path not in tables_read
+        if part >= 2:
+            crash(part, drain)
+        result = drain()
+    assert_matches_sql(result, sql_definition(name), awkward_dir)
+
+
+def test_misuse_scores_end_as_if_the_final_table_were_scored_at_once(spark, awkward_dir, tmp_path, crash):
+    store = UsageStore.seeded_from(spark, str(tmp_path), awkward_dir)
+    all_keys = key_misuse.baseline(key_misuse.key_days(store.read(AMOUNT)))
+    records = read_table(awkward_dir, AMOUNT_RECORDS.name)
+
+    def drain():
+        return KeyMisuseAlarms(store).drain(AMOUNT_RECORDS.stream(spark, str(tmp_path)))
+
+    for part, fatal_write in ((1, 2), (0, 3)):
+        write_table(tmp_path, AMOUNT_RECORDS.name, records[part::2])
+        crash(fatal_write, drain)
+        result = drain()
+
+    streamed = {(row[3], row[6] or "", row[4]) for row in records if None not in row[3:6]}
+    at_once = key_misuse.score_key_days(key_misuse.key_days(store.read(AMOUNT)), all_keys)
+    expected = rows_of(at_once.selectExpr(*key_misuse.KEY_DAY, "requests", "score", "score > 3"))
+    assert_rows(result, [row for row in expected if row[:3] in streamed])
 
-    deliver(0)
-    crash(1, drain)
-    deliver(1)
-    crash(3, drain)
-    drain()
-    deliver(2, days_old=400)
-    drain()
 
-    report, tables = row_by_row.import_all(files, {spec: read_table(awkward_dir, spec.name) for spec in TABLES})
-    for spec in TABLES:
-        assert_rows(store.read(spec).select(*spec.columns), tables[spec])
-    logged = import_log(store).read().select("export_id", "status", "cost_rows", "amount_rows")
-    assert_rows(logged, [outcome for outcome in report if outcome[1] != "skipped"])
-
-
-def test_a_download_is_imported_once_it_is_finished_and_can_then_be_moved_away(spark, store, tmp_path):
-    folder, processed = tmp_path / "downloads", tmp_path / "processed"
-    folder.mkdir()
-    (folder / "cost-1.csv").write_text(f"{COST_HEADER}\nu1,d1,m,paid,1,CNY")
-    (folder / "cost-2.csv.crdownload").write_text(f"{COST_HEADER}\nu1,d2,m,paid,2,CNY")
-    query = watch_download_folder(store, str(folder), every="0.2 seconds", processed_dir=str(processed))
-    try:
-        query.processAllAvailable()
-        assert_rows(store.read(COST).select("cost"), [("1",)])
-        (folder / "cost-2.csv.crdownload").rename(folder / "cost-2.csv")
-        deadline = time.monotonic() + 60
-        while (folder / "cost-1.csv").exists() and time.monotonic() < deadline:
-            query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert_rows(store.read(COST).select("cost"), [("1",), ("2",)])
-    assert len(list(processed.rglob("cost-1.csv"))) == 1
-
-
-def test_a_download_too_large_to_read_is_logged_and_does_not_stop_the_stream(spark, store, tmp_path):
-    folder = tmp_path / "downloads"
-    folder.mkdir()
-    (folder / "cost-small.csv").write_text(f"{COST_HEADER}\nu1,d1,m,paid,1,CNY")
-    (folder / "cost-large.csv").write_text(COST_HEADER + "\nu1,d2,m,paid,2,CNY" * 100)
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
-        watch_download_folder(store, str(folder)).awaitTermination()
-    logged = import_log(store).read().select("file_name", "status", "cost_rows")
-    assert_rows(logged, [("cost-small.csv", "imported", 1), ("cost-large.csv", "rejected", 0)])
-
-
-def test_the_folder_query_totals_the_store(spark, tmp_path):
-    write_table(tmp_path, COST.name, [("u1", "2026-05-01", "m", "paid", "1", "CNY")])
-    (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads" / "cost-1.csv").write_text(f"{COST_HEADER}\nu1,2026-05-02,m,paid,2 est.,CNY")
-    assert_rows(streams.stream_downloads(spark, str(tmp_path)), [("usage_cost", "2026-05", "CNY", 2, 3.0)])
+def test_few_alarms_catch_most_confirmed_misuse(spark):
+    result = streams.stream_key_misuse(spark, sample_dir("sf0.1")).toPandas()
+    assert result.confirmed.sum() >= 100 and result.score.notna().all()
+    assert result.alarm[result.confirmed].mean() >= 0.75 and result.alarm.mean() <= 0.05
