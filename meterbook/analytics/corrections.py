@@ -13,7 +13,8 @@ from meterbook.functions.dates import period_of, utc_day
 from meterbook.functions.numbers import total
 from meterbook.operators.filters import on_real_dates
 from meterbook.operators.records import RECORD_ORDER, accepted_records, latest_records
-from meterbook.plans.groups import Groups, skew_join
+from meterbook.plans.groups import Groups, latest_per_key, skew_join
+from meterbook.plans.workspace import materialize
 from meterbook.schema import AMOUNT, COST, TableSpec
 
 
@@ -130,3 +131,39 @@ def export_freshness(records: DataFrame) -> DataFrame:
             (utc_day("max(downloaded_at)") <= F.expr("last_day(max(day))")).alias("needs_download"),
         )
     )
+
+
+def mark_withdrawn_rows(records: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after importing `records`, for the account months that they cover, with `is_withdrawn`.
+
+    Imports never remove a row. One is withdrawn if `latest_file_id`, the file that holds its account month's
+    newest record, does not list its key. Only rows with real dates count.
+    """
+    month = ["user_id", "period"]
+    accepted = on_real_dates(accepted_records(records, spec)).withColumn("period", period_of())
+    latest = latest_per_key(accepted, month, RECORD_ORDER).select(*month, F.col("file_id").alias("latest_file_id"))
+    kept = on_real_dates(stored.select(*spec.columns)).withColumn("period", period_of())
+    return (
+        skew_join(accepted.unionByName(kept, allowMissingColumns=True), materialize(latest, "latest-files"), month)
+        .groupBy(*spec.key, "period", "latest_file_id")
+        .agg(
+            F.max(F.struct(*RECORD_ORDER, *spec.values)).alias("winner"),
+            F.expr("NOT bool_or(file_id <=> latest_file_id) AS is_withdrawn"),
+        )
+        .select("*", "winner.*")
+        .select(*spec.columns, "period", "latest_file_id", "is_withdrawn")
+    )
+
+
+def withdrawn_totals(marked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per account, month and unit with withdrawn rows: how much of the stored total they make up."""
+    return (
+        marked.withColumns({"table_name": F.lit(spec.name), "unit": F.col(spec.unit)})
+        .groupBy("table_name", "user_id", "period", "unit", "latest_file_id")
+        .agg(
+            F.count_if("is_withdrawn").alias("withdrawn_rows"),
+            total(f"if(is_withdrawn, {spec.measure}, '0')").alias("withdrawn_total"),
+            total(spec.measure).alias("stored_total"),
+        )
+        .where("withdrawn_rows > 0")
+    )

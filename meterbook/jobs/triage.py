@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.analytics.corrections import mark_withdrawn_rows, withdrawn_totals
 from meterbook.operators.export_csv import read_export_csv
 from meterbook.operators.records import validate_files
 from meterbook.plans.groups import Groups
-from meterbook.plans.workspace import write_and_read
+from meterbook.plans.workspace import materialize, write_and_read
 from meterbook.schema import TableSpec
 from meterbook.sources.archives import expand_archives
 
@@ -41,6 +42,13 @@ def sort_out_files(records: DataFrame, spec: TableSpec, output_dir: str) -> tupl
     return verdicts, Triage(files.join(records, refusals, "left_anti"), set_aside)
 
 
+def audit_withdrawn_rows(records: DataFrame, stored: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
+    """Write the rows that their month's latest export no longer lists, for review, and return their totals."""
+    marked = materialize(mark_withdrawn_rows(records, stored, spec), "audited-rows")
+    marked.where("is_withdrawn").drop("is_withdrawn").write.parquet(output_dir)
+    return withdrawn_totals(marked, spec)
+
+
 def _write_apart(rows: DataFrame, output_dir: str) -> Triage:
     outcome = F.expr("if(problem IS NULL, 'passed', 'set_aside')")
     written = write_and_read(rows.withColumn("outcome", outcome), output_dir, partitioned_by="outcome")

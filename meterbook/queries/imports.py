@@ -1,7 +1,8 @@
 """Whole imports and migrations, run on a working copy of the store."""
 
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from meterbook.analytics.corrections import import_progress
 from meterbook.functions.dates import period_of
 from meterbook.functions.numbers import total
+from meterbook.jobs import triage
 from meterbook.jobs.imports import import_downloads, import_records
-from meterbook.jobs.migration import migrate_table
+from meterbook.jobs.migration import adopt_seed, migrate_table
 from meterbook.jobs.summaries import SpendSummary
-from meterbook.operators.records import accepted_records, within_files
+from meterbook.operators.records import accepted_records, within_files, without_files
 from meterbook.operators.reports import cost_summary
 from meterbook.plans.parallel import in_parallel
 from meterbook.plans.workspace import materialize, new_folder
@@ -65,8 +67,7 @@ def resume_import(spark: SparkSession, data_dir: str, interrupted_at: datetime =
     """
     interrupted = working_copy(spark, data_dir)
     cost_records = COST_RECORDS.read(spark, data_dir)
-    files = cost_records.groupBy("file_id").agg(F.max("downloaded_at").alias("complete_at"))
-    import_records(interrupted, COST, within_files(cost_records, files.where(F.col("complete_at") < interrupted_at)))
+    import_records(interrupted, COST, within_files(cost_records, _files_complete_at(cost_records, interrupted_at)))
 
     reopened = UsageStore.seeded_from(spark, interrupted.location, data_dir)
     _import_all_records(reopened, data_dir)
@@ -74,22 +75,15 @@ def resume_import(spark: SparkSession, data_dir: str, interrupted_at: datetime =
 
 
 def reports_during_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on each table 'during' its import and 'after' it, counting the files that each report saw.
+    """Import each table in two batches, and report on the store while each is written and once it is published.
 
-    A table changes all at once, so `partial_files` is 0 whichever of report and import finishes first.
+    The tables are imported side by side. A report at the `moment` 'written' runs when the batch's files are on
+    disk but unpublished, and must equal the report before it. Each counts the files that it saw wholly, in part
+    and not at all; `partial_files` is always 0.
     """
     store = working_copy(spark, data_dir)
-    accepted = {spec: accepted_records(RECORDS[spec].read(spark, data_dir), spec) for spec in TABLES}
-
-    def reports(moment: str) -> DataFrame:
-        opened = {spec: store.read_with_origin(spec) for spec in TABLES}
-        cost_report, amount_report = (_audited_totals(opened[spec], accepted[spec], spec) for spec in TABLES)
-        return cost_report.unionByName(amount_report).select(F.lit(moment).alias("moment"), "*")
-
-    _, during = in_parallel(
-        spark, lambda: _import_all_records(store, data_dir), lambda: materialize(reports("during"), "report")
-    )
-    return during.unionByName(reports("after"))
+    imports = (partial(_import_with_reports, store, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES)
+    return reduce(DataFrame.unionByName, chain.from_iterable(in_parallel(spark, *imports)))
 
 
 def migrate_legacy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,21 +106,32 @@ def upgrade_and_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize spend per account and month, import the cost records, and return the totals that moved."""
-    store = working_copy(spark, data_dir)
+    store = working_copy(spark, data_dir, COST)
     summary = SpendSummary.per_account_and_month(store)
     summary.refresh()
     import_records(store, COST, COST_RECORDS.read(spark, data_dir))
     return summary.refresh()
 
 
+def audit_withdrawn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cost and usage that a month's latest export no longer lists, but that reports still count."""
+    store, review_dir = UsageStore(spark, data_dir), new_folder(spark, "withdrawn")
+
+    def audit(spec: TableSpec) -> DataFrame:
+        records = RECORDS[spec].read(spark, data_dir)
+        return triage.audit_withdrawn_rows(records, store.read(spec), spec, f"{review_dir}/{spec.name}")
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, *(partial(audit, spec) for spec in TABLES)))
+
+
 def _table_after_downloads(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    store = working_copy(spark, data_dir)
+    store = working_copy(spark, data_dir, spec)
     import_downloads(store, EXPORT_FILES.read(spark, data_dir), tables=[spec])
     return store.read(spec).select(*spec.columns)
 
 
 def _table_after_records(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    store = working_copy(spark, data_dir)
+    store = working_copy(spark, data_dir, spec)
     import_records(store, spec, RECORDS[spec].read(spark, data_dir))
     return store.read(spec).select(*spec.columns)
 
@@ -136,6 +141,28 @@ def _import_all_records(store: UsageStore, data_dir: str) -> None:
     in_parallel(spark, *(partial(import_records, store, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES))
 
 
+def _files_complete_at(records: DataFrame, moment: datetime) -> DataFrame:
+    files = records.groupBy("file_id").agg(F.max("downloaded_at").alias("complete_at"))
+    return files.where(F.col("complete_at") < moment)
+
+
+def _import_with_reports(store: UsageStore, spec: TableSpec, records: DataFrame) -> list[DataFrame]:
+    adopt_seed(store, spec)
+    accepted, reports = accepted_records(records, spec), []
+
+    def report(batch_no: int, moment: str) -> None:
+        # A reader knows nothing but the store's location.
+        totals = _audited_totals(UsageStore(store.spark, store.location).table(spec).read(), accepted, spec)
+        labelled = totals.selectExpr(f"{batch_no} AS batch_no", f"'{moment}' AS moment", "*")
+        reports.append(store.spark.createDataFrame(labelled.toArrow()))
+
+    early = materialize(_files_complete_at(records, INTERRUPTED_AT), "early-files")
+    for batch_no, batch in enumerate([within_files(records, early), without_files(records, early)], start=1):
+        import_records(store, spec, batch, before_publish=partial(report, batch_no, "written"))
+        report(batch_no, "published")
+    return reports
+
+
 def _audited_totals(rows: DataFrame, accepted: DataFrame, spec: TableSpec) -> DataFrame:
     totals = rows.agg(F.struct(F.count("*").alias("row_count"), total(spec.measure).alias("total")))
     progress = import_progress(accepted, rows, spec)

@@ -115,6 +115,11 @@ def spend_with_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return funds.spend_with_closing_balance(costs(spark, data_dir), BALANCE_RESPONSES.read(spark, data_dir))
 
 
+def reconcile_balance_with_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the bills explain each change in an account's balance."""
+    return funds.reconcile_balance_with_cost(BALANCE_RESPONSES.read(spark, data_dir), costs(spark, data_dir))
+
+
 def import_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What importing the usage records would change, without writing to the store."""
     return corrections.import_change_preview(AMOUNT_RECORDS.read(spark, data_dir), amounts(spark, data_dir), AMOUNT)

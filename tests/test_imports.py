@@ -1,7 +1,9 @@
 """Imports into a written store. The credentials and damaged files are made up for these tests."""
 
+import hashlib
 import os
 import random
+import zipfile
 
 import pytest
 from pyspark import TaskContext
@@ -11,11 +13,13 @@ from meterbook.errors import ImportRefusedError, MissingStoreError
 from meterbook.jobs.imports import file_ledger, import_downloads, import_folder, import_log, import_records
 from meterbook.jobs.triage import sort_out_files, unpack_archives
 from meterbook.operators.records import accepted_records, with_origin
+from meterbook.plans.groups import latest_per_key
 from meterbook.queries import imports
 from meterbook.queries.definitions import sql_definition
 from meterbook.schema import AMOUNT, COST, TABLES
-from meterbook.sources.download_folder import read_download_folder, stamped_name
+from meterbook.sources.archives import expand_archives
 from meterbook.sources.inputs import COST_RECORDS
+from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 from tests import awkward_data, row_by_row
 from tests.support import (
@@ -27,6 +31,7 @@ from tests.support import (
     at,
     downloads,
     frame,
+    read_table,
     rows_of,
     sample_dir,
     write_table,
@@ -71,14 +76,6 @@ def test_a_folder_is_imported_in_order_of_modification(spark, store, tmp_path):
     assert store.read(AMOUNT).isEmpty()
 
 
-def test_stamped_names_carry_id_time_and_any_name(spark, tmp_path):
-    originals = [(-(2**63), "u1", "../_a:b c+%.zip", at(0.123456), b"1"), (2**63 - 1, "u1", "", at(-1e6), b"2")]
-    for name, content in rows_of(frame(spark, "export_files", originals).select(stamped_name(), "content")):
-        (tmp_path / "u1").mkdir(exist_ok=True)
-        (tmp_path / "u1" / name).write_bytes(content)
-    assert_rows(read_download_folder(spark, str(tmp_path)), originals)
-
-
 def test_imports_can_be_split_reordered_and_repeated(spark, store):
     files = awkward_data.export_files(random.Random(1), 150)
     for part in (files[90:], files[:90], files[40:120]):
@@ -163,6 +160,29 @@ def test_unpacking_delivers_bytes_and_reports_damage_without_using_entry_names_a
     assert not list(tmp_path.rglob("escape.csv"))
 
 
+def test_a_large_member_comes_in_parts(spark):
+    parts = expand_archives(downloads(spark, ("a.zip", archive(("big", "0123456789")))), part_bytes=4)
+    digest = hashlib.sha256(b"0123456789").hexdigest()
+    assert_rows(
+        parts.select("part_no", "content", "size_bytes", "sha256"),
+        [(1, b"0123", None, None), (2, b"4567", None, None), (3, b"89", 10, digest)],
+    )
+
+
+def test_a_wrong_checksum_after_the_data_files_voids_their_rows(spark, store):
+    whole = archive(("cost-1.csv", cost_file("1")), ("readme", "intact"), compression=zipfile.ZIP_STORED)
+    report = import_downloads(store, downloads(spark, ("e.zip", whole.replace(b"intact", b"broken"))))
+    assert_rows(report.select("status", "cost_rows"), [("rejected", 0)])
+    assert store.read(COST).isEmpty()
+
+
+def test_a_corrected_file_is_loaded_although_its_id_and_length_are_the_same(spark, store):
+    for cost, model in (("1", None), ("1", "m"), ("2", "m"), ("1", "m")):
+        verdicts = import_records(store, COST, frame(spark, "cost_records", [cost_record(1, 1, cost, model)]))
+        assert_rows(verdicts.select("accepted"), [(bool(model),)])
+        assert_rows(stored(store, COST, "cost"), [(cost,)] if model else [])
+
+
 def test_a_resumed_import_loads_only_what_is_missing(spark, store):
     rows = [cost_record(1, 1, "1"), cost_record(2, 2, "2", None), cost_record(3, 3, "3"), cost_record(4, 3, "4")]
     first = import_records(store, COST, frame(spark, "cost_records", rows[:3]))
@@ -207,10 +227,28 @@ def test_import_progress_notices_a_half_stored_file(spark):
     assert_rows(import_progress(records, with_origin(records.where("record_id <= 2")), COST), [(1, 1, 1)])
 
 
-def test_reports_during_an_import_see_whole_files_only(spark):
-    reports = imports.reports_during_import(spark, sample_dir("sf0.01")).collect()
-    assert len(reports) == 4
-    for report in reports:
-        assert report.partial_files == 0
-        assert (report.whole_files == 0) != (report.unseen_files == 0)
-        assert report.moment == "during" or report.unseen_files == 0
+def reports_during_import(spark) -> dict[tuple, tuple]:
+    """(row_count, total, whole_files, partial_files, unseen_files) by batch, moment and table."""
+    return {row[:3]: row[3:] for row in rows_of(imports.reports_during_import(spark, sample_dir("sf0.001")))}
+
+
+def test_reports_during_an_import_see_published_files_only(spark):
+    reports = reports_during_import(spark)
+    for spec in TABLES:
+        first_written, first, second_written, second = (
+            reports[batch_no, moment, spec.name] for batch_no in (1, 2) for moment in ("written", "published")
+        )
+        files = second[2]
+        assert first_written[0] == len(read_table(sample_dir("sf0.001"), spec.name))
+        assert (first_written[2:], second[2:]) == ((0, 0, files), (files, 0, 0))
+        assert second_written == first and 0 < first[2] < files and first[3] == 0
+
+
+def test_those_reports_would_expose_readers_that_ignored_the_publish_step(spark, monkeypatch):
+    def read_every_folder(table: VersionedTable):
+        on_disk = spark.read.schema(table.schema).parquet(table.path)
+        return latest_per_key(on_disk, table.key, table.recency or table.key)
+
+    monkeypatch.setattr(VersionedTable, "read", read_every_folder)
+    reports = reports_during_import(spark)
+    assert reports[2, "written", COST.name] != reports[1, "published", COST.name]

@@ -28,7 +28,7 @@ ROWS_FROM_EMPTY_TABLES = {
     "cost_date_range": 1,
     "filtered_count": 2,
     "store_quality_profile": 14,
-    "reports_during_import": 4,
+    "reports_during_import": 8,
 }
 
 
