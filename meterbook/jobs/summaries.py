@@ -1,4 +1,4 @@
-"""Spend summaries that follow the cost table by applying its changes rather than by being rebuilt."""
+"""Spend summaries that are kept beside the cost table and updated only where it changes."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from meterbook.functions.dates import period_of
 from meterbook.functions.numbers import SUM_TYPE, number, rejoined, summable_parts
 from meterbook.jobs.migration import adopt_seed
+from meterbook.plans.groups import latest_per_key
 from meterbook.plans.workspace import materialize
 from meterbook.schema import COST
-from meterbook.store.results import ResultTable
-from meterbook.store.usage_store import UsageStore
+from meterbook.store.table import VersionedTable
+from meterbook.store.usage_store import ORIGIN, UsageStore
 
-# The total is stored in its summable parts, so that no number of refreshes can make it drift.
+# The total is stored in its summable parts, so that no number of corrections can make it drift.
 _MEASURES = {"row_count": "bigint", "total_exact": SUM_TYPE, "total_oversized": "double"}
 _REPORTED_PLACES = 9
 
@@ -21,8 +22,7 @@ _REPORTED_PLACES = 9
 class SpendSummary:
     """Row counts and totals of a store's cost table per currency and `grain`, kept in the store.
 
-    Each write records the version of the cost table it reflects. So `refresh` may run after any number of
-    imports, or twice after one, and the summary always equals one built afresh.
+    A batch import is followed by `refresh`. A stream calls `anticipate` before each of its upserts.
     """
 
     def __init__(self, store: UsageStore, name: str, grain: Sequence[str], dated_by: str):
@@ -31,7 +31,7 @@ class SpendSummary:
         self._group = [*grain, "currency"]
         types = dict.fromkeys(self._group, "string") | _MEASURES
         schema = ", ".join(f"{column} {type_}" for column, type_ in types.items())
-        self._table = ResultTable(store.spark, f"{store.location}/{name}", schema, self._group, dated_by)
+        self._table = VersionedTable(store.spark, f"{store.location}/{name}", schema, dated_by, self._group)
 
     @classmethod
     def per_account_and_month(cls, store: UsageStore) -> "SpendSummary":
@@ -42,38 +42,50 @@ class SpendSummary:
         return cls(store, "daily_spend", ["utc_date"], dated_by="utc_date")
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*self._group, "row_count", rejoined("total").alias("total_cost"))
+        groups = self._table.read().where("row_count > 0")
+        return groups.select(*self._group, "row_count", rejoined("total").alias("total_cost"))
 
-    def refresh(self) -> DataFrame:
-        """Catch up with the cost table, and return `old_total` and `new_total` of the groups that moved.
+    def refresh(self, after: DataFrame | None = None) -> DataFrame:
+        """Total the cost table afresh, or only the months of the records just imported. It is safe to repeat.
 
-        One of the two is null for a group that appeared or vanished.
+        Returns:
+            `old_total` and `new_total` of the groups that moved. One is null if the group appeared or vanished.
         """
         adopt_seed(self._store, COST)
-        reflected = self._costs.version(int(self._table.versions.version().batch or 0))
-        latest = self._costs.version()
-        moves = self._apply(self._costs.changes(reflected, latest))
-        updated = moves.selectExpr(*self._group, "new.*", "new.row_count > 0 AS present")
-        self._table.versions.append(updated, batch=str(latest.number))
+        months = None if after is None or not self._table.exists() else self._costs.months_of(after)
+        stored = self._table.read(months).withColumn("side", F.lit("old"))
+        fresh = self._terms(self._costs.read(months)).withColumn("side", F.lit("new"))
+        sides = (
+            F.struct(*(F.expr(f"sum(if(side = '{side}', {name}, 0))").alias(name) for name in _MEASURES)).alias(side)
+            for side in ("old", "new")
+        )
+        moves = materialize(stored.unionByName(fresh).groupBy(*self._group).agg(*sides).where("old <> new"), "moves")
+        self._table.append(moves.select(*self._group, "new.*"))
         noticeable = moves.where(_as_reported("old") != _as_reported("new"))
         return noticeable.select(*self._group, _total_of("old"), _total_of("new"))
 
-    def _apply(self, changes: DataFrame) -> DataFrame:
-        """The `old` and `new` measures of each group that signed cost rows alter."""
-        signed = {"row_count": F.col("sign"), **summable_parts("total", F.col("sign") * number("cost"))}
-        terms = (
-            changes.withColumn("period", period_of())
-            .groupBy(*self._group)
-            .agg(*(F.sum(term).alias(measure) for measure, term in signed.items()))
-            .withColumn("is_stored", F.lit(False))
-        )
-        if self._table.versions.exists():
-            terms = materialize(terms, "summary-deltas")
-            stored = self._table.read_groups(terms.select(*self._group))
-            terms = terms.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        old = F.struct(*(F.expr(f"sum(if(is_stored, {measure}, 0))").alias(measure) for measure in _MEASURES))
-        new = F.struct(*(F.sum(measure).alias(measure) for measure in _MEASURES))
-        return terms.groupBy(*self._group).agg(old.alias("old"), new.alias("new")).where("old <> new")
+    def anticipate(self, rows: DataFrame, batch: str) -> None:
+        """Move the totals as upserting `rows` is about to, once per `batch`. Only rows with their keys are resolved."""
+        adopt_seed(self._store, COST)
+        if self._table.has_batch(batch):
+            return
+        if self._costs.exists() and not self._table.exists():
+            self.refresh()
+        replaced = self._costs.read_groups(rows.select(*COST.key).distinct())
+        offered = rows.select(*replaced.columns, F.lit(True).alias("is_offered"))
+        rivals = offered.unionByName(replaced, allowMissingColumns=True)
+        winners = latest_per_key(rivals, COST.key, [*ORIGIN, "is_offered"])
+        moves = materialize(self._summed(self._terms(winners).unionByName(self._terms(replaced, sign=-1))), "moves")
+        stored = self._table.read_groups(moves.select(*self._group))
+        self._table.append(self._summed(moves.unionByName(stored)), batch)
+
+    def _terms(self, costs: DataFrame, sign: int = 1) -> DataFrame:
+        """What each cost row adds to, or takes from, the measures of its group."""
+        terms = {"period": period_of(), "row_count": F.lit(sign), **summable_parts("total", sign * number("cost"))}
+        return costs.withColumns(terms).select(*self._group, *_MEASURES)
+
+    def _summed(self, terms: DataFrame) -> DataFrame:
+        return terms.groupBy(*self._group).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
 def _as_reported(side: str) -> Column:

@@ -70,7 +70,8 @@ def resume_import(spark: SparkSession, data_dir: str, interrupted_at: datetime =
     import_records(interrupted, COST, within_files(cost_records, _files_complete_at(cost_records, interrupted_at)))
 
     reopened = UsageStore.seeded_from(spark, interrupted.location, data_dir)
-    _import_all_records(reopened, data_dir)
+    imports = (partial(import_records, reopened, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES)
+    in_parallel(spark, *imports)
     return store_totals(reopened, per=F.col("user_id"))
 
 
@@ -99,18 +100,17 @@ def migrate_legacy_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def upgrade_and_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate an old store, import all records into it, and count kept, replaced and added rows per month."""
     store = _legacy_store(spark, data_dir)
-    _import_all_records(store, data_dir)
-    cost_fates, amount_fates = (_fates_since_migration(store, spec) for spec in TABLES)
-    return cost_fates.unionByName(amount_fates)
+    upgrades = (partial(_upgrade_table, store, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES)
+    return reduce(DataFrame.unionByName, in_parallel(spark, *upgrades))
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize spend per account and month, import the cost records, and return the totals that moved."""
-    store = working_copy(spark, data_dir, COST)
+    store, records = working_copy(spark, data_dir, COST), COST_RECORDS.read(spark, data_dir)
     summary = SpendSummary.per_account_and_month(store)
     summary.refresh()
-    import_records(store, COST, COST_RECORDS.read(spark, data_dir))
-    return summary.refresh()
+    import_records(store, COST, records)
+    return summary.refresh(after=records)
 
 
 def audit_withdrawn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +136,6 @@ def _table_after_records(spark: SparkSession, data_dir: str, spec: TableSpec) ->
     return store.read(spec).select(*spec.columns)
 
 
-def _import_all_records(store: UsageStore, data_dir: str) -> None:
-    spark = store.spark
-    in_parallel(spark, *(partial(import_records, store, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES))
-
-
 def _files_complete_at(records: DataFrame, moment: datetime) -> DataFrame:
     files = records.groupBy("file_id").agg(F.max("downloaded_at").alias("complete_at"))
     return files.where(F.col("complete_at") < moment)
@@ -175,10 +170,12 @@ def _legacy_store(spark: SparkSession, data_dir: str) -> UsageStore:
     return UsageStore(spark, new_folder(spark, "store"), seeds)
 
 
-def _fates_since_migration(store: UsageStore, spec: TableSpec) -> DataFrame:
+def _upgrade_table(store: UsageStore, spec: TableSpec, records: DataFrame) -> DataFrame:
     """Imports never remove a key and migrated rows have no origin, so counting them needs no join."""
     table = store.table(spec)
-    migrated = table.read(version=1).selectExpr("utc_date", "'migrated' AS state")
+    adopt_seed(store, spec)
+    migrated = table.read().selectExpr("utc_date", "'migrated' AS state")
+    import_records(store, spec, records)
     current = table.read().selectExpr("utc_date", "if(downloaded_at IS NULL, 'kept', 'imported') AS state")
     return (
         migrated.unionByName(current)

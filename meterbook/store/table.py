@@ -8,12 +8,12 @@ version file lists it:
     usage_cost/write_id=0000000001-5f1c9e2a/utc_month=2026-04/part-....parquet
     usage_cost/write_id=0000000002-b07d41c3/utc_month=2026-05/part-....parquet
 
-Written files never change, so a DataFrame keeps showing the version it was read from. A month is
+Written files never change, so a DataFrame keeps showing the rows it was opened on. A month is
 "layered" while it consists of several writes, whose keys may overlap.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -53,24 +53,25 @@ class VersionedTable:
     key: Sequence[str] = ()
     recency: Sequence[str] = ()
 
-    def version(self, number: int | None = None) -> Version:
-        """A published version, by default the latest."""
-        return self._version_files.read(self._version_files.latest_number() if number is None else number)
+    def version(self) -> Version:
+        """What was last published."""
+        return self._version_files.latest()
 
     def exists(self) -> bool:
-        return self._version_files.latest_number() > 0
+        return self._version_files.exist()
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether `batch` was the last one written, as it is when a stream replays it after a failure."""
         return batch is not None and self.version().batch == batch
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        return self.read_with_month(version).drop(MONTH)
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows of these `months`, by default of all."""
+        published = self.version().months
+        return self._rows_of(published if months is None else _only(published, months)).drop(MONTH)
 
-    def read_with_month(self, version: int | None = None) -> DataFrame:
+    def read_with_month(self) -> DataFrame:
         """Like `read`, with the partition column; a filter on it skips whole months."""
-        return self._rows_of(self.version(version).months)
+        return self._rows_of(self.version().months)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `groups` in all its columns, which a key must determine.
@@ -80,24 +81,12 @@ class VersionedTable:
         """
         months = self.version().months
         if months and self.dated_by in groups.columns:
-            months = _only(months, self._months_touched_by(groups))
+            months = _only(months, self.months_of(groups))
         return self._rows_of(months, groups).drop(MONTH)
 
-    def changes(self, old: Version, new: Version) -> DataFrame:
-        """Rows with a `sign` of 1 or -1 that, added to the rows of version `old`, give those of `new`.
-
-        Months that did not change are not read. Where rows were only appended, only their keys appear.
-        """
-        changed = {month for month, writes in new.months.items() if writes != old.months.get(month)}
-        grown = {month for month in changed & set(old.months) if old.months[month][0] == new.months[month][0]}
-        appended = {month: sorted(set(new.months[month]) - set(old.months[month])) for month in grown}
-        appended_keys = self._scan(appended).select(*self.key)
-        parts = [
-            self._rows_of(_only(version.months, months), keys).withColumn("sign", F.lit(sign))
-            for version, sign in ((new, 1), (old, -1))
-            for months, keys in ((changed - grown, None), (grown, appended_keys))
-        ]
-        return reduce(DataFrame.unionByName, parts).drop(MONTH)
+    def months_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows fall into."""
+        return {row[MONTH] for row in self._with_month(rows).select(MONTH).distinct().collect()}
 
     def merge(self, rows: DataFrame, before_publish: Callable[[], object] = lambda: None) -> None:
         """Upsert `rows` by rewriting the months they touch, which keeps reading those months cheap.
@@ -154,15 +143,10 @@ class VersionedTable:
             clustered = rows.repartitionByRange(MONTH, *self.key) if self.key else rows
             self._publish(base, self._write(clustered, self._name_write(base)))
 
-    def folders(self) -> dict[str, list[str]]:
-        """The folders that make up each month now."""
-        months = self.version().months
-        return {month: [self._folder(write, month) for write in months[month]] for month in months}
-
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions or failed writes use.
+        """Folders that were replaced, or that a failed write left.
 
-        Nothing here deletes them. A retention job can, once no report or summary reads those versions.
+        Nothing here deletes them. A retention job can, once the reports that began before have ended.
         """
         current = self.version()
         names = Location(self.spark, self.path).names()
@@ -189,9 +173,6 @@ class VersionedTable:
         month = F.expr(f"if({is_month}, substring({self.dated_by}, 1, 7), '{OTHER_MONTH}')")
         return rows.withColumn(MONTH, month)
 
-    def _months_touched_by(self, rows: DataFrame) -> set[str]:
-        return {row[MONTH] for row in self._with_month(rows).select(MONTH).distinct().collect()}
-
     def _rows_of(self, months: WritesByMonth, groups: DataFrame | None = None) -> DataFrame:
         layered = {month for month, writes in months.items() if self.key and len(writes) > 1}
         if groups is not None and months:
@@ -254,5 +235,5 @@ def _worth_folding(writes: Sequence[str]) -> Sequence[str]:
     return writes[first:]
 
 
-def _only(months: WritesByMonth, wanted: set[str]) -> WritesByMonth:
+def _only(months: WritesByMonth, wanted: Collection[str]) -> WritesByMonth:
     return {month: writes for month, writes in months.items() if month in wanted}

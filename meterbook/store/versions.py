@@ -28,16 +28,17 @@ class VersionFiles:
     spark: SparkSession
     folder: str
 
-    def read(self, number: int) -> Version:
-        return Version(**json.loads(self._file(number).read_text())) if number else Version()
+    def exist(self) -> bool:
+        return self._file(1).exists()
 
-    def latest_number(self) -> int:
+    def latest(self) -> Version:
         """Numbers have no gaps, so a few probes find the last however long a stream has been writing."""
         beyond = 1
         while self._file(beyond).exists():
             beyond *= 2
         candidates = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(candidates, True, key=lambda number: not self._file(number).exists())
+        last = beyond // 2 + bisect_left(candidates, True, key=lambda number: not self._file(number).exists())
+        return Version(**json.loads(self._file(last).read_text())) if last else Version()
 
     def add(self, version: Version) -> None:
         """Publish a version. A table takes one writer at a time; a second is refused if it is noticed."""

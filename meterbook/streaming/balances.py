@@ -7,9 +7,8 @@ from meterbook.functions.dates import utc_day
 from meterbook.functions.numbers import number
 from meterbook.operators.balances import RESPONSE_ORDER, interpret_responses
 from meterbook.operators.filters import filter_date_range
-from meterbook.plans.groups import Groups, skew_join
+from meterbook.plans.groups import Groups, latest_per_key, skew_join
 from meterbook.plans.workspace import materialize
-from meterbook.store.results import ResultTable
 from meterbook.store.table import VersionedTable
 from meterbook.streaming.job import AggregateJob, StreamJob
 
@@ -66,7 +65,7 @@ class BalanceOutages(StreamJob):
             "response_id bigint, user_id string, fetched_at timestamp, is_available boolean, utc_date string",
             dated_by="utc_date",
         )
-        self.outages = ResultTable(
+        self.outages = VersionedTable(
             spark,
             f"{location}/{self.name}",
             "first_response_id bigint, user_id string, started_at timestamp, ended_at timestamp, "
@@ -100,7 +99,7 @@ class BalanceOutages(StreamJob):
             "user_id", "open_since.*", "false AS is_available", "open_responses AS responses"
         )
         fresh = materialize(balance_outages(responses.unionByName(carried)), "outages")
-        self.outages.replace(fresh.limit(0) if outdated is None else outdated, fresh)
+        self.outages.append(fresh if outdated is None else self._replacing(outdated, fresh))
 
         # The frontier moves last. Until then a repeated batch does the same again, and afterwards it counts as late.
         still_open = fresh.where("ended_at IS NULL").select(
@@ -110,11 +109,16 @@ class BalanceOutages(StreamJob):
         self.frontier.append(newest.join(still_open, "user_id", "left"))
 
     def result(self) -> DataFrame:
-        return self.outages.read()
+        return self.outages.read().where("response_count > 0")
+
+    def _replacing(self, outdated: DataFrame, fresh: DataFrame) -> DataFrame:
+        """A spell that turns out to have begun earlier gets another key, and leaves its old one without responses."""
+        emptied = outdated.withColumn("response_count", F.lit(0))
+        return latest_per_key(fresh.unionByName(emptied), self.outages.key, ["response_count"])
 
     def _replay(self, earliest_new: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The responses from which these accounts' spells must be worked out anew, and the spells that replaces."""
-        stored = self.outages.read_groups(earliest_new.select("user_id"))
+        stored = self.outages.read_groups(earliest_new.select("user_id")).where("response_count > 0")
         stored = skew_join(stored, earliest_new, ["user_id"]).where("ended_at IS NULL OR ended_at >= since.fetched_at")
         outdated = materialize(stored.drop("since"), "reopened-outages")
         starts = earliest_new.unionByName(outdated.select("user_id", _start().alias("since")))

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of
 from meterbook.functions.numbers import SUM_TYPE, number, rejoined, summable_parts
-from meterbook.jobs.migration import migrate_table
 from meterbook.jobs.summaries import SpendSummary
 from meterbook.operators.records import RECORD_ORDER, latest_records, normalize, with_origin
 from meterbook.plans.groups import Groups, skew_join
 from meterbook.plans.workspace import materialize
 from meterbook.schema import COST
-from meterbook.store.results import ResultTable
 from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 from meterbook.streaming.job import StreamJob
@@ -26,10 +24,7 @@ _SPEND_PARTS = ("spend_exact", "spend_oversized")
 
 
 class LiveCostSummary(StreamJob):
-    """Keeps spend per day and currency current.
-
-    Records go into the store's cost table, and the summary follows that table's changes.
-    """
+    """Upserts records into a store's cost table, and keeps its spend per day and currency current."""
 
     name = "live_cost_summary"
 
@@ -42,9 +37,9 @@ class LiveCostSummary(StreamJob):
         return with_origin(normalize(records, COST))
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        migrate_table(self.store, COST)
+        # The summary moves first, while the table still holds the figures that this batch takes back.
+        self.summary.anticipate(rows, batch)
         self.store.upsert(COST, rows, rewrite=False)
-        self.summary.refresh()
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -69,7 +64,7 @@ class BudgetAlerts(StreamJob):
         self.history = VersionedTable(spark, f"{path}_history", record, "period")
         self.latest = VersionedTable(spark, f"{path}_latest", record, "utc_date", COST.key, RECORD_ORDER)
         self.running = VersionedTable(spark, f"{path}_running", spend, "period", _BUDGETED)
-        self.alerts = ResultTable(spark, path, alert, [*_BUDGETED, "budget"], "period")
+        self.alerts = VersionedTable(spark, path, alert, "period", [*_BUDGETED, "budget"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return normalize(records, COST).select(*RECORD_ORDER, *COST.columns, period_of().alias("period"))
@@ -89,8 +84,10 @@ class BudgetAlerts(StreamJob):
                 skew_join(part, late, _ACCOUNT_MONTH, "left_anti") for part in (records, known, standing, opening)
             )
             records = records.unionByName(self.history.read_groups(late))
+            # A budget that the replay no longer reaches is written back without a time.
+            standing = standing.unionByName(stored.drop("reached_at", "spend"), allowMissingColumns=True)
         changes = materialize(spend_changes(records, known).unionByName(opening), "spend-changes")
-        self.alerts.replace(stored, _earliest(budgets_reached(changes, self.budgets).unionByName(standing)))
+        self.alerts.append(_earliest(budgets_reached(changes, self.budgets).unionByName(standing)))
 
         # Until the running spend moves, a repeated batch does the same again. Afterwards it counts as late.
         totals = (F.sum(part).alias(part) for part in _SPEND_PARTS)
@@ -98,7 +95,7 @@ class BudgetAlerts(StreamJob):
         self.latest.append(latest_records(rows, COST))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("reached_at IS NOT NULL")
 
 
 def spend_changes(records: DataFrame, known: DataFrame) -> DataFrame:

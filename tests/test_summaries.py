@@ -11,24 +11,42 @@ from tests import awkward_data
 from tests.support import assert_rows, at, frame, rows_of
 
 
+def normalized(store, records):
+    return with_origin(normalize(frame(store.spark, "cost_records", records), COST))
+
+
 def load(store, records, rewrite=False):
-    store.upsert(COST, with_origin(normalize(frame(store.spark, "cost_records", records), COST)), rewrite)
+    store.upsert(COST, normalized(store, records), rewrite)
+
+
+def assert_equals_one_built_afresh(summary, store):
+    afresh = store.read(COST).groupBy("user_id", period_of(), "currency").agg(F.count("*"), total("cost"))
+    assert_rows(summary.read(), rows_of(afresh))
 
 
 def test_a_refreshed_summary_equals_one_built_afresh(store):
     records = awkward_data.records(random.Random(8), COST, 600)
     summary = SpendSummary.per_account_and_month(store)
-    histories = [
-        lambda: load(store, records[:100]),
-        lambda: (load(store, records[100:200]), load(store, records[200:300])),
-        lambda: load(store, records[300:400], rewrite=True),
-        lambda: (load(store, records[400:500]), store.table(COST).compact(), load(store, records[500:])),
-    ]
-    for change_the_table in histories:
-        change_the_table()
-        summary.refresh()
-        afresh = store.read(COST).groupBy("user_id", period_of(), "currency").agg(F.count("*"), total("cost"))
-        assert_rows(summary.read(), rows_of(afresh))
+    for batch, rewrite in ((records[:100], False), (records[100:103], True), (records[103:400], False)):
+        load(store, batch, rewrite)
+        summary.refresh(after=normalized(store, batch))
+        assert_equals_one_built_afresh(summary, store)
+    load(store, records[400:500])
+    store.table(COST).compact()
+    load(store, records[500:])
+    summary.refresh()
+    assert_equals_one_built_afresh(summary, store)
+
+
+def test_a_summary_anticipates_each_batch_once(store):
+    records = awkward_data.records(random.Random(9), COST, 400)
+    summary = SpendSummary.per_account_and_month(store)
+    load(store, records[200:300])
+    for name, batch in (("older", records[:200]), ("newer", records[300:])):
+        for _ in range(2):
+            summary.anticipate(normalized(store, batch), name)
+        load(store, batch)
+    assert_equals_one_built_afresh(summary, store)
 
 
 def test_a_refresh_lists_groups_that_appear_vanish_or_move(store):

@@ -6,7 +6,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterbook.errors import ConcurrentWriteError
-from meterbook.store.results import ResultTable
 from meterbook.store.table import VersionedTable, _worth_folding
 from tests.support import assert_rows, frame, settings
 
@@ -14,6 +13,10 @@ SCHEMA = "day string, name string, revision int"
 APRIL, MAY = "2026-04-30", "2026-05-06"
 
 
+def files_of(table: VersionedTable, month: str) -> list[Path]:
+    return sorted(Path(uri.removeprefix("file://")) for uri in table.read([month]).inputFiles())
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
     return VersionedTable(spark, str(tmp_path / "t"), SCHEMA, "day", key=["day", "name"], recency=["revision"])
@@ -34,16 +37,15 @@ def test_the_highest_revision_wins_whenever_it_is_written(table, rows, write):
     write(table, rows((MAY, "a", 2), (MAY, "b", 1), ("", "a", 1), ("2026/05/06", "a", 1)))
     write(table, rows((MAY, "a", 1), (MAY, "b", 2), ("", "a", 3), (APRIL, "a", 1)))
     assert_rows(table.read(), [(MAY, "a", 2), (MAY, "b", 2), ("", "a", 3), ("2026/05/06", "a", 1), (APRIL, "a", 1)])
-    assert sorted(table.folders()) == ["2026-04", "2026-05", "other"]
+    assert sorted(table.version().months) == ["2026-04", "2026-05", "other"]
 
 
 def test_a_merge_rewrites_only_the_months_it_touches(table, rows):
     table.merge(rows((APRIL, "a", 1), (MAY, "a", 1)))
-    before = table.folders()
+    april, (may,) = files_of(table, "2026-04"), files_of(table, "2026-05")
     table.merge(rows((MAY, "b", 1)))
-    assert table.folders()["2026-04"] == before["2026-04"]
-    assert table.superseded_folders() == before["2026-05"]
-    assert Path(*before["2026-05"]).exists()
+    assert files_of(table, "2026-04") == april
+    assert table.superseded_folders() == [str(may.parent)] and may.exists()
 
 
 def test_a_reader_keeps_the_version_it_started_with(table, rows):
@@ -53,7 +55,6 @@ def test_a_reader_keeps_the_version_it_started_with(table, rows):
         assert_rows(table.read(), [(MAY, "a", 1)])
     table.compact()
     assert_rows(earlier, [(MAY, "a", 1)])
-    assert_rows(table.read(version=1), [(MAY, "a", 1)])
     assert_rows(table.read(), [(MAY, "a", 2), (APRIL, "a", 2)])
 
 
@@ -83,10 +84,8 @@ def test_many_appends_are_folded_and_the_first_write_is_left_alone(table, rows):
     for revision in range(17):
         table.append(rows((MAY, "a", revision), (MAY, str(revision), 0)))
     first, _ = table.version().months["2026-05"]
-    assert table.version(1).months["2026-05"] == [first]
+    assert first.startswith("0000000001-")
     assert_rows(table.read(), [(MAY, "a", 16)] + [(MAY, str(revision), 0) for revision in range(17)])
-    net_change = table.changes(table.version(3), table.version()).selectExpr("sum(sign)", "sum(sign * revision)")
-    assert_rows(net_change, [(14, 14)])
 
 
 def test_folding_rewrites_each_append_only_a_few_times():
@@ -105,42 +104,24 @@ def test_a_merge_of_many_keys_equals_one_of_few(table, rows, monkeypatch):
     table.merge(rows((MAY, "a", 1), (MAY, "b", 1), (MAY, "c", 1)))
     table.append(rows((MAY, "c", 2)))
     table.merge(rows((MAY, "a", 2)))
+    assert_rows(table.read(), [(MAY, "a", 2), (MAY, "b", 1), (MAY, "c", 2)])
     monkeypatch.setattr("meterbook.store.table._BROADCAST_KEY_BYTES", 0)
     table.merge(rows((MAY, "b", 2)))
     assert_rows(table.read(), [(MAY, name, 2) for name in "abc"])
-    assert_rows(table.read(version=3), [(MAY, "a", 2), (MAY, "b", 1), (MAY, "c", 2)])
 
 
 def test_compaction_gives_each_file_its_own_range_of_keys(spark, table, rows):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         table.merge(rows(*((MAY, f"{number:03}", 1) for number in range(400))))
         table.compact(all_months=True)
-    files = Path(*table.folders()["2026-05"]).glob("*.parquet")
-    names_per_file = sorted(pq.read_table(file)["name"].to_pylist() for file in files)
+    names_per_file = sorted(pq.read_table(file)["name"].to_pylist() for file in files_of(table, "2026-05"))
     assert len(names_per_file) > 1
     assert sum(names_per_file, []) == [f"{number:03}" for number in range(400)]
 
 
-def test_changes_after_an_append_hold_only_its_keys(table, rows):
-    table.merge(rows((APRIL, "a", 1), (MAY, "a", 1), (MAY, "b", 1)))
-    old = table.version()
-    table.append(rows((MAY, "a", 2), ("", "c", 1)))
-    assert_rows(table.changes(old, table.version()), [(MAY, "a", 1, -1), (MAY, "a", 2, 1), ("", "c", 1, 1)])
-
-
 def test_reading_groups_skips_other_months(table, rows):
     table.merge(rows((APRIL, "a", 1), (MAY, "a", 1), (MAY, "b", 1)))
     table.append(rows((MAY, "a", 2)))
     found = table.read_groups(rows((MAY, "a", 0)).drop("revision"))
     assert_rows(found, [(MAY, "a", 2)])
     assert not any("2026-04" in file for file in found.inputFiles())
-
-
-def test_removed_results_stay_removed_and_can_return(spark, tmp_path, rows):
-    results = ResultTable(spark, str(tmp_path / "r"), SCHEMA, ["day", "name"], "day")
-    results.replace(rows(), rows((APRIL, "a", 1), (MAY, "a", 1)))
-    results.replace(results.read(), rows((MAY, "a", 0)))
-    results.versions.compact()
-    assert_rows(results.read(), [(MAY, "a", 0)])
-    results.replace(rows(), rows((APRIL, "a", 5)))
-    assert_rows(results.read(), [(MAY, "a", 0), (APRIL, "a", 5)])
