@@ -133,14 +133,14 @@ class VersionedTable:
     def compact(self, all_months: bool = False) -> None:
         """Rewrite the layered months, or all, so that they are cheapest to read.
 
-        Each becomes one write, which needs no shuffle to scan, and each of its files gets its own range of
-        keys, so a report on one account skips nearly all of them.
+        Each becomes one write, which needs no shuffle to scan, and each of its files gets its own range of days
+        and accounts, so a report on one of either skips nearly all of them.
         """
         base = self.version()
         months = {month: writes for month, writes in base.months.items() if all_months or len(writes) > 1}
         if months:
             rows = self._rows_of(months)
-            clustered = rows.repartitionByRange(MONTH, *self.key) if self.key else rows
+            clustered = rows.repartitionByRange(*self._order) if self.key else rows
             self._publish(base, self._write(clustered, self._name_write(base)))
 
     def superseded_folders(self) -> list[str]:
@@ -195,15 +195,19 @@ class VersionedTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, write: str) -> WritesByMonth:
-        # Key order within each file lets Parquet's page statistics skip most of it for one account.
-        in_key_order = rows.drop(_WRITE).sortWithinPartitions(MONTH, *self.key)
-        in_key_order.write.partitionBy(MONTH).parquet(f"{self.path}/{_WRITE}={write}")
+        in_order = rows.drop(_WRITE).sortWithinPartitions(*self._order)
+        in_order.write.partitionBy(MONTH).parquet(f"{self.path}/{_WRITE}={write}")
         return {month: [write] for month in self._months_in(write)}
 
     def _publish(self, base: Version, changed: WritesByMonth, batch: str | None = None) -> None:
         if changed or batch or not base.number:
             self._version_files.add(Version(base.number + 1, {**base.months, **changed}, batch or base.batch))
 
+    @property
+    def _order(self) -> list[str]:
+        """By date and then by the rest of the key, so that Parquet's statistics skip the days not asked for."""
+        return [MONTH, *sorted(self.key, key=lambda column: column != self.dated_by)]
+
     @property
     def _version_files(self) -> VersionFiles:
         return VersionFiles(self.spark, f"{self.path}/_versions")

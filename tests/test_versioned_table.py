@@ -119,6 +119,13 @@ def test_compaction_gives_each_file_its_own_range_of_keys(spark, table, rows):
     assert sum(names_per_file, []) == [f"{number:03}" for number in range(400)]
 
 
+def test_each_day_lies_together_within_a_file(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path / "t"), SCHEMA, "day", key=["name", "day"])
+    days = [f"2026-05-{day:02}" for day in range(1, 8)]
+    table.append(rows(*((day, name, 1) for name in "ab" for day in days)).coalesce(1))
+    assert pq.read_table(*files_of(table, "2026-05"))["day"].to_pylist() == sorted(days * 2)
+
+
 def test_reading_groups_skips_other_months(table, rows):
     table.merge(rows((APRIL, "a", 1), (MAY, "a", 1), (MAY, "b", 1)))
     table.append(rows((MAY, "a", 2)))
