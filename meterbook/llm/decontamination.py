@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,8 +55,8 @@ def find_leaks(
 
     Returns:
         `document` (id and text hash); item_id; first_word and end_word of the passage, from 0 and end exclusive;
-        `is_template`, false if the words themselves are equal; n_slots; n_refilled, the slots that hold
-        something else than in the item; and consistency.
+        `item_words`, the same two for the item; `is_template`, false if the words themselves are equal; n_slots;
+        n_refilled, the slots that hold something else than in the item; and consistency.
     """
     items = staged(_item_windows(benchmark, evidence), "benchmark-windows")
     widths = sorted(row[0] for row in items.select(F.size("item.kinds")).distinct().collect())
@@ -70,16 +70,17 @@ def find_leaks(
     ).agg(
         F.min("first_word").alias("first_word"),
         F.max("end_word").alias("end_word"),
+        F.expr("struct(min(item.first_word) AS first_word, max(item.end_word) AS end_word) AS item_words"),
         F.array_distinct(F.flatten(F.collect_set(F.expr(bindings)))).alias("slots"),
     )
     leaks = passages.select(
-        *("document", "item_id", "first_word", "end_word", "is_template"),
+        *("document", "item_id", "first_word", "end_word", "item_words", "is_template"),
         F.size("slots").alias("n_slots"),
         F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])).alias("n_refilled"),
         _consistency(F.col("slots")).alias("consistency"),
     )
     is_reasked = (F.col("n_refilled") > 0) & (F.col("consistency") >= evidence.min_consistency)
-    return leaks.where(~F.col("is_template") | is_reasked)
+    return _without_echoes(leaks.where(~F.col("is_template") | is_reasked))
 
 
 def flag_contaminated(
@@ -120,7 +121,7 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     return (
         windows.where(f"{distinct_words} >= {evidence.min_words}")
         .groupBy("is_template", "key", pattern.alias("pattern"))
-        .agg(F.min(F.struct("item_id", "position", "kinds", "fillers")).alias("item"))
+        .agg(F.min(F.struct("item_id", "position", "first_word", "end_word", "kinds", "fillers")).alias("item"))
         .drop("pattern")
     )
 
@@ -152,6 +153,14 @@ def _sieve(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return may_match
 
 
+def _without_echoes(leaks: DataFrame) -> DataFrame:
+    """A name or number next to a copy merges into its outer slot, so the copy also looks refilled. Report it once."""
+    same_wording = Window.partitionBy("document", "item_id", "item_words").orderBy(F.desc("first_word"))
+    next_copy_end = F.min(F.when(~F.col("is_template"), F.col("end_word"))).over(same_wording)
+    marked = leaks.withColumn("holds_a_copy", F.coalesce(next_copy_end <= F.col("end_word"), F.lit(False)))
+    return marked.where("NOT (is_template AND holds_a_copy)").drop("holds_a_copy")
+
+
 def _consistency(slots: Column) -> Column:
     """One less the share of slots that break the mapping: a value replaced in two ways, or two names merged."""
 

@@ -24,6 +24,8 @@ def test_copied_and_refilled_questions_are_caught_and_others_are_not(spark, any_
         ITEM.upper().replace(" ", " | "): (100, 1, 0),
         f"{ITEM.lower()} and again {ITEM.lower()}": (100, 2, 0),
         QUESTION.format("Mary Jo", "4.5 pounds", "Émile", "Mary Jo", "forty two pounds", "Mary Jo", "her"): (100, 0, 1),
+        f"Exercise Book: {ITEM}": (100, 1, 0),
+        QUESTION.format("Al", "1 kg", "Bo", "Al", "2 kg", "Al", "him") + f" Original: {ITEM}": (100, 1, 1),
         f"Quiz: {SHORT_ITEM} Mercury.": (101, 1, 0),
         QUESTION.format("Al", "1 kg", "Bo", "Cy", "2 kg", "Di", "him"): (None, 0, 0),
         QUESTION.format("Al", "1 kg", "Al", "Al", "2 kg", "Al", "him"): (None, 0, 0),
