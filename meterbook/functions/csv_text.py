@@ -22,11 +22,6 @@ def decoded(content: str) -> Column:
     return F.expr(f"make_valid_utf8(cast({content} AS string))")
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The start of a file, less the mark that some editors put there."""
-    return F.regexp_replace(text, r"\A\uFEFF", "")
-
-
 def split_records(text: Column) -> Column:
     """The records of a text, without line endings and blank lines. Quoted line breaks stay inside."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
