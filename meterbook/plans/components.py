@@ -1,13 +1,13 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by linking to parents and skipping to grandparents.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
-edges never grows, and the number of passes grows with the logarithm of a chain's length.
+The steps are those of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019).
+The number of edges never grows, and the number of passes grows with the logarithm of a chain's length.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.plans.groups import Groups, hot_group_rows
+from meterbook.plans.groups import Groups
 from meterbook.plans.workspace import materialize
 
 
@@ -26,29 +26,28 @@ def link_by_shared_value(memberships: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for each linked node, where `root` is the lowest node it is connected to.
 
+    A node's parent is its lowest neighbor below it. Parents are aggregated before their shuffle and written before
+    they are joined, so adaptive execution can split the edges of a hub over many tasks.
+
     Args:
         edges: (node, neighbor) rows of any orderable type. Edges from a node to itself are ignored.
     """
-    edges = materialize(edges.where("node <> neighbor").distinct(), "edges")
-    may_have_hubs = edges.count() >= hot_group_rows(edges.sparkSession)
-
-    def with_lowest_neighbor(rows: DataFrame) -> DataFrame:
-        if may_have_hubs:
-            rows = materialize(rows, "edges")
-        nodes = Groups.of(rows, ["node"]) if may_have_hubs else Groups(["node"])
-        return nodes.with_aggregates(rows, {"lowest": F.min("neighbor"), "highest": F.max("neighbor")})
-
-    while True:
-        both_ways = edges.selectExpr(
-            "inline(array(struct(node, neighbor), struct(neighbor AS node, node AS neighbor)))"
-        )
-        neighborhoods = materialize(with_lowest_neighbor(both_ways), "neighborhoods")
-        # Every component is a star once each node is either below all its neighbors or has only one.
-        if neighborhoods.where("lowest < node AND lowest <> highest").isEmpty():
-            return neighborhoods.selectExpr("node", "least(node, lowest) AS root").distinct()
-        large_star = neighborhoods.where("neighbor > node").select(
-            F.col("neighbor").alias("node"), F.least("node", "lowest").alias("neighbor")
-        )
-        edges = with_lowest_neighbor(large_star).selectExpr(
-            "if(neighbor = lowest, node, neighbor) AS node", "lowest AS neighbor"
+    edges = materialize(_downward(edges.selectExpr("node AS one", "neighbor AS other", "true AS has_moved")), "edges")
+    while not edges.where("has_moved").isEmpty():
+        parents = materialize(edges.groupBy("node").agg(F.min("neighbor").alias("parent")), "parents")
+        both_ends = edges.join(parents, "node").join(parents.toDF("neighbor", "its_parent"), "neighbor", "left")
+        # A node's edge to its parent moves on to the grandparent. Any other edge moves to the parents of its ends.
+        moved = both_ends.selectExpr(
+            "if(neighbor = parent, node, parent) AS one",
+            "coalesce(its_parent, neighbor) AS other",
+            "neighbor <> parent OR its_parent IS NOT NULL AS has_moved",
         )
+        edges = materialize(_downward(moved), "edges")
+    members = edges.selectExpr("node", "neighbor AS root")
+    return members.union(members.selectExpr("root AS node", "root").distinct())
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each (one, other) edge once, from its higher `node` to its lower `neighbor`."""
+    ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("neighbor")
+    return edges.where("one <> other").groupBy(*ends).agg(F.bool_or("has_moved").alias("has_moved"))
