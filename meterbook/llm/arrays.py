@@ -81,6 +81,11 @@ class Lists:
         kept = np.flatnonzero(keep)
         return Lists(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def first(self, counts: np.ndarray) -> "Lists":
+        """At most that many leading values of each list."""
+        sizes = np.minimum(counts, self.sizes)
+        return Lists.of_sizes(self.values[ranges(self.bounds[:-1], sizes)], sizes)
+
     def sorted_distinct(self) -> "Lists":
         values = self.values.copy()
         for start, stop in pairwise(self.bounds.tolist()):

@@ -3,8 +3,8 @@
 The join is that of Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018),
 applied to the prefixes in which any two sets above a Jaccard threshold must overlap.
 
-1. Documents with equal sets are folded into one, so copies cost nothing further.
-2. `ranking` orders shingles by frequency and drops the sets with too many shingles of their own.
+1. `ranking` screens out the documents with too many shingles of their own to have any partner.
+2. Equal sets among the others are folded into one, and `ranking` orders their shingles by frequency.
 3. `signatures` picks the boundary between small and large sets by cost, and lists what each set meets on.
 4. `verification` checks the candidates in bounded tiles and reports link counts and spanning trees.
 5. Connected components join the trees.
@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import Lists, in_slices, scramble
 from meterbook.llm.frames import broadcast_if_small, staged, unwrapped, wrapped
-from meterbook.llm.jaccard.ranking import rank_sets, sightings
+from meterbook.llm.jaccard.census import sightings
+from meterbook.llm.jaccard.ranking import rank_sets, screen_sets, screened_sizes
 from meterbook.llm.jaccard.signatures import Signer, cheapest_boundary
 from meterbook.llm.jaccard.similarity import Similarity
 from meterbook.llm.jaccard.verification import verified_links
-from meterbook.llm.words import shingle_sets
 from meterbook.plans.components import connected_components
 from meterbook.plans.groups import latest_per_key
 from meterbook.plans.workspace import new_folder, scratch_scope, write_and_read
 
+# Two sets are taken to be equal if they agree in size and in two independent 64-bit sums of their shingles.
+_DIGEST = ["size", "sum", "scrambled_sum"]
+
 
 def similarity_groups(
     docs: DataFrame,
@@ -85,9 +88,9 @@ def _groups(documents: DataFrame, similarity: Similarity, boundary: int | None,
     result_folder = new_folder(documents.sparkSession, "similarity-groups")
     texts = documents.select("doc_id", F.xxhash64("doc_id").alias("tag"), "text")
     with scratch_scope():
-        members, sets = _fold_equal_sets(texts, similarity)
-        folded = broadcast_if_small(members.where("doc_id <> set_id").select("doc_id"))
-        distinct_texts = texts.join(folded, "doc_id", "left_anti").drop("doc_id")
+        summaries = staged(_summaries(texts, similarity), "set-digests")
+        sets = staged(_fold_equal_sets(screen_sets(texts, summaries, similarity)), "distinct-sets")
+        distinct_texts = texts.join(broadcast_if_small(sets.select("tag")), "tag", "left_semi")
         ranked = staged(rank_sets(distinct_texts, sets, similarity), "ranked-sets")
 
         signer = Signer(similarity, cheapest_boundary(ranked) if boundary is None else boundary)
@@ -99,44 +102,42 @@ def _groups(documents: DataFrame, similarity: Similarity, boundary: int | None,
             .groupBy("set_id")
             .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
         )
-        groups = members.join(staged(outcomes, "linked-sets"), "set_id", "left").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(root, set_id) AS component_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
+        outcomes = sets.join(outcomes, "set_id", "left").selectExpr(
+            *_DIGEST, "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS links"
+        )
+        groups = summaries.join(staged(outcomes, "linked-sets"), _DIGEST, "left").selectExpr(
+            "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
         )
         return write_and_read(groups, f"{result_folder}/rows")
 
 
-def _fold_equal_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document with its set, and the distinct non-empty sets, each named after its lowest document."""
+def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each document the digest of its set, and what the screen must know of it beforehand."""
 
     def summarize(batches):
         for batch in in_slices(batches):
-            shingles = shingle_sets(batch["text"], similarity.shingle_words)
+            shingles = similarity.sets_of(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "tag": batch["tag"],
                     "size": shingles.sizes,
                     "sum": shingles.sums().view(np.int64),
                     "scrambled_sum": Lists(scramble(shingles.values), shingles.bounds).sums().view(np.int64),
+                    "posted": screened_sizes(shingles.sizes, similarity),
                     "sightings": sightings(shingles, batch["tag"].to_numpy()).to_arrow(),
                 }
             )
 
-    schema = "doc_id bigint, size bigint, sum bigint, scrambled_sum bigint, sightings array<bigint>"
-    summaries, digest = staged(texts.mapInArrow(summarize, schema), "set-digests"), ["size", "sum", "scrambled_sum"]
-    sets = (
-        summaries.where("size > 0")
-        .groupBy(*digest)
-        .agg(
-            F.min("doc_id").alias("set_id"),
-            F.count("*").alias("copies"),
-            F.min_by("sightings", "doc_id").alias("sightings"),
-        )
-    )
-    sets = staged(sets.withColumn("tag", F.xxhash64("set_id")), "distinct-sets")
-    members = summaries.join(sets, digest, "left").selectExpr(
-        "doc_id", "size", "coalesce(set_id, doc_id) AS set_id", "coalesce(copies, 1) AS copies"
+    numbers = ", ".join(f"{name} bigint" for name in ("doc_id", "tag", *_DIGEST, "posted"))
+    return texts.mapInArrow(summarize, f"{numbers}, sightings array<bigint>")
+
+
+def _fold_equal_sets(summaries: DataFrame) -> DataFrame:
+    """The distinct sets, each named after its lowest document, so that copies cost nothing further."""
+    sets = summaries.groupBy(*_DIGEST).agg(
+        F.min("doc_id").alias("set_id"),
+        F.count("*").alias("copies"),
+        F.min_by("sightings", "doc_id").alias("sightings"),
     )
-    return staged(members, "set-members"), sets
+    return sets.withColumn("tag", F.xxhash64("set_id"))

@@ -1,140 +1,70 @@
-"""Ordering every set's shingles from rare to common, and dropping the sets that cannot have a partner.
+"""Ruling out the sets that cannot have a partner, and ordering the others' shingles from rare to common.
 
-This is the only step that moves all shingles of the corpus. They travel packed, as one row per slice of
-input and bucket of shingles, so that Spark's cost per row is shared by thousands of them. A shingle that only
-one set has cannot add to any overlap and goes no further. That ends most shingles, and with them most sets.
+Both steps rest on one fact. A set lacks at most `slack` of its shingles in any partner, so in any order that
+all sets agree on, its first k common shingles lie among its first `slack + k`.
 """
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import Lists, find, in_slices, ranges, run_bounds, scramble
+from meterbook.llm.arrays import Lists
+from meterbook.llm.jaccard.census import frequencies_of, judge_by_shared_tokens
 from meterbook.llm.jaccard.similarity import Similarity
-from meterbook.llm.words import shingle_sets
-from meterbook.plans.groups import shuffle_partitions
-
-# A token is a shingle's frequency class followed by this many bits of its hash, so tokens sort rarest first.
-_HASH_BITS = 57
-_CLASSES_PER_DOUBLING = 1.5
-
-_SMALLEST_BUCKET, _LARGEST_BUCKET = 1 << 18, 1 << 22
 
-# One occurrence of a shingle in `_SIGHTING_ODDS` is reported, to find the shingles too common for one bucket.
-_SIGHTING_ODDS = 1024
-_SIGHTINGS_OF_A_HOT_SHINGLE = 8
-_MOST_HOT_SHINGLES = 1 << 20
+# The screen looks for one common shingle per this many of a set's own. Asking for more would post more of them.
+_SHINGLES_PER_WITNESS = 10
 
-_PACKED = "bucket bigint, tags array<bigint>, values array<bigint>"
 _RANKED = "set_id bigint, size bigint, copies bigint, tokens array<bigint>, prefix bigint, scan_cost double"
 
 
-def sightings(shingles: Lists, tags: np.ndarray) -> Lists:
-    """A thin, repeatable sample of each set's shingles, for `HotShingles`."""
-    draws = scramble(shingles.values + np.repeat(tags.view(np.uint64), shingles.sizes))
-    return shingles.where(draws < np.uint64(2**64 // _SIGHTING_ODDS))
+def screened_sizes(sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """How many shingles `screen_sets` posts for sets of these sizes."""
+    return np.minimum(similarity.slack(sizes) + _witnesses(sizes), sizes)
 
 
-@dataclass(frozen=True)
-class HotShingles:
-    """Shingles whose occurrences are salted over all buckets, with their estimated frequencies.
+def screen_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of `sets` that may have a partner or a copy, judging by their first shingles in order of hash.
 
-    The join is exact under any order of shingles that all sets agree on, so estimates change no result.
+    That is about a quarter of the shingles, and it is all that ever travels of a document that is like no other.
+    A partner is at least as large as the least overlap, so both sets post the witnesses of that size.
     """
+    columns = sets.columns
 
-    shingles: np.ndarray
-    frequencies: np.ndarray
+    def first_shingles(some_texts: pa.Array) -> Lists:
+        shingles = similarity.sets_of(some_texts)
+        return shingles.first(screened_sizes(shingles.sizes, similarity))
 
-    @classmethod
-    def among(cls, sets: DataFrame) -> "HotShingles":
-        seen = sets.select(F.explode("sightings").alias("shingle")).groupBy("shingle").count()
-        hot = seen.where(F.col("count") >= _SIGHTINGS_OF_A_HOT_SHINGLE)
-        hot = hot.orderBy(F.desc("count"), "shingle").limit(_MOST_HOT_SHINGLES).toArrow()
-        return cls(hot["shingle"].to_numpy(), hot["count"].to_numpy() * _SIGHTING_ODDS)
+    def with_enough_witnesses(own_sets: pa.Table, shared: Lists) -> pa.Table:
+        needed = _witnesses(similarity.least_overlap(own_sets["size"].to_numpy()))
+        return own_sets.select(columns).filter(shared.sizes >= needed)
 
+    return judge_by_shared_tokens(texts, sets, first_shingles, with_enough_witnesses, sets.schema)
 
-def rank_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that share enough shingles with others to have a partner.
 
-    Args:
-        texts: (tag, text) of one document per set, where `tag` is a one-to-one hash of the set's id.
-        sets: (tag, set_id, size, copies, sightings) of the same sets.
+def rank_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough of all their shingles with others to have a partner.
 
     Returns:
         set_id, size, copies; `tokens`, its shared shingles in order; `prefix`, how many leading tokens must hold
         the first one it has in common with any partner; and `scan_cost`, the length of their inverted lists.
     """
-    total = sets.select(F.sum("size")).first()[0] or 1
-    spread = min(math.ceil(total / _SMALLEST_BUCKET), 4 * shuffle_partitions(sets.sparkSession))
-    buckets = max(spread, math.ceil(total / _LARGEST_BUCKET))
-    hot = HotShingles.among(sets)
-
-    def post(batches):
-        for batch in in_slices(batches, 8 << 20):
-            parts = [shingle_sets(part["text"], similarity.shingle_words) for part in in_slices([batch])]
-            shingles = np.concatenate([part.values for part in parts]).view(np.int64)
-            tags = np.repeat(batch["tag"].to_numpy(), np.concatenate([part.sizes for part in parts]))
-            yield _packed(np.where(find(hot.shingles, shingles) < 0, shingles, tags), buckets, tags, shingles)
-
-    def count(postings: pa.Table) -> pa.Table:
-        tags, tokens = _shared_tokens(*_unpacked(postings), hot)
-        return pa.table(_packed(tags, buckets, tags, tokens))
-
-    def assemble(replies: pa.Table, own_sets: pa.Table) -> pa.Table:
-        return _possible_partners(*_unpacked(replies), own_sets, similarity)
-
-    replies = texts.mapInArrow(post, _PACKED).groupBy("bucket").applyInArrow(count, _PACKED)
-    sets = sets.select(F.pmod("tag", F.lit(buckets)).alias("bucket"), "tag", "set_id", "size", "copies")
-    return replies.groupBy("bucket").cogroup(sets.groupBy("bucket")).applyInArrow(assemble, _RANKED)
-
-
-def _packed(keys: np.ndarray, buckets: int, tags: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that the keys fall into, with its (tag, value) pairs as two lists."""
-    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bounds = run_bounds(bucket[order])
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-            "tags": Lists(tags[order], bounds).to_arrow(),
-            "values": Lists(values[order], bounds).to_arrow(),
-        }
-    )
-
-
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return Lists.from_arrow(rows["tags"]).values, Lists.from_arrow(rows["values"]).values
-
-
-def _shared_tokens(tags: np.ndarray, shingles: np.ndarray, hot: HotShingles) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences, as (tags, tokens), of those shingles of one bucket that several sets have."""
-    which = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    frequencies = np.bincount(which)[which]
-    heat = find(hot.shingles, shingles)
-    frequencies[heat >= 0] = hot.frequencies[heat[heat >= 0]]
-    shared = np.flatnonzero(frequencies > 1)
-    classes = np.minimum(np.log2(frequencies[shared]) * _CLASSES_PER_DOUBLING, 63).astype(np.int64)
-    return tags[shared], classes << _HASH_BITS | shingles[shared] & (2**_HASH_BITS - 1)
-
-
-def _possible_partners(tags: np.ndarray, tokens: np.ndarray, sets: pa.Table, similarity: Similarity) -> pa.Table:
-    owners = find(sets["tag"].to_numpy(), tags)
-    shared = np.bincount(owners, minlength=len(sets))
-    prefix = shared - similarity.least_overlap(sets["size"].to_numpy()) + 1
-    possible = prefix > 0
-    kept = np.flatnonzero(possible[owners])
-    ranked = Lists.of_sizes(tokens[kept[np.argsort(owners[kept])]], shared[possible]).sorted_distinct()
-    prefix = np.minimum(prefix[possible], ranked.sizes)
-    classes = ranked.values[ranges(ranked.bounds[:-1], prefix)] >> _HASH_BITS
-    return pa.table(
-        {
-            **{name: sets[name].to_numpy()[possible] for name in ("set_id", "size", "copies")},
-            "tokens": ranked.to_arrow(),
-            "prefix": prefix,
-            "scan_cost": Lists.of_sizes(2 ** ((classes + 0.5) / _CLASSES_PER_DOUBLING), prefix).sums(),
+
+    def ranked(own_sets: pa.Table, shared: Lists) -> pa.Table:
+        tokens = shared.sorted_distinct()
+        prefix = shared.sizes - similarity.least_overlap(own_sets["size"].to_numpy()) + 1
+        leading = tokens.first(np.maximum(prefix, 0))
+        columns = {
+            **{name: own_sets[name] for name in ("set_id", "size", "copies")},
+            "tokens": tokens.to_arrow(),
+            "prefix": leading.sizes,
+            "scan_cost": Lists(frequencies_of(leading.values), leading.bounds).sums(),
         }
-    )
+        return pa.table(columns).filter(prefix > 0)
+
+    return judge_by_shared_tokens(texts, sets.withColumn("posted", F.col("size")), similarity.sets_of, ranked, _RANKED)
+
+
+def _witnesses(sizes: np.ndarray) -> np.ndarray:
+    return sizes // _SHINGLES_PER_WITNESS + 1

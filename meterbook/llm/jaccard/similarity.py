@@ -4,6 +4,10 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+
+from meterbook.llm.arrays import Lists
+from meterbook.llm.words import shingle_sets
 
 
 @dataclass(frozen=True)
@@ -24,9 +28,17 @@ class Similarity:
     def _ratio(self) -> Fraction:
         return Fraction(round(self.threshold * 10**6), 10**6)
 
+    def sets_of(self, texts: pa.Array) -> Lists:
+        """The distinct shingles of each text, in order of their hashes."""
+        return shingle_sets(texts, self.shingle_words)
+
     def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
         """How many shingles a set of each size shares with any set that it links to."""
         return -(-sizes * self._ratio.numerator // self._ratio.denominator)
 
+    def slack(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its shingles a set of each size can lack in a set that it links to."""
+        return sizes - self.least_overlap(sizes)
+
     def links(self, overlaps: np.ndarray, sizes: np.ndarray, other_size: int) -> np.ndarray:
         return overlaps * self._ratio.denominator >= (sizes + other_size - overlaps) * self._ratio.numerator

@@ -2,10 +2,11 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterbook.llm.jaccard import Similarity, keep_one_per_group, ranking, similarity_groups
+from meterbook.llm.jaccard import Similarity, census, keep_one_per_group, ranking, similarity_groups
 from meterbook.llm.jaccard.signatures import cheapest_boundary
 from meterbook.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles
@@ -58,8 +59,8 @@ def test_groups_and_links_equal_those_of_comparing_all_pairs(spark, similarity,
 
 
 def test_salting_hot_shingles_changes_nothing(spark, monkeypatch, any_lookup_size):
-    monkeypatch.setattr(ranking, "_SIGHTING_ODDS", 2)
-    monkeypatch.setattr(ranking, "_SMALLEST_BUCKET", 500)
+    monkeypatch.setattr(census, "_SIGHTING_ODDS", 2)
+    monkeypatch.setattr(census, "_SMALLEST_BUCKET", 500)
     texts = [text and f"a line that all of these texts open with\n{text}" for text in drifting_copies(300)]
     assert_rows(similarity_groups(documents(spark, texts).repartition(3)), all_pairs(texts, Similarity()))
 
@@ -71,6 +72,22 @@ def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     assert_rows(groups.select("doc_id", "component_id"), enumerate([0, 0, 2, 3, 3]))
 
 
+@pytest.mark.parametrize("threshold", [0.05, 0.5, 0.8, 0.85, 1])
+def test_the_screen_keeps_linked_sets_even_if_their_own_shingles_all_come_first(threshold):
+    similarity = Similarity(threshold=threshold)
+    overlap, own, others = np.mgrid[1:120, :60, :60].reshape(3, -1)
+    size, other_size = overlap + own, overlap + others
+    posted_by_both = np.minimum(
+        ranking.screened_sizes(size, similarity) - own, ranking.screened_sizes(other_size, similarity) - others
+    )
+    is_kept = posted_by_both >= ranking._witnesses(similarity.least_overlap(size))
+    assert is_kept[similarity.links(overlap, size, other_size)].all()
+
+
+def test_the_screen_posts_a_quarter_of_a_long_document():
+    assert ranking.screened_sizes(np.array([0, 1, 1000]), Similarity(threshold=0.85)).tolist() == [0, 1, 251]
+
+
 def test_long_lists_move_the_boundary_up(spark):
     def boundary(list_length):
         rows = [(size, size // 5, float(size // 5 * list_length)) for size in (20, 100, 5000)]
