@@ -21,7 +21,7 @@ _SUBWORD_BYTES = np.array([2, 3, 4, 5])
 _LONGEST_SNIPPET_WORDS = 48
 _SNIPPETS_PER_STEP = 2000
 _ROWS_PER_SUM = 1 << 14
-_SLICE_BYTES = 4 << 20
+_WORDS_PER_STEP = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -113,19 +113,27 @@ class LanguageModel:
         """Raw logits, word counts as a column, and familiarity. Each distinct word of a slice is embedded once."""
         sums = np.zeros((len(texts), len(self.weights) + 2))
         word_counts = np.ones((len(texts), 1))
-        for rows in text_slices(texts, _SLICE_BYTES):
+        for rows in text_slices(texts):
             words = _words(texts[rows])
             distinct = pa.array(words.hashes().values).dictionary_encode()
             which, instance = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
             instance[which] = np.arange(len(which))
-            subwords = _subwords(words, instance, len(self.embeddings))
-            was_met = Lists((self.embeddings[:, 0] != 0)[subwords.values].astype(np.int32), subwords.bounds)
-            by_word = np.column_stack([_row_sums(self.embeddings, subwords), was_met.sums(), subwords.sizes])
-            sums[rows] = _row_sums(by_word.astype(np.float32), Lists(which, words.bounds))
+            sums[rows] = _row_sums(self._word_sums(words, instance), Lists(which, words.bounds))
             word_counts[rows, 0] = np.maximum(np.diff(words.bounds), 1)
         averages = sums / np.maximum(sums[:, -1:], 1)
         return averages[:, :-2] @ self.weights, word_counts, averages[:, -2]
 
+    def _word_sums(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """A row per chosen word: the sum of its subwords' embeddings, how many of them training met, and how many."""
+        sums = np.zeros((len(chosen), len(self.weights) + 2), np.float32)
+        was_met = (self.embeddings[:, 0] != 0).astype(np.int32)
+        for start in range(0, len(chosen), _WORDS_PER_STEP):
+            part = slice(start, start + _WORDS_PER_STEP)
+            subwords = _subwords(words, chosen[part], len(self.embeddings))
+            met = Lists(was_met[subwords.values], subwords.bounds).sums()
+            sums[part] = np.column_stack([_row_sums(self.embeddings, subwords), met, subwords.sizes])
+        return sums
+
 
 def _words(texts: pa.Array) -> Words:
     return Words.of_letters(pc.utf8_lower(texts))

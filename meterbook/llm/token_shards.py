@@ -36,7 +36,7 @@ _SEQUENCE_COLUMNS = "number bigint, n_tokens int, doc_ids array<bigint>, doc_sta
 # One task packs a block, and pads only its last sequence. The limit bounds the broadcast of block offsets.
 _DOCUMENTS_PER_BLOCK = 4096
 _MOST_BLOCKS = 1 << 18
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -2,23 +2,23 @@
 
 import base64
 import os
-from itertools import chain
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from meterbook.llm.arrays import Lists, ranges
-from meterbook.llm.words import utf8_bytes
+from meterbook.llm.arrays import Lists
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text before merging. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes quadratic time in the length of an unbroken run, so longer runs are encoded in parts.
-_LONGEST_RUN = 2000
+# The tokenizer gives up on a run of a million blanks, so a long text is encoded in parts. They end
+# between a word and a blank, where `SPLIT_PATTERN` cuts as well, unless there is no such place.
+_PART = re.compile(r"(?s).{1,100000}(?:\Z|(?<=\S)(?= ))|.{1,100000}")
 
 
 def load_vocabulary(path: str | None = None) -> tiktoken.Encoding:
@@ -33,38 +33,10 @@ def load_vocabulary(path: str | None = None) -> tiktoken.Encoding:
 
 
 def encode(vocabulary: tiktoken.Encoding, texts: pa.Array) -> Lists:
-    """The token ids of each whole text. A null has none, and names of special tokens are ordinary text.
-
-    Texts repeat their words, so they are cut where `SPLIT_PATTERN` is sure to cut as well, and each
-    distinct piece is merged only once.
-    """
-    raw = utf8_bytes(texts)
-    cuts = _safe_cuts(raw)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw.values))
-    pieces = pieces.dictionary_encode()
-    merged = [_encode_piece(vocabulary, piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
-    known = Lists.of_sizes(np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.int64))
-    which = pieces.indices.to_numpy()
-    sizes = known.sizes[which]
-    by_piece = Lists.of_sizes(known.values[ranges(known.bounds[which], sizes)], sizes)
-    return Lists(by_piece.values, by_piece.bounds[np.searchsorted(cuts, raw.bounds)])
-
-
-def _safe_cuts(raw: Lists) -> np.ndarray:
-    """Positions around each text, after an ASCII word, and before a blank that leads into visible ASCII."""
-    data = raw.values
-    folded = data | 0x20
-    is_letter = (folded >= ord("a")) & (folded <= ord("z"))
-    is_visible = (data > 0x20) & (data < 0x7F)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    cut[:-2] |= (data[:-1] == 0x20) & is_visible[1:]
-    cut[raw.bounds] = True
-    return np.flatnonzero(cut)
-
-
-def _encode_piece(vocabulary: tiktoken.Encoding, piece: str) -> list[int]:
-    if len(piece) <= _LONGEST_RUN:
-        return vocabulary.encode_ordinary(piece)
-    parts = (piece[start : start + _LONGEST_RUN] for start in range(0, len(piece), _LONGEST_RUN))
-    return [token for part in parts for token in vocabulary.encode_ordinary(part)]
+    """The token ids of each whole text. A null has none, and names of special tokens are ordinary text."""
+    ids, sizes = [np.empty(0, np.uint32)], []
+    for text in texts.fill_null("").to_pylist():
+        parts = [vocabulary.encode_to_numpy(part, disallowed_special=()) for part in _PART.findall(text)]
+        ids += parts
+        sizes.append(sum(map(len, parts)))
+    return Lists.of_sizes(np.concatenate(ids).view(np.int32), np.array(sizes, np.int64))

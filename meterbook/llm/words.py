@@ -21,7 +21,7 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
-def utf8_bytes(texts: pa.Array) -> Lists:
+def _utf8_bytes(texts: pa.Array) -> Lists:
     """The bytes of each text; a null has none."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -56,7 +56,7 @@ class Words:
     @classmethod
     def _split(cls, texts: pa.Array, translation: bytes) -> "Words":
         nothing, blank = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-        spaced = utf8_bytes(pc.binary_join_element_wise(nothing, texts, blank))
+        spaced = _utf8_bytes(pc.binary_join_element_wise(nothing, texts, blank))
         data = spaced.values.tobytes().translate(translation) + b" " * 8
         in_word = np.frombuffer(data, np.uint8) != _BLANK
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])

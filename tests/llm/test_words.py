@@ -53,7 +53,7 @@ def test_slices_cover_every_row_once():
 
 @given(texts=TEXTS)
 @settings(deadline=None, max_examples=500)
-def test_encoding_by_pieces_equals_encoding_whole_texts(vocabulary, texts):
+def test_encoding_many_texts_equals_encoding_each(vocabulary, texts):
     encoded = encode(vocabulary, pa.array(texts, pa.string()))
     assert encoded.to_arrow().to_pylist() == [vocabulary.encode_ordinary(text or "") for text in texts]
 
@@ -63,3 +63,8 @@ def test_endless_runs_and_special_token_names_survive_a_round_trip(vocabulary):
     encoded = encode(vocabulary, pa.array(texts))
     assert [vocabulary.decode(encoded[row].tolist()) for row in range(3)] == texts
     assert vocabulary.eot_token not in encoded.values
+
+
+def test_cutting_a_very_long_text_changes_no_token(vocabulary):
+    text = "it's  one,\n two \xa0 三 " * 30_000
+    assert encode(vocabulary, pa.array([text]))[0].tolist() == vocabulary.encode_ordinary(text)
