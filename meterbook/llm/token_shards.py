@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import Lists, in_slices, ranges
 from meterbook.llm.frames import releasing_shuffles, staged
 from meterbook.llm.permutation import permute
 from meterbook.llm.tokenizer import encode
+from meterbook.plans.groups import shuffle_partitions
 from meterbook.plans.workspace import scratch_scope, write_and_read
 from meterbook.sources.filesystem import Location
 
@@ -36,6 +37,7 @@ _SEQUENCE_COLUMNS = "number bigint, n_tokens int, doc_ids array<bigint>, doc_sta
 # One task packs a block, and pads only its last sequence. The limit bounds the broadcast of block offsets.
 _DOCUMENTS_PER_BLOCK = 4096
 _MOST_BLOCKS = 1 << 18
+_COPIES_PER_BLOCK = 16
 _SLICE_BYTES = 1 << 20
 
 
@@ -130,25 +132,32 @@ def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _shuffled_blocks(rows: DataFrame, key: int) -> DataFrame:
-    """The rows in a keyed random order, with one partition per block."""
-    total, most_repeats = rows.groupBy("doc_id").count().agg(F.sum("count"), F.max("count")).first()
-    rows = _numbered_copies(rows, most_repeats) if (most_repeats or 0) > 1 else rows.selectExpr("*", "0L AS copy")
-    blocks = min(math.ceil((total or 1) / _DOCUMENTS_PER_BLOCK), _MOST_BLOCKS)
+    """The rows in a keyed random order, with one partition per block.
+
+    The few copies that a mix makes of a row share a block, so that they can be numbered there without another
+    shuffle. Each draws a place of its own, and the permutation of the sequences then carries them far apart.
+    """
+    total, most_repeats = rows.groupBy("doc_id").count().agg(F.sum("count"), F.max("count")).fillna(1).first()
+    blocks = min(math.ceil(total / _DOCUMENTS_PER_BLOCK), _MOST_BLOCKS)
+    rows = _in_handfuls(rows) if most_repeats > _COPIES_PER_BLOCK else rows.selectExpr("*", "0L AS handful")
+    copy = F.row_number().over(Window.partitionBy("draw", "block").orderBy("doc_id")) if most_repeats > 1 else F.lit(1)
     return (
-        rows.withColumn("draw", F.xxhash64(F.lit(key), "doc_id", "text", "copy"))
-        .repartitionById(blocks, F.pmod("draw", F.lit(blocks)).cast("int"))
-        .sortWithinPartitions("draw", "doc_id")
+        rows.withColumn("draw", F.xxhash64(F.lit(key), "doc_id", "text", "handful"))
+        .withColumn("block", F.pmod("draw", F.lit(blocks)).cast("int"))
+        .repartitionById(blocks, "block")
+        .withColumn("place", F.xxhash64("draw", copy))
+        .sortWithinPartitions("place", "doc_id")
         .select("doc_id", "text")
     )
 
 
-def _numbered_copies(rows: DataFrame, most_repeats: int) -> DataFrame:
-    """Number equal rows by `copy`, so that they draw different places. Many tasks expand a much repeated row."""
+def _in_handfuls(rows: DataFrame) -> DataFrame:
+    """Cut the copies of each row into numbered handfuls, so that a much repeated row spreads over many blocks."""
     step = _DOCUMENTS_PER_BLOCK
     runs = rows.groupBy("doc_id", "text").count().selectExpr("*", f"explode(sequence(0L, count - 1, {step})) AS first")
-    if most_repeats > step:
-        runs = runs.where("first = 0").union(runs.where("first > 0").repartition("doc_id", "first"))
-    return runs.selectExpr("doc_id", "text", f"explode(sequence(first, least(first + {step}, count) - 1)) AS copy")
+    runs = runs.where("first = 0").union(runs.where("first > 0").repartition("doc_id", "first"))
+    copies = runs.selectExpr("*", f"explode(sequence(first, least(first + {step}, count) - 1)) AS copy")
+    return copies.selectExpr("doc_id", "text", f"copy div {_COPIES_PER_BLOCK} AS handful")
 
 
 def _pack(
@@ -205,16 +214,17 @@ def _with_slots(packed: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _write_shards(slotted: DataFrame, shards: range, path: str) -> None:
-    """Write each of these shards from one task.
+    """Write these shards, one range of them from each task. Slots are dense, so the ranges need no sampling.
 
     Spark's text sink passes bytes through unchanged and commits files safely under retries on any file
     system. It insists on a separator, which here supplies the top byte of the count: always zero.
     """
     count_bytes = [F.unhex(F.lpad(F.hex(F.shiftright("n_tokens", shift) % 256), 2, "0")) for shift in (0, 8, 16)]
+    tasks = min(len(shards), shuffle_partitions(slotted.sparkSession))
     records = (
         slotted.where(F.col("shard").between(shards[0], shards[-1]))
         .select("shard", "slot", F.concat("token_bytes", *count_bytes).cast("string").alias("record"))
-        .repartitionById(len(shards), F.col("shard") - shards[0])
+        .repartitionById(tasks, F.expr(f"int((shard - {shards[0]}) * {tasks}L div {len(shards)})"))
         .sortWithinPartitions("shard", "slot")
         .drop("slot")
     )

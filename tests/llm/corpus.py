@@ -5,6 +5,7 @@ import re
 import string
 from collections.abc import Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
@@ -17,6 +18,17 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", enumerate(texts))
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them dies after passing them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor went away")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> list[str]:
     """Lower-case words without digits, drawn evenly from a vocabulary of that size."""
     spell = str.maketrans(string.digits, "bdfgkpqrvz")

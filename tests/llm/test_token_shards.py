@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from meterbook.llm import token_shards
 from meterbook.llm.permutation import permute
 from meterbook.llm.token_shards import Layout, read_sequences, write_token_shards
-from tests.llm.corpus import ODD_TEXTS, documents, prose, records
-from tests.support import frame
+from tests.llm.corpus import ODD_TEXTS, documents, failing_once, prose, records
+from tests.support import frame, plan_of
 
 SMALL = {"sequence_length": 300, "sequences_per_shard": 16}
 
@@ -67,13 +67,23 @@ def test_shards_hold_every_token_where_the_index_says(spark, vocabulary, rows, t
         assert [sequence.tolist() for sequence in read_sequences(str(tmp_path), slot)] == sequences[slot:]
 
 
-def test_the_bytes_follow_the_key_and_not_the_partitioning(spark, vocabulary, rows, tmp_path):
+def test_the_copies_of_a_mix_are_not_packed_side_by_side(spark, vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards, "_DOCUMENTS_PER_BLOCK", 300)
+    docs = documents(spark, [f"text number {number}" for number in range(300)])
+    index = records(write_token_shards(docs.union(docs), str(tmp_path), vocabulary, sequence_length=30))
+    begun = [[key for key, start in zip(row["doc_ids"], row["doc_starts"]) if start >= 0] for row in index]
+    assert Counter(key for keys in begun for key in keys) == dict.fromkeys(range(300), 2)
+    assert sum(len(keys) - len(set(keys)) for keys in begun) < 15
+    assert plan_of(token_shards._shuffled_blocks(docs.union(docs), key=0)).count(") Exchange") == 1
+
+
+def test_the_bytes_follow_the_key_and_not_partitioning_or_retries(spark, vocabulary, rows, tmp_path):
     def written(name, docs, **options):
         write_token_shards(docs, str(tmp_path / name), vocabulary, **SMALL, **options)
         return [file.read_bytes() for file in sorted((tmp_path / name).glob("shards/*/part-*"))]
 
     docs = frame(spark, "doc_id bigint, text string", rows)
-    assert written("a", docs) == written("b", docs.repartition(5), waves=1) != written("c", docs, key=1)
+    assert written("a", docs) == written("b", failing_once(docs.repartition(5)), waves=1) != written("c", docs, key=1)
 
 
 def test_no_documents_give_no_shards_and_nothing_is_overwritten(spark, vocabulary, tmp_path):
