@@ -3,13 +3,14 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterbook.llm.frames import staged
 from meterbook.llm.queries import BENCHMARK, DOCUMENTS
 from meterbook.llm.token_shards import read_sequences
-from tests.llm.corpus import records
-from tests.support import arrow_table, read_table, sample_dir
+from tests.llm.corpus import failing_once, records
+from tests.support import arrow_table, frame, read_table, sample_dir
 
 UNREADABLE, COPY, NEAR_COPY, LEAK = {900, 901, 902}, 903, 904, 905
 
@@ -53,6 +54,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
     assert begun == kept[3]
 
 
+def test_every_stage_takes_odd_rows_and_survives_failing_tasks(spark, data_dir):
+    clean = [row for row in read_table(data_dir, "documents") if row[0] < 90 and row[0] != 5]
+    very_long = " ".join(clean[0][1].split()[::-1] * 300)
+    odd = [(1000, None, None, None, None), (1001, "", "en", "a", 0), (1002, very_long, "en", "a", 0)]
+    odd += [(None, *clean[0][1:])] * 2
+    clashing = ("row", "tag", "size", "document", "group", "draw", "block", "verdict", "count")
+    docs = frame(spark, DOCUMENTS.schema, clean + odd).withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    *filtered, mixed, index = (
+        records(stage(spark, failing_once(docs.coalesce(2)), data_dir)) for _, stage in corpus_pipeline.STAGES
+    )
+
+    every_row = Counter(row[0] for row in clean + odd)
+    kept = [Counter(row["doc_id"] for row in rows) for rows in filtered]
+    assert kept == [every_row - Counter([1000, 1001]), every_row, every_row]
+    assert all(row[name] == "mine" for rows in (*filtered, mixed) for row in rows for name in clashing)
+    assert Counter(row["doc_id"] for row in mixed)[None] == 4
+    begun = Counter(key for row in index for key, start in zip(row["doc_ids"], row["doc_starts"]) if start >= 0)
+    assert begun == every_row
+
+
 def test_an_empty_corpus_runs_through_to_empty_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], []), str(tmp_path / "out")).count() == 0
     assert list(read_sequences(str(tmp_path / "out"))) == []
