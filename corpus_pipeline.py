@@ -1,8 +1,13 @@
 """From raw documents to token shards in training order.
 
-Every stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last keep the columns of `docs`.
+Every stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last keep the columns of `docs`,
+whatever their names. Texts are read whole at any length, and no rows in give no rows out.
+
+    spark-submit corpus_pipeline.py DATA_DIR NEW_OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.llm.decontamination import find_leaks, remove_contaminated
@@ -12,31 +17,48 @@ from meterbook.llm.language_id import keep_identified, train_language_model
 from meterbook.llm.queries import BENCHMARK, DOCUMENTS, is_held_out, standard_mix
 from meterbook.llm.token_shards import write_token_shards
 from meterbook.llm.tokenizer import load_vocabulary
-from meterbook.plans.workspace import new_folder
+from meterbook.plans.workspace import new_folder, scratch_scope
+from meterbook.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be named with confidence."""
+    """Drop the documents whose language cannot be named with confidence, such as null texts and those without letters.
+
+    The model learns from rows that have both an id and a `lang`; without any, every document is dropped. Repeated
+    rows all stay or all go.
+    """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that share four fifths of their five-word shingles."""
+    """Keep the lowest id of each group of documents that share four fifths of their five-word shingles.
+
+    Of rows with one id, one stays. Rows without an id or without words are not compared, and stay.
+    """
     return keep_one_per_group(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, copied or with its names and numbers replaced."""
+    """Drop the documents that hold a benchmark item, copied or with its names and numbers replaced.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts are clean.
+    """
     return remove_contaminated(docs, find_leaks(docs, BENCHMARK.read(spark, sf_dir)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents to meet its target."""
+    """Thin out or repeat each source's documents to meet its target.
+
+    Null is a source of its own, a null text has no size, and repeated rows are each taken equally often.
+    """
     return standard_mix(docs).apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the shards and return their index. Without `output_dir` they last as long as the application."""
+    """Write the shards and return their index. Without `output_dir` they last as long as the application.
+
+    Every row is written, repeats and null ids included. A null or empty text is just its end-of-text token.
+    """
     return write_token_shards(docs, output_dir or new_folder(spark, "token-shards"), load_vocabulary())
 
 
@@ -51,8 +73,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each reading what the one before wrote, and return the shards' index."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs, output_dir = DOCUMENTS.read(spark, sf_dir), output_dir or new_folder(spark, "token-shards")
     *preparing, (_, write) = STAGES
-    for name, stage in preparing:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return write(spark, docs, sf_dir, output_dir)
+    with scratch_scope():
+        for name, stage in preparing:
+            docs = staged(stage(spark, docs, sf_dir), name)
+        return write(spark, docs, sf_dir, output_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards in training order.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    args = parser.parse_args()
+    index = run(build_session(), args.data_dir, args.output_dir)
+    index.selectExpr("count(DISTINCT shard) AS shards", "count(*) AS sequences", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
