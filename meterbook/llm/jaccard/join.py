@@ -6,11 +6,11 @@ applied to the prefixes in which any two sets above a Jaccard threshold must ove
 1. `ranking` screens out the documents with too many shingles of their own to have any partner.
 2. Equal sets among the others are folded into one, and `ranking` orders their shingles by frequency.
 3. `signatures` picks the boundary between small and large sets by cost, and lists what each set meets on.
-4. `verification` checks the candidates in bounded tiles and reports link counts and spanning trees.
-5. Connected components join the trees.
+4. `crowds` settles the bulk of each huge group of near copies in linear time.
+5. `verification` checks all other candidates in bounded tiles and reports link counts and spanning trees.
+6. Connected components join the trees.
 
-Nothing is capped, so no link is lost. Shingles are compared by 57-bit hashes. Counting every link within a
-group of near copies takes work quadratic in its size, which is spread evenly and never becomes rows.
+Nothing is capped, so no link is lost, and pairs never become rows. Shingles are compared by 57-bit hashes.
 """
 
 import numpy as np
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from meterbook.llm.arrays import Lists, in_slices, scramble
 from meterbook.llm.frames import broadcast_if_small, staged, unwrapped, wrapped
 from meterbook.llm.jaccard.census import sightings
+from meterbook.llm.jaccard.crowds import cliques_within, connected_camps
 from meterbook.llm.jaccard.ranking import rank_sets, screen_sets, screened_sizes
 from meterbook.llm.jaccard.signatures import Signer, cheapest_boundary
 from meterbook.llm.jaccard.similarity import Similarity
-from meterbook.llm.jaccard.verification import verified_links
+from meterbook.llm.jaccard.verification import Neighborhoods
 from meterbook.plans.components import connected_components
 from meterbook.plans.groups import latest_per_key
 from meterbook.plans.workspace import new_folder, scratch_scope, write_and_read
@@ -38,6 +39,7 @@ def similarity_groups(
     similarity: Similarity = Similarity(),
     boundary: int | None = None,
     block_sets: int = 256,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -53,8 +55,10 @@ def similarity_groups(
     Args:
         boundary: the size from which a set counts as large; by default the cheapest.
         block_sets: about half the number of sets that a task compares at once. Neither changes a result.
+        count_links: without `n_links`, sets that are known to be connected need not be compared. That saves
+            quadratic work in a huge group whose members are not all close to one center.
     """
-    return _groups(_one_row_per_id(docs, id_column, text_column), similarity, boundary, block_sets)
+    return _groups(_one_row_per_id(docs, id_column, text_column), similarity, boundary, block_sets, count_links)
 
 
 def keep_one_per_group(
@@ -69,7 +73,8 @@ def keep_one_per_group(
     A text without words is a group of its own, and rows without an id all stay.
     """
     documents = _one_row_per_id(docs, id_column, text_column)
-    surplus = _groups(documents, similarity, None, block_sets).where("doc_id <> component_id").select("doc_id")
+    groups = _groups(documents, similarity, None, block_sets, count_links=False)
+    surplus = groups.where("doc_id <> component_id").select("doc_id")
     kept = unwrapped(documents.join(broadcast_if_small(surplus), "doc_id", "left_anti"))
     return kept.union(docs.where(F.isnull(id_column)))
 
@@ -84,7 +89,9 @@ def _one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     return rows.select("row", "doc_id", text.alias("text"))
 
 
-def _groups(documents: DataFrame, similarity: Similarity, boundary: int | None, block_sets: int) -> DataFrame:
+def _groups(
+    documents: DataFrame, similarity: Similarity, boundary: int | None, block_sets: int, count_links: bool
+) -> DataFrame:
     result_folder = new_folder(documents.sparkSession, "similarity-groups")
     texts = documents.select("doc_id", F.xxhash64("doc_id").alias("tag"), "text")
     with scratch_scope():
@@ -94,21 +101,31 @@ def _groups(documents: DataFrame, similarity: Similarity, boundary: int | None,
         ranked = staged(rank_sets(distinct_texts, sets, similarity), "ranked-sets")
 
         signer = Signer(similarity, cheapest_boundary(ranked) if boundary is None else boundary)
-        links = staged(verified_links(ranked, signer, block_sets), "links")
-        components = connected_components(links.selectExpr("set_id AS node", "root AS neighbor"))
-        outcomes = (
-            links.drop("root")
-            .unionByName(components.withColumnRenamed("node", "set_id"), allowMissingColumns=True)
-            .groupBy("set_id")
-            .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-        )
-        outcomes = sets.join(outcomes, "set_id", "left").selectExpr(
+        outcomes = sets.join(_linked_sets(ranked, signer, block_sets, count_links), "set_id", "left").selectExpr(
             *_DIGEST, "coalesce(root, set_id) AS root", "copies - 1 + coalesce(links, 0) AS links"
         )
         groups = summaries.join(staged(outcomes, "linked-sets"), _DIGEST, "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
         )
-        return write_and_read(groups, f"{result_folder}/rows")
+        return write_and_read(groups if count_links else groups.drop("n_links"), f"{result_folder}/rows")
+
+
+def _linked_sets(ranked: DataFrame, signer: Signer, block_sets: int, count_links: bool) -> DataFrame:
+    """(set_id, root, links) of each set that has a partner, where `root` is the lowest set of its component."""
+    neighborhoods = Neighborhoods.of(ranked, signer, block_sets)
+    camps = connected_camps(neighborhoods)
+    if camps is not None and count_links:
+        camps = cliques_within(camps, ranked, signer.similarity)
+    links = staged(neighborhoods.links_between(camps), "links")
+    if camps is not None:
+        links = links.unionByName(camps)
+    components = connected_components(links.selectExpr("set_id AS node", "root AS neighbor"))
+    return (
+        links.drop("root")
+        .unionByName(components.withColumnRenamed("node", "set_id"), allowMissingColumns=True)
+        .groupBy("set_id")
+        .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
+    )
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from meterbook.llm.arrays import Lists
 from meterbook.llm.words import shingle_sets
@@ -42,3 +43,8 @@ class Similarity:
 
     def links(self, overlaps: np.ndarray, sizes: np.ndarray, other_size: int) -> np.ndarray:
         return overlaps * self._ratio.denominator >= (sizes + other_size - overlaps) * self._ratio.numerator
+
+    def is_within_half(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets are at most half as far apart as linked sets may be."""
+        halfway = (1 + self._ratio) / 2
+        return overlap * halfway.denominator >= (size + other_size - overlap) * halfway.numerator

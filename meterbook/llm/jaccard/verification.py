@@ -6,9 +6,11 @@ large neighborhood is cut into blocks, and each pair of blocks is a tile of boun
 answers with one row per set: its number of links there, and the lowest set it is connected to.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import Lists, ranges
@@ -18,33 +20,83 @@ from meterbook.llm.jaccard.signatures import Signer
 _BLOCK_TOKENS = 1 << 19
 
 
-def verified_links(ranked: DataFrame, signer: Signer, block_sets: int) -> DataFrame:
-    """(set_id, root, links) rows. `links` counts documents and adds up to each set's total; roots span all links."""
-    postings = signer.postings(ranked)
-    lists = postings.groupBy("signature").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
-    anchors = staged(lists.where("anchor < last").drop("last"), "anchors")
-    members = postings.join(anchors, "signature").groupBy("set_id", "anchor")
-    members = members.agg(F.collect_list("signature").alias("signatures"))
-    members = staged(members.join(ranked.drop("scan_cost"), "set_id"), "neighborhoods")
-
-    blocks = F.greatest(F.ceil(F.count("*") / block_sets), F.ceil(F.sum("size") / _BLOCK_TOKENS))
-    large = members.groupBy("anchor").agg(F.least(blocks, F.count("*")).alias("blocks")).where("blocks > 1")
-    tiles = (
-        members.join(staged(large, "large-neighborhoods"), "anchor", "left")
-        .withColumn("block", F.expr("pmod(xxhash64(set_id), coalesce(blocks, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0L, coalesce(blocks, 1) - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .groupBy("anchor", "low", "high")
-    )
-    return tiles.applyInArrow(lambda tile: _links_in_tile(tile, signer), "set_id bigint, root bigint, links bigint")
+@dataclass(frozen=True)
+class Neighborhoods:
+    """`members` has a row for each ranked set and each `anchor` of its lists, with those lists' `signatures`."""
+
+    members: DataFrame
+    signer: Signer
+    block_sets: int
+
+    @classmethod
+    def of(cls, ranked: DataFrame, signer: Signer, block_sets: int) -> "Neighborhoods":
+        postings = signer.postings(ranked)
+        lists = postings.groupBy("signature").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
+        anchors = staged(lists.where("anchor < last").drop("last"), "anchors")
+        members = postings.join(anchors, "signature").groupBy("set_id", "anchor")
+        members = members.agg(F.collect_list("signature").alias("signatures")).join(ranked.drop("scan_cost"), "set_id")
+        return cls(staged(members, "neighborhoods"), signer, block_sets)
+
+    def larger_than(self, blocks: int) -> DataFrame:
+        """(anchor, blocks) of the neighborhoods that fill more than that many blocks."""
+        sizes = self.members.groupBy("anchor").agg(self._blocks(F.count("*"), F.sum("size")).alias("blocks"))
+        return staged(sizes.where(F.col("blocks") > blocks), "crowds")
+
+    def links_in_random_blocks(self, crowds: DataFrame) -> DataFrame:
+        """(set_id, root) rows for some of the links in these neighborhoods: each set joins two of their blocks."""
+        drawn = F.expr("array_distinct(transform(array(1, 2), draw -> pmod(xxhash64(set_id, anchor, draw), blocks)))")
+        dealt = self.members.join(crowds, "anchor").withColumn("block", F.explode(drawn))
+        return self._compare(dealt.selectExpr("*", "block AS other", "set_id AS camp")).drop("links")
+
+    def links_between(self, camps: DataFrame | None) -> DataFrame:
+        """(set_id, root, links) rows for every link but those within one of the (set_id, root) `camps`.
+
+        `links` counts documents and adds up to each set's total. The roots span all these links.
+        """
+        members = self.members.withColumn("camp", F.lit(None).cast("long"))
+        if camps is not None:
+            members = self.members.join(camps.selectExpr("set_id", "root AS camp"), "set_id", "left")
+
+        # A neighborhood's largest camp has blocks of its own, after the mixed ones, and those meet only mixed ones.
+        sizes = members.groupBy("anchor", "camp").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
+        main = F.max(F.when(F.isnotnull("camp"), F.struct("sets", "tokens", "camp"))).alias("main")
+        layouts = sizes.groupBy("anchor").agg(F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"), main)
+        in_main = F.zeroifnull("main.sets"), F.zeroifnull("main.tokens")
+        layouts = layouts.where(self._blocks(F.col("sets"), F.col("tokens")) > 1).select(
+            "anchor",
+            F.col("main.camp").alias("main_camp"),
+            self._blocks(*in_main).alias("main_blocks"),
+            self._blocks(F.col("sets") - in_main[0], F.col("tokens") - in_main[1]).alias("mixed_blocks"),
+        )
+        draw = "xxhash64(set_id)"
+        dealt = (
+            members.join(staged(layouts, "large-neighborhoods"), "anchor", "left")
+            .fillna({"mixed_blocks": 1, "main_blocks": 0})
+            .selectExpr(
+                *self.members.columns,
+                "coalesce(camp, set_id) AS camp",
+                f"if(camp = main_camp, mixed_blocks + pmod({draw}, main_blocks), pmod({draw}, mixed_blocks)) AS block",
+                "if(camp = main_camp, mixed_blocks, mixed_blocks + main_blocks) AS meets",
+            )
+        )
+        return self._compare(dealt.where("meets > 0").withColumn("other", F.expr("explode(sequence(0L, meets - 1))")))
+
+    def _blocks(self, sets: Column, tokens: Column) -> Column:
+        return F.least(F.greatest(F.ceil(sets / self.block_sets), F.ceil(tokens / _BLOCK_TOKENS)), sets)
+
+    def _compare(self, dealt: DataFrame) -> DataFrame:
+        """Bring each member to the tile of its `block` and an `other` one."""
+        signer = self.signer
+        tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        tiles = tiles.select(*self.members.columns, "camp", "block", "low", "high").groupBy("anchor", "low", "high")
+        return tiles.applyInArrow(lambda tile: _links_in_tile(tile, signer), "set_id bigint, root bigint, links bigint")
 
 
 def _links_in_tile(tile: pa.Table, signer: Signer) -> pa.Table:
-    """Each set scans its lists for smaller sets, and keeps the links whose counting signature is anchored here."""
+    """Each set scans its lists for smaller sets, and counts the links whose counting signature is anchored here."""
     tile = tile.sort_by([("size", "ascending"), ("set_id", "ascending")])
-    ids, sizes, copies, prefixes, blocks = (
-        tile[name].to_numpy() for name in ("set_id", "size", "copies", "prefix", "block")
+    ids, sizes, copies, prefixes, camps, blocks = (
+        tile[name].to_numpy() for name in ("set_id", "size", "copies", "prefix", "camp", "block")
     )
     within_one_block = tile["low"][0] == tile["high"][0]
     signatures = Lists.from_arrow(tile["signatures"]).sorted_distinct()
@@ -53,18 +105,18 @@ def _links_in_tile(tile: pa.Table, signer: Signer) -> pa.Table:
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for row in range(1, len(ids)):
         others = lists.earlier_neighbors(row)
-        others = others[within_one_block | (blocks[others] != blocks[row])]
+        others = others[(camps[others] != camps[row]) & (within_one_block | (blocks[others] != blocks[row]))]
         others = others[signer.similarity.links(sets.overlaps(row, others), sizes[others], sizes[row])]
         if not len(others):
             continue
+        joined = np.unique(roots[np.append(others, row)])
+        roots[np.isin(roots, joined)] = joined[0]
         counted_under = signer.of_pairs(*sets.first_two_common(row, others, prefixes[row] + 1), sizes[row])
         own = signatures[row]
         others = others[own.take(np.searchsorted(own, counted_under), mode="clip") == counted_under]
         links[row] += copies[others].sum()
         links[others] += copies[row]
-        joined = np.unique(roots[np.append(others, row)])
-        roots[np.isin(roots, joined)] = joined.min()
-    linked = links > 0
+    linked = (links > 0) | (roots != ids)
     return pa.table({"set_id": ids[linked], "root": roots[linked], "links": links[linked]})
 
 

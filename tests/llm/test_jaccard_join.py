@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterbook.llm.jaccard import Similarity, census, keep_one_per_group, ranking, similarity_groups
+from meterbook.llm.jaccard import Similarity, census, crowds, keep_one_per_group, ranking, similarity_groups
 from meterbook.llm.jaccard.signatures import cheapest_boundary
+from meterbook.llm.jaccard.verification import Neighborhoods
 from meterbook.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles
 from tests.support import assert_matches_sql, assert_rows, frame, sample_dir
@@ -61,10 +62,45 @@ def test_groups_and_links_equal_those_of_comparing_all_pairs(spark, similarity,
 def test_salting_hot_shingles_changes_nothing(spark, monkeypatch, any_lookup_size):
     monkeypatch.setattr(census, "_SIGHTING_ODDS", 2)
     monkeypatch.setattr(census, "_SMALLEST_BUCKET", 500)
+    monkeypatch.setattr(census, "_LARGEST_BUCKET", 500)
     texts = [text and f"a line that all of these texts open with\n{text}" for text in drifting_copies(300)]
     assert_rows(similarity_groups(documents(spark, texts).repartition(3)), all_pairs(texts, Similarity()))
 
 
+def crowd(chance: random.Random, copies: int, most_edits: int) -> list[str]:
+    """Copies of one text, each with some words replaced."""
+    original, texts = prose(chance, 120), []
+    for _ in range(copies):
+        words = list(original)
+        for place in chance.sample(range(len(words)), chance.randint(1, most_edits)):
+            (words[place],) = prose(chance, 1)
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_settling_crowds_loses_no_link(spark, monkeypatch, count_links):
+    monkeypatch.setattr(crowds, "_BLOCKS_OF_A_CROWD", 2)
+    chance = random.Random(11)
+    texts = crowd(chance, 300, most_edits=4) + crowd(chance, 60, most_edits=1) * 2 + drifting_copies(5000)
+    chance.shuffle(texts)
+    groups = similarity_groups(documents(spark, texts), block_sets=8, count_links=count_links)
+    assert_rows(groups, [row[: 3 + count_links] for row in all_pairs(texts, Similarity())])
+
+
+def test_a_tight_crowd_is_counted_in_linear_work(spark, monkeypatch):
+    compare, compared = Neighborhoods._compare, []
+
+    def count_and_compare(self, dealt):
+        compared.append(dealt.count() / self.members.count())
+        return compare(self, dealt)
+
+    monkeypatch.setattr(Neighborhoods, "_compare", count_and_compare)
+    groups = similarity_groups(documents(spark, crowd(random.Random(12), 3000, most_edits=1)), block_sets=16)
+    assert_rows(groups.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
+    assert sum(compared) <= 3
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words = [f"w{number}" for number in range(40_000)]
     texts = [" ".join(words[:size]) for size in (40_000, 34_000, 28_899, 20, 17)]
