@@ -18,6 +18,8 @@ from meterbook.llm.words import Words
 
 # Subwords are runs of this many bytes in a word with a blank on either side.
 _SUBWORD_BYTES = np.array([2, 3, 4, 5])
+# Beyond its row of the embeddings, a subword's hash has this many bits that tell it from others in that row.
+_MARK_BITS = 6
 _LONGEST_SNIPPET_WORDS = 48
 _SNIPPETS_PER_STEP = 2000
 _ROWS_PER_SUM = 1 << 14
@@ -39,13 +41,14 @@ class Training:
 class LanguageModel:
     """Logits are `average embedding @ weights`, times `sharpness * words ** growth`.
 
-    A text's familiarity is the share of its subwords that training met. Below `min_familiarity` it is in none
-    of the `languages`, however the softmax leans.
+    A text's familiarity is the share of its subwords that training met, each of which set one bit in `met`. Below
+    `min_familiarity` it is in none of the `languages`, however the softmax leans.
     """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    met: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
     min_familiarity: float = 0.0
@@ -59,6 +62,7 @@ class LanguageModel:
             tuple(languages),
             np.zeros((training.buckets, training.dimensions), np.float32),
             random.normal(size=(training.dimensions, len(languages))).astype(np.float32),
+            np.zeros(training.buckets, np.int64),
         )
         if not len(texts):
             return model
@@ -79,7 +83,8 @@ class LanguageModel:
         for done in range(0, training.steps, _SNIPPETS_PER_STEP):
             chosen = random.integers(len(texts), size=min(_SNIPPETS_PER_STEP, training.steps - done))
             words = _words(_snippets(texts[chosen], random))
-            by_word = _subwords(words, slice(None), training.buckets)
+            by_word, marks = _subwords(words, slice(None), training.buckets)
+            np.bitwise_or.at(self.met, by_word.values, marks)
             by_snippet = Lists(by_word.values, by_word.bounds[words.bounds])
             for step in np.flatnonzero(by_snippet.sizes):
                 rows, counts = np.unique(by_snippet[step], return_counts=True)
@@ -126,11 +131,10 @@ class LanguageModel:
     def _word_sums(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """A row per chosen word: the sum of its subwords' embeddings, how many of them training met, and how many."""
         sums = np.zeros((len(chosen), len(self.weights) + 2), np.float32)
-        was_met = (self.embeddings[:, 0] != 0).astype(np.int32)
         for start in range(0, len(chosen), _WORDS_PER_STEP):
             part = slice(start, start + _WORDS_PER_STEP)
-            subwords = _subwords(words, chosen[part], len(self.embeddings))
-            met = Lists(was_met[subwords.values], subwords.bounds).sums()
+            subwords, marks = _subwords(words, chosen[part], len(self.embeddings))
+            met = subwords.where(self.met[subwords.values] & marks).sizes
             sums[part] = np.column_stack([_row_sums(self.embeddings, subwords), met, subwords.sizes])
         return sums
 
@@ -139,13 +143,14 @@ def _words(texts: pa.Array) -> Words:
     return Words.of_letters(pc.utf8_lower(texts))
 
 
-def _subwords(words: Words, chosen: np.ndarray | slice, buckets: int) -> Lists:
-    """The embedding rows of the subwords of each chosen word."""
+def _subwords(words: Words, chosen: np.ndarray | slice, buckets: int) -> tuple[Lists, np.ndarray]:
+    """The embedding rows of the subwords of each chosen word, and the bit that marks each within its row."""
     counts = np.maximum(words.lengths[chosen, None] + 3 - _SUBWORD_BYTES, 0)
     positions = ranges(np.repeat(words.starts[chosen] - 1, len(_SUBWORD_BYTES)), counts.ravel())
     widths = np.repeat(np.tile(_SUBWORD_BYTES, len(counts)), counts.ravel())
-    rows = (scramble(words.bytes_at(positions, widths)) >> 32) * np.uint64(buckets) >> 32
-    return Lists.of_sizes(rows.view(np.int64), counts.sum(axis=1))
+    hashes = scramble(words.bytes_at(positions, widths))
+    rows = (hashes >> 32) * np.uint64(buckets) >> 32
+    return Lists.of_sizes(rows.view(np.int64), counts.sum(axis=1)), 1 << (hashes.view(np.int64) & (2**_MARK_BITS - 1))
 
 
 def _row_sums(table: np.ndarray, chosen: Lists) -> np.ndarray:

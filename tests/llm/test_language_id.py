@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook.llm.language_id import keep_identified, train_language_model, with_language
-from meterbook.llm.language_model import Training
+from meterbook.llm.language_model import LanguageModel, Training
 from meterbook.llm.queries import DOCUMENTS, document_languages, is_held_out
 from tests.llm.corpus import documents, records
 from tests.support import assert_rows, frame, plan_of, read_table, sample_dir
@@ -57,6 +57,13 @@ def test_odd_rows(spark, model, held_out):
     assert with_language(documents(spark, []), model).count() == 0
 
 
+def test_an_unknown_script_is_unfamiliar_even_if_every_embedding_is_in_use(held_out):
+    texts, languages = zip(*held_out.values())
+    crowded = LanguageModel.fit(texts, languages, Training(buckets=1 << 10, steps=4000))
+    _, is_familiar = crowded.predict(pa.array([max(texts, key=len), "Это предложение написано на другом языке."]))
+    assert crowded.embeddings.any(axis=1).mean() > 0.99 and is_familiar.tolist() == [True, False]
+
+
 def test_training_depends_on_texts_and_labels_alone(spark):
     docs = DOCUMENTS.read(spark, sample_dir("sf0.001"))
     one = train_language_model(docs, max_examples=60, training=BRIEF)
