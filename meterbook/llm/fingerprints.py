@@ -8,6 +8,7 @@ for each of several random subsets, so an edit spoils only the signatures of the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import Lists, in_slices, random_keys, ranges, scramble, text_slices
-from meterbook.llm.frames import broadcast_bytes, staged, unwrapped, wrapped
+from meterbook.llm.frames import broadcast_bytes, broadcast_if_small, staged, unwrapped, wrapped
 from meterbook.llm.words import Words
 
 # The share of the lexicon behind each signature. The wide subsets survive an edit of a term or two and are
@@ -28,10 +29,27 @@ _TERMS_PER_COUNT = 4_000_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashed `terms` in the band. If they measure within the broadcast limit, `local` holds them sorted."""
+    """`terms` has a (term, documents, in_band) row for each hashed term that is not too rare for the band.
+
+    Every task gets the `head`: as many of the commonest terms as the broadcast limit allows, sorted. They make up
+    nearly all of any text. The band's other terms are its `tail`, which is None if there are none.
+    """
 
     terms: DataFrame
-    local: np.ndarray | None
+    head: np.ndarray
+    head_in_band: np.ndarray
+    tail: DataFrame | None
+
+    @classmethod
+    def of(cls, terms: DataFrame) -> "Lexicon":
+        """A lexicon from written `terms`. Keep those: fingerprints compare only if made with the same ones."""
+        commonness = F.floor(4 * F.log2("documents"))
+        classes = sorted(terms.groupBy(commonness).count().collect(), reverse=True)
+        fitting = sum(9 * size <= broadcast_bytes(terms.sparkSession) for size in accumulate(n for _, n in classes))
+        in_head = commonness > (classes[fitting][0] if fitting < len(classes) else -1)
+        head = terms.where(in_head).select("term", "in_band").toArrow().sort_by("term")
+        tail = terms.where(~in_head & F.col("in_band")).select("term") if fitting < len(classes) else None
+        return cls(terms, head["term"].to_numpy(), head["in_band"].to_numpy(), tail)
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.85), text_column: str = "text") -> Lexicon:
@@ -60,10 +78,8 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.85),
     idf = 1 - F.try_divide(F.log("documents"), F.log(F.lit(float(rows))))
     counts = docs.select(F.col(text_column).alias("text")).mapInArrow(count_terms, "term bigint, documents bigint")
     counts = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
-    terms = staged(counts.where(idf.between(*idf_band)).select("term"), "lexicon")
-    if 8 * terms.count() > broadcast_bytes(docs.sparkSession):
-        return Lexicon(terms, None)
-    return Lexicon(terms, np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64)))
+    terms = counts.where(idf <= idf_band[1]).withColumn("in_band", idf >= idf_band[0])
+    return Lexicon.of(staged(terms, "lexicon"))
 
 
 def with_fingerprint(
@@ -82,28 +98,22 @@ def with_fingerprint(
     so that short unrelated texts do not collapse into one fingerprint. A null text is like an empty one, whose
     signatures are all blank. Equal texts always have equal fingerprints.
 
-    A lexicon too large to broadcast is joined to the texts' terms instead, with the same result.
+    Nothing is shuffled unless the lexicon has a tail. That is joined to the texts' rare terms, with the same result.
     """
-    keys, local = random_keys(seed, len(shares)) | np.uint64(1), lexicon.local
-
-    def sign(texts: pa.Array, band: np.ndarray) -> pa.Array:
-        parts = [_signatures(_terms(texts[rows]), band, keys, shares, min_terms) for rows in text_slices(texts)]
-        return Lists.of_sizes(np.concatenate(parts).ravel(), np.full(len(texts), len(shares))).to_arrow()
-
-    @F.arrow_udf("array<bigint>")
-    def sign_with_whole_lexicon(texts: pa.Array) -> pa.Array:
-        return sign(texts, local)
+    keys, head, head_in_band = random_keys(seed, len(shares)) | np.uint64(1), lexicon.head, lexicon.head_in_band
 
     @F.arrow_udf("array<bigint>")
-    def sign_with_joined_terms(texts: pa.Array, in_band: pa.Array) -> pa.Array:
-        return sign(texts, np.sort(Lists.from_arrow(in_band).values.view(np.uint64)))
-
-    rows = wrapped(docs, text=F.col(text_column))
-    if local is not None:
-        signatures = sign_with_whole_lexicon("text")
-    else:
-        rows, signatures = _with_terms_in_band(rows, lexicon.terms), sign_with_joined_terms("text", "in_band")
-    spelled = F.transform(signatures, lambda value: F.when(value == 0, "").otherwise(F.lower(F.hex(value))))
+    def sign(texts: pa.Array, in_tail: pa.Array) -> pa.Array:
+        band, signatures = head[head_in_band], []
+        for rows in text_slices(texts):
+            terms, joined = _terms(texts[rows]), np.sort(Lists.from_arrow(in_tail[rows]).values)
+            in_band = _is_among(terms, band) | _is_among(terms, joined)
+            is_short = terms.where(in_band).sizes < min_terms
+            signatures.append(_signatures(terms.where(in_band | np.repeat(is_short, terms.sizes)), keys, shares))
+        return Lists.of_sizes(np.concatenate(signatures).ravel(), np.full(len(texts), len(shares))).to_arrow()
+
+    spelled = F.transform(sign("text", "in_tail"), lambda one: F.when(one == 0, "").otherwise(F.lower(F.hex(one))))
+    rows = _with_terms_in_tail(wrapped(docs, text=F.col(text_column)), lexicon)
     return unwrapped(rows, **{output_column: F.array_join(spelled, ":")})
 
 
@@ -121,17 +131,18 @@ def _terms(texts: pa.Array) -> Lists:
     return Words.of_letters_and_digits(pc.utf8_lower(texts)).hashes().sorted_distinct()
 
 
-def _signatures(
-    terms: Lists, band: np.ndarray, keys: np.ndarray, shares: Sequence[float], min_terms: int
-) -> np.ndarray:
-    """A row per text and a column per subset; 0 where the text has no term in it."""
-    in_band = np.zeros(len(terms.values), bool)
-    if len(band):
-        in_band = band.take(np.searchsorted(band, terms.values), mode="clip") == terms.values
-    kept = terms.where(in_band | np.repeat(terms.where(in_band).sizes < min_terms, terms.sizes))
+def _is_among(terms: Lists, ordered: np.ndarray) -> np.ndarray:
+    signed = terms.values.view(np.int64)
+    if not len(ordered):
+        return np.zeros(len(signed), bool)
+    return ordered.take(np.searchsorted(ordered, signed), mode="clip") == signed
+
+
+def _signatures(terms: Lists, keys: np.ndarray, shares: Sequence[float]) -> np.ndarray:
+    """A row per text and a column per subset: the hash of its sorted terms in that subset, or 0 without any."""
     signatures = np.zeros((len(terms), len(shares)), np.uint64)
     for index, (key, share) in enumerate(zip(keys, shares)):
-        subset = kept.where(kept.values * key <= np.uint64(int(share * 2**64) - 1))
+        subset = terms.where(terms.values * key <= np.uint64(int(share * 2**64) - 1))
         places = ranges(0, subset.sizes).view(np.uint64)
         hashed = Lists(scramble((subset.values ^ key) + places), subset.bounds).sums()
         # Narrow subsets are only ever compared between two texts, for which half the bits are plenty.
@@ -139,16 +150,22 @@ def _signatures(
     return signatures
 
 
-def _with_terms_in_band(rows: DataFrame, lexicon_terms: DataFrame) -> DataFrame:
+def _with_terms_in_tail(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add `in_tail`: the terms of `text` that are in the lexicon's tail. No common term takes part in the join."""
+    if lexicon.tail is None:
+        return rows.withColumn("in_tail", F.array().cast("array<bigint>"))
+    head = lexicon.head
+
     @F.arrow_udf("array<bigint>")
-    def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_terms(texts[part]).to_arrow() for part in text_slices(texts)])
+    def rare_terms(texts: pa.Array) -> pa.Array:
+        parts = (_terms(texts[part]) for part in text_slices(texts))
+        return pa.concat_arrays([terms.where(~_is_among(terms, head)).to_arrow() for terms in parts])
 
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
-    in_band = (
-        rows.select("digest", F.explode(terms_of("text")).alias("term"))
-        .join(lexicon_terms, "term", "left_semi")
+    in_tail = (
+        rows.select("digest", F.explode(rare_terms("text")).alias("term"))
+        .join(lexicon.tail, "term", "left_semi")
         .groupBy("digest")
-        .agg(F.collect_set("term").alias("in_band"))
+        .agg(F.collect_set("term").alias("in_tail"))
     )
-    return rows.join(staged(in_band, "terms-in-band"), "digest", "left")
+    return rows.join(broadcast_if_small(staged(in_tail, "terms-in-tail")), "digest", "left")

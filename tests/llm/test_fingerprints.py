@@ -38,7 +38,7 @@ def test_first_signatures_agree_exactly_if_the_terms_in_the_band_do(texts, lexic
     terms = [frozenset(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())) for text in texts]
     counts = Counter(term for own in terms for term in own)
     band = {term for term, count in counts.items() if 0.2 <= math.log(len(texts) / count, len(texts)) <= 0.85}
-    assert len(lexicon.local) == len(band) and not band & {"the", "tpyo"}
+    assert lexicon.head_in_band.sum() == len(band) and not band & {"the", "tpyo"}
 
     signed = [own & band if len(own & band) >= 5 else own for own in terms]
     first = [fingerprint.split(":")[0] for fingerprint in fingerprints]
@@ -58,12 +58,13 @@ def test_likeness_grades_edits(spark, fingerprints):
     assert max(unrelated) < edited < 1
 
 
-def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, texts, fingerprints):
+@pytest.mark.parametrize("limit", [1, 9000])
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, texts, lexicon, fingerprints, limit):
     docs = documents(spark, texts).withColumns({name: F.lit(0) for name in ("digest", "in_band", "fingerprint")})
-    with settings(spark, {BROADCAST_BYTES: 8}):
-        lexicon = build_lexicon(docs)
-    assert lexicon.local is None
-    twice = with_fingerprint(docs.union(docs), lexicon).select("doc_id", "fingerprint")
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        split = Lexicon.of(lexicon.terms)
+        twice = with_fingerprint(docs.union(docs), split).select("doc_id", "fingerprint")
+    assert limit // 2 <= split.head.nbytes + split.head_in_band.nbytes <= limit and split.tail is not None
     assert_rows(twice, list(enumerate(fingerprints)) * 2)
 
 
@@ -71,4 +72,4 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, tex
 def test_tiny_tables_have_an_empty_lexicon(spark, few):
     docs = documents(spark, few)
     lexicon = build_lexicon(docs)
-    assert len(lexicon.local) == 0 and len(records(with_fingerprint(docs, lexicon))) == len(few)
+    assert len(lexicon.head) == 0 and len(records(with_fingerprint(docs, lexicon))) == len(few)
