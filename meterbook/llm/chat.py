@@ -29,8 +29,8 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"<turn ((?:\\.|[^\\>])*)>\n(.*?)</turn>\n", re.DOTALL)
 
 _WINDOW_COLUMNS = (
-    "first_turn bigint, n_turns int, repeated_turns int, n_tokens int, over_budget boolean, text string, "
-    "loss_spans array<struct<start: int, end: int>>, token_ids array<int>, loss_mask array<boolean>"
+    "total_turns bigint, first_turn bigint, n_turns int, repeated_turns int, n_tokens int, over_budget boolean, "
+    "text string, loss_spans array<struct<start: int, end: int>>, token_ids array<int>, loss_mask array<boolean>"
 )
 _SEGMENTS_PER_STEP = 500
 
@@ -96,9 +96,9 @@ def format_chats(
             format. A window's new turns all come from one segment.
 
     Returns:
-        A row per window: conv_id; `first_turn`, the rank from 0 of its first new turn; `n_turns`, of which the
-        first `repeated_turns` also appear in earlier windows; `n_tokens`; `over_budget`; `text` with its
-        `loss_spans` in code points; and `token_ids` with their `loss_mask`.
+        A row per window: conv_id with its `total_turns`; `first_turn`, the rank from 0 of the first new turn;
+        `n_turns`, of which the first `repeated_turns` also appear in earlier windows; `n_tokens`; `over_budget`;
+        `text` with its `loss_spans` in code points; and `token_ids` with their `loss_mask`.
     """
     if segment_turns <= budget.history_turns:
         raise ValueError("segment_turns must exceed the number of history turns.")
@@ -117,7 +117,7 @@ def format_chats(
 
 
 def _segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """(conv_id, start, turns) per segment. `turns` also holds the system turn and the history before `start`."""
+    """(conv_id, total_turns, start, turns) per segment. `turns` also holds the system turn and earlier history."""
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
@@ -136,10 +136,10 @@ def _segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataF
     return (
         Groups.of(rows, ["conversation"])
         .chain(rows, numbered)
-        .selectExpr("conversation", f"explode({segments}) AS segment", "struct(number - 1 AS rank, role, text) AS turn")
-        .groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .selectExpr("conversation.conv_id", f"segment * {segment_turns} AS start", "turns")
+        .withColumn("segment", F.expr(f"explode({segments})"))
+        .groupBy("conversation", "segment", F.col("last_number").alias("total_turns"))
+        .agg(F.expr("sort_array(collect_list(struct(number - 1 AS rank, role, text))) AS turns"))
+        .selectExpr("conversation.conv_id", "total_turns", f"segment * {segment_turns} AS start", "turns")
     )
 
 
@@ -162,7 +162,8 @@ def _windows(segments: list[dict], vocabulary: tiktoken.Encoding, budget: Window
         history = sum(turn.rank < segment["start"] for turn in turns)
         for first, new, end in list(budget.spans(sizes, history, reserved)) or [(0, 0, 0)]:
             first_turn = 0 if segment["start"] == new == 0 else turns[new].rank
-            yield {"conv_id": segment["conv_id"], **_window(system + turns[first:end], first_turn, budget)}
+            window = _window(system + turns[first:end], first_turn, budget)
+            yield {"conv_id": segment["conv_id"], "total_turns": segment["total_turns"], **window}
 
 
 def _format_turns(turns: list[dict], vocabulary: tiktoken.Encoding) -> Iterator[_Turn]:

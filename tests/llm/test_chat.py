@@ -49,6 +49,7 @@ def test_windows_hold_every_turn_and_mask_each_answer_once(spark, vocabulary, an
         whole, parsed = expected[window["conv_id"]], parse_turns(window["text"])
         first, repeated = window["first_turn"], window["repeated_turns"]
         assert first == len(new_turns[window["conv_id"]]) and window["n_turns"] == len(parsed)
+        assert window["total_turns"] == len(whole)
         new_turns[window["conv_id"]] += parsed[repeated:]
 
         system = whole[:1] if whole[0][0] == "system" else []
