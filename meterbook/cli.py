@@ -90,7 +90,7 @@ def _migrate(store: UsageStore, args: argparse.Namespace) -> None:
 
 
 def _compact(store: UsageStore, args: argparse.Namespace) -> None:
-    """Fold appended rows into their months, cluster those by account, and print the folders to expire."""
+    """Fold appended rows into their months, cluster those by day and account, and print the folders to expire."""
     for spec in TABLES:
         table = store.table(spec)
         table.compact(args.all_months)
