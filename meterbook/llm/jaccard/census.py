@@ -38,11 +38,6 @@ def sightings(shingles: Lists, tags: np.ndarray) -> Lists:
     return shingles.where(draws < np.uint64(2**64 // _SIGHTING_ODDS))
 
 
-def frequencies_of(tokens: np.ndarray) -> np.ndarray:
-    """About how many sets have each token."""
-    return 2 ** (((tokens >> _HASH_BITS) + 0.5) / _CLASSES_PER_DOUBLING)
-
-
 @dataclass(frozen=True)
 class HotShingles:
     """Shingles whose occurrences are salted over all buckets, with their estimated frequencies.

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import Lists
-from meterbook.llm.jaccard.census import frequencies_of, judge_by_shared_tokens
+from meterbook.llm.jaccard.census import judge_by_shared_tokens
 from meterbook.llm.jaccard.similarity import Similarity
 
 # The screen looks for one common shingle per this many of a set's own. Asking for more would post more of them.
 _SHINGLES_PER_WITNESS = 10
 
-_RANKED = "set_id bigint, size bigint, copies bigint, tokens array<bigint>, prefix bigint, scan_cost double"
+_RANKED = "set_id bigint, size bigint, copies bigint, tokens array<bigint>, prefix bigint"
 
 
 def screened_sizes(sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -47,19 +47,17 @@ def rank_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """The sets that share enough of all their shingles with others to have a partner.
 
     Returns:
-        set_id, size, copies; `tokens`, its shared shingles in order; `prefix`, how many leading tokens must hold
-        the first one it has in common with any partner; and `scan_cost`, the length of their inverted lists.
+        set_id, size, copies; `tokens`, its shared shingles in order; and `prefix`, how many leading tokens must
+        hold the first one it has in common with any partner.
     """
 
     def ranked(own_sets: pa.Table, shared: Lists) -> pa.Table:
         tokens = shared.sorted_distinct()
         prefix = shared.sizes - similarity.least_overlap(own_sets["size"].to_numpy()) + 1
-        leading = tokens.first(np.maximum(prefix, 0))
         columns = {
             **{name: own_sets[name] for name in ("set_id", "size", "copies")},
             "tokens": tokens.to_arrow(),
-            "prefix": leading.sizes,
-            "scan_cost": Lists(frequencies_of(leading.values), leading.bounds).sums(),
+            "prefix": np.minimum(prefix, tokens.sizes),
         }
         return pa.table(columns).filter(prefix > 0)
 

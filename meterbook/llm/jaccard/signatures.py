@@ -6,35 +6,56 @@ always overlap. Scanning an inverted list per token is linear, but a list may be
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import Lists, scramble
+from meterbook.llm.arrays import Lists, ranges, scramble
 from meterbook.llm.jaccard.similarity import Similarity
 
-# Shuffling one signature costs about as much as scanning this many entries of an inverted list.
-_SHUFFLE_COST = 16
+# What it costs to shuffle a signature and to verify a candidate, if scanning an entry of an inverted list costs 1.
+_SIGNATURE_COST, _CANDIDATE_COST = 256, 16
+_SAMPLED_SETS, _ALWAYS_LARGE = 1000, 2048
 _SIGNATURES_PER_BATCH = 1 << 20
 
 
 def cheapest_boundary(ranked: DataFrame) -> int:
-    """The size, a power of two, from which sets should count as large for the least estimated work in all."""
-    classes = (
-        ranked.groupBy(F.floor(F.log2("size")).alias("doublings"))
-        .agg(
-            F.sum(F.col("prefix") * (F.col("prefix") + 1.0) / 2 * _SHUFFLE_COST).alias("as_small"),
-            F.sum(F.col("scan_cost") + F.col("prefix") * _SHUFFLE_COST).alias("as_large"),
-        )
-        .collect()
-    )
-    classes.sort()
-    boundaries = [0, *(2 ** (size_class.doublings + 1) for size_class in classes)]
-    extra_costs = accumulate((size_class.as_small - size_class.as_large for size_class in classes), initial=0.0)
-    return min(zip(extra_costs, boundaries))[1]
+    """The size from which sets should count as large for the least work in all. It changes no result.
+
+    Subsets pay off where sets have single tokens in common with many strangers. Among near copies they only
+    multiply the lists. Frequencies cannot tell the two apart, so both costs are measured on a sample of the sets.
+    """
+    eligible = ranked.where(F.col("size") < _ALWAYS_LARGE)
+    sample = eligible.selectExpr("set_id", "size", "slice(tokens, 1, int(prefix)) AS leading")
+    sample = sample.orderBy(F.xxhash64("set_id")).limit(_SAMPLED_SETS).toArrow().sort_by("size")
+    leading, stands_for = Lists.from_arrow(sample["leading"]), eligible.count() / max(len(sample), 1)
+    lists = InvertedLists(leading)
+
+    def cost(signatures: int, meetings: np.ndarray) -> float:
+        return signatures * _SIGNATURE_COST + stands_for * (meetings.sum() + _CANDIDATE_COST * (meetings > 0).sum())
+
+    extra_if_small = [0.0]
+    for row, prefix in enumerate(leading.sizes):
+        common = lists.shared_with_earlier(row)
+        extra_if_small.append(cost(prefix * (prefix + 1) // 2, common * (common - 1) // 2) - cost(prefix, common))
+    return int(np.append(0, sample["size"].to_numpy() + 1)[np.cumsum(extra_if_small).argmin()])
+
+
+class InvertedLists:
+    """For each value in some rows' lists, the rows that have it, in order."""
+
+    def __init__(self, rows: Lists):
+        order = np.argsort(rows.values, kind="stable")
+        list_starts = np.searchsorted(rows.values[order], rows.values)
+        self._entries = rows.rows[order]
+        self._starts = Lists(list_starts, rows.bounds)
+        self._ahead = Lists(np.argsort(order) - list_starts, rows.bounds)
+
+    def shared_with_earlier(self, row: int) -> np.ndarray:
+        """How many values the row has in common with each row before it, up to the last that has any."""
+        return np.bincount(self._entries[ranges(self._starts[row], self._ahead[row])])
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import Lists, ranges
+from meterbook.llm.arrays import Lists
 from meterbook.llm.frames import staged
-from meterbook.llm.jaccard.signatures import Signer
+from meterbook.llm.jaccard.signatures import InvertedLists, Signer
 
 _BLOCK_TOKENS = 1 << 19
 
@@ -34,7 +34,7 @@ class Neighborhoods:
         lists = postings.groupBy("signature").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
         anchors = staged(lists.where("anchor < last").drop("last"), "anchors")
         members = postings.join(anchors, "signature").groupBy("set_id", "anchor")
-        members = members.agg(F.collect_list("signature").alias("signatures")).join(ranked.drop("scan_cost"), "set_id")
+        members = members.agg(F.collect_list("signature").alias("signatures")).join(ranked, "set_id")
         return cls(staged(members, "neighborhoods"), signer, block_sets)
 
     def larger_than(self, blocks: int) -> DataFrame:
@@ -56,21 +56,9 @@ class Neighborhoods:
         members = self.members.withColumn("camp", F.lit(None).cast("long"))
         if camps is not None:
             members = self.members.join(camps.selectExpr("set_id", "root AS camp"), "set_id", "left")
-
-        # A neighborhood's largest camp has blocks of its own, after the mixed ones, and those meet only mixed ones.
-        sizes = members.groupBy("anchor", "camp").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
-        main = F.max(F.when(F.isnotnull("camp"), F.struct("sets", "tokens", "camp"))).alias("main")
-        layouts = sizes.groupBy("anchor").agg(F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"), main)
-        in_main = F.zeroifnull("main.sets"), F.zeroifnull("main.tokens")
-        layouts = layouts.where(self._blocks(F.col("sets"), F.col("tokens")) > 1).select(
-            "anchor",
-            F.col("main.camp").alias("main_camp"),
-            self._blocks(*in_main).alias("main_blocks"),
-            self._blocks(F.col("sets") - in_main[0], F.col("tokens") - in_main[1]).alias("mixed_blocks"),
-        )
         draw = "xxhash64(set_id)"
         dealt = (
-            members.join(staged(layouts, "large-neighborhoods"), "anchor", "left")
+            members.join(self._layouts(members), "anchor", "left")
             .fillna({"mixed_blocks": 1, "main_blocks": 0})
             .selectExpr(
                 *self.members.columns,
@@ -81,6 +69,24 @@ class Neighborhoods:
         )
         return self._compare(dealt.where("meets > 0").withColumn("other", F.expr("explode(sequence(0L, meets - 1))")))
 
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """How each neighborhood that needs several blocks is cut.
+
+        Its largest camp has `main_blocks` of its own. They follow the `mixed_blocks` of all other members, and
+        meet only those.
+        """
+        sizes = members.groupBy("anchor", "camp").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
+        main = F.max(F.when(F.isnotnull("camp"), F.struct("sets", "tokens", "camp"))).alias("main")
+        totals = sizes.groupBy("anchor").agg(F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"), main)
+        main_sets, main_tokens = F.zeroifnull("main.sets"), F.zeroifnull("main.tokens")
+        layouts = totals.where(self._blocks(F.col("sets"), F.col("tokens")) > 1).select(
+            "anchor",
+            F.col("main.camp").alias("main_camp"),
+            self._blocks(main_sets, main_tokens).alias("main_blocks"),
+            self._blocks(F.col("sets") - main_sets, F.col("tokens") - main_tokens).alias("mixed_blocks"),
+        )
+        return staged(layouts, "large-neighborhoods")
+
     def _blocks(self, sets: Column, tokens: Column) -> Column:
         return F.least(F.greatest(F.ceil(sets / self.block_sets), F.ceil(tokens / _BLOCK_TOKENS)), sets)
 
@@ -100,11 +106,11 @@ def _links_in_tile(tile: pa.Table, signer: Signer) -> pa.Table:
     )
     within_one_block = tile["low"][0] == tile["high"][0]
     signatures = Lists.from_arrow(tile["signatures"]).sorted_distinct()
-    lists, sets = _InvertedLists(signatures), _BitSets(Lists.from_arrow(tile["tokens"]))
+    lists, sets = InvertedLists(signatures), _BitSets(Lists.from_arrow(tile["tokens"]))
 
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for row in range(1, len(ids)):
-        others = lists.earlier_neighbors(row)
+        others = np.flatnonzero(lists.shared_with_earlier(row))
         others = others[(camps[others] != camps[row]) & (within_one_block | (blocks[others] != blocks[row]))]
         others = others[signer.similarity.links(sets.overlaps(row, others), sizes[others], sizes[row])]
         if not len(others):
@@ -120,20 +126,6 @@ def _links_in_tile(tile: pa.Table, signer: Signer) -> pa.Table:
     return pa.table({"set_id": ids[linked], "root": roots[linked], "links": links[linked]})
 
 
-class _InvertedLists:
-    """For each signature in a tile, the rows that have it, in order."""
-
-    def __init__(self, signatures: Lists):
-        order = np.argsort(signatures.values, kind="stable")
-        list_starts = np.searchsorted(signatures.values[order], signatures.values)
-        self._entries = signatures.rows[order]
-        self._starts = Lists(list_starts, signatures.bounds)
-        self._ahead = Lists(np.argsort(order) - list_starts, signatures.bounds)
-
-    def earlier_neighbors(self, row: int) -> np.ndarray:
-        return np.flatnonzero(np.bincount(self._entries[ranges(self._starts[row], self._ahead[row])]))
-
-
 class _BitSets:
     """The sets of a tile as rows of bits, one for each token that occurs in it."""
 

@@ -124,12 +124,17 @@ def test_the_screen_posts_a_quarter_of_a_long_document():
     assert ranking.screened_sizes(np.array([0, 1, 1000]), Similarity(threshold=0.85)).tolist() == [0, 1, 251]
 
 
-def test_long_lists_move_the_boundary_up(spark):
-    def boundary(list_length):
-        rows = [(size, size // 5, float(size // 5 * list_length)) for size in (20, 100, 5000)]
-        return cheapest_boundary(frame(spark, "size bigint, prefix bigint, scan_cost double", rows))
+def test_long_lists_move_the_boundary_up_only_if_they_hold_strangers(spark):
+    def boundary(sets_per_size, tokens_of):
+        rows = [(size, size // 5, tokens_of(size // 5)) for size in (20, 1000) for _ in range(sets_per_size)]
+        schema = "set_id bigint, size bigint, prefix bigint, tokens array<bigint>"
+        return cheapest_boundary(frame(spark, schema, [(number, *row) for number, row in enumerate(rows)]))
 
-    assert [boundary(list_length) for list_length in (2, 50, 1000)] == [0, 32, 128]
+    def strangers(count):
+        return chance.sample(range(10 * count), count)
+
+    chance = random.Random(13)
+    assert [boundary(20, strangers), boundary(3000, strangers), boundary(3000, range)] == [0, 21, 0]
 
 
 def test_one_row_of_each_group_stays(spark):
