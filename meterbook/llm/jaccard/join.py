@@ -54,9 +54,9 @@ def similarity_groups(
 
     Args:
         boundary: the size from which a set counts as large; by default the cheapest.
-        block_sets: about half the number of sets that a task compares at once. Neither changes a result.
+        block_sets: about half the most sets that a task compares at once. Neither changes a result.
         count_links: without `n_links`, sets that are known to be connected need not be compared. That saves
-            quadratic work in a huge group whose members are not all close to one center.
+            most of the work in a huge group whose members are not all close to one center.
     """
     return _groups(_one_row_per_id(docs, id_column, text_column), similarity, boundary, block_sets, count_links)
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from meterbook.llm.arrays import Lists
 from meterbook.llm.frames import staged
 from meterbook.llm.jaccard.signatures import InvertedLists, Signer
+from meterbook.plans.groups import shuffle_partitions
 
 _BLOCK_TOKENS = 1 << 19
+_SMALLEST_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,10 @@ class Neighborhoods:
         anchors = staged(lists.where("anchor < last").drop("last"), "anchors")
         members = postings.join(anchors, "signature").groupBy("set_id", "anchor")
         members = members.agg(F.collect_list("signature").alias("signatures")).join(ranked, "set_id")
-        return cls(staged(members, "neighborhoods"), signer, block_sets)
+        members = staged(members, "neighborhoods")
+        # A block larger than an average task's share would leave tasks idle while a few work on one group.
+        per_task = members.count() // shuffle_partitions(ranked.sparkSession)
+        return cls(members, signer, min(block_sets, max(per_task, _SMALLEST_BLOCK)))
 
     def larger_than(self, blocks: int) -> DataFrame:
         """(anchor, blocks) of the neighborhoods that fill more than that many blocks."""
