@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterbook.functions.evaluation import evaluated_once
 from meterbook.llm.arrays import Lists, in_slices, ranges
 from meterbook.llm.frames import releasing_shuffles, staged
 from meterbook.llm.permutation import permute
@@ -209,7 +210,7 @@ def _with_slots(packed: DataFrame, layout: Layout) -> DataFrame:
     def slot_of(block: pa.Array, number: pa.Array) -> pa.Array:
         return pa.array(permute(first_of_block[block.to_numpy()] + number.to_numpy(), layout.sequences, layout.key))
 
-    slotted = packed.withColumn("slot", slot_of("block", "number"))
+    slotted = packed.withColumn("slot", evaluated_once(slot_of("block", "number")))
     return slotted.withColumn("shard", F.expr(f"int(slot div {layout.sequences_per_shard})"))
 
 
