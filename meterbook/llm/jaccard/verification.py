@@ -7,6 +7,7 @@ answers with one row per set: its number of links there, and the lowest set it i
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,12 @@ class Neighborhoods:
         anchors = staged(lists.where("anchor < last").drop("last"), "anchors")
         members = postings.join(anchors, "signature").groupBy("set_id", "anchor")
         members = members.agg(F.collect_list("signature").alias("signatures")).join(ranked, "set_id")
-        members = staged(members, "neighborhoods")
-        # A block larger than an average task's share would leave tasks idle while a few work on one group.
-        per_task = members.count() // shuffle_partitions(ranked.sparkSession)
-        return cls(members, signer, min(block_sets, max(per_task, _SMALLEST_BLOCK)))
+        return cls(staged(members, "neighborhoods"), signer, block_sets)
 
     def larger_than(self, blocks: int) -> DataFrame:
         """(anchor, blocks) of the neighborhoods that fill more than that many blocks."""
-        sizes = self.members.groupBy("anchor").agg(self._blocks(F.count("*"), F.sum("size")).alias("blocks"))
+        filled = _blocks(F.count("*"), F.sum("size"), self.block_sets)
+        sizes = self.members.groupBy("anchor").agg(filled.alias("blocks"))
         return staged(sizes.where(F.col("blocks") > blocks), "crowds")
 
     def links_in_random_blocks(self, crowds: DataFrame) -> DataFrame:
@@ -80,21 +79,21 @@ class Neighborhoods:
         Its largest camp has `main_blocks` of its own. They follow the `mixed_blocks` of all other members, and
         meet only those.
         """
+        # A block larger than an average task's share would leave tasks idle while a few work on one group.
+        per_task = self.members.count() // shuffle_partitions(members.sparkSession)
+        blocks = partial(_blocks, block_sets=min(self.block_sets, max(per_task, _SMALLEST_BLOCK)))
         sizes = members.groupBy("anchor", "camp").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
         main = F.max(F.when(F.isnotnull("camp"), F.struct("sets", "tokens", "camp"))).alias("main")
         totals = sizes.groupBy("anchor").agg(F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"), main)
         main_sets, main_tokens = F.zeroifnull("main.sets"), F.zeroifnull("main.tokens")
-        layouts = totals.where(self._blocks(F.col("sets"), F.col("tokens")) > 1).select(
+        layouts = totals.where(blocks(F.col("sets"), F.col("tokens")) > 1).select(
             "anchor",
             F.col("main.camp").alias("main_camp"),
-            self._blocks(main_sets, main_tokens).alias("main_blocks"),
-            self._blocks(F.col("sets") - main_sets, F.col("tokens") - main_tokens).alias("mixed_blocks"),
+            blocks(main_sets, main_tokens).alias("main_blocks"),
+            blocks(F.col("sets") - main_sets, F.col("tokens") - main_tokens).alias("mixed_blocks"),
         )
         return staged(layouts, "large-neighborhoods")
 
-    def _blocks(self, sets: Column, tokens: Column) -> Column:
-        return F.least(F.greatest(F.ceil(sets / self.block_sets), F.ceil(tokens / _BLOCK_TOKENS)), sets)
-
     def _compare(self, dealt: DataFrame) -> DataFrame:
         """Bring each member to the tile of its `block` and an `other` one."""
         signer = self.signer
@@ -103,6 +102,10 @@ class Neighborhoods:
         return tiles.applyInArrow(lambda tile: _links_in_tile(tile, signer), "set_id bigint, root bigint, links bigint")
 
 
+def _blocks(sets: Column, tokens: Column, block_sets: int) -> Column:
+    return F.least(F.greatest(F.ceil(sets / block_sets), F.ceil(tokens / _BLOCK_TOKENS)), sets)
+
+
 def _links_in_tile(tile: pa.Table, signer: Signer) -> pa.Table:
     """Each set scans its lists for smaller sets, and counts the links whose counting signature is anchored here."""
     tile = tile.sort_by([("size", "ascending"), ("set_id", "ascending")])
