@@ -3,7 +3,7 @@
 Each set of a crowded neighborhood is first compared only within two random blocks. That is linear work, and it
 connects nearly all of a group. The sets so connected form a camp, and `verification` never compares two sets of
 one camp. Every other pair is still checked, so the outcome does not depend on the draw. What remains is to
-compare a camp with the sets that resemble it but stay outside.
+compare a camp with the sets that stay outside it and that `tiling` cannot rule out.
 
 Both functions return (set_id, root, links) rows, where `root` is the lowest set of the camp.
 """

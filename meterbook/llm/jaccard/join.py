@@ -7,8 +7,9 @@ applied to the prefixes in which any two sets above a Jaccard threshold must ove
 2. Equal sets among the others are folded into one, and `ranking` orders their shingles by frequency.
 3. `signatures` picks the boundary between small and large sets by cost, and lists what each set meets on.
 4. `crowds` settles the bulk of each huge group of near copies in linear time.
-5. `verification` checks all other candidates in bounded tiles and reports link counts and spanning trees.
-6. Connected components join the trees.
+5. `tiling` deals all other candidates into bounded tiles, leaving out those that cannot hold a link.
+6. `verification` checks each tile and reports link counts and spanning trees.
+7. Connected components join the trees.
 
 Nothing is capped, so no link is lost, and pairs never become rows. Shingles are compared by 57-bit hashes.
 """

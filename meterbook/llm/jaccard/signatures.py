@@ -66,32 +66,46 @@ class Signer:
     boundary: int
 
     def postings(self, ranked: DataFrame) -> DataFrame:
-        """(signature, set_id) for every signature of every ranked set."""
+        """(signature, set_id, reach) for every signature of every ranked set.
+
+        `reach` is the size of the largest set to which a link can be counted under that signature. The later a
+        signature's tokens come in the set, the fewer are left to share, and the smaller a partner has to be.
+        """
+
+        def posted(batch: pa.RecordBatch, waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            signatures, overlaps, owners = map(np.concatenate, zip(*waiting))
+            reach = self.similarity.largest_partner(overlaps, batch["size"].to_numpy()[owners])
+            return pa.record_batch({"signature": signatures, "set_id": batch["set_id"].take(owners), "reach": reach})
 
         def post(batches):
             for batch in batches:
-                tokens, waiting, owners = Lists.from_arrow(batch["tokens"]), [], []
-                count = 0
+                tokens, waiting, count = Lists.from_arrow(batch["tokens"]), [], 0
                 for row, (size, prefix) in enumerate(zip(batch["size"].to_numpy(), batch["prefix"].to_numpy())):
-                    waiting.append(self.of_set(tokens[row], size, prefix))
-                    owners.append(np.full(len(waiting[-1]), row))
-                    count += len(waiting[-1])
+                    signatures, overlaps = self.of_set(tokens[row], size, prefix)
+                    waiting.append((signatures, overlaps, np.full(len(signatures), row)))
+                    count += len(signatures)
                     if count >= _SIGNATURES_PER_BATCH or row == len(batch) - 1:
-                        set_ids = batch["set_id"].take(np.concatenate(owners))
-                        yield pa.record_batch({"signature": np.concatenate(waiting), "set_id": set_ids})
-                        waiting, owners, count = [], [], 0
+                        yield posted(batch, waiting)
+                        waiting, count = [], 0
+
+        sets = ranked.select("set_id", "size", "prefix", "tokens")
+        return sets.mapInArrow(post, "signature bigint, set_id bigint, reach bigint")
 
-        return ranked.select("set_id", "size", "prefix", "tokens").mapInArrow(post, "signature bigint, set_id bigint")
+    def of_set(self, tokens: np.ndarray, size: int, prefix: int) -> tuple[np.ndarray, np.ndarray]:
+        """A set's signatures, and for each the most tokens it shares with a partner that is counted under it.
 
-    def of_set(self, tokens: np.ndarray, size: int, prefix: int) -> np.ndarray:
-        """A small set that is big enough to link to a large one is entered in the inverted lists as well."""
+        A small set that is big enough to link to a large one is entered in the inverted lists as well.
+        """
+        singles, from_single = tokens[:prefix], len(tokens) - np.arange(prefix)
         if size >= self.boundary:
-            return tokens[:prefix]
+            return singles, from_single
         # A set that can link through a single token also pairs each token with itself.
         distance = 0 if self.similarity.least_overlap(size) == 1 else 1
         first, second = np.triu_indices(min(prefix + 1, len(tokens)), distance)
-        subsets = _subset_signatures(tokens[first], tokens[second])
-        return np.append(subsets, tokens[:prefix]) if size >= self.similarity.least_overlap(self.boundary) else subsets
+        subsets, from_subset = _subset_signatures(tokens[first], tokens[second]), 1 + len(tokens) - second
+        if size < self.similarity.least_overlap(self.boundary):
+            return subsets, from_subset
+        return np.append(subsets, singles), np.append(from_subset, from_single)
 
     def of_pairs(self, first_common: np.ndarray, second_common: np.ndarray, larger_size: int) -> np.ndarray:
         """The one signature, of all that two linked sets share, under which their link is counted."""

@@ -41,6 +41,10 @@ class Similarity:
         """How many of its shingles a set of each size can lack in a set that it links to."""
         return sizes - self.least_overlap(sizes)
 
+    def largest_partner(self, overlaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The size of the largest set to which a set of each size can link through so many common shingles."""
+        return overlaps * self._ratio.denominator // self._ratio.numerator + overlaps - sizes
+
     def links(self, overlaps: np.ndarray, sizes: np.ndarray, other_size: int) -> np.ndarray:
         return overlaps * self._ratio.denominator >= (sizes + other_size - overlaps) * self._ratio.numerator
 

@@ -2,30 +2,29 @@
 
 The lists of a group of near copies all hold much the same sets. So each list is handed to its lowest set, the
 anchor, and the lists of one anchor form a neighborhood to which each member's tokens travel only once. A
-large neighborhood is cut into blocks, and each pair of blocks is a tile of bounded size for one task. A tile
-answers with one row per set: its number of links there, and the lowest set it is connected to.
+large neighborhood is cut into blocks by `tiling`, and a pair of blocks is a tile of bounded size for one task. A
+tile answers with one row per set: its number of links there, and the lowest set it is connected to.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import Lists
 from meterbook.llm.frames import staged
 from meterbook.llm.jaccard.signatures import InvertedLists, Signer
+from meterbook.llm.jaccard.tiling import blocks_filled, deal_into_blocks
 from meterbook.plans.groups import shuffle_partitions
 
-_BLOCK_TOKENS = 1 << 19
 _SMALLEST_BLOCK = 64
 
 
 @dataclass(frozen=True)
 class Neighborhoods:
-    """`members` has a row for each ranked set and each `anchor` of its lists, with those lists' `signatures`."""
+    """`members` has a row for each ranked set and each `anchor` of its lists, with its `signatures` and `reach`."""
 
     members: DataFrame
     signer: Signer
@@ -37,13 +36,12 @@ class Neighborhoods:
         lists = postings.groupBy("signature").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
         anchors = staged(lists.where("anchor < last").drop("last"), "anchors")
         members = postings.join(anchors, "signature").groupBy("set_id", "anchor")
-        members = members.agg(F.collect_list("signature").alias("signatures")).join(ranked, "set_id")
-        return cls(staged(members, "neighborhoods"), signer, block_sets)
+        members = members.agg(F.collect_list("signature").alias("signatures"), F.max("reach").alias("reach"))
+        return cls(staged(members.join(ranked, "set_id"), "neighborhoods"), signer, block_sets)
 
     def larger_than(self, blocks: int) -> DataFrame:
         """(anchor, blocks) of the neighborhoods that fill more than that many blocks."""
-        filled = _blocks(F.count("*"), F.sum("size"), self.block_sets)
-        sizes = self.members.groupBy("anchor").agg(filled.alias("blocks"))
+        sizes = self.members.groupBy("anchor").agg(blocks_filled(self.block_sets).alias("blocks"))
         return staged(sizes.where(F.col("blocks") > blocks), "crowds")
 
     def links_in_random_blocks(self, crowds: DataFrame) -> DataFrame:
@@ -60,52 +58,26 @@ class Neighborhoods:
         members = self.members.withColumn("camp", F.lit(None).cast("long"))
         if camps is not None:
             members = self.members.join(camps.selectExpr("set_id", "root AS camp"), "set_id", "left")
-        draw = "xxhash64(set_id)"
-        dealt = (
-            members.join(self._layouts(members), "anchor", "left")
-            .fillna({"mixed_blocks": 1, "main_blocks": 0})
-            .selectExpr(
-                *self.members.columns,
-                "coalesce(camp, set_id) AS camp",
-                f"if(camp = main_camp, mixed_blocks + pmod({draw}, main_blocks), pmod({draw}, mixed_blocks)) AS block",
-                "if(camp = main_camp, mixed_blocks, mixed_blocks + main_blocks) AS meets",
-            )
-        )
-        return self._compare(dealt.where("meets > 0").withColumn("other", F.expr("explode(sequence(0L, meets - 1))")))
-
-    def _layouts(self, members: DataFrame) -> DataFrame:
-        """How each neighborhood that needs several blocks is cut.
-
-        Its largest camp has `main_blocks` of its own. They follow the `mixed_blocks` of all other members, and
-        meet only those.
-        """
         # A block larger than an average task's share would leave tasks idle while a few work on one group.
         per_task = self.members.count() // shuffle_partitions(members.sparkSession)
-        blocks = partial(_blocks, block_sets=min(self.block_sets, max(per_task, _SMALLEST_BLOCK)))
-        sizes = members.groupBy("anchor", "camp").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
-        main = F.max(F.when(F.isnotnull("camp"), F.struct("sets", "tokens", "camp"))).alias("main")
-        totals = sizes.groupBy("anchor").agg(F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"), main)
-        main_sets, main_tokens = F.zeroifnull("main.sets"), F.zeroifnull("main.tokens")
-        layouts = totals.where(blocks(F.col("sets"), F.col("tokens")) > 1).select(
-            "anchor",
-            F.col("main.camp").alias("main_camp"),
-            blocks(main_sets, main_tokens).alias("main_blocks"),
-            blocks(F.col("sets") - main_sets, F.col("tokens") - main_tokens).alias("mixed_blocks"),
+        places = deal_into_blocks(members, min(self.block_sets, max(per_task, _SMALLEST_BLOCK)))
+        dealt = (
+            members.join(places, ["set_id", "anchor"], "left")
+            .fillna(0, ["block", "first_met", "last_met"])
+            .where("first_met <= last_met")
+            .withColumn("camp", F.coalesce("camp", "set_id"))
         )
-        return staged(layouts, "large-neighborhoods")
+        return self._compare(dealt.withColumn("other", F.explode(F.sequence("first_met", "last_met"))))
 
     def _compare(self, dealt: DataFrame) -> DataFrame:
         """Bring each member to the tile of its `block` and an `other` one."""
         signer = self.signer
         tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        tiles = tiles.select(*self.members.columns, "camp", "block", "low", "high").groupBy("anchor", "low", "high")
+        tiles = tiles.select(*self.members.drop("reach").columns, "camp", "block", "low", "high")
+        tiles = tiles.groupBy("anchor", "low", "high")
         return tiles.applyInArrow(lambda tile: _links_in_tile(tile, signer), "set_id bigint, root bigint, links bigint")
 
 
-def _blocks(sets: Column, tokens: Column, block_sets: int) -> Column:
-    return F.least(F.greatest(F.ceil(sets / block_sets), F.ceil(tokens / _BLOCK_TOKENS)), sets)
-
-
 def _links_in_tile(tile: pa.Table, signer: Signer) -> pa.Table:
     """Each set scans its lists for smaller sets, and counts the links whose counting signature is anchored here."""
     tile = tile.sort_by([("size", "ascending"), ("set_id", "ascending")])

@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.jaccard import Similarity, census, crowds, keep_one_per_group, ranking, similarity_groups
 from meterbook.llm.jaccard.signatures import cheapest_boundary
+from meterbook.llm.jaccard.tiling import deal_into_blocks
 from meterbook.llm.jaccard.verification import Neighborhoods
 from meterbook.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records, shingles
 from tests.support import assert_matches_sql, assert_rows, frame, sample_dir
 
 
@@ -88,19 +90,60 @@ def test_settling_crowds_loses_no_link(spark, monkeypatch, count_links):
     assert_rows(groups, [row[: 3 + count_links] for row in all_pairs(texts, Similarity())])
 
 
-def test_a_tight_crowd_is_counted_in_linear_work(spark, monkeypatch):
-    compare, compared = Neighborhoods._compare, []
+@pytest.fixture
+def compared(monkeypatch) -> list[float]:
+    """For each pass of comparisons, the number of tiles that the average member of a neighborhood travels to."""
+    compare, tiles_per_member = Neighborhoods._compare, []
 
     def count_and_compare(self, dealt):
-        compared.append(dealt.count() / self.members.count())
+        tiles_per_member.append(dealt.count() / self.members.count())
         return compare(self, dealt)
 
     monkeypatch.setattr(Neighborhoods, "_compare", count_and_compare)
+    return tiles_per_member
+
+
+def test_a_tight_crowd_is_counted_in_linear_work(spark, compared):
     groups = similarity_groups(documents(spark, crowd(random.Random(12), 3000, most_edits=1)), block_sets=16)
     assert_rows(groups.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
     assert sum(compared) <= 3
 
 
+def test_copies_too_heavily_edited_to_link_are_not_compared_with_the_crowd(spark, compared):
+    chance = random.Random(14)
+    original = prose(chance, 120)
+    close = [original[:-1] + [f"end{number}"] for number in range(1000)]
+    endings = [prose(chance, 18) for _ in range(500)]
+    distant_pairs = [original[:-19] + ending + [last] for ending in endings for last in ("one", "other")]
+    texts = map(" ".join, close + distant_pairs + [original[19:]])
+    groups = similarity_groups(documents(spark, texts), block_sets=16)
+    in_pairs = [(number, number - number % 2, 1) for number in range(1000, 2000)]
+    assert_rows(groups.drop("n_shingles"), [(number, 0, 1000) for number in (*range(1000), 2000)] + in_pairs)
+    assert sum(compared) <= 4
+
+
+def test_members_within_reach_of_each_other_always_meet(spark):
+    chance = random.Random(15)
+    members = [
+        (number, 0, chance.choice([None, 1, 1, 1, 2]), chance.randint(90, 110), chance.randint(80, 120))
+        for number in range(400)
+    ]
+    schema = "set_id bigint, anchor bigint, camp bigint, size bigint, reach bigint"
+    places = {row["set_id"]: row for row in records(deal_into_blocks(frame(spark, schema, members), block_sets=10))}
+    for (one, _, camp, size, reach), (other, _, other_camp, other_size, other_reach) in permutations(members, 2):
+        if size <= other_reach and other_size <= reach and not camp == other_camp == 1:
+            assert places[one]["first_met"] <= places[other]["block"] <= places[one]["last_met"]
+    assert max(Counter(place["block"] for place in places.values()).values()) <= 20
+
+
+@pytest.mark.parametrize("threshold", [0.05, 0.5, 0.8, 0.85, 1])
+def test_sets_link_exactly_up_to_the_largest_partner(threshold):
+    similarity = Similarity(threshold=threshold)
+    overlap, own, others = np.mgrid[1:120, :60, :60].reshape(3, -1)
+    is_within_reach = overlap + others <= similarity.largest_partner(overlap, overlap + own)
+    assert (is_within_reach == similarity.links(overlap, overlap + own, overlap + others)).all()
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words = [f"w{number}" for number in range(40_000)]
     texts = [" ".join(words[:size]) for size in (40_000, 34_000, 28_899, 20, 17)]
