@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,10 @@ def with_language(
     that is below `min_confidence`, or if it is written in subwords that the model has mostly never met. A text
     that is null or has no letter is `und`, scores 0 and is rejected. A tie goes to the first language by name,
     and repeated rows get equal results.
+
+    Quoting another known language is no reason for rejection. A familiar text that falls short of the confidence is
+    judged again passage by passage, and stays if the passages that reach it hold most of its words. `lang_pred` is
+    then the language with the largest share of the words, and `score` that share.
     """
     judged = wrapped(docs, verdict=_verdict(F.col(text_column), model, min_confidence))
     return unwrapped(judged, **{name: F.col("verdict")[name] for name in ("lang_pred", "score", "rejected")})
@@ -75,12 +80,23 @@ def _verdict(text: Column, model: LanguageModel, min_confidence: float) -> Colum
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            probabilities, is_familiar = model.predict(texts)
+            scores, is_identified = _scores(texts, model, min_confidence)
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            likeliest = pa.array(model.languages).take(probabilities.argmax(axis=1))
+            likeliest = pa.array(model.languages).take(scores.argmax(axis=1))
             language = pc.if_else(has_letter, likeliest, UNDETERMINED)
-            score = probabilities.max(axis=1) * has_letter
-            accepted = has_letter & is_familiar & (score >= min_confidence)
+            score, accepted = scores.max(axis=1) * has_letter, has_letter & is_identified
             yield pa.StructArray.from_arrays([language, score, ~accepted], ["lang_pred", "score", "rejected"])
 
     return judge(text)
+
+
+def _scores(texts: pa.Array, model: LanguageModel, min_confidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's score for every language, and whether it is identified as a whole or by its passages."""
+    scores, is_familiar = model.predict(texts)
+    is_identified = is_familiar & (scores.max(axis=1) >= min_confidence)
+    doubtful = np.flatnonzero(is_familiar & ~is_identified)
+    shares = model.language_shares(texts.take(doubtful), min_confidence)
+    is_mostly_named = shares.sum(axis=1) > 0.5
+    multilingual = doubtful[is_mostly_named]
+    scores[multilingual], is_identified[multilingual] = shares[is_mostly_named], True
+    return scores, is_identified

@@ -21,6 +21,7 @@ _SUBWORD_BYTES = np.array([2, 3, 4, 5])
 # Beyond its row of the embeddings, a subword's hash has this many bits that tell it from others in that row.
 _MARK_BITS = 6
 _LONGEST_SNIPPET_WORDS = 48
+_PASSAGE_WORDS = 12
 _SNIPPETS_PER_STEP = 2000
 _ROWS_PER_SUM = 1 << 14
 _WORDS_PER_STEP = 1 << 12
@@ -75,7 +76,27 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each whole text, the calibrated probability of every language, and whether the text is familiar."""
-        logits, word_counts, familiarity = self._evidence(texts)
+        return self._judged(self._text_sums(texts))
+
+    def language_shares(self, texts: pa.Array, min_confidence: float) -> np.ndarray:
+        """For each whole text and language, the share of the words that lie in passages confidently named so.
+
+        A passage is a dozen words, and the last one also takes those left over.
+        """
+        shares = np.zeros((len(texts), len(self.languages)))
+        for rows in text_slices(texts):
+            words = _words(texts[rows])
+            sizes = np.diff(words.bounds)
+            counts = np.maximum(sizes // _PASSAGE_WORDS, 1)
+            starts = np.repeat(words.bounds[:-1], counts) + _PASSAGE_WORDS * ranges(0, counts)
+            passages = replace(words, bounds=np.append(starts, words.bounds[-1]))
+            probabilities, is_familiar = self._judged(self._sums(passages))
+            named = (probabilities >= min_confidence) * (is_familiar * np.diff(passages.bounds))[:, None]
+            shares[rows] = np.add.reduceat(named, np.cumsum(counts) - counts) / np.maximum(sizes, 1)[:, None]
+        return shares
+
+    def _judged(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logits, word_counts, familiarity = self._evidence(sums)
         return _softmax(logits * self.sharpness * word_counts**self.growth), familiarity >= self.min_familiarity
 
     def _descend(self, texts: np.ndarray, targets: np.ndarray, training: Training, random: np.random.Generator) -> None:
@@ -102,7 +123,7 @@ class LanguageModel:
         As in Platt scaling the targets stop short of certainty, so a flawless sample cannot make it zero.
         """
         samples = pa.concat_arrays([pa.array(texts, pa.string()), _snippets(np.tile(texts, 3), random)])
-        logits, word_counts, familiarity = self._evidence(samples)
+        logits, word_counts, familiarity = self._evidence(self._text_sums(samples))
         doubt = 1 / (len(samples) + 2)
         wanted = np.eye(len(self.languages))[np.tile(targets, 4)] * (1 - doubt) + doubt / len(self.languages)
 
@@ -114,19 +135,24 @@ class LanguageModel:
         usual_familiarity = float(np.median(familiarity[: len(texts)]))
         return replace(self, sharpness=float(sharpness), growth=float(growth), min_familiarity=usual_familiarity / 2)
 
-    def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Raw logits, word counts as a column, and familiarity. Each distinct word of a slice is embedded once."""
-        sums = np.zeros((len(texts), len(self.weights) + 2))
-        word_counts = np.ones((len(texts), 1))
+    def _evidence(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Raw logits, word counts as a column, and familiarity."""
+        averages = sums[:, :-2] / np.maximum(sums[:, -2:-1], 1)
+        return averages[:, :-1] @ self.weights, np.maximum(sums[:, -1:], 1), averages[:, -1]
+
+    def _text_sums(self, texts: pa.Array) -> np.ndarray:
+        sums = np.zeros((len(texts), len(self.weights) + 3))
         for rows in text_slices(texts):
-            words = _words(texts[rows])
-            distinct = pa.array(words.hashes().values).dictionary_encode()
-            which, instance = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
-            instance[which] = np.arange(len(which))
-            sums[rows] = _row_sums(self._word_sums(words, instance), Lists(which, words.bounds))
-            word_counts[rows, 0] = np.maximum(np.diff(words.bounds), 1)
-        averages = sums / np.maximum(sums[:, -1:], 1)
-        return averages[:, :-2] @ self.weights, word_counts, averages[:, -2]
+            sums[rows] = self._sums(_words(texts[rows]))
+        return sums
+
+    def _sums(self, words: Words) -> np.ndarray:
+        """For each run of words, the total of their `_word_sums` and their number. Equal words are embedded once."""
+        distinct = pa.array(words.hashes().values).dictionary_encode()
+        which, instance = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
+        instance[which] = np.arange(len(which))
+        totals = _row_sums(self._word_sums(words, instance), Lists(which, words.bounds))
+        return np.column_stack([totals, np.diff(words.bounds)])
 
     def _word_sums(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """A row per chosen word: the sum of its subwords' embeddings, how many of them training met, and how many."""

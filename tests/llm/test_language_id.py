@@ -1,5 +1,6 @@
 import random
 import zlib
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,32 @@ def test_odd_rows(spark, model, held_out):
     assert with_language(documents(spark, []), model).count() == 0
 
 
+def test_quoting_another_language_is_kept_but_a_jumble_of_languages_is_not(spark, model, held_out):
+    chance, words = random.Random(5), {}
+    for text, lang in held_out.values():
+        words.setdefault(lang, []).extend(text.split())
+
+    def text(*passages):
+        return " ".join(word for lang, count in passages for word in chance.choices(words[lang], k=count))
+
+    pairs = list(permutations(model.languages, 2))
+    quoting = [text((own, 60), (quoted, 110), (own, 90)) for own, quoted in pairs]
+    jumble = text(*[(lang, 1) for lang in model.languages] * 60)
+    rows = records(with_language(documents(spark, [*quoting, jumble]).coalesce(1), model).orderBy("doc_id"))
+    assert (model.predict(pa.array(quoting))[0].max(axis=1) < 0.9).any()
+    assert [(row["lang_pred"], row["rejected"]) for row in rows[:-1]] == [(own, False) for own, _ in pairs]
+    assert rows[-1]["rejected"] and all(0 < row["score"] <= 1 for row in rows)
+
+
+def test_every_word_counts_toward_the_shares_of_its_own_text(model, held_out):
+    longest = {lang: text for text, lang in sorted(held_out.values(), key=lambda row: len(row[0]))}
+    german, french = (" ".join(longest[lang].split()[:100]) + " " for lang in ("de", "fr"))
+    texts = [None, german * 3000 + french * 1000, "", french, "?"]
+    shares = model.language_shares(pa.array(texts), min_confidence=0.9)
+    expected = [[0] * 4, [0.75, 0, 0, 0.25], [0] * 4, [0, 0, 0, 1], [0] * 4]
+    assert shares == pytest.approx(np.array(expected), abs=0.05)
+
+
 def test_an_unknown_script_is_unfamiliar_even_if_every_embedding_is_in_use(held_out):
     texts, languages = zip(*held_out.values())
     crowded = LanguageModel.fit(texts, languages, Training(buckets=1 << 10, steps=4000))
