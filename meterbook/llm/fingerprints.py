@@ -1,14 +1,17 @@
-"""I-Match fingerprints, which ignore word order, stop words and one-off words such as typos.
+"""I-Match fingerprints, which ignore word order and one-off words such as typos.
 
 The method is from Chowdhury et al., "Collection Statistics for Fast Duplicate Document Detection" (2002),
-with the lexicon randomisation of Kolcz et al. (2004). The lexicon holds the terms of middling inverse
-document frequency. A text's distinct terms in it are sorted and hashed, once for the whole lexicon and once
+with the lexicon randomisation of Kolcz et al. (2004). The lexicon's band holds the terms of middling inverse
+document frequency. A text's distinct terms in it are sorted and hashed, once for the whole band and once
 for each of several random subsets, so an edit spoils only the signatures of the subsets that it touches.
+
+Those signatures ignore stop words. But a huge group of near copies makes its own terms as common as stop words,
+so further subsets are open: they are drawn from the band and all commoner terms, without an upper limit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,9 @@ from meterbook.llm.words import Words
 
 # The share of the lexicon behind each signature. The wide subsets survive an edit of a term or two and are
 # safe to join on. The narrow ones grade heavier edits, each width for texts of another length.
-LEXICON_SHARES = (1.0,) + (2 / 3,) * 3 + (1 / 32,) * 12 + (1 / 128,) * 12 + (1 / 512,) * 12
+_BAND_SHARES = (1.0,) + (2 / 3,) * 3 + (1 / 32,) * 12 + (1 / 128,) * 12 + (1 / 512,) * 12
+_OPEN_SHARES = (1 / 8,) * 16 + (1 / 32,) * 16 + (1 / 128,) * 16 + (1 / 512,) * 16
+LEXICON_SHARES = _BAND_SHARES + _OPEN_SHARES
 
 _TERMS_PER_COUNT = 4_000_000
 
@@ -32,7 +37,7 @@ class Lexicon:
     """`terms` has a (term, documents, in_band) row for each hashed term that is not too rare for the band.
 
     Every task gets the `head`: as many of the commonest terms as the broadcast limit allows, sorted. They make up
-    nearly all of any text. The band's other terms are its `tail`, which is None if there are none.
+    nearly all of any text. The other terms are the `tail`, which is None if there are none.
     """
 
     terms: DataFrame
@@ -48,16 +53,16 @@ class Lexicon:
         fitting = sum(9 * size <= broadcast_bytes(terms.sparkSession) for size in accumulate(n for _, n in classes))
         in_head = commonness > (classes[fitting][0] if fitting < len(classes) else -1)
         head = terms.where(in_head).select("term", "in_band").toArrow().sort_by("term")
-        tail = terms.where(~in_head & F.col("in_band")).select("term") if fitting < len(classes) else None
+        tail = terms.where(~in_head).select("term", "in_band") if fitting < len(classes) else None
         return cls(terms, head["term"].to_numpy(), head["in_band"].to_numpy(), tail)
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.85), text_column: str = "text") -> Lexicon:
-    """Count terms over all whole texts and keep those whose normalised inverse document frequency is in the band.
+    """Count terms over all whole texts and mark those whose normalised inverse document frequency is in the band.
 
-    A term is a run of letters and digits, in lower case. For a term in d of N rows the measure is
-    log(N / d) / log(N): 0 if it is everywhere and 1 if it occurs in one row only. Null texts and repeated rows
-    count as rows, and fewer than two rows give an empty lexicon.
+    A term is a run of letters and digits, in lower case. For a term in d of N distinct texts the measure is
+    log(N / d) / log(N): 0 if it is everywhere and 1 if it occurs in one text only. Copies of a text therefore change
+    nothing. Null counts as one text, and fewer than two texts give an empty lexicon.
     """
 
     def count_terms(batches):
@@ -74,9 +79,9 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.85),
         if waiting:
             yield counted(waiting)
 
-    rows = docs.count()
-    idf = 1 - F.try_divide(F.log("documents"), F.log(F.lit(float(rows))))
-    counts = docs.select(F.col(text_column).alias("text")).mapInArrow(count_terms, "term bigint, documents bigint")
+    texts, n_texts = _distinct_texts(docs.select(F.col(text_column).alias("text")))
+    idf = 1 - F.try_divide(F.log("documents"), F.log(F.lit(float(n_texts))))
+    counts = texts.mapInArrow(count_terms, "term bigint, documents bigint")
     counts = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
     terms = counts.where(idf <= idf_band[1]).withColumn("in_band", idf >= idf_band[0])
     return Lexicon.of(staged(terms, "lexicon"))
@@ -90,29 +95,43 @@ def with_fingerprint(
     shares: Sequence[float] = LEXICON_SHARES,
     min_terms: int = 5,
     seed: int = 0,
+    band_subsets: int = len(_BAND_SHARES),
 ) -> DataFrame:
     """Add each whole text's fingerprint, replacing a column of that name.
 
     It is one hexadecimal signature per share, joined by colons; a signature is blank where the text has no
-    term of that subset. A text with fewer than `min_terms` terms in the lexicon is signed with all its terms,
-    so that short unrelated texts do not collapse into one fingerprint. A null text is like an empty one, whose
-    signatures are all blank. Equal texts always have equal fingerprints.
+    term of that subset. A null text is like an empty one, whose signatures are all blank. Equal texts always have
+    equal fingerprints.
+
+    The first `band_subsets` subsets are drawn from the band. In them, a text with fewer than `min_terms` terms in
+    the band is signed with all its terms, so that short unrelated texts do not collapse into one fingerprint. The
+    rest are open, and treat texts on both sides of `min_terms` alike.
 
     Nothing is shuffled unless the lexicon has a tail. That is joined to the texts' rare terms, with the same result.
     """
-    keys, head, head_in_band = random_keys(seed, len(shares)) | np.uint64(1), lexicon.head, lexicon.head_in_band
+    draws = list(zip(random_keys(seed, len(shares)) | np.uint64(1), shares))
+    head, head_in_band = lexicon.head, lexicon.head_in_band
 
     @F.arrow_udf("array<bigint>")
-    def sign(texts: pa.Array, in_tail: pa.Array) -> pa.Array:
-        band, signatures = head[head_in_band], []
+    def sign(texts: pa.Array, band_in_tail: pa.Array, common_in_tail: pa.Array) -> pa.Array:
+        band, common, signatures = head[head_in_band], head[~head_in_band], []
         for rows in text_slices(texts):
-            terms, joined = _terms(texts[rows]), np.sort(Lists.from_arrow(in_tail[rows]).values)
-            in_band = _is_among(terms, band) | _is_among(terms, joined)
+            terms = _terms(texts[rows])
+            in_band, is_common = (
+                _is_among(terms, in_head) | _is_among(terms, np.sort(Lists.from_arrow(in_tail[rows]).values))
+                for in_head, in_tail in ((band, band_in_tail), (common, common_in_tail))
+            )
             is_short = terms.where(in_band).sizes < min_terms
-            signatures.append(_signatures(terms.where(in_band | np.repeat(is_short, terms.sizes)), keys, shares))
+            banded, is_known = terms.where(in_band | np.repeat(is_short, terms.sizes)), in_band | is_common
+            subsets = chain(
+                (banded.where(_is_drawn(banded, *draw)) for draw in draws[:band_subsets]),
+                _open_subsets(terms.where(is_known), is_common[is_known], draws[band_subsets:]),
+            )
+            signatures.append(np.column_stack([_signatures(subset, *draw) for subset, draw in zip(subsets, draws)]))
         return Lists.of_sizes(np.concatenate(signatures).ravel(), np.full(len(texts), len(shares))).to_arrow()
 
-    spelled = F.transform(sign("text", "in_tail"), lambda one: F.when(one == 0, "").otherwise(F.lower(F.hex(one))))
+    signed = sign("text", "band_in_tail", "common_in_tail")
+    spelled = F.transform(signed, lambda one: F.when(one == 0, "").otherwise(F.lower(F.hex(one))))
     rows = _with_terms_in_tail(wrapped(docs, text=F.col(text_column)), lexicon)
     return unwrapped(rows, **{output_column: F.array_join(spelled, ":")})
 
@@ -138,22 +157,39 @@ def _is_among(terms: Lists, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, signed), mode="clip") == signed
 
 
-def _signatures(terms: Lists, keys: np.ndarray, shares: Sequence[float]) -> np.ndarray:
-    """A row per text and a column per subset: the hash of its sorted terms in that subset, or 0 without any."""
-    signatures = np.zeros((len(terms), len(shares)), np.uint64)
-    for index, (key, share) in enumerate(zip(keys, shares)):
-        subset = terms.where(terms.values * key <= np.uint64(int(share * 2**64) - 1))
-        places = ranges(0, subset.sizes).view(np.uint64)
-        hashed = Lists(scramble((subset.values ^ key) + places), subset.bounds).sums()
-        # Narrow subsets are only ever compared between two texts, for which half the bits are plenty.
-        signatures[:, index] = hashed if share > 0.5 else hashed >> 32
-    return signatures
+def _is_drawn(terms: Lists, key: np.uint64, share: float) -> np.ndarray:
+    return terms.values * key <= np.uint64(int(share * 2**64) - 1)
+
+
+def _open_subsets(terms: Lists, is_common: np.ndarray, draws: Sequence[tuple[np.uint64, float]]) -> Iterator[Lists]:
+    """The texts' terms in each subset. A lone common term is left out, as unrelated texts share stop words too."""
+    for draw in draws:
+        drawn = _is_drawn(terms, *draw)
+        subset, common = terms.where(drawn), is_common[drawn]
+        yield subset.where(~common | np.repeat(subset.where(common).sizes > 1, subset.sizes))
+
+
+def _signatures(subset: Lists, key: np.uint64, share: float) -> np.ndarray:
+    """The hash of each text's sorted terms in a subset, or 0 without any."""
+    places = ranges(0, subset.sizes).view(np.uint64)
+    hashed = Lists(scramble((subset.values ^ key) + places), subset.bounds).sums()
+    # Narrow subsets are only ever compared between two texts, for which half the bits are plenty.
+    return hashed if share > 0.5 else hashed >> 32
+
+
+def _distinct_texts(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each `text` once, and their number. Only repeated texts are shuffled, as long as their digests are broadcast."""
+    texts = texts.withColumn("digest", F.coalesce(F.unhex(F.md5("text")), F.lit(b"")))
+    copies = staged(texts.groupBy("digest").count(), "text-copies")
+    repeated = broadcast_if_small(copies.where("count > 1").select("digest"))
+    single, copied = (texts.join(repeated, "digest", how).select("text") for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct()), copies.count()
 
 
 def _with_terms_in_tail(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add `in_tail`: the terms of `text` that are in the lexicon's tail. No common term takes part in the join."""
+    """Add `band_in_tail` and `common_in_tail`: the terms of `text` in the tail. No term of the head is joined."""
     if lexicon.tail is None:
-        return rows.withColumn("in_tail", F.array().cast("array<bigint>"))
+        return rows.withColumns(dict.fromkeys(("band_in_tail", "common_in_tail"), F.array().cast("array<bigint>")))
     head = lexicon.head
 
     @F.arrow_udf("array<bigint>")
@@ -164,8 +200,13 @@ def _with_terms_in_tail(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
     in_tail = (
         rows.select("digest", F.explode(rare_terms("text")).alias("term"))
-        .join(lexicon.tail, "term", "left_semi")
+        # A term of a much-copied text counts as rare, and would otherwise be a hot key.
+        .distinct()
+        .join(lexicon.tail, "term")
         .groupBy("digest")
-        .agg(F.collect_set("term").alias("in_tail"))
+        .agg(
+            F.expr("collect_set(term) FILTER (WHERE in_band) AS band_in_tail"),
+            F.expr("collect_set(term) FILTER (WHERE NOT in_band) AS common_in_tail"),
+        )
     )
     return rows.join(broadcast_if_small(staged(in_tail, "terms-in-tail")), "digest", "left")

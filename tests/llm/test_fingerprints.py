@@ -68,6 +68,26 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, tex
     assert_rows(twice, list(enumerate(fingerprints)) * 2)
 
 
+def test_copies_of_a_text_do_not_change_the_lexicon(spark, texts, lexicon, any_lookup_size):
+    crowded = build_lexicon(documents(spark, texts + [texts[0]] * (len(texts) // 2) + [None]))
+    assert_rows(crowded.terms, rows_of(lexicon.terms))
+
+
+@pytest.mark.parametrize("copies, are_exact", [(100, True), (100, False), (4000, False)])
+def test_an_edited_copy_stays_like_a_text_that_fills_much_of_the_corpus(spark, copies, are_exact):
+    # The texts and their edits are made up for the test.
+    chance = random.Random(6)
+    base, others = prose(chance, 400, vocabulary=3000), [prose(chance, 120, vocabulary=3000) for _ in range(200)]
+    group = [base if are_exact else [*base, f"copy{number}"] for number in range(copies)]
+    crowded = build_lexicon(documents(spark, map(" ".join, others + group)))
+
+    compared = documents(spark, map(" ".join, [group[0], base[:300] + others[0][:100], *others[1:]]))
+    original, *rest = (row["fingerprint"] for row in records(with_fingerprint(compared, crowded).orderBy("doc_id")))
+    pairs = frame(spark, "a string, b string", [(original, other) for other in rest])
+    edited, *unrelated = (row[0] for row in rows_of(pairs.select(likeness("a", "b"))))
+    assert max(unrelated) < edited < 1
+
+
 @pytest.mark.parametrize("few", [[], ["only one text"]])
 def test_tiny_tables_have_an_empty_lexicon(spark, few):
     docs = documents(spark, few)
