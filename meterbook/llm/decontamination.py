@@ -5,7 +5,7 @@ then counts only if its slots were refilled consistently: where the item says "T
 document must also have one name twice and another once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from meterbook.llm.arrays import in_slices
 from meterbook.llm.frames import broadcast_if_small, row_key, staged, unwrapped, wrapped
-from meterbook.llm.templates import NAME, NUMBER, UNIT, WINDOW_COLUMNS, WORD, text_windows
+from meterbook.llm.templates import NAME, WINDOW_COLUMNS, WORD, text_windows
 
 # The sieve has one 64-bit word per item window, up to 32 MiB. A fuller one only lets more windows into the join.
 _MOST_SIEVE_WORDS = 1 << 22
@@ -26,9 +26,10 @@ _MOST_SIEVE_WORDS = 1 << 22
 class Evidence:
     """What counts as a leak.
 
-    A passage must share `window` symbols in a row with an item, or all of a shorter item. These must include
-    `min_words` distinct words besides the slots, since fewer would match unrelated text. A share of at least
-    `min_consistency` of its slots must agree with how the others were refilled.
+    A passage must share `window` symbols in a row with an item. These must include `min_words` distinct words
+    besides the slots, since fewer would match unrelated text. An item without such a window, however short or long,
+    is matched as a whole. Its slots then count towards `min_words`, unless it consists of nothing else. A share of
+    at least `min_consistency` of a passage's slots must agree with how the others were refilled.
     """
 
     window: int = 10
@@ -61,23 +62,28 @@ def find_leaks(
     items = staged(_item_windows(benchmark, evidence), "benchmark-windows")
     widths = sorted(row[0] for row in items.select(F.size("item.kinds")).distinct().collect())
     texts = docs.select(row_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
-    matched = _windows(texts, widths, _sieve(items)).join(broadcast_if_small(items), ["is_template", "key"])
-
-    binding = "struct(position + i AS position, kind, item.fillers[i] AS was, fillers[i] AS now)"
-    bindings = f"filter(transform(kinds, (kind, i) -> {binding}), slot -> slot.kind IN ({NAME}, {NUMBER}, {UNIT}))"
+    windows = _windows(texts, evidence.window, widths, _sieve(items))
+    matched = windows.join(broadcast_if_small(items.drop("opening_key")), ["is_template", "key"])
+
+    bindings = """zip_with(item.slots, slots, (asked, found) -> struct(
+        position + found.place AS position, kinds[int(found.place)] AS kind,
+        item.fillers[int(asked.place)] AS was, fillers[int(found.place)] AS now,
+        asked.words AS was_words, found.words AS now_words, asked.runs_on OR found.runs_on AS runs_on
+    ))"""
     passages = matched.groupBy(
         "document", F.col("item.item_id").alias("item_id"), "is_template", F.expr("position - item.position")
     ).agg(
         F.min("first_word").alias("first_word"),
         F.max("end_word").alias("end_word"),
         F.expr("struct(min(item.first_word) AS first_word, max(item.end_word) AS end_word) AS item_words"),
+        F.expr("array(min(position), max(position + size(kinds) - 1)) AS edges"),
         F.array_distinct(F.flatten(F.collect_set(F.expr(bindings)))).alias("slots"),
     )
     leaks = passages.select(
         *("document", "item_id", "first_word", "end_word", "item_words", "is_template"),
         F.size("slots").alias("n_slots"),
         F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])).alias("n_refilled"),
-        _consistency(F.col("slots")).alias("consistency"),
+        _consistency(F.col("slots"), F.col("edges")).alias("consistency"),
     )
     is_reasked = (F.col("n_refilled") > 0) & (F.col("consistency") >= evidence.min_consistency)
     return _without_echoes(leaks.where(~F.col("is_template") | is_reasked))
@@ -115,24 +121,34 @@ def remove_contaminated(
 
 def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     """One `item` for each distinct window and each pattern in which items repeat fillers within it."""
-    windows = _windows(benchmark.select("item_id", "text"), list(range(evidence.min_words, evidence.window + 1)))
-    distinct_words = f"size(array_distinct(filter(fillers, (filler, i) -> kinds[i] = {WORD})))"
+    window, min_words = evidence.window, evidence.min_words
+
+    def is_wordy(start: str) -> str:
+        words = f"filter(slice(fillers, {start} + 1, {window}), (filler, i) -> kinds[{start} + i] = {WORD})"
+        return f"size(array_distinct({words})) >= {min_words}"
+
+    has_wordy_window = f"exists(sequence(0, greatest(size(kinds) - {window}, 0)), skip -> {is_wordy('skip')})"
+    is_telling = f"array_contains(kinds, {WORD}Y) AND size(array_distinct(fillers)) >= {min_words}"
+    by_window = F.expr(f"size(kinds) <= {window} AND {is_wordy('0')}")
+    as_a_whole = F.expr(f"is_whole AND NOT {has_wordy_window} AND {is_telling}")
     pattern = F.expr("transform(fillers, filler -> array_position(fillers, filler))")
+    item = F.struct("item_id", "position", "first_word", "end_word", "kinds", "fillers", "slots")
     return (
-        windows.where(f"{distinct_words} >= {evidence.min_words}")
-        .groupBy("is_template", "key", pattern.alias("pattern"))
-        .agg(F.min(F.struct("item_id", "position", "first_word", "end_word", "kinds", "fillers")).alias("item"))
+        _windows(benchmark.select("item_id", "text"), window)
+        .where(by_window | as_a_whole)
+        .groupBy("is_template", "key", "opening_key", pattern.alias("pattern"))
+        .agg(F.min(item).alias("item"))
         .drop("pattern")
     )
 
 
-def _windows(texts: DataFrame, widths: list[int], is_wanted: Callable | None = None) -> DataFrame:
+def _windows(texts: DataFrame, window: int, widths: Sequence[int] = (), is_wanted: Callable | None = None) -> DataFrame:
     """The `text_windows` of (owner, text) rows, each with its owner."""
     owner = texts.schema[0]
 
     def cut(batches):
         for batch in in_slices(batches):
-            for rows, columns in text_windows(batch["text"], widths, is_wanted):
+            for rows, columns in text_windows(batch["text"], window, widths, is_wanted):
                 yield pa.record_batch({owner.name: batch[owner.name].take(rows), **columns})
 
     return texts.mapInArrow(cut, StructType([owner, *StructType.fromDDL(WINDOW_COLUMNS)]))
@@ -143,7 +159,8 @@ def _sieve(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     words = np.zeros(min(1 << (8 * items.count()).bit_length(), _MOST_SIEVE_WORDS), np.uint64)
     mask = np.uint64(len(words) - 1)
     two_bits = F.expr("shiftleft(1L, int(key >>> 58)) | shiftleft(1L, int((key >>> 52) & 63))")
-    filled = items.groupBy(F.expr(f"key & {mask}").alias("word")).agg(F.bit_or(two_bits).alias("bits")).toArrow()
+    keys = items.select(F.explode(F.array("key", "opening_key")).alias("key"))
+    filled = keys.groupBy(F.expr(f"key & {mask}").alias("word")).agg(F.bit_or(two_bits).alias("bits")).toArrow()
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
 
     def may_match(keys: np.ndarray) -> np.ndarray:
@@ -161,13 +178,25 @@ def _without_echoes(leaks: DataFrame) -> DataFrame:
     return marked.where("NOT (is_template AND holds_a_copy)").drop("holds_a_copy")
 
 
-def _consistency(slots: Column) -> Column:
-    """One less the share of slots that break the mapping: a value replaced in two ways, or two names merged."""
+def _consistency(slots: Column, edges: Column) -> Column:
+    """One less the share of slots that break the mapping: a value replaced in two ways, or two names merged.
+
+    A slot at the `edges` of a passage, or one that runs on over punctuation, may have taken in a label or another
+    neighbor. It breaks nothing if it shares a word with another slot, both in the item and in the document.
+    """
+
+    def is_loose(slot: Column) -> Column:
+        return slot["runs_on"] | F.array_contains(edges, slot["position"])
+
+    def repeats(slot: Column, other: Column) -> Column:
+        was, now = (F.arrays_overlap(slot[side], other[side]) for side in ("was_words", "now_words"))
+        return was & now & (~is_loose(other) | (other["position"] < slot["position"]))
 
     def surplus(bound: Column, side: str) -> Column:
         pairs = F.array_distinct(F.transform(bound, lambda slot: F.struct(slot["was"], slot["now"])))
         return F.size(pairs) - F.size(F.array_distinct(bound[side]))
 
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    conflicts = F.least(surplus(slots, "was") + surplus(names, "now"), F.size(slots))
+    counted = F.filter(slots, lambda slot: ~(is_loose(slot) & F.exists(slots, lambda other: repeats(slot, other))))
+    names = F.filter(counted, lambda slot: slot["kind"] == NAME)
+    conflicts = F.least(surplus(counted, "was") + surplus(names, "now"), F.size(slots))
     return 1 - F.coalesce(F.try_divide(conflicts, F.size(slots)), F.lit(0.0))

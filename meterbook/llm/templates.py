@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meterbook.llm.arrays import Lists, find, ranges, scramble
-from meterbook.llm.words import Words, window_hashes
+from meterbook.llm.words import Words, window_hashes, window_hashes_at
 
 WORD, NAME, NUMBER, UNIT, PRONOUN, COMMON = range(6)
 
@@ -35,58 +35,97 @@ _KNOWN_KINDS = np.append(np.repeat(list(VOCABULARY), _KNOWN_WORDS.sizes), WORD).
 
 WINDOW_COLUMNS = (
     "is_template boolean, key bigint, position bigint, first_word bigint, end_word bigint, "
-    "kinds array<tinyint>, fillers array<bigint>"
+    "is_whole boolean, opening_key bigint, kinds array<tinyint>, fillers array<bigint>, "
+    "slots array<struct<place: bigint, words: array<bigint>, runs_on: boolean>>"
 )
 
 
 @dataclass(frozen=True)
 class _Form:
-    """Texts as symbols: what is compared, what stood there, its kind, and where its words begin and end."""
+    """Texts as symbols: what is compared, what stood there, its kind, and where its words begin and end.
+
+    A slot `runs_on` if more than a single blank or sign parts two of its words, as in "Question: Al".
+    """
 
     symbols: Lists
     fillers: np.ndarray
     kinds: np.ndarray
     word_bounds: np.ndarray
+    runs_on: np.ndarray
 
 
 def text_windows(
-    texts: pa.Array, widths: Sequence[int], is_wanted: Callable[[np.ndarray], np.ndarray] | None = None
+    texts: pa.Array, window: int, widths: Sequence[int] = (), is_wanted: Callable | None = None
 ) -> Iterator[tuple[np.ndarray, dict[str, pa.Array]]]:
     """Windows of both forms, as the rows of `texts` they lie in and their `WINDOW_COLUMNS`.
 
-    With `is_wanted`, a test on keys, these are the windows of all `widths` that pass it. Without, they are
-    all windows of the greatest width, and the whole of each text that is as short as another width.
+    With `is_wanted`, a test on keys, these are the windows of all `widths` that pass it with both their key and their
+    opening key, which is that of their first `window` symbols. Without, they are all windows of that many symbols,
+    and the whole of each text.
     """
     verbatim, template = _forms(texts)
     for form in (verbatim, template):
-        bounds = form.symbols.bounds
-        for width in widths:
-            keys = window_hashes(form.symbols.values, width)
-            starts = np.flatnonzero(is_wanted(keys)) if is_wanted else np.arange(len(keys))
+        values, bounds = form.symbols.values, form.symbols.bounds
+        spans = _wanted_spans(values, window, widths, is_wanted) if is_wanted else _all_spans(form.symbols, window)
+        for starts, sizes in spans:
             rows = np.searchsorted(bounds, starts, side="right") - 1
-            fits = starts + width <= bounds[rows + 1]
-            if not is_wanted and width < max(widths):
-                fits &= form.symbols.sizes[rows] == width
-            starts, rows = starts[fits], rows[fits]
-            sizes = np.full(len(starts), width)
+            fits = starts + sizes <= bounds[rows + 1]
+            starts, sizes, rows = starts[fits], sizes[fits], rows[fits]
             covered, words_before = ranges(starts, sizes), verbatim.symbols.bounds[rows]
             columns = {
                 "is_template": np.full(len(starts), form is template),
-                "key": keys[starts].view(np.int64),
+                "key": window_hashes_at(values, starts, sizes).view(np.int64),
                 "position": starts - bounds[rows],
                 "first_word": form.word_bounds[starts] - words_before,
-                "end_word": form.word_bounds[starts + width] - words_before,
+                "end_word": form.word_bounds[starts + sizes] - words_before,
+                "is_whole": sizes == form.symbols.sizes[rows],
+                "opening_key": window_hashes_at(values, starts, np.minimum(sizes, window)).view(np.int64),
                 "kinds": Lists.of_sizes(form.kinds[covered], sizes).to_arrow(),
                 "fillers": Lists.of_sizes(form.fillers[covered], sizes).to_arrow(),
+                "slots": _slots(form, verbatim.symbols.values, Lists.of_sizes(covered, sizes), starts),
             }
             yield rows, columns
 
 
+def _all_spans(symbols: Lists, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    yield np.arange(len(symbols.values)), np.full(len(symbols.values), window)
+    of_other_size = ~np.isin(symbols.sizes, (0, window))
+    yield symbols.bounds[:-1][of_other_size], symbols.sizes[of_other_size]
+
+
+def _wanted_spans(
+    symbols: np.ndarray, window: int, widths: Sequence[int], is_wanted: Callable
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and sizes. All widths beyond `window` share one pass over the symbols, which finds their openings."""
+    opening_widths = {min(width, window) for width in widths}
+    openings = {width: np.flatnonzero(is_wanted(window_hashes(symbols, width))) for width in opening_widths}
+    for width in widths:
+        starts = openings[min(width, window)]
+        if width > window:
+            starts = starts[starts + width <= len(symbols)]
+            starts = starts[is_wanted(window_hashes_at(symbols, starts, np.full(len(starts), width)))]
+        yield starts, np.full(len(starts), width)
+
+
+def _slots(form: _Form, words: np.ndarray, covered: Lists, starts: np.ndarray) -> pa.ListArray:
+    """The names, numbers and units of each window, with their places in it."""
+    slots = covered.where(np.isin(form.kinds[covered.values], (NAME, NUMBER, UNIT)))
+    first_words = form.word_bounds[slots.values]
+    sizes = form.word_bounds[slots.values + 1] - first_words
+    fields = {
+        "place": slots.values - starts[slots.rows],
+        "words": Lists.of_sizes(words[ranges(first_words, sizes)], sizes).to_arrow(),
+        "runs_on": form.runs_on[slots.values],
+    }
+    described = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(pa.array(slots.bounds, pa.int32()), described)
+
+
 def _forms(texts: pa.Array) -> tuple[_Form, _Form]:
     written, folded = Words.of_letters_and_digits(texts), Words.of_letters_and_digits(pc.utf8_lower(texts))
     words = folded.hashes()
     kinds = _kinds(written, folded, words)
-    verbatim = _Form(words, words.values, np.zeros_like(kinds), np.arange(len(kinds) + 1))
+    verbatim = _Form(words, words.values, np.zeros_like(kinds), np.arange(len(kinds) + 1), np.zeros(len(kinds), bool))
 
     # Neighboring words of one kind, as in "Mary Ann" or "4.5", fill a single slot.
     opens_symbol = np.ones(len(kinds) + 1, bool)
@@ -99,7 +138,12 @@ def _forms(texts: pa.Array) -> tuple[_Form, _Form]:
     sizes = word_bounds[slots + 1] - word_bounds[slots]
     placed_words = scramble(words.values[ranges(word_bounds[slots], sizes)] + ranges(0, sizes).view(np.uint64))
     fillers[slots] = Lists.of_sizes(placed_words, sizes).sums()
-    return verbatim, _Form(Lists(symbols, np.searchsorted(word_bounds, words.bounds)), fillers, kinds, word_bounds)
+
+    follows_break = np.zeros(len(words.values), bool)
+    follows_break[1:] = np.diff(folded.starts) - folded.lengths[:-1] > 1
+    runs_on = Lists(words.values, word_bounds).where(follows_break & ~opens_symbol[:-1]).sizes > 0
+    by_text = Lists(symbols, np.searchsorted(word_bounds, words.bounds))
+    return verbatim, _Form(by_text, fillers, kinds, word_bounds, runs_on)
 
 
 def _kinds(written: Words, folded: Words, words: Lists) -> np.ndarray:

@@ -89,6 +89,13 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def window_hashes_at(symbols: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The `window_hashes` of just these windows, each of its own width."""
+    powers = _MULTIPLIER ** np.arange(widths.max(initial=0), dtype=np.uint64)
+    weighted = symbols[ranges(starts, widths)] * powers[-ranges(1 - widths, widths)]
+    return scramble(Lists.of_sizes(weighted, widths).sums())
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Lists:
     """The distinct hashed `width`-word shingles of each text. A shorter text is one shingle, if it has words."""
     words = Words.between_spaces(texts).hashes()

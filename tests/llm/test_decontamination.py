@@ -43,6 +43,43 @@ def test_copied_and_refilled_questions_are_caught_and_others_are_not(spark, any_
     )
 
 
+def assert_credited(spark, items, outcomes):
+    docs = documents(spark, outcomes)
+    flagged = flag_contaminated(docs, find_leaks(docs, benchmark(spark, *items)))
+    assert_rows(flagged.select("text", "item_id"), list(outcomes.items()))
+
+
+def test_a_label_next_to_a_name_does_not_hide_a_refilled_question(spark):
+    refilled = QUESTION.format("Al", "1 kg", "Bo", "Al", "2 kg", "Al", "him")
+    pears = "{0} picks {1} pears and a friend brings more to {0}. {2}How many pears now belong to {0}?"
+    outcomes = {
+        f"Question: {refilled}": 100,
+        f"Question\n{refilled}": 100,
+        f"Suppose {refilled}": 100,
+        "Story: " + pears.format("Mary Jo", 7, "Question: ") + " Answer: 9": 101,
+        pears.format("Al", 7, ""): 101,
+        "Question: " + QUESTION.format("Al", "1 kg", "Bo", "Cy", "2 kg", "Cy", "him"): None,
+        "Question: " + QUESTION.format("Al", "1 kg", "Al", "Al", "2 kg", "Al", "him"): None,
+    }
+    assert_credited(spark, [ITEM, "Task: " + pears.format("Tom", 4, "")], outcomes)
+
+
+def test_an_item_of_few_fixed_words_matches_on_its_whole_template(spark):
+    items = [
+        "What is 15 percent of 240 dollars?",
+        "Find 15 percent of 240 dollars plus 3 percent of 80 dollars.",
+        "Mary Ann and Billy Bob",
+    ]
+    outcomes = {
+        "Quiz: What is 20 percent of 90 euros? Answer: 18": 100,
+        "Now find 2 percent of 50 euros plus 7 percent of 10 euros.": 101,
+        "Now find 2 percent of 50 euros plus 7 percent of 10 apples.": None,
+        "It is 20 percent of 90 euros.": None,
+        "Al and Bo": None,
+    }
+    assert_credited(spark, items, outcomes)
+
+
 def test_passages_are_located_and_never_span_two_documents(spark):
     words = ITEM.split()
     docs = documents(spark, [" ".join(words[:9]), " ".join(words[9:18]), "a b c " + " ".join(words[2:14]) + " d"])
