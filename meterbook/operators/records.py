@@ -1,5 +1,7 @@
 """Validating and normalizing parsed records, in which null means absent and '' means blank."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,23 @@ def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
     return skew_join(records, files.select("file_id"), ["file_id"], "left_anti", spread_by=["record_id"])
 
 
+def split_files_at(records: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that were wholly downloaded before `moment`, and all other records.
+
+    A record's own time decides, unless the records of its file disagree. Only such files are listed and joined,
+    so the records need no shuffle while those are few, however many files there are.
+    """
+    is_early = F.coalesce(F.isnotnull("file_id") & (F.col("downloaded_at") < moment), F.lit(False))
+    files = records.groupBy("file_id").agg(
+        (F.bool_or(is_early) & ~F.bool_and(is_early)).alias("is_mixed"),
+        (F.max("downloaded_at") < moment).alias("file_is_early"),
+    )
+    mixed = materialize(files.where("is_mixed").drop("is_mixed"), "mixed-files")
+    marked = skew_join(records, mixed, ["file_id"], "left", spread_by=["record_id"])
+    in_early_file = F.coalesce("file_is_early", is_early)
+    return marked.where(in_early_file).select(*records.columns), marked.where(~in_early_file).select(*records.columns)
+
+
 def latest_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """The record that counts for each key, among normalized records."""
     return latest_per_key(records, spec.key, RECORD_ORDER)

@@ -14,10 +14,10 @@ from meterbook.jobs import triage
 from meterbook.jobs.imports import import_downloads, import_records
 from meterbook.jobs.migration import adopt_seed, migrate_table
 from meterbook.jobs.summaries import SpendSummary
-from meterbook.operators.records import accepted_records, within_files, without_files
+from meterbook.operators.records import accepted_records, split_files_at
 from meterbook.operators.reports import cost_summary
 from meterbook.plans.parallel import in_parallel
-from meterbook.plans.workspace import materialize, new_folder
+from meterbook.plans.workspace import new_folder
 from meterbook.queries.common import empty_store, store_totals, working_copy
 from meterbook.schema import AMOUNT, COST, TABLES, TableSpec
 from meterbook.sources.inputs import COST_RECORDS, EXPORT_FILES, RECORDS
@@ -66,8 +66,8 @@ def resume_import(spark: SparkSession, data_dir: str, interrupted_at: datetime =
     and knows only what the store's ledgers say.
     """
     interrupted = working_copy(spark, data_dir)
-    cost_records = COST_RECORDS.read(spark, data_dir)
-    import_records(interrupted, COST, within_files(cost_records, _files_complete_at(cost_records, interrupted_at)))
+    early_records, _ = split_files_at(COST_RECORDS.read(spark, data_dir), interrupted_at)
+    import_records(interrupted, COST, early_records)
 
     reopened = UsageStore.seeded_from(spark, interrupted.location, data_dir)
     imports = (partial(import_records, reopened, spec, RECORDS[spec].read(spark, data_dir)) for spec in TABLES)
@@ -136,11 +136,6 @@ def _table_after_records(spark: SparkSession, data_dir: str, spec: TableSpec) ->
     return store.read(spec).select(*spec.columns)
 
 
-def _files_complete_at(records: DataFrame, moment: datetime) -> DataFrame:
-    files = records.groupBy("file_id").agg(F.max("downloaded_at").alias("complete_at"))
-    return files.where(F.col("complete_at") < moment)
-
-
 def _import_with_reports(store: UsageStore, spec: TableSpec, records: DataFrame) -> list[DataFrame]:
     adopt_seed(store, spec)
     accepted, reports = accepted_records(records, spec), []
@@ -151,8 +146,7 @@ def _import_with_reports(store: UsageStore, spec: TableSpec, records: DataFrame)
         labelled = totals.selectExpr(f"{batch_no} AS batch_no", f"'{moment}' AS moment", "*")
         reports.append(store.spark.createDataFrame(labelled.toArrow()))
 
-    early = materialize(_files_complete_at(records, INTERRUPTED_AT), "early-files")
-    for batch_no, batch in enumerate([within_files(records, early), without_files(records, early)], start=1):
+    for batch_no, batch in enumerate(split_files_at(records, INTERRUPTED_AT), start=1):
         import_records(store, spec, batch, before_publish=partial(report, batch_no, "written"))
         report(batch_no, "published")
     return reports
