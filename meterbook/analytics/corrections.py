@@ -6,7 +6,7 @@ Given raw parsed `records`, these leave out every file with an incomplete record
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import period_of, utc_day
@@ -17,6 +17,8 @@ from meterbook.plans.groups import Groups, latest_per_key, skew_join
 from meterbook.plans.workspace import materialize
 from meterbook.schema import AMOUNT, COST, TableSpec
 
+_BEFORE_ALL_TIMES = -(1 << 63)
+
 
 def import_change_preview(records: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Per month, how many rows importing `records` would insert, update, repeat or leave alone."""
@@ -37,12 +39,17 @@ def import_change_preview(records: DataFrame, stored: DataFrame, spec: TableSpec
 def import_progress(accepted: DataFrame, stored_with_origin: DataFrame, spec: TableSpec) -> DataFrame:
     """One row counting the `accepted` files that a state of the table shows wholly, in part or not at all.
 
-    A record shows if its key holds it or a newer one.
+    A record shows if its key holds it or a newer one. So one that is newer than every stored row needs no
+    look-up, and a stored row that is older than every record answers none; neither is shuffled.
     """
-    holders = stored_with_origin.selectExpr(*spec.key, "(downloaded_at, source_id AS record_id) AS holder")
+    records = _by_packed_key(accepted, spec, "file_id")
+    holders = _by_packed_key(stored_with_origin.withColumn("record_id", F.col("source_id")), spec)
+    time = F.coalesce(F.unix_micros("downloaded_at"), F.lit(_BEFORE_ALL_TIMES))
+    oldest_record, newest_holder = records.agg(F.min(time)).first()[0], holders.agg(F.max(time)).first()[0]
+    may_show = F.lit(False) if newest_holder is None else time <= newest_holder
     files = (
-        skew_join(accepted, holders, spec.key, "left")
-        .withColumn("shows", F.coalesce(F.col("holder") >= F.struct(*RECORD_ORDER), F.lit(False)))
+        _shown(records.where(may_show), holders.where(time >= F.lit(oldest_record)))
+        .unionByName(records.where(~may_show).selectExpr("file_id", "false AS shows"))
         .groupBy("file_id")
         .agg(F.bool_and("shows").alias("all_show"), F.bool_or("shows").alias("any_shows"))
     )
@@ -167,3 +174,29 @@ def withdrawn_totals(marked: DataFrame, spec: TableSpec) -> DataFrame:
         )
         .where("withdrawn_rows > 0")
     )
+
+
+def _by_packed_key(rows: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
+    """Narrow rows to shuffle: the `key` as one unambiguous text, null if any part is, and a hash of owner and month."""
+    parts = ", ".join(f"octet_length({name}), ':', {name}" for name in dict.fromkeys([*spec.owner, *spec.key]))
+    owner_month = F.xxhash64(*spec.owner, period_of()).alias("owner_month")
+    return rows.select(owner_month, *carried, *RECORD_ORDER, F.expr(f"concat({parts}) AS key"))
+
+
+def _shown(records: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each record's `file_id`, and whether it `shows`: whether a holder of its key is at least as new."""
+    rows = records.selectExpr("false AS is_holder", "*").unionByName(
+        holders.selectExpr("true AS is_holder", "*"), allowMissingColumns=True
+    )
+    groups = Groups.of(rows, ["owner_month"])
+    hot_rows, other_rows = (None, rows) if groups.hot is None else groups.split(rows)
+    newest_first = Window.partitionBy("owner_month", "key").orderBy(*map(F.desc, [*RECORD_ORDER, "is_holder"]))
+    follows_holder = F.max("is_holder").over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    judged = groups.gathered(other_rows).withColumn("shows", follows_holder & F.isnotnull("key"))
+    shown = judged.where("NOT is_holder").select("file_id", "shows")
+    if hot_rows is None:
+        return shown
+    hot_holders = hot_rows.where("is_holder").select("key", F.struct(*RECORD_ORDER).alias("holder"))
+    joined = skew_join(hot_rows.where("NOT is_holder"), hot_holders, ["key"], "left")
+    shows = F.coalesce(F.col("holder") >= F.struct(*RECORD_ORDER), F.lit(False))
+    return shown.unionByName(joined.select("file_id", shows.alias("shows")))

@@ -6,6 +6,7 @@ from meterbook.errors import MigrationError
 from meterbook.operators.legacy import MIGRATED, classify_legacy_rows, has_current_columns
 from meterbook.plans.workspace import materialize
 from meterbook.schema import TableSpec
+from meterbook.session import SMALL_SPLIT_SETTINGS, session_with_defaults
 from meterbook.store.table import VersionedTable
 from meterbook.store.usage_store import UsageStore
 
@@ -46,7 +47,8 @@ def adopt_seed(store: UsageStore, spec: TableSpec) -> None:
     """Turn a table that still reads from its seed into a written one, migrating it if need be."""
     migrate_table(store, spec)
     if store.pending_seed(spec):
-        store.create(spec, store.read(spec))
+        small_splits = session_with_defaults(store.spark, SMALL_SPLIT_SETTINGS)
+        store.create(spec, UsageStore(small_splits, store.location, store.seeds).read(spec))
 
 
 def unmigrated_rows(store: UsageStore, spec: TableSpec) -> VersionedTable:
