@@ -10,7 +10,7 @@ from meterbook.functions.numbers import is_number
 from meterbook.plans.groups import Groups
 from meterbook.plans.workspace import materialize
 from meterbook.schema import TableSpec
-from meterbook.sources.archives import inspect_archives, readable, unpack_csv
+from meterbook.sources.archives import in_chunks, inspect_archives, readable, unpack_csv
 
 _NUMBER_COLUMNS = ("cost", "price", "amount")
 
@@ -87,8 +87,8 @@ def _with_all_data_files(downloads: DataFrame) -> DataFrame:
     data_members = F.filter(members, lambda member: data_kind(member["name"]).isNotNull())
     itself = F.expr("array(struct(int(NULL) AS entry_no, file_name AS name, bigint(NULL) AS modified))")
     files = F.when(F.col("is_archive"), data_members).otherwise(itself)
-    inspected = inspect_archives(readable(candidates, "file_name", "downloaded_at"))
-    return inspected.select("downloaded_at", "content", "file", files.alias("files"))
+    inspected = inspect_archives(in_chunks(readable(candidates, "file_name", "downloaded_at")))
+    return inspected.select("downloaded_at", "content", "is_continued", "file", files.alias("files"))
 
 
 def _bare_name(name: Column) -> Column:

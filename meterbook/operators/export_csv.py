@@ -9,7 +9,7 @@ from meterbook.operators.records import first_missing_field, with_defaults
 from meterbook.operators.routing import plan_downloads
 from meterbook.plans.workspace import materialize
 from meterbook.schema import TABLES, TableSpec
-from meterbook.sources.archives import DEFAULT_PIECE_BYTES, FILE_TYPE, readable, unpack_csv
+from meterbook.sources.archives import DEFAULT_PIECE_BYTES, FILE_TYPE, in_chunks, readable, unpack_csv
 from meterbook.sources.unzip import CHANGED
 
 IMPORT_REPORT_SCHEMA = (
@@ -61,10 +61,12 @@ def parse_downloads(downloads: DataFrame, piece_bytes: int = DEFAULT_PIECE_BYTES
     Materialize the result before passing it to both `import_report` and `loadable_rows`.
     """
     described = ("user_id", "file_name", "downloaded_at")
-    wanted = plan_downloads(readable(downloads, "export_id", *described), verify=False).selectExpr(
+    chunks = in_chunks(readable(downloads, "export_id", *described), piece_bytes)
+    wanted = plan_downloads(chunks, verify=False).selectExpr(
         "export_id",
         f"struct({', '.join(described)}, refusal, file) AS described",
         "content",
+        "is_continued",
         "file",
         "filter(root_files, member -> member.kind IS NOT NULL) AS files",
     )
@@ -160,7 +162,7 @@ def _records() -> Column:
 
 
 def _lone_csv_pieces(downloads: DataFrame, piece_bytes: int) -> DataFrame:
-    lone = readable(downloads.where(is_csv(F.col("file_name"))), "export_id", "file_name")
+    lone = in_chunks(readable(downloads.where(is_csv(F.col("file_name"))), "export_id", "file_name"), piece_bytes)
     wanted = lone.withColumn("files", F.expr("array(struct(int(NULL) AS entry_no, file_name AS name))"))
     pieces = _pieces(wanted, piece_bytes).select("export_id", "lines_before", "header", _records().alias("records"))
     is_well_formed = F.isnotnull("header") & csv_text.all_well_formed("records")
