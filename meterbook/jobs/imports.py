@@ -18,6 +18,8 @@ from meterbook.operators.export_csv import IMPORT_REPORT_SCHEMA, import_report,
 from meterbook.plans.parallel import in_parallel
 from meterbook.plans.workspace import materialize, scratch_scope
 from meterbook.schema import TABLES, TableSpec
+from meterbook.session import tuned
+from meterbook.sources.archives import SMALL_BATCH_SETTINGS
 from meterbook.sources.bulk_csv import read_bulk_csv
 from meterbook.sources.download_folder import DownloadFolder, as_downloads
 from meterbook.store.table import VersionedTable
@@ -54,7 +56,8 @@ def import_downloads(
         ImportRefusedError: if `strict` and a download is bad.
     """
     with scratch_scope():
-        parsed = materialize(parse_downloads(downloads), "parsed-downloads")
+        with tuned(downloads.sparkSession, SMALL_BATCH_SETTINGS):
+            parsed = materialize(parse_downloads(downloads), "parsed-downloads")
         with import_log(store).appending(import_report(parsed), batch) as report:
             if strict:
                 _refuse_bad_downloads(report)
