@@ -112,8 +112,8 @@ def import_bulk_csv(store: UsageStore, spec: TableSpec, folder: str, as_of: date
         rows = read_bulk_csv(store.spark, folder, any_case, spec.columns).withColumns(
             {"downloaded_at": F.lit(as_of or datetime.now(UTC)), "source_id": F.lit(0).cast("bigint")}
         )
-        # Appending and then compacting reads the files once; a merge would first scan them for their months.
-        store.upsert(spec, record_steps.with_defaults(rows, spec), rewrite=False)
+        # A merge looks at its rows before it writes them, and the files should be parsed only once.
+        store.upsert(spec, materialize(record_steps.with_defaults(rows, spec), "bulk-rows"))
     store.table(spec).compact()
 
 
