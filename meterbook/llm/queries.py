@@ -80,9 +80,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credential spans of each document. A source counts as an owner, and a document as a repository."""
+    """The credential spans of each document. A source counts as an owner, and a document as a repository.
+
+    Base spans are whole matches, such as `token = "...` from its keyword on. A `live` span is the value alone.
+    """
     docs = DOCUMENTS.read(spark, data_dir)
-    scanned = with_secret_spans(docs, find_secrets(docs, owner_column="source", repository_column="doc_id"))
+    secrets = find_secrets(docs, owner_column="source", repository_column="doc_id")
+    scanned = with_secret_spans(docs, secrets, whole_matches=True)
 
     def spelled(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

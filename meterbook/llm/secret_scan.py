@@ -60,8 +60,8 @@ def find_secrets(
     equal in id and text are one document, which all their owners hold. No rows give no candidates.
 
     Returns:
-        `document` (id and text hash), kind, start and end (code points, end exclusive), value_sha256,
-        n_owners, n_repositories and verdict.
+        `document` (id and text hash), kind, start and end of the value (code points, end exclusive), value_sha256,
+        n_owners, n_repositories, verdict and match_start, which for an assignment is where its keyword starts.
     """
     matches = staged(_matches(docs, owner_column, repository_column, id_column, text_column), "secret-matches")
     spread = (
@@ -85,23 +85,42 @@ def find_secrets(
         placed.where("has_shape")
         .join(staged(spread, "secret-spread"), "value_sha256")
         .withColumns({"start": F.col("end") - F.col("length"), "verdict": verdict})
-        .select("document", "kind", "start", "end", "value_sha256", "n_owners", "n_repositories", "verdict")
+        .select(
+            "document",
+            "kind",
+            "start",
+            "end",
+            "value_sha256",
+            "n_owners",
+            "n_repositories",
+            "verdict",
+            (F.col("end") - F.col("match_length")).alias("match_start"),
+        )
     )
 
 
 def with_secret_spans(
-    docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    secrets: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secret_spans` to every row, from the result of `find_secrets`, replacing a column of that name.
 
     It lists (start, end, kind, verdict) for each candidate of a base kind, and adds a span of kind `live` for
     each stretch that holds a live credential of any kind. Spans are ordered by start, then by kind as
     listed in `BASE_KINDS` with `live` last. A text without any has an empty list.
+
+    A span covers the value alone. With `whole_matches`, that of a base kind covers all that its pattern matched,
+    so an assignment runs from its keyword.
     """
     kinds = [*(kind.name for kind in BASE_KINDS), LIVE]
     as_found = F.when(F.col("kind").isin(kinds), F.col("kind"))
     reported = F.explode(F.array_compact(F.array(as_found, F.when(F.col("verdict") == LIVE, LIVE))))
-    span = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")).alias("order"), "end", "kind", "verdict")
+    start = F.when(F.col("kind") == LIVE, F.col("start")).otherwise(F.col("match_start" if whole_matches else "start"))
+    order = F.array_position(F.lit(kinds), F.col("kind"))
+    span = F.struct(start.alias("start"), order.alias("order"), "end", "kind", "verdict")
     spans = secrets.withColumn("kind", reported).groupBy("document").agg(F.collect_set(span).alias("spans"))
     spans = spans.withColumn("spans", F.transform(F.sort_array("spans"), lambda found: found.dropFields("order")))
     spans = broadcast_if_small(staged(spans, "secret-spans"))
@@ -136,6 +155,7 @@ def _matches(
                 F.lit(kind.name).alias("kind"),
                 number.alias("number"),
                 (F.length(pair["gap"]) + F.length(pair["match"])).alias("advance"),
+                F.length(pair["match"]).alias("match_length"),
                 value.rlike(kind.shape).alias("has_shape"),
                 value.alias("value"),
             )

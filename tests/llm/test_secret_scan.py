@@ -19,9 +19,9 @@ BASE = [
 ]
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -82,9 +82,21 @@ def test_an_empty_table_has_no_secrets(spark):
     assert with_secret_spans(docs, find_secrets(docs, "owner", "repository")).count() == 0
 
 
+def test_a_document_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', f"passwd:short my_api_key={ACCESS}", None]
+    docs = frame(spark, "doc_id bigint, source string, text string", [(n, "ann", text) for n, text in enumerate(texts)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    base = ["assign:2:31,hex:11:31", "assign:16:42,access:24:42", ""]
+    live = [",live:11:31", ",live:24:42", ""]
+    assert_rows(
+        document_secrets(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans"),
+        [(n, hashlib.sha256(base[n].encode()).hexdigest(), base[n] + live[n]) for n in range(3)],
+    )
+
+
 def test_the_sample_corpus(spark):
     def digest(text):
-        spans = base_spans(text)
+        spans = base_spans(text, whole_matches=True)
         spelled = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind[0] for span in spans) for kind in BASE)
         return *counts, hashlib.sha256(spelled.encode()).hexdigest()
