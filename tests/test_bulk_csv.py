@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,8 +11,9 @@ from pyspark.errors import PySparkException
 from meterbook.errors import CsvLayoutError
 from meterbook.jobs.imports import import_bulk_csv
 from meterbook.schema import AMOUNT
+from meterbook.sources import bulk_csv
 from meterbook.sources.bulk_csv import read_bulk_csv
-from tests.support import AMOUNT_HEADER, assert_rows, at, rows_of, settings
+from tests.support import AMOUNT_HEADER, assert_rows, at, plan_of, rows_of, settings
 
 PIECES = ["a", "null", " ", "\t", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", "\r", "#", "\N{SNOWMAN}", "x,y,z\n"]
 
@@ -57,6 +59,61 @@ def test_the_last_line_of_the_last_file_wins(spark, store, tmp_path):
     )
 
 
+def test_an_import_reads_each_line_once_to_check_it_and_once_to_parse_it(spark, store, tmp_path, monkeypatch):
+    lines_read, read_lines = spark.sparkContext.accumulator(0), bulk_csv._read_lines
+
+    def count(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    def counted_lines(*arguments):
+        lines = read_lines(*arguments)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(bulk_csv, "_read_lines", counted_lines)
+    content = f'{AMOUNT_HEADER}\nu1,d,m,k,,t,,1\nu2,d,m,"a\nb",,t,,2\n'
+    (tmp_path / "amount-1.csv").write_text(content)
+    import_bulk_csv(store, AMOUNT, str(tmp_path))
+    assert lines_read.value == 2 * content.count("\n")
+    assert_rows(store.read(AMOUNT).select("api_key_name", "amount"), [("k", "1"), ("a\nb", "2")])
+
+
+def test_lines_are_parsed_without_a_sort_or_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], bulk_csv.write_and_read
+
+    def note_plan(rows, *arguments, **options):
+        assert int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+        plans.append(plan_of(rows))
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(bulk_csv, "write_and_read", note_plan)
+    (tmp_path / "f-1.csv").write_text('x,y\n1,2\n3,"a\nb"\n')
+    read_bulk_csv(spark, str(tmp_path), "f-*.csv", ["x", "y"])
+    assert len(plans) == 1 and not re.search("Window|Sort|hashpartitioning", plans[0])
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        ("", []),
+        ("\n\r\n,\n1,2\n1,2", [("", ""), ("1", "2"), ("1", "2")]),
+        ('1,"a\n\n\r\n3,4\nb"\r\n' * 2, [("1", "a\n\n\r\n3,4\nb")] * 2),
+    ],
+)
+def test_blank_lines_count_only_inside_quotes_and_repeated_records_stay(spark, tmp_path, body, expected):
+    (tmp_path / "f-1.csv").write_text(f"piece,is_whole\n{body}", newline="")
+    records = read_bulk_csv(spark, str(tmp_path), "f-*.csv", ["piece", "is_whole"])
+    assert rows_of(records.orderBy("line_no").drop("source_file", "line_no")) == expected
+
+
+def test_a_malformed_record_of_several_lines_stores_nothing(spark, store, tmp_path):
+    (tmp_path / "amount-1.csv").write_text(f'{AMOUNT_HEADER}\nu1,d,m,k,,t,1,1\nu1,"a\nb"\n')
+    with pytest.raises(PySparkException, match="amount-1.csv has a record"):
+        import_bulk_csv(store, AMOUNT, str(tmp_path))
+    assert not store.table(AMOUNT).exists()
+
+
 def test_compressed_files_are_read_too(spark, tmp_path):
     (tmp_path / "f-1.csv.gz").write_bytes(gzip.compress(b'x,y\n1,"a\nb"\n'))
     assert_rows(read_bulk_csv(spark, str(tmp_path), "f-*", ["x", "y"]).select("x", "y"), [("1", "a\nb")])
