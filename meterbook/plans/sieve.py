audit_withdrawn_rows: shuffle only the rows that can decide the result

Symptom: The audit shuffled 363 MB for 78 MB of input at ten times sf0.1, and its merge spilled.
Evidence: The join with each month's latest file moved 7,769,574 full usage rows (310 MB) to make 1,572,214. The rest were stored rows of months without records, and versions that the latest download replaces.
Fix: Drop those rows before that join, using sieves of bounded size and an exact summary of the days and download times of each key's month. The join hashes the months instead of sorting the rows, and a very large account no longer sends all others through a second shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 1150 s, shuffle 6.17 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.55 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 5438 -> 4723 s, shuffle 38.51 -> 19.23 GB, spill 18.92 -> 0.00 GB, read 13.66 -> 17.97 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1174 -> 543 MB; with hot keys, at 1 GB of input CPU 1096 -> 1316 s, shuffle 5.88 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 3.31 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 370 -> 404 MB.

@@ -12,7 +12,13 @@ _WORDS = 1 << 19
 
 
 def sift(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may agree with one of `partners` in the columns `on`, and those that cannot.
+    """The rows that may agree with one of `partners` in the columns `on`, and those that cannot."""
+    marked = mark_likely(rows, partners, on, "sieve_hit")
+    return marked.where("sieve_hit").drop("sieve_hit"), marked.where("NOT sieve_hit").drop("sieve_hit")
+
+
+def mark_likely(rows: DataFrame, partners: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`: whether a row may agree with one of `partners` in the columns `on`. Nulls agree.
 
     Each partner sets one bit. Keys that share a bit let a row pass needlessly, but never hold one back.
     """
@@ -21,5 +27,4 @@ def sift(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> tuple[DataF
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     sieve = materialize(partners.groupBy(word.alias("sieve_word")).agg(bits.alias("sieve_bits")), "sieve")
     marked = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
-    is_hit = F.getbit("sieve_bits", bit).eqNullSafe(1)
-    return marked.where(is_hit).select(*rows.columns), marked.where(~is_hit).select(*rows.columns)
+    return marked.select(*rows.columns, F.getbit("sieve_bits", bit).eqNullSafe(1).alias(name))
